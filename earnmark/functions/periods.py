@@ -30,6 +30,12 @@ def hour_of(moment: str) -> Column:
     )
 
 
+def epoch_micros(moment: str) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone, on its own clock."""
+    elapsed = F.col(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
 def in_month_close(day: Column | str, closing_days: int = 3) -> Column:
     """Whether the date is one of the last days of its month, when deals are pushed through."""
     return F.datediff(F.last_day(day), day) < closing_days

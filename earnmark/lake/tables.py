@@ -81,6 +81,12 @@ class Table:
         """The folders that hold a version, for readers outside this library."""
         return [files.join(self.location, folder) for folder in self.manifest(version).folders]
 
+    def superseded_folders(self, keep_versions: int) -> list[str]:
+        """The folders that only versions before the newest few use, for a retention job."""
+        versions = [self.folders(number) for number in range(1, self.version() + 1)]
+        needed = {folder for folders in versions[-keep_versions:] for folder in folders}
+        return sorted({folder for folders in versions for folder in folders} - needed)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
         manifest = self.manifest(version)

@@ -73,7 +73,7 @@ def assign_segments(reps: DataFrame, model: list[dict]) -> DataFrame:
         sum((value - mean) ** 2 for value, mean in zip(point, centre))
         for centre in zip(*(row["segment_means"] for row in model))
     ]
-    choices = F.array(*distances).cast("array<double>")
+    choices = F.array(*distances)
     return reps.withColumn("segment", (F.array_position(choices, F.array_min(choices)) - 1).cast("int"))
 
 
@@ -99,7 +99,8 @@ def segment_reps(transactions: DataFrame, lake: Lake, segments: int = 4) -> Data
         .sortWithinPartitions("rep_id")
         .select(array_to_vector(F.array(*_standardized(model))).alias("features"))
     )
-    centres = _segment_means(points, segments) if measured["rows"] else []
+    reps_differ = any(row["deviation"] for row in model)
+    centres = _segment_means(points, segments) if reps_differ else [[0.0] * len(model)]
     for index, row in enumerate(model):
         row["segment_means"] = [centre[index] for centre in centres]
     lake.table(SEGMENT_MODEL).replace(records_frame(lake.spark, model, _MODEL_COLUMNS))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import AMOUNT, COMMISSION, MARGIN
 from earnmark.functions.rates import STANDARD_PLAN, RatePlan
 from earnmark.operators.joins import lookup
+from earnmark.operators.sizing import fill_idle_cores
 
 CLOSED = "closed"
 PENDING = "pending"
@@ -69,6 +70,9 @@ def enrich_sales(
     )
 
 
-def with_ingestion_time(silver: DataFrame) -> DataFrame:
-    """Stamp every row with the one time at which the write that stores it started."""
+def silver_to_store(
+    transactions: DataFrame, reps: DataFrame, products: DataFrame, plan: RatePlan = STANDARD_PLAN
+) -> DataFrame:
+    """Silver as it is written: every row also carries the one time at which the write started."""
+    silver = enrich_sales(fill_idle_cores(transactions), reps, products, plan)
     return silver.withColumn("ingested_at", F.current_timestamp())

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earnmark.operators.sizing import fits_broadcast
+
 HOT_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
-MAX_SALTS = 1024
+# Salts are hashed to tasks, so it takes several per task for the collisions to even out.
+SALTS_PER_TASK = 8
+MAX_SALTS = 4096
 
 _SALT = "_salt"
 _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
@@ -31,12 +35,6 @@ def join_on(
     return joined.drop(*twins.values())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold a large share of the rows: at most `1 / HOT_SHARE` of them.
 
@@ -72,7 +70,8 @@ def lookup(
     hot_hashes = hot_key_hashes(facts if skew_from is None else skew_from, keys)
     if not hot_hashes:
         return join_on(facts, side, keys, how, nulls_match)
-    salts = min(MAX_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(MAX_SALTS, tasks * SALTS_PER_TASK)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
     salted = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)

@@ -46,11 +46,6 @@ def least_before(value: Column) -> Preceding:
     return Preceding(value, F.min, F.least)
 
 
-def greatest_before(value: Column) -> Preceding:
-    """The greatest non-null `value` among the earlier rows."""
-    return Preceding(value, F.max, F.greatest)
-
-
 def previous_row(*columns: str) -> Preceding:
     """A struct of the given columns of the row just before, null for the first row."""
     tagged = F.struct(_POSITION, F.struct(*columns).alias("row"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import as_doubles
 from earnmark.functions.periods import month_of
 from earnmark.lake.layout import Lake
-from earnmark.operators.enrich import enrich_sales, with_ingestion_time
+from earnmark.operators.enrich import silver_to_store
 from earnmark.operators.totals import silver_totals
 from earnmark.sources.csv_export import accepted_records, parse_lines
 from earnmark.sources.datasets import read_input, read_sales_tables
@@ -18,8 +18,7 @@ MONTHLY_SILVER = "silver/sales_by_month"
 
 
 def _silver_with_month(transactions: DataFrame, reps: DataFrame, products: DataFrame) -> DataFrame:
-    silver = with_ingestion_time(enrich_sales(transactions, reps, products))
-    return silver.withColumn("month", month_of("date"))
+    return silver_to_store(transactions, reps, products).withColumn("month", month_of("date"))
 
 
 def write_monthly_silver(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earnmark.functions.money import as_doubles
 from earnmark.functions.rates import STANDARD_PLAN, RatePlan
 from earnmark.lake.layout import Lake
-from earnmark.operators.enrich import enrich_sales, with_ingestion_time
+from earnmark.operators.enrich import silver_to_store
 from earnmark.operators.totals import present_gold, silver_totals, with_gold_ratios
 from earnmark.session import concurrently
 from earnmark.sources.datasets import SalesSources, read_all, read_sales_tables, sales_sources
@@ -23,7 +23,7 @@ def write_silver(
     plan: RatePlan = STANDARD_PLAN,
 ) -> int:
     """Replace the Silver table and return its row count."""
-    return lake.silver.replace(with_ingestion_time(enrich_sales(transactions, reps, products, plan)))
+    return lake.silver.replace(silver_to_store(transactions, reps, products, plan))
 
 
 def write_gold(silver: DataFrame, lake: Lake) -> int:

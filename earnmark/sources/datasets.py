@@ -10,11 +10,16 @@ from pyspark.sql.types import StructType
 from earnmark import files
 from earnmark.errors import MissingInput
 from earnmark.schemas import INPUT_TABLES, conform
+from earnmark.session import concurrently
 
 
 class Source(Protocol):
     """Anything that a job can read. Lake tables qualify too."""
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads it."""
+
     @property
     def location(self) -> str:
         """Where the source is, for messages and logs."""
@@ -36,7 +41,7 @@ def require(*sources: Source) -> None:
 def read_all(*sources: Source) -> list[DataFrame]:
     """Read several sources, having made sure that every one exists."""
     require(*sources)
-    return [source.read() for source in sources]
+    return concurrently(sources[0].spark, *(source.read for source in sources)) if sources else []
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from earnmark.functions.periods import epoch_micros
 from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch, KeyedTable
 from earnmark.operators.changes import is_delete
@@ -50,11 +51,10 @@ def resolve_openings(milestones: DataFrame, deadline_hours: int = DEADLINE_HOURS
     That settles it unless the source's clock ran backwards; those few go to `_search_by_time`.
     """
     deadline = deadline_hours * _MICROS_PER_HOUR
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', changed_at)")
     resolution = F.struct("change_id", "time", "changed_at", "kind")
     events = (
         milestones.distinct()
-        .withColumn("time", micros)
+        .withColumn("time", epoch_micros("changed_at"))
         .withColumn("resolution", F.when(F.col("kind") != "opened", resolution))
     )
     scanned = scan_in_order(

@@ -9,7 +9,7 @@ from earnmark.functions.money import WHOLE_NUMBER, as_doubles
 from earnmark.history.gold import add_to_gold
 from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch
-from earnmark.operators.enrich import closed_sales, enrich_sales, with_ingestion_time
+from earnmark.operators.enrich import closed_sales, silver_to_store
 from earnmark.operators.totals import present_gold
 from earnmark.sources.datasets import read_inputs, read_sales_tables
 from earnmark.streaming.runner import UNTIL_DRAINED, Schedule, replay, start_stream
@@ -28,7 +28,7 @@ def append_silver(
     """Enrich each batch exactly as the batch job would, and append it to Silver."""
 
     def write_batch(arrived: DataFrame, batch: Batch) -> None:
-        lake.silver.append(with_ingestion_time(enrich_sales(arrived, reps, products)), batch)
+        lake.silver.append(silver_to_store(arrived, reps, products), batch)
 
     return start_stream(transactions, "silver", write_batch, lake, schedule)
 
