@@ -8,6 +8,8 @@ Spark silently drops decimal places when a result would need more than 38 digits
 leave room for one more sum and one more subtraction without that happening.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -25,6 +27,16 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def exact_amount(amount: Column | str) -> Column:
+    """The decimal that an amount of whole cents stands for.
+
+    Casting a double straight to a decimal prints it as text first, which costs as much as all the
+    rest of a commission query. Counting its cents gives the same value.
+    """
+    cents = F.rint(_column(amount) * 100).cast("long")
+    return (cents * Decimal("0.01")).cast(AMOUNT)
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, with null read as 0."""
     return F.coalesce(value, F.lit(0))

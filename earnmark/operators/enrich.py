@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnmark.functions.money import AMOUNT, COMMISSION, MARGIN
+from earnmark.functions.money import COMMISSION, MARGIN, exact_amount
 from earnmark.functions.rates import STANDARD_PLAN, RatePlan
 from earnmark.operators.joins import lookup
 from earnmark.operators.sizing import fill_idle_cores
@@ -32,7 +32,7 @@ SILVER_COLUMNS = (
 
 def with_exact_amount(transactions: DataFrame) -> DataFrame:
     """The transactions with `amount` as the decimal that it stands for."""
-    return transactions.withColumn("amount", F.col("amount").cast(AMOUNT))
+    return transactions.withColumn("amount", exact_amount("amount"))
 
 
 def closed_sales(transactions: DataFrame) -> DataFrame:
