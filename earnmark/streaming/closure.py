@@ -34,13 +34,14 @@ def outcome_table(lake: Lake) -> KeyedTable:
 
 
 def find_milestones(changes: DataFrame) -> DataFrame:
-    """The changes that open, win or lose a deal, with that `kind`."""
+    """The changes that open, win or lose a deal, with that `kind` and a `time` in microseconds."""
     kind = (
         F.when(is_delete(), "lost")
         .when(F.col("status") == CLOSED, "won")
         .when((F.col("op") == "insert") & (F.col("status") == PENDING), "opened")
     )
-    return changes.select(*_OPENING, kind.alias("kind")).dropna(subset=["kind"])
+    time = epoch_micros("changed_at")
+    return changes.select(*_OPENING, kind.alias("kind"), time.alias("time")).dropna(subset=["kind"])
 
 
 def resolve_openings(milestones: DataFrame, deadline_hours: int = DEADLINE_HOURS) -> DataFrame:
@@ -52,11 +53,8 @@ def resolve_openings(milestones: DataFrame, deadline_hours: int = DEADLINE_HOURS
     """
     deadline = deadline_hours * _MICROS_PER_HOUR
     resolution = F.struct("change_id", "time", "changed_at", "kind")
-    events = (
-        milestones.distinct()
-        .withColumn("time", epoch_micros("changed_at"))
-        .withColumn("resolution", F.when(F.col("kind") != "opened", resolution))
-    )
+    resolves = F.col("kind") != "opened"
+    events = milestones.distinct().withColumn("resolution", F.when(resolves, resolution))
     scanned = scan_in_order(
         events,
         ["txn_id"],
@@ -121,15 +119,29 @@ def _search_by_time(openings: DataFrame, events: DataFrame, deadline: int) -> Da
 
 
 def follow_openings(
-    changes: DataFrame, lake: Lake, schedule: Schedule = UNTIL_DRAINED
+    changes: DataFrame,
+    lake: Lake,
+    schedule: Schedule = UNTIL_DRAINED,
+    deadline_hours: int = DEADLINE_HOURS,
 ) -> StreamingQuery:
-    """Keep the outcome of every opening current; a batch revisits only the deals that it names."""
-    history = lake.table(MILESTONES)
+    """Keep the outcome of every opening current.
+
+    A batch revisits only the deals that it names, and of those only the milestones within a
+    deadline of its own. Parquet's statistics skip the older files, so the work per batch does not
+    grow with the history.
+    """
+    history, deadline = lake.table(MILESTONES), deadline_hours * _MICROS_PER_HOUR
 
     def write_batch(new: DataFrame, batch: Batch) -> None:
         history.append(new, batch)
-        affected = lookup(history.read(), new.select("txn_id").distinct(), ["txn_id"], "left_semi")
-        outcome_table(lake).upsert(resolve_openings(affected), batch)
+        first, last = (time or 0 for time in new.agg(F.min("time"), F.max("time")).first())
+        nearby = (
+            history.read()
+            .where(F.col("time").between(first - deadline, last + deadline))
+            .where((F.col("kind") != "opened") | (F.col("time") <= last))
+        )
+        affected = lookup(nearby, new.select("txn_id").distinct(), ["txn_id"], "left_semi")
+        outcome_table(lake).upsert(resolve_openings(affected, deadline_hours), batch)
 
     return start_stream(find_milestones(changes), "deal_outcomes", write_batch, lake, schedule)
 

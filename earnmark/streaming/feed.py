@@ -67,7 +67,9 @@ def count_postings(
 
     A change counts in the hour when it happened, even if it arrives weeks later.
     """
-    postings = drop_redeliveries(closed_sales(changes.where(~is_delete())), schedule)
+    postings = closed_sales(changes.where(~is_delete())).select(
+        "change_id", "received_at", hour_of("changed_at").alias("hour_start"), "rep_id", "amount"
+    )
     regions = reps.groupBy("rep_id").agg(F.min("region").alias("region"))
     keys = ["hour_start", "region"]
 
@@ -86,8 +88,8 @@ def count_postings(
         )
         _accumulate(lake.table(HOURLY_POSTINGS), figures, keys, merge, batch)
 
-    needed = postings.select(hour_of("changed_at").alias("hour_start"), "rep_id", "amount")
-    return start_stream(needed, "hourly_postings", write_batch, lake, schedule, stateful=True)
+    distinct = drop_redeliveries(postings, schedule).drop("change_id", "received_at")
+    return start_stream(distinct, "hourly_postings", write_batch, lake, schedule, stateful=True)
 
 
 def monitor_feed(

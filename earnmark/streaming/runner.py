@@ -7,6 +7,7 @@ number into the table's manifest together with the rows, so the repeat is recogn
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,18 +54,37 @@ UNTIL_DRAINED = Schedule()
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, in batches of bounded size."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+    """A stream of the Parquet files that arrive in a folder.
+
+    Without `max_batch_bytes`, a batch takes every file that is waiting.
+    """
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
 def drop_redeliveries(changes: DataFrame, schedule: Schedule) -> DataFrame:
-    """Let each `change_id` of a stream pass once."""
+    """Let each `change_id` of a stream pass once.
+
+    A stream's `dropDuplicates` shuffles every copy to the task that holds the key, so a change
+    that is redelivered in a loop would flood that task. Copies are therefore thinned out first,
+    within each Arrow batch, where they are read.
+    """
+
+    def first_copies(batches):
+        for rows in batches:
+            _, firsts = np.unique(rows["change_id"].to_numpy(), return_index=True)
+            yield rows.take(firsts)
+
+    thinned = changes.mapInArrow(first_copies, changes.schema)
     if schedule.redelivery_window is None:
-        return changes.dropDuplicates(["change_id"])
+        return thinned.dropDuplicates(["change_id"])
     return (
-        changes.withColumn("arrival", F.col("received_at").cast("timestamp"))
+        thinned.withColumn("arrival", F.col("received_at").cast("timestamp"))
         .withWatermark("arrival", schedule.redelivery_window)
         .dropDuplicates(["change_id", "arrival"])
         .drop("arrival")
@@ -108,10 +128,11 @@ def replay(
     """Backfill: feed a stored table to a streaming job, in deliveries ordered by the column `by`.
 
     `start` must return a stream that stops when drained. It is resumed from its checkpoint for
-    every delivery, as a scheduler would run it.
+    every delivery, as a scheduler would run it. Each delivery is one batch, however large: its
+    files are in no order, so a watermark raised by some of them would drop rows of the others.
     """
     spark = history.sparkSession
     inbox = scratch_folder(spark, "inbox")
     for delivery in split_by_time(history, by, deliveries):
         delivery.write.mode("append").parquet(inbox)
-        start(watch_folder(spark, inbox, history.schema)).awaitTermination()
+        start(watch_folder(spark, inbox, history.schema, max_batch_bytes=None)).awaitTermination()

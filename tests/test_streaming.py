@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -126,6 +127,46 @@ def test_a_redelivery_window_bounds_state_without_losing_late_changes(spark, lak
     assert rows_of(lake.table(feed.HOURLY_POSTINGS).read(), "hour_start", "postings") == [(NOON, 4)]
 
 
+def test_a_replay_loses_nothing_when_a_delivery_exceeds_the_batch_size(spark, lake, monkeypatch):
+    monkeypatch.setattr(runner, "watch_folder", partial(watch_folder, max_batch_bytes=1))
+    rows = [change(number, "update", delay=timedelta(days=number)) for number in range(60)]
+    changes, reps = frame(spark, rows, CHANGES).repartition(4), frame(spark, [rep()], REPS)
+    start = partial(feed.count_postings, reps=reps, lake=lake, schedule=feed.REPLAY)
+    runner.replay(changes, "received_at", start, deliveries=2)
+    assert rows_of(lake.table(feed.HOURLY_POSTINGS).read(), "postings") == [(60,)]
+
+
+def test_a_change_redelivered_in_a_loop_is_thinned_before_the_shuffle(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_rows(inbox / "1.parquet", [change(1, "insert")] * 30_000 + [change(2, "delete")], CHANGES)
+    running = feed.track_deals(watch_folder(spark, str(inbox), CHANGES), lake)
+    running.awaitTermination()
+    assert rows_of(feed.deal_state_table(lake).read(), "change_id", "changes") == [(2, 2)]
+    operators = {state.operatorName: state for state in running.lastProgress.stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_a_deal_is_judged_across_batches_at_the_very_ends_of_its_deadline(spark, lake, tmp_path):
+    def at(hours: int):
+        return NOON + timedelta(hours=hours)
+
+    def opening(change_id: int, txn_id: str, hours: int):
+        return change(change_id, "insert", txn_id, at(hours), status="pending")
+
+    inbox = tmp_path / "inbox"
+    deliveries = [
+        [opening(1, "A", 0), opening(3, "A", 721), change(4, "update", "A", at(1441))],
+        [change(6, "update", "B", at(1440))],
+        [change(2, "delete", "A", at(720)), opening(5, "B", 720)],
+        [change(7, "update", "B", status="pending")],
+    ]
+    for number, rows in enumerate(deliveries):
+        write_rows(inbox / f"{number}.parquet", rows, CHANGES)
+        closure.follow_openings(watch_folder(spark, str(inbox), CHANGES), lake).awaitTermination()
+    outcomes = rows_of(closure.outcome_table(lake).read(), "change_id", "outcome")
+    assert outcomes == [(1, "lost"), (3, "won"), (5, "won")]
+
+
 def test_each_export_file_is_loaded_once(spark, lake, tmp_path, monkeypatch):
     # The third line is deliberately broken.
     text = f"{HEADER}\nT1,R1,P1,2.50,2024-01-15,closed\nT2;R1\n\n"
