@@ -47,12 +47,17 @@ def explain_duplicates(transactions: DataFrame, reps: DataFrame, products: DataF
 def find_double_bookings(transactions: DataFrame, within_days: int = 3) -> DataFrame:
     """Bookings that closely follow one with another id but the same rep, product and amount.
 
-    Each booking is compared with its immediate predecessor only, so a thousand alike give 999
-    rows rather than half a million pairs.
+    Nearly all sales have no look-alike, which a count of 8-byte hashes shows; only the others are
+    put in order. Each booking is compared with its immediate predecessor alone, so a thousand
+    alike give 999 rows rather than half a million pairs.
     """
     deal = ["rep_id", "product_id", "amount"]
+    sales = closed_sales(transactions).dropna().withColumn("deal_hash", F.xxhash64(*deal))
+    alike = materialize(repeated_values(sales, "deal_hash").drop("count"))
     bookings = (
-        closed_sales(transactions).dropna().groupBy("txn_id", *deal).agg(F.min("date").alias("date"))
+        lookup(sales, alike, ["deal_hash"], "left_semi")
+        .groupBy("txn_id", *deal)
+        .agg(F.min("date").alias("date"))
     )
     ordered = scan_in_order(
         bookings, deal, ["date", "txn_id"], previous=previous_row("txn_id", "date")

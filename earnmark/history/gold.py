@@ -10,7 +10,7 @@ from earnmark.lake.tables import Batch
 from earnmark.operators.changes import apply_changes, split_by_time
 from earnmark.operators.enrich import closed_sales
 from earnmark.operators.frames import union_all
-from earnmark.operators.joins import join_on, lookup
+from earnmark.operators.joins import join_on
 from earnmark.operators.totals import (
     GOLD_KEYS,
     MEASURES,
@@ -40,16 +40,16 @@ def refresh_gold(reps: DataFrame, products: DataFrame, lake: Lake) -> int:
     reflected, current = lake.gold.progress(deals.name), deals.version()
     if reflected == current:
         return 0
-    changed = deals.keys_upserted(reflected, current) if reflected > 0 else None
+    changed = deals.upserted_between(reflected, current) if reflected > 0 else None
     if changed is None:
         return rebuild_gold(reps, products, lake)
 
+    were, are = deals.read(reflected, among=changed), changed.where(~F.col("is_deleted"))
     moves = union_all(
-        closed_sales(deals.read(version)).withColumn("sign", F.lit(sign))
-        for version, sign in ((reflected, -1), (current, 1))
+        closed_sales(rows).withColumn("sign", F.lit(sign)) for rows, sign in ((were, -1), (are, 1))
     )
-    moved = materialize(lookup(moves, changed, ["txn_id"], "left_semi"))
-    return add_to_gold(moved, reps, products, lake, Batch(deals.name, current), F.col("sign"))
+    step = Batch(deals.name, current)
+    return add_to_gold(materialize(moves), reps, products, lake, step, F.col("sign"))
 
 
 def add_to_gold(

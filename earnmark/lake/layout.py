@@ -15,6 +15,9 @@ from earnmark.scratch import scratch_folder
 from earnmark.session import concurrently
 from earnmark.sources.datasets import SalesSources
 
+# Every entry in a log is a folder of its own until there are this many.
+MAX_LOG_FOLDERS = 30
+
 EXPORT_OPTIONS = {
     "json": {"ignoreNullFields": "false"},
     # RFC 4180 quoting, and text left exactly as it is.
@@ -69,6 +72,8 @@ class Lake:
         entries = records_frame(self.spark, records, columns)
         table = self.table(name)
         table.append(entries.withColumn("logged_at", F.current_timestamp()).coalesce(1))
+        if len(table.folders()) > MAX_LOG_FOLDERS:
+            table.compact()
         return table
 
 

@@ -83,14 +83,15 @@ class Table:
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
         """The folders that only versions before the newest few use, for a retention job."""
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
         versions = [self.folders(number) for number in range(1, self.version() + 1)]
         needed = {folder for folders in versions[-keep_versions:] for folder in folders}
         return sorted({folder for folders in versions for folder in folders} - needed)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
-        manifest = self.manifest(version)
-        return self._load(manifest, manifest.folders)
+        return self._stored_rows(self.manifest(version))
 
     def replace(self, frame: DataFrame, batch: Batch | None = None) -> int:
         """Make `frame` the whole table. A batch that is already in is skipped."""
@@ -114,6 +115,13 @@ class Table:
         self._publish(Manifest("append", current.schema, current.folders + folders, progress), version)
         return rows
 
+    def compact(self) -> None:
+        """Rewrite the rows as one folder, so that reading them is a plain scan again."""
+        version = self.version()
+        current = self.manifest(version)
+        folders, _ = self._write(self._stored_rows(current))
+        self._publish(Manifest("compact", current.schema, folders, current.progress), version)
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether this batch was written before."""
         return batch is not None and batch.number <= self.progress(batch.writer)
@@ -125,6 +133,9 @@ class Table:
     def _manifest_path(self, version: int) -> str:
         return files.join(self.location, "_versions", f"{version:06d}.json")
 
+    def _stored_rows(self, manifest: Manifest) -> DataFrame:
+        return self._load(manifest, manifest.folders)
+
     def _load(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
         paths = [files.join(self.location, folder) for folder in folders]
         return self.spark.read.load(paths, self.file_format, _schema(manifest), **self.options)
@@ -179,35 +190,49 @@ class KeyedTable(Table):
             self.compact()
         return rows
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the keys that are not deleted."""
-        return self.read_with_deleted(version).where(~F.expr(self.deleted_when))
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows of the keys that are not deleted; with `among`, only of the keys listed there."""
+        return self._stored_rows(self.manifest(version), among).where(~F.expr(self.deleted_when))
 
-    def read_with_deleted(self, version: int | None = None) -> DataFrame:
+    def read_with_deleted(self) -> DataFrame:
         """Every key's newest rows, including those that mark a deletion."""
-        manifest = self.manifest(version)
-        base, *upserts = (self._load(manifest, [folder]) for folder in manifest.folders)
-        if not upserts:
-            return base
-        changed = union_all(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(upserts))
-        newest = latest_per_key(changed, list(self.keys), ["_turn"]) if upserts[1:] else changed
-        kept = lookup(base, changed.select(*self.keys), self.keys, "left_anti", nulls_match=True)
-        return kept.unionByName(newest.drop("_turn"))
-
-    def keys_upserted(self, after: int, until: int) -> DataFrame | None:
-        """The keys touched between two versions; None if the table was replaced in between."""
+        return self._stored_rows(self.manifest())
+
+    def upserted_between(self, after: int, until: int) -> DataFrame | None:
+        """The newest row, deletions included, of each key touched between two versions.
+
+        None if the table was replaced in between.
+        """
         manifests = [self.manifest(version) for version in range(after + 1, until + 1)]
         if any(manifest.operation == "replace" for manifest in manifests):
             return None
         folders = [manifest.folders[-1] for manifest in manifests if manifest.operation == "append"]
-        return self._load(self.manifest(until), folders).select(*self.keys)
+        return self._newest_rows(self.manifest(until), folders)
 
-    def compact(self) -> None:
-        """Fold the upserts into one folder, so that reading is a plain scan again."""
-        version = self.version()
-        current = self.manifest(version)
-        folders, _ = self._write(self.read_with_deleted(version))
-        self._publish(Manifest("compact", current.schema, folders, current.progress), version)
+    def _stored_rows(self, manifest: Manifest, among: DataFrame | None = None) -> DataFrame:
+        base, upserts = self._load(manifest, manifest.folders[:1]), manifest.folders[1:]
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if among is None:
+                return rows
+            return lookup(rows, among.select(*self.keys), self.keys, "left_semi", nulls_match=True)
+
+        if not upserts:
+            return wanted(base)
+        replaced = self._load(manifest, upserts).select(*self.keys)
+        kept = lookup(
+            wanted(base), replaced, self.keys, "left_anti", nulls_match=True, skew_from=base
+        )
+        return kept.unionByName(wanted(self._newest_rows(manifest, upserts)))
+
+    def _newest_rows(self, manifest: Manifest, upserts: Sequence[str]) -> DataFrame:
+        if len(upserts) < 2:
+            return self._load(manifest, upserts)
+        turns = (
+            self._load(manifest, [folder]).withColumn("_turn", F.lit(turn))
+            for turn, folder in enumerate(upserts)
+        )
+        return latest_per_key(union_all(turns), list(self.keys), ["_turn"]).drop("_turn")
 
 
 @dataclass(frozen=True)

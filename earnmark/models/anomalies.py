@@ -30,9 +30,10 @@ def measure_behaviour(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     the month's close, of negative amounts, and of sales later deleted or reopened.
     """
     sales = closed_sales(transactions).dropna(subset=["rep_id"]).withColumn("size", F.log("amount"))
-    usual = sales.groupBy("product_id").agg(F.avg("size").alias("usual_size"))
+    usual = materialize(sales.groupBy("product_id").agg(F.avg("size").alias("usual_size")))
     undoes = is_delete() | ~F.col("status").eqNullSafe(CLOSED)
-    undone = changes.groupBy("txn_id").agg(F.max_by(undoes, "change_id").alias("undone")).where("undone")
+    last_changes = changes.groupBy("txn_id").agg(F.max_by(undoes, "change_id").alias("undone"))
+    undone = materialize(last_changes.where("undone"))
     events = {
         "period_end_share": in_month_close("date"),
         "refund_rate": F.col("amount") < 0,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from earnmark import files
 from earnmark.errors import EarnmarkError, MissingInput, SchemaMismatch
+from earnmark.lake import layout
 from earnmark.lake.tables import Batch
 from earnmark.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from tests.support import file_states, frame, rows_of
@@ -67,8 +68,19 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(lake, rows):
     assert len(table.folders()) == 1
     assert rows_of(table.read()) == expected
     assert ("c", -1) in rows_of(table.read_with_deleted())
-    assert rows_of(table.keys_upserted(2, table.version())) == [("a",), ("d",), (None,)]
-    assert table.keys_upserted(0, 2) is None
+    assert rows_of(table.upserted_between(2, table.version())) == [("a", 10), ("d", 12), (None, 13)]
+    assert rows_of(table.upserted_between(table.version() - 1, table.version())) == []
+    assert table.upserted_between(0, 2) is None
+    among = rows(("b", 0), ("c", 0), (None, 0))
+    assert rows_of(table.read(3, among)) == [("b", 3), ("b", 3), (None, 13)]
+
+
+def test_a_log_keeps_its_entries_but_not_a_folder_for_each(lake, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_LOG_FOLDERS", 2)
+    for number in range(4):
+        entries = lake.log("ops/t", [{"number": number}], "number int")
+    assert rows_of(entries.read(), "number") == [(0,), (1,), (2,), (3,)]
+    assert len(entries.folders()) == 2
 
 
 def test_replacing_months_leaves_the_files_of_the_others_alone(lake, spark):
