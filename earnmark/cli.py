@@ -11,14 +11,14 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from earnmark.errors import EarnmarkError
 from earnmark.history.deals import deal_table, load_deals, merge_changes
 from earnmark.history.gold import rebuild_gold, refresh_gold
 from earnmark.lake.layout import Lake
 from earnmark.plans.catalog import run_catalog_profile
-from earnmark.plans.federation import Route, run_federation
+from earnmark.plans.federation import Route, register_views, run_federation
 from earnmark.plans.ingest import land_bronze
 from earnmark.plans.medallion import new_run_id, run_medallion
 from earnmark.plans.quality import check_table, publish_if_sound
@@ -31,6 +31,7 @@ from earnmark.session import build_session
 from earnmark.sources.csv_export import CsvExport
 from earnmark.sources.datasets import CatalogSource, FileSource, SalesSources, Source, read_all
 from earnmark.sources.relational import RelationalSource
+from earnmark.sources.sqlite import SqliteSource
 from earnmark.streaming import closure, export, feed, sales
 from earnmark.streaming.runner import Schedule, watch_folder
 
@@ -53,28 +54,42 @@ CSV_STREAM = "csv-files"
 def _rep_sources(spark: SparkSession, args: argparse.Namespace) -> list[Source]:
     """The places given for the rep table, the most up-to-date first."""
     sources: list[Source] = []
+    table = args.reps_table or "sales_reps"
     if args.jdbc_url:
         login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-        table = args.reps_table or "sales_reps"
         sources.append(
             RelationalSource(spark, args.jdbc_url, table, readers=args.readers, properties=login)
         )
+    elif args.sqlite:
+        sources.append(SqliteSource(spark, args.sqlite, table, readers=args.readers))
     elif args.reps_table:
         sources.append(CatalogSource(spark, args.reps_table, REPS))
     if args.reps:
         sources.append(FileSource(spark, args.reps, REPS, args.format))
-    if not sources:
-        raise EarnmarkError("give the reps as --reps, --reps-table or --jdbc-url")
     return sources
 
 
+def _live_reps(spark: SparkSession, args: argparse.Namespace) -> Source:
+    sources = _rep_sources(spark, args)
+    if not sources:
+        raise EarnmarkError("give the reps as --reps, --reps-table, --jdbc-url or --sqlite")
+    return sources[0]
+
+
 def _sources(spark: SparkSession, args: argparse.Namespace) -> SalesSources:
     if args.csv:
         transactions = CsvExport(spark, args.csv)
     else:
         transactions = FileSource(spark, args.transactions, TRANSACTIONS, args.format)
     products = FileSource(spark, args.products, PRODUCTS, args.format)
-    return SalesSources(transactions, _rep_sources(spark, args)[0], products)
+    return SalesSources(transactions, _live_reps(spark, args), products)
+
+
+def _store_result(lake: Lake, name: str, result: DataFrame, preview: int) -> dict:
+    table = lake.table(f"results/{name}")
+    rows = table.replace(result)
+    first_rows = [row.asDict() for row in table.read().take(preview)]
+    return {"rows": rows, "folder": table.folders()[0], "preview": first_rows}
 
 
 def ingest(lake: Lake, args: argparse.Namespace) -> dict:
@@ -115,11 +130,18 @@ def catalog(lake: Lake, args: argparse.Namespace) -> dict:
 
 def federate(lake: Lake, args: argparse.Namespace) -> dict:
     """Rank sellers on Silver and the live rep table, falling back to its file or to Bronze."""
-    live, fallback, *_ = [*_rep_sources(lake.spark, args), lake.bronze.reps]
+    live = _live_reps(lake.spark, args)
+    fallback, *_ = _rep_sources(lake.spark, args)[1:] or [lake.bronze.reps]
     routes = Route(lake.silver, live), Route(lake.silver, fallback)
     return asdict(run_federation(*routes, lake, args.limit))
 
 
+def sql(lake: Lake, args: argparse.Namespace) -> dict:
+    """Run a Spark SQL query over the lake's tables and, if one is given, the live rep table."""
+    register_views(lake, *_rep_sources(lake.spark, args)[:1])
+    return _store_result(lake, "sql", lake.spark.sql(args.statement), args.preview)
+
+
 def merge(lake: Lake, args: argparse.Namespace) -> dict:
     """Merge a batch of changes into the transactions and bring Gold up to date."""
     feed_batch = FileSource(lake.spark, args.changes, CHANGES, args.format)
@@ -162,10 +184,7 @@ def query(lake: Lake, args: argparse.Namespace) -> dict:
         signature.bind(lake.spark, args.data, **settings)
     except TypeError as error:
         raise EarnmarkError(f"{args.name}: {error}") from error
-    result = lake.table(f"results/{args.name}")
-    rows = result.replace(function(lake.spark, args.data, **settings))
-    preview = [row.asDict() for row in result.read().take(args.preview)]
-    return {"rows": rows, "folder": result.folders()[0], "preview": preview}
+    return _store_result(lake, args.name, function(lake.spark, args.data, **settings), args.preview)
 
 
 def _month(text: str) -> date:
@@ -187,7 +206,9 @@ def _add_format(parser: argparse.ArgumentParser) -> None:
 def _add_rep_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--reps", help="file or folder of the rep table")
     parser.add_argument("--reps-table", help="its name in the database, or else in a Spark catalog")
-    parser.add_argument("--jdbc-url", help=f"log in with {' and '.join(CREDENTIALS.values())}")
+    database = parser.add_mutually_exclusive_group()
+    database.add_argument("--jdbc-url", help=f"log in with {' and '.join(CREDENTIALS.values())}")
+    database.add_argument("--sqlite", help="SQLite file that every executor can open")
     parser.add_argument("--readers", type=int, default=8, help="parallel database connections")
     _add_format(parser)
 
@@ -231,6 +252,11 @@ def build_parser() -> argparse.ArgumentParser:
     _add_rep_options(options)
     options.add_argument("--limit", type=int, default=10, help="number of sellers")
 
+    options = command(sql)
+    options.add_argument("statement")
+    _add_rep_options(options)
+    options.add_argument("--preview", type=int, default=10, help="number of rows to print")
+
     options = command(merge)
     options.add_argument("--changes", required=True, help="file or folder of the changes")
     options.add_argument("--reload", action="store_true", help="start over from Bronze")

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import asdict, dataclass
 from decimal import Decimal
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -80,6 +81,24 @@ class Document:
     rows: list[dict] | None = None
 
 
+def register_views(lake: Lake, live_reps: Source | None = None) -> list[str]:
+    """Offer the lake's main tables to Spark SQL as temporary views, and return the views' names.
+
+    `sales_reps` is the live table if one is given, and otherwise its Bronze copy. Lake tables that
+    were never written get no view.
+    """
+    tables = {
+        PurePosixPath(table.name).name: table
+        for table in (*lake.bronze, lake.silver, lake.gold)
+        if table.exists()
+    }
+    if live_reps:
+        tables["sales_reps"] = live_reps
+    for name, rows in zip(tables, read_all(*tables.values())):
+        rows.createOrReplaceTempView(name)
+    return list(tables)
+
+
 def top_reps(silver: DataFrame, reps: DataFrame, limit: int = 10) -> DataFrame:
     """The best sellers with their quota attainment, in rank order.
 

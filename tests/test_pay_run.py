@@ -2,6 +2,9 @@
 
 import csv
 import json
+import shlex
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -41,8 +44,9 @@ def command(lake, data, capsys):
     """Run a command line, in which DATA is the data folder; return its status and its output."""
 
     def run(line: str) -> tuple[int, dict | str]:
-        line = line.replace("MASTERS", "--reps DATA/sales_reps.parquet --products DATA/products.parquet")
-        status = main([*(word.replace("DATA", data) for word in line.split()), "--lake", lake.root])
+        masters = "--reps DATA/sales_reps.parquet --products DATA/products.parquet"
+        words = shlex.split(line.replace("MASTERS", masters))
+        status = main([*(word.replace("DATA", data) for word in words), "--lake", lake.root])
         printed = capsys.readouterr()
         return status, json.loads(printed.out) if printed.out else printed.err
 
@@ -150,6 +154,25 @@ def test_federation_fails_only_if_both_ways_do_and_always_leaves_a_document(comm
     assert (staged["rows"], staged["staged_sales"], staged["staged_reps"]) == (live["rows"], 2, 2)
 
 
+def test_sql_joins_the_lake_with_the_live_rep_table_or_with_its_bronze_copy(command, data):
+    def personnel(statement: str) -> None:
+        with closing(sqlite3.connect(f"{data}/hr.db")) as database:
+            database.executescript(statement)
+
+    personnel(
+        """CREATE TABLE sales_reps (rep_id, name, region, tier, quota);
+        INSERT INTO sales_reps VALUES ('R1', 'Ana', 'SUR', 'Senior', 1000)"""
+    )
+    command("run --csv DATA/export.csv --sqlite DATA/hr.db --products DATA/products.parquet")
+    personnel("UPDATE sales_reps SET region = 'CENTRO'")
+
+    sql = """sql 'SELECT r.region, DOUBLE(SUM(commission_amt)) AS earned
+        FROM sales_enriched JOIN sales_reps r USING (rep_id) GROUP BY ALL'"""
+    assert command(sql)[1]["preview"] == [{"region": "SUR", "earned": 1.6}]
+    assert command(f"{sql} --sqlite DATA/hr.db")[1]["preview"][0]["region"] == "CENTRO"
+    assert command("sql 'SELECT * FROM payroll'")[0] == 1
+
+
 def test_the_catalog_export_says_where_it_came_from(command):
     status, origin = command("catalog --products DATA/products.parquet --limit 50")
     assert (status, origin["staged_rows"]) == (0, 1) and "GROUP BY category" in origin["query"]

@@ -1,11 +1,14 @@
 """Reading files, catalogs, CSV exports and a database. The broken lines are made up for the tests."""
 
 import gzip
+import sqlite3
 import uuid
+from contextlib import closing
 from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from earnmark.errors import MissingInput, SchemaMismatch
@@ -14,6 +17,7 @@ from earnmark.schemas import EXPORT_LINES, REPS, conform
 from earnmark.sources.csv_export import HEADER, CsvExport, parse_lines
 from earnmark.sources.datasets import CatalogSource, FileSource, read_sales_tables
 from earnmark.sources.relational import RelationalSource
+from earnmark.sources.sqlite import SqliteSource
 from tests import awkward_data
 from tests.support import assert_same_rows, frame, plan_of, rep, rows_of, session_with
 
@@ -109,3 +113,39 @@ def test_a_missing_database_table_or_column_stops_the_load(personnel, lake):
         land_reps(replace(personnel, table="untiered"), lake)
     assert not lake.bronze.reps.exists()
     assert land_reps(replace(personnel, table="nobody"), lake).count() == 0
+
+
+@pytest.fixture
+def personnel_file(spark, tmp_path):
+    """The reps in an SQLite file, under scattered row ids, beside some unsuitable tables."""
+    path = tmp_path / "staff #1?.db"
+    with closing(sqlite3.connect(path)) as database, database:
+        database.executescript(
+            """CREATE TABLE "sales reps" (desk, QUOTA, tier, region, name, Rep_Id);
+            CREATE TABLE nobody (rep_id, name, region, tier, quota);
+            CREATE TABLE untiered (rep_id, name, region, quota);
+            CREATE TABLE keyed (rep_id PRIMARY KEY, name, region, tier, quota) WITHOUT ROWID;
+            CREATE TABLE inexact AS SELECT 'R1' rep_id, '' name, '' region, '' tier, 0.5 quota;"""
+        )
+        insert = 'INSERT INTO "sales reps" (rowid, rep_id, name, region, tier, quota)'
+        rows = [(number**9 - 5, *row) for number, row in enumerate(PERSONNEL)]
+        database.executemany(f"{insert} VALUES (?, ?, ?, ?, ?, ?)", rows)
+    return SqliteSource(spark, str(path), "sales reps")
+
+
+@pytest.mark.parametrize("readers", [1, 7])
+def test_an_sqlite_table_lands_unchanged_however_it_is_split(personnel_file, lake, readers):
+    assert_same_rows(rows_of(land_reps(replace(personnel_file, readers=readers), lake)), PERSONNEL)
+
+
+def test_an_unsuitable_sqlite_table_is_refused(personnel_file, lake, tmp_path):
+    absent = tmp_path / "absent.db"
+    assert not replace(personnel_file, path=str(absent)).exists() and not absent.exists()
+    with pytest.raises(MissingInput, match="table absent"):
+        land_reps(replace(personnel_file, table="absent"), lake)
+    for table, problem in (("untiered", "missing column tier"), ("keyed", "no row ids")):
+        with pytest.raises(SchemaMismatch, match=problem):
+            land_reps(replace(personnel_file, table=table), lake)
+    with pytest.raises(PythonException, match="truncated"):
+        replace(personnel_file, table="inexact").read().collect()
+    assert land_reps(replace(personnel_file, table="nobody"), lake).count() == 0
