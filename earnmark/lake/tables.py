@@ -93,6 +93,11 @@ class Table:
         """The rows of a version, by default the current one. Later writes do not affect them."""
         return self._stored_rows(self.manifest(version))
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Publish an empty table, so that readers need not wait for the first rows."""
+        if not self.exists():
+            self._publish(Manifest("replace", schema.jsonValue(), []), based_on=0)
+
     def replace(self, frame: DataFrame, batch: Batch | None = None) -> int:
         """Make `frame` the whole table. A batch that is already in is skipped."""
         if self.holds(batch):

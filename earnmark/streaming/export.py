@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from earnmark.functions.money import as_doubles, sum_or_zero
 from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch
 from earnmark.operators.enrich import with_exact_amount
 from earnmark.operators.frames import union_all
+from earnmark.schemas import EXPORT_LINES, TEXT, TRANSACTIONS
 from earnmark.session import concurrently
 from earnmark.sources.csv_export import (
     CsvExport,
@@ -34,6 +36,8 @@ def ingest_export_files(
     loaded again; the file audit is what finds those.
     """
     records, refusals = lake.table(STREAMED_RECORDS), lake.table(STREAMED_REFUSALS)
+    records.create_if_absent(StructType([EXPORT_LINES["file_name"], *TRANSACTIONS]))
+    refusals.create_if_absent(StructType([*EXPORT_LINES, StructField("verdict", TEXT)]))
 
     def write_batch(text: DataFrame, batch: Batch) -> None:
         parsed = parse_lines(number_lines(text))
