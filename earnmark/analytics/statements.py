@@ -1,9 +1,11 @@
-"""Monthly pay statements."""
+"""Monthly pay statements, and the guaranteed draw that evens them out."""
+
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earnmark.functions.money import as_doubles, or_zero
+from earnmark.functions.money import SALES_TOTAL, as_doubles, or_zero
 from earnmark.functions.periods import month_of
 from earnmark.lake.layout import Lake, replace_tables
 from earnmark.operators.enrich import closed_sales, enrich_sales
@@ -51,8 +53,48 @@ def write_statements(
     )
 
 
+def apply_draw(statements: DataFrame, reps: DataFrame, draw: Decimal) -> DataFrame:
+    """Pay every known rep at least `draw` in each month from the first statement to the last.
+
+    A month that earns less gets an `advance`, which later earnings above the draw repay. The
+    `balance` owed never falls below 0, so a good month is not held against later bad ones. That
+    needs no month-by-month loop: it is the running shortfall less its lowest point so far.
+    """
+    timeline = Window.partitionBy("rep_id").orderBy("month")
+    covered_until = F.coalesce(F.add_months(F.lead("month").over(timeline), -1), "month")
+    covered = F.sequence("month", "covered_until", F.expr("INTERVAL 1 MONTH"))
+    earned = F.when(F.col("covered") == F.col("month"), F.col("payable")).otherwise(0)
+    months = (
+        statements.join(reps.select("rep_id").distinct(), "rep_id")
+        .withColumn("covered_until", covered_until)
+        .withColumn("covered", F.explode(covered))
+        .select("rep_id", F.col("covered").alias("month"), earned.cast(SALES_TOTAL).alias("earned"))
+    )
+    lowest = F.least(F.min("shortfall").over(timeline), F.lit(0))
+    lent = F.col("lent")
+    return (
+        months.withColumn("shortfall", F.sum(F.lit(draw) - F.col("earned")).over(timeline))
+        .withColumn("balance", (F.col("shortfall") - lowest).cast(SALES_TOTAL))
+        .withColumn("lent", F.col("balance") - or_zero(F.lag("balance").over(timeline)))
+        .select(
+            *months.columns,
+            F.greatest(lent, F.lit(0)).alias("advance"),
+            F.greatest(-lent, F.lit(0)).alias("recovered"),
+            (F.col("earned") + lent).alias("paid"),
+            "balance",
+        )
+    )
+
+
 def monthly_statements(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write and return each rep's monthly pay statement with year-to-date commission."""
     lake = Lake(spark, lake_dir)
     write_statements(*read_sales_tables(spark, data_dir), lake)
     return as_doubles(lake.monthly(STATEMENTS).read())
+
+
+def draw_balances(spark: SparkSession, data_dir: str, draw: float = 200) -> DataFrame:
+    """Each rep's monthly pay and debt under a guaranteed draw that commission must repay."""
+    transactions, reps, products = read_sales_tables(spark, data_dir)
+    statements = build_statements(transactions, reps, products)
+    return as_doubles(apply_draw(statements, reps, Decimal(str(draw))))

@@ -1,13 +1,18 @@
 """Figures along the reporting lines."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnmark.functions.money import as_doubles, or_zero, ratio
+from earnmark.functions.money import COMMISSION, RATE, as_doubles, or_zero, ratio, sum_or_zero
+from earnmark.operators.enrich import closed_sales
 from earnmark.operators.hierarchy import climb
-from earnmark.operators.totals import sales_per_rep
+from earnmark.operators.joins import lookup
+from earnmark.operators.totals import rep_totals, sales_per_rep
 from earnmark.scratch import materialize
-from earnmark.sources.datasets import read_input, read_inputs
+from earnmark.sources.datasets import read_input, read_inputs, read_sales_tables
 
 
 def roll_up_teams(transactions: DataFrame, reps: DataFrame, lines: DataFrame) -> DataFrame:
@@ -39,6 +44,36 @@ def roll_up_teams(transactions: DataFrame, reps: DataFrame, lines: DataFrame) ->
     )
 
 
+def pay_overrides(
+    commissions: DataFrame, reps: DataFrame, lines: DataFrame, shares: Sequence[Decimal]
+) -> DataFrame:
+    """Per manager and `level` below: the reps who sold there, their commission and the override.
+
+    `commissions` has one `total_commission` per rep, and `shares` the part of it that the first,
+    second and further manager gets on top. Where the lines loop, nobody earns on their own sales
+    or twice on the same rep's. A manager who is not in the rep table is passed over, unpaid.
+    """
+    chain = ["rep_id", *(f"manager_{level}" for level in range(1, len(shares) + 1))]
+    sellers = commissions.select("rep_id", "total_commission")
+    for below, above in zip(chain, chain[1:]):
+        step = lines.select(F.col("rep_id").alias(below), F.col("manager_id").alias(above))
+        sellers = lookup(materialize(sellers), step, [below])
+
+    level, ids = F.col("level"), F.array(*chain)
+    share = F.element_at(F.array(*(F.lit(share).cast(RATE) for share in shares)), level)
+    return (
+        sellers.select("*", F.posexplode(ids).alias("level", "manager_id"))
+        .where((level > 0) & (F.array_position(ids, F.col("manager_id")) == level + 1))
+        .groupBy("manager_id", "level")
+        .agg(
+            F.count("*").alias("reps"),
+            sum_or_zero("total_commission").cast(COMMISSION).alias("team_commission"),
+        )
+        .join(reps.select(F.col("rep_id").alias("manager_id")).distinct(), "manager_id")
+        .withColumn("override", F.col("team_commission") * share)
+    )
+
+
 def team_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll sales and quota up the reporting lines, to any depth."""
     tables = read_inputs(spark, data_dir, "sales_transactions", "sales_reps", "reporting_lines")
@@ -48,3 +83,14 @@ def team_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every rep's management chain to its end, exposing loops and missing managers."""
     return climb(read_input(spark, data_dir, "reporting_lines"))
+
+
+def manager_overrides(
+    spark: SparkSession, data_dir: str, shares: Sequence[float] = (0.1, 0.05, 0.02)
+) -> DataFrame:
+    """What managers earn on the commission of the reps one, two and three levels below them."""
+    transactions, reps, products = read_sales_tables(spark, data_dir)
+    lines = read_input(spark, data_dir, "reporting_lines")
+    commissions = rep_totals(closed_sales(transactions), reps, products)
+    exact_shares = [Decimal(str(share)) for share in shares]
+    return as_doubles(pay_overrides(commissions, reps, lines, exact_shares))

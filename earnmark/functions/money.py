@@ -22,6 +22,8 @@ GROSS_MARGIN = "decimal(24,5)"
 COMMISSION = "decimal(27,9)"
 WHOLE_NUMBER = "decimal(26,0)"
 
+CENT = Decimal("0.01")
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -34,7 +36,7 @@ def exact_amount(amount: Column | str) -> Column:
     rest of a commission query. Counting its cents gives the same value.
     """
     cents = F.rint(_column(amount) * 100).cast("long")
-    return (cents * Decimal("0.01")).cast(AMOUNT)
+    return (cents * CENT).cast(AMOUNT)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -57,6 +59,25 @@ def quotient(total: Column | str, whole_number: Column | str) -> Column:
     )
 
 
+def to_cent(value: Column | str) -> Column:
+    """A decimal rounded half-even to the cent."""
+    return F.bround(value, 2).cast(SALES_TOTAL)
+
+
+def prorate(amount: Column | str, part: Column | str, whole: Column | str) -> Column:
+    """amount * part / whole, cut to the cent toward zero; null for a `whole` of 0.
+
+    None of the three may have more than two places. The work is done in whole numbers, so nothing
+    is lost before the one final cut.
+    """
+    amount, part, whole = (
+        (_column(value).cast(SALES_TOTAL) * 100).cast(WHOLE_NUMBER)
+        for value in (amount, part, whole)
+    )
+    cents = F.call_function("div", amount * part, F.nullif(whole, F.lit(0)))
+    return (cents * CENT).cast(SALES_TOTAL)
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """An unrounded ratio as a double; null for a divisor of 0."""
     return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))

@@ -14,6 +14,11 @@ def quarter_of(day: Column | str) -> Column:
     return F.trunc(day, "quarter")
 
 
+def month_number(day: Column | str) -> Column:
+    """A running number of the month, for counting the months between two dates."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def quarter_number(day: Column | str) -> Column:
     """A running number of the quarter, for counting the quarters between two dates."""
     return F.year(day) * 4 + F.quarter(day)

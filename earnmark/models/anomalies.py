@@ -8,8 +8,8 @@ from earnmark.functions.money import as_doubles, or_zero
 from earnmark.functions.periods import in_month_close
 from earnmark.functions.rates import STANDARD_PLAN
 from earnmark.lake.layout import Lake
-from earnmark.operators.changes import is_delete
-from earnmark.operators.enrich import CLOSED, closed_sales
+from earnmark.operators.changes import undoes_sale
+from earnmark.operators.enrich import closed_sales
 from earnmark.operators.joins import lookup
 from earnmark.operators.ordered import rows_before, scan_in_order
 from earnmark.operators.totals import rep_totals
@@ -31,9 +31,8 @@ def measure_behaviour(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     """
     sales = closed_sales(transactions).dropna(subset=["rep_id"]).withColumn("size", F.log("amount"))
     usual = materialize(sales.groupBy("product_id").agg(F.avg("size").alias("usual_size")))
-    undoes = is_delete() | ~F.col("status").eqNullSafe(CLOSED)
-    last_changes = changes.groupBy("txn_id").agg(F.max_by(undoes, "change_id").alias("undone"))
-    undone = materialize(last_changes.where("undone"))
+    fates = changes.groupBy("txn_id").agg(F.max_by(undoes_sale(), "change_id").alias("undone"))
+    undone = materialize(fates.where("undone"))
     events = {
         "period_end_share": in_month_close("date"),
         "refund_rate": F.col("amount") < 0,

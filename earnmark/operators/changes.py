@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earnmark.operators.enrich import CLOSED
 from earnmark.operators.joins import lookup
 from earnmark.schemas import TRANSACTIONS
 
@@ -15,6 +16,11 @@ def is_delete() -> Column:
     return F.col("op") == "delete"
 
 
+def undoes_sale() -> Column:
+    """Whether a change leaves its deal deleted or in any state but closed."""
+    return is_delete() | ~F.col("status").eqNullSafe(CLOSED)
+
+
 def latest_per_key(frame: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Per key, the row that is greatest by `order`; nulls are least.
 

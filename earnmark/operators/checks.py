@@ -124,6 +124,20 @@ def evaluate(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def summarize(outcomes: DataFrame) -> DataFrame:
+    """The result of `evaluate` in one row, which succeeds only if every check does."""
+    success = F.col("success")
+    failed_ids = F.sort_array(F.collect_list(F.when(~success, F.col("check_id"))))
+    return outcomes.agg(
+        F.max("element_count").alias("row_count"),
+        F.count("*").alias("evaluated"),
+        F.count_if(success).alias("successful"),
+        F.count_if(~success).alias("unsuccessful"),
+        F.array_join(failed_ids.cast("array<string>"), ",").alias("failed_checks"),
+        F.bool_and(success).alias("success"),
+    )
+
+
 def with_failed_checks(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add `failed_checks`: the ids of the checks a row fails, such as '6,8', or '' if none.
 

@@ -11,11 +11,13 @@ from earnmark.functions.money import as_doubles, sum_or_zero
 from earnmark.functions.periods import month_of
 from earnmark.lake.layout import Lake, replace_tables
 from earnmark.lake.tables import Table
-from earnmark.operators.checks import Check, evaluate, silver_checks, with_failed_checks
+from earnmark.operators.checks import Check, evaluate, silver_checks, summarize, with_failed_checks
+from earnmark.operators.enrich import enrich_sales
 from earnmark.operators.frames import records_frame
 from earnmark.operators.totals import GOLD_KEYS, silver_totals
 from earnmark.plans.transform import lake_with_silver, write_gold
 from earnmark.scratch import materialize
+from earnmark.sources.datasets import read_sales_tables
 
 log = logging.getLogger(__name__)
 
@@ -156,6 +158,12 @@ def silver_quality_suite(spark: SparkSession, data_dir: str, lake_dir: str | Non
     return lake.table(CHECK_RESULTS).read()
 
 
+def quality_suite_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell in one row, without writing anything, whether the sources would pass the gate."""
+    silver = enrich_sales(*read_sales_tables(spark, data_dir))
+    return summarize(evaluate(silver, silver_checks()))
+
+
 def quality_gate_publish(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Offer the clean rows, then all of Silver, to the gate; show what Gold holds after each."""
     return publish_best_candidate(lake_with_silver(spark, data_dir, lake_dir))
