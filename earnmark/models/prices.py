@@ -46,13 +46,13 @@ def fit_effects(transactions: DataFrame, penalty: float, tolerance: float) -> Da
         effect = F.sum(target) / (F.sum("n") + penalty)
         return rows.groupBy("product_id").agg(F.sum("n").alias("sales"), effect.alias("effect"))
 
-    def left_to_reps(rows: DataFrame, target: Column) -> DataFrame:
-        """Per rep, the part of `target` that product effects fitted to it do not explain."""
-        explained = product_effects(rows, target).drop("sales")
+    def left_to_reps(target: Column, effects: DataFrame) -> DataFrame:
+        """Per rep, the part of `target` that these product effects do not explain."""
+        left = F.sum(target - F.col("n") * F.col("effect"))
         return (
-            lookup(rows, materialize(explained), ["product_id"], "inner", skew_from=cells)
+            lookup(cells, materialize(effects.drop("sales")), ["product_id"], "inner")
             .groupBy("rep_id")
-            .agg(F.sum("n").alias("sales"), F.sum(target - F.col("n") * F.col("effect")).alias("left"))
+            .agg(F.sum("n").alias("sales"), left.alias("left"))
         )
 
     def with_rep_value(state: DataFrame, column: str) -> DataFrame:
@@ -64,7 +64,7 @@ def fit_effects(transactions: DataFrame, penalty: float, tolerance: float) -> Da
     # second term only allows for the rounding of very long sums.
     unsolved = F.abs(residual) > penalty * tolerance + F.col("sales") * 1e-12
     state = materialize(
-        left_to_reps(cells, centred).select(
+        left_to_reps(centred, product_effects(cells, centred)).select(
             "rep_id",
             "sales",
             F.lit(0.0).alias("solution"),
@@ -78,10 +78,12 @@ def fit_effects(transactions: DataFrame, penalty: float, tolerance: float) -> Da
         if not open_reps:
             break
         state = state.withColumn("direction", scaled + direction * (energy / energy_before))
-        pushed = left_to_reps(with_rep_value(state, "direction"), F.col("n") * direction)
+        response = product_effects(with_rep_value(state, "direction"), F.col("n") * direction)
+        pushed = left_to_reps(F.lit(0.0), response).drop("sales")
+        own_weight = direction * (F.col("sales") + penalty)
         state, step = materialize_and_measure(
-            state.join(pushed.drop("sales"), "rep_id").select(
-                *state.columns, (F.col("left") + direction * penalty).alias("image")
+            state.join(pushed, "rep_id").select(
+                *state.columns, (own_weight + F.col("left")).alias("image")
             ),
             curvature=F.sum(direction * image),
         )

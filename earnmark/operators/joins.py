@@ -1,6 +1,7 @@
 """Joins of a large, skewed table to a side whose size is not known in advance."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ MAX_SALTS = 4096
 _SALT = "_salt"
 _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
+_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
+
 
 def join_on(
     left: DataFrame,
@@ -38,10 +41,14 @@ def join_on(
 def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold a large share of the rows: at most `1 / HOT_SHARE` of them.
 
-    The list only steers where rows are sent. A key that is wrongly on or off it changes no result.
+    The list only steers where rows are sent, so a key that is wrongly on or off it changes no
+    result. It is remembered while the frame lives, which spares an iterative job a scan per pass.
     """
-    hashes = frame.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=1)
-    return hashes.freqItems(["key"], HOT_SHARE).first()[0]
+    known = _hot_keys.setdefault(frame, {})
+    if tuple(keys) not in known:
+        hashes = frame.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=1)
+        known[tuple(keys)] = hashes.freqItems(["key"], HOT_SHARE).first()[0]
+    return known[tuple(keys)]
 
 
 def lookup(

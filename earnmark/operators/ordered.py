@@ -75,11 +75,13 @@ def scan_in_order(
     )
     keys = [_GROUP, *by, _SLICE]
     earlier = _all_earlier(keys, _POSITION)
-    scanned = sliced.withColumns(
+    slices = (measured["last_slice"] or 0) + 1
+    # Hashing would give some tasks several slices and others none.
+    scanned = sliced.repartitionById(slices, _SLICE).withColumns(
         {name: result.aggregate(result.value).over(earlier) for name, result in results.items()}
     )
     carried = dict.fromkeys(results, F.lit(None))
-    if measured["last_slice"]:
+    if slices > 1:
         # At most two rows per slice, whatever the size of the data.
         carry = F.broadcast(_carry_over(sliced, by, results))
         scanned = join_on(scanned, carry, keys, "left", nulls_match=True)

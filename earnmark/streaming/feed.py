@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earnmark.functions.money import SALES_TOTAL, as_doubles
+from earnmark.functions.money import SALES_TOTAL, as_doubles, sum_or_zero
 from earnmark.functions.periods import hour_of
 from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch, KeyedTable, Table
@@ -108,10 +108,11 @@ def monitor_feed(
     observed = union_all([drop_redeliveries(changes, schedule), changes.select("received_at")])
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        checked = rows
+        dated = rows.withColumn("received_on", F.col("received_at").cast("date"))
+        checked = distinct = dated.where(F.isnotnull("change_id"))
         for key, master in (("rep_id", reps), ("product_id", products)):
             known = master.select(key, F.lit(True).alias(f"known_{key}")).distinct()
-            checked = lookup(checked, known, [key], skew_from=rows)
+            checked = lookup(checked, known, [key], skew_from=distinct)
         faults = {
             "incomplete": F.isnull("rep_id") | F.isnull("product_id") | F.isnull("amount"),
             "unknown_rep": F.isnotnull("rep_id") & F.isnull("known_rep_id"),
@@ -119,13 +120,16 @@ def monitor_feed(
             "out_of_range": ~F.col("amount").between(0, MAX_AMOUNT),
         }
         late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR")
-        figures = checked.groupBy(F.col("received_at").cast("date").alias("received_on")).agg(
-            F.count_if(F.isnull("change_id")).alias("deliveries"),
-            F.count("change_id").alias("changes"),
+        deliveries = dated.groupBy("received_on").agg(
+            F.count_if(F.isnull("change_id")).alias("deliveries")
+        )
+        findings = checked.groupBy("received_on").agg(
+            F.count("*").alias("changes"),
             F.count_if(late).alias("late"),
             *(F.count_if(~is_delete() & fault).alias(name) for name, fault in faults.items()),
         )
-        _accumulate(lake.table(FEED_HEALTH), figures, ["received_on"], F.sum, batch)
+        figures = union_all([deliveries, findings])
+        _accumulate(lake.table(FEED_HEALTH), figures, ["received_on"], sum_or_zero, batch)
 
     return start_stream(observed, "feed_health", write_batch, lake, schedule, stateful=True)
 

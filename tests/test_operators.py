@@ -95,7 +95,7 @@ def test_scan_in_order_spreads_and_numbers_identical_rows(spark_at_scale):
     scanned = scan_in_order(copies, ["key"], ["key"], position=rows_before())
     assert rows_of(scanned, "position") == list(zip(range(4000)))
     tasks = Counter(task for task, _ in scanned.select(F.spark_partition_id(), "position").collect())
-    assert len(tasks) > 1
+    assert len(tasks) == 4 and max(tasks.values()) <= 1500
 
 
 def test_order_statistics_are_exact(spark_at_scale):
