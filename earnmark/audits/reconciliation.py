@@ -9,7 +9,7 @@ from earnmark.operators.enrich import closed_sales, enrich_sales, with_exact_amo
 from earnmark.operators.frames import union_all
 from earnmark.operators.totals import gold_totals, silver_totals
 from earnmark.scratch import materialize
-from earnmark.sources.csv_export import accepted_records, parse_lines
+from earnmark.sources.csv_export import parse_lines
 from earnmark.sources.datasets import read_inputs, read_sales_tables
 
 
@@ -108,5 +108,4 @@ def export_reconciliation(
 ) -> DataFrame:
     """List every transaction on which the CSV export and the loaded transactions disagree."""
     lines, loaded = read_inputs(spark, data_dir, "txn_csv_lines", "sales_transactions")
-    exported = accepted_records(parse_lines(lines))
-    return as_doubles(reconcile_export(exported, loaded, first_day, last_day))
+    return as_doubles(reconcile_export(parse_lines(lines).records, loaded, first_day, last_day))

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from earnmark.audits.export_files import audit_files
 from earnmark.errors import EarnmarkError
 from earnmark.history.deals import deal_table, load_deals, merge_changes
 from earnmark.history.gold import rebuild_gold, refresh_gold
@@ -97,9 +98,18 @@ def ingest(lake: Lake, args: argparse.Namespace) -> dict:
     return land_bronze(_sources(lake.spark, args), lake)
 
 
+def archive(lake: Lake, args: argparse.Namespace) -> dict:
+    """Store the text of a CSV export as numbered lines, and audit its files."""
+    csv_files, lines = CsvExport(lake.spark, args.csv), lake.table("bronze/txn_csv_lines")
+    lines.replace(csv_files.archive(*read_all(csv_files)))
+    audit = _store_result(lake, "csv_file_audit", audit_files(lines.read()), args.preview)
+    return {"lines": lines.folders()[0], "files": audit}
+
+
 def transform(lake: Lake, args: argparse.Namespace) -> dict:
     """Build Silver and Gold from Bronze, without checks."""
-    return run_transform(lake.bronze, lake)
+    source = Lake(lake.spark, args.source_lake) if args.source_lake else lake
+    return run_transform(source.bronze, lake)
 
 
 def quality(lake: Lake, args: argparse.Namespace) -> dict:
@@ -203,6 +213,10 @@ def _add_format(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", help="format of table files, such as orc")
 
 
+def _add_preview(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--preview", type=int, default=10, help="number of rows to print")
+
+
 def _add_rep_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--reps", help="file or folder of the rep table")
     parser.add_argument("--reps-table", help="its name in the database, or else in a Spark catalog")
@@ -234,7 +248,11 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     _add_source_options(command(ingest))
-    command(transform)
+    options = command(archive)
+    options.add_argument("--csv", required=True, help="file or folder of the CSV export")
+    _add_preview(options)
+
+    command(transform).add_argument("--source-lake", help="take Bronze from another lake")
     command(quality).add_argument("--publish", action="store_true", help="rebuild Gold on success")
     command(report)
 
@@ -255,7 +273,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(sql)
     options.add_argument("statement")
     _add_rep_options(options)
-    options.add_argument("--preview", type=int, default=10, help="number of rows to print")
+    _add_preview(options)
 
     options = command(merge)
     options.add_argument("--changes", required=True, help="file or folder of the changes")
@@ -277,7 +295,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument(
         "--set", dest="settings", action="append", default=[], type=_setting, metavar="NAME=VALUE"
     )
-    options.add_argument("--preview", type=int, default=5, help="number of rows to print")
+    _add_preview(options)
     return parser
 
 

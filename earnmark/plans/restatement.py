@@ -11,7 +11,7 @@ from earnmark.functions.periods import month_of
 from earnmark.lake.layout import Lake
 from earnmark.operators.enrich import silver_to_store
 from earnmark.operators.totals import silver_totals
-from earnmark.sources.csv_export import accepted_records, parse_lines
+from earnmark.sources.csv_export import parse_lines
 from earnmark.sources.datasets import read_input, read_sales_tables
 
 MONTHLY_SILVER = "silver/sales_by_month"
@@ -56,7 +56,7 @@ def silver_month_restatement(
 ) -> DataFrame:
     """Store Silver by month, replace some months from the CSV export, and total every month."""
     transactions, reps, products = read_sales_tables(spark, data_dir)
-    records = accepted_records(parse_lines(read_input(spark, data_dir, "txn_csv_lines")))
+    records = parse_lines(read_input(spark, data_dir, "txn_csv_lines")).records
     first_days = [date.fromisoformat(f"{month}-01") for month in months]
     lake = Lake(spark, lake_dir)
     write_monthly_silver(transactions, reps, products, lake)

@@ -39,6 +39,8 @@ TRANSACTIONS = declare(**_DEAL)
 REPS = declare(**_REP)
 PRODUCTS = declare(product_id=TEXT, name=TEXT, category=TEXT, margin_pct=NUMBER)
 EXPORT_LINES = declare(file_name=TEXT, line_no=INTEGER, line=TEXT)
+REFUSED_LINES = declare(file_name=TEXT, line_no=INTEGER, line=TEXT, verdict=TEXT)
+EXPORT_RECORDS = declare(file_name=TEXT, **_DEAL)
 CHANGES = declare(change_id=INTEGER, op=TEXT, **_DEAL, changed_at=MOMENT, received_at=MOMENT)
 REP_REVISIONS = declare(revision_id=INTEGER, **_REP, effective_date=DAY)
 REPORTING_LINES = declare(rep_id=TEXT, manager_id=TEXT)

@@ -1,21 +1,20 @@
 """The order system's CSV export, read strictly and line by line.
 
-An export is handled as a frame of `file_name`, `line_no` and `line`, whether it comes from the
-files themselves or from an archive table of their text. Every line ends up either as a typed
-record or with a reason for its refusal, and a broken line never affects the next one.
+An export comes either as its files, or as an archive table of `file_name`, `line_no` and `line`.
+Either way every line ends up as a typed record or with a reason for its refusal, and a broken line
+never affects the next one.
 """
 
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from earnmark import files
 from earnmark.functions.text import csv_fields, empty_to_null, iso_date, matches_wholly
 from earnmark.operators.joins import lookup
-from earnmark.schemas import EXPORT_LINES, TRANSACTIONS
+from earnmark.schemas import REFUSED_LINES, TRANSACTIONS
 from earnmark.scratch import materialize
 
 COLUMNS = tuple(TRANSACTIONS.names)
@@ -24,113 +23,140 @@ AMOUNT_PATTERN = r"-?[0-9]{1,10}([.][0-9]{1,2})?"
 ACCEPTED = "ok"
 
 
+class ParsedExport(NamedTuple):
+    """An export's lines, except empty ones and proper headers, in two parts.
+
+    `records` has `file_name` and the six typed columns; empty fields are null, and nothing is
+    trimmed or repaired. `refused` has file, position and raw text, and as `verdict` the first that
+    applies of 'bad_header', 'bad_shape', 'bad_amount' and 'bad_date'.
+    """
+
+    records: DataFrame
+    refused: DataFrame
+
+
 @dataclass(frozen=True)
 class CsvExport:
     """A CSV file with a header, or a folder of them. Large files are read in parallel blocks."""
 
     spark: SparkSession
     location: str
-    schema: ClassVar[StructType] = EXPORT_LINES
 
     def exists(self) -> bool:
         """Whether the path exists."""
         return files.exists(self.spark, self.location)
 
     def read(self) -> DataFrame:
-        """The numbered lines of all files."""
-        text = self.spark.read.text(self.location, recursiveFileLookup=True)
-        return number_lines(self._with_origin(text))
+        """The raw text of all files, for `parse` or `archive`."""
+        return _with_origin(self.spark.read.text(self.location, recursiveFileLookup=True))
 
     def watch(self, max_bytes_per_batch: int) -> DataFrame:
-        """A stream of the files as they arrive. Pass each batch to `number_lines`."""
+        """The raw text of the files as a stream, each file whole in one batch."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return self._with_origin(reader.text(self.location, recursiveFileLookup=True))
-
-    def _with_origin(self, text: DataFrame) -> DataFrame:
-        """Tag lines with their block and with the file's path below the export's folder."""
+        return _with_origin(reader.text(self.location, recursiveFileLookup=True))
+
+    def parse(self, text: DataFrame) -> ParsedExport:
+        """Judge the raw text of these files.
+
+        Only refused lines are numbered, and only files without a header are looked up. Both are
+        normally few, so the records reach their table without a shuffle, from any number of files.
+        """
+        stored, blocks = _store_blocks(text)
+        headless = blocks.where((F.col("block") == 0) & ~F.col("starts_with_header")).select("path")
+        judged = _judge(_split(stored, headless)).withColumn("file_name", self._file_name())
+        records = judged.where(F.col("verdict") == ACCEPTED).select("file_name", *COLUMNS)
+        return ParsedExport(records, _refused(_number(judged, blocks)))
+
+    def archive(self, text: DataFrame) -> DataFrame:
+        """The raw text of these files as the table of numbered lines that the file audits take."""
+        lines = _number(*_store_blocks(text))
+        return lines.select(self._file_name().alias("file_name"), "line_no", "line")
+
+    def _file_name(self) -> Column:
+        """The part of a file's `path`, a URI, that lies below the export's folder."""
         folders = files.depth(self.spark, self.location)
-        prefix = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{0,{folders}}}/"
-        escaped_name = F.regexp_replace("_metadata.file_path", prefix, "")
-        return text.select(
-            escaped_name.alias("escaped_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
+        escaped = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{0,{folders}}}/", "")
+        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give lines their position in their file without bringing a file together in one task.
+def is_header() -> Column:
+    """Whether a numbered line is the expected header in its proper place."""
+    return (F.col("line_no") == 1) & (F.col("line") == HEADER)
 
-    Row ids rise by one within a block of a file, so a line's number is its id plus a shift that
-    follows from the sizes of the blocks before. The ids are stored first, because a second read
-    might cut the files differently.
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add `has_header`, about the line's file, and `fields`, null unless there are exactly six."""
+    export_files = lines.groupBy("file_name").agg(F.bool_or(is_header()).alias("has_header"))
+    return _split(lines, export_files.where(~F.col("has_header")).select("file_name"))
+
+
+def parse_lines(lines: DataFrame) -> ParsedExport:
+    """Judge an archive table of lines. Its records keep their `line_no` too."""
+    judged = _judge(split_lines(lines))
+    records = judged.where(F.col("verdict") == ACCEPTED).select("file_name", "line_no", *COLUMNS)
+    return ParsedExport(records, _refused(judged))
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
+
+
+def _store_blocks(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The text with row ids, and one row per block of a file.
+
+    Row ids rise by one within a block, so a line's number is its id plus a `shift` that follows
+    from the sizes of the blocks before; no file is brought together in one task. The ids are
+    stored because a second read might cut the files differently.
     """
     stored = materialize(text.withColumn("row", F.monotonically_increasing_id()))
-    blocks = stored.groupBy("escaped_name", "block").agg(
-        F.max("row").alias("last_row"), F.count("*").alias("lines")
-    )
-    last_line = F.sum("lines").over(Window.partitionBy("escaped_name").orderBy("block"))
-    shifts = blocks.select(
-        "escaped_name",
-        "block",
-        F.url_decode(F.replace("escaped_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        (last_line - F.col("last_row")).alias("shift"),
-    )
-    return stored.join(materialize(shifts), ["escaped_name", "block"]).select(
-        "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line"
+    header_row = F.min(F.when(F.col("line") == HEADER, F.col("row")))
+    last_line = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
+    blocks = (
+        stored.groupBy("path", "block")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("row").alias("last_row"),
+            header_row.eqNullSafe(F.min("row")).alias("starts_with_header"),
+        )
+        .withColumn("shift", last_line - F.col("last_row"))
     )
+    return stored, materialize(blocks)
 
 
-def is_header() -> Column:
-    """Whether a line is the expected header in its proper place."""
-    return (F.col("line_no") == 1) & (F.col("line") == HEADER)
+def _number(stored: DataFrame, blocks: DataFrame) -> DataFrame:
+    # A block is at most one input partition, so this join has no hot key.
+    placed = stored.join(blocks, ["path", "block"])
+    return placed.withColumn("line_no", F.col("row") + F.col("shift"))
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add `has_header`, about the line's file, and `fields`, null unless there are exactly six."""
-    headed = materialize(lines.where(is_header()).select("file_name", F.lit(True).alias("headed")))
+def _split(lines: DataFrame, headless_files: DataFrame) -> DataFrame:
+    marked = materialize(headless_files).withColumn("headless", F.lit(True))
     # Exploding a one-element array keeps later filters from copying, and repeating, the split.
     fields = F.explode(F.array(csv_fields(F.col("line"), len(COLUMNS))))
-    return lookup(lines, headed, ["file_name"]).select(
-        *lines.columns, F.col("headed").isNotNull().alias("has_header"), fields.alias("fields")
+    return lookup(lines, marked, headless_files.columns).select(
+        *lines.columns, F.isnull("headless").alias("has_header"), fields.alias("fields")
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge every line except empty ones and proper headers.
-
-    `verdict` is the first that applies of 'bad_header', 'bad_shape', 'bad_amount' and 'bad_date',
-    or else 'ok'. Only 'ok' lines carry the six typed columns. Empty fields become null, and nothing
-    is trimmed or repaired.
-    """
+def _judge(split: DataFrame) -> DataFrame:
+    """Add the `verdict` and the typed columns, which mean something only if the line is accepted."""
     text = {name: empty_to_null(F.get("fields", index)) for index, name in enumerate(COLUMNS)}
     # Adding zero turns '-0.00' into plain zero.
-    typed = {**text, "amount": text["amount"].try_cast("double") + 0.0, "date": iso_date(text["date"])}
+    amount, day = text["amount"].try_cast("double") + 0.0, iso_date(text["date"])
     verdict = (
         F.when(~F.col("has_header"), "bad_header")
         .when(F.col("fields").isNull(), "bad_shape")
         .when(~matches_wholly(text["amount"], AMOUNT_PATTERN), "bad_amount")
-        .when(text["date"].isNotNull() & typed["date"].isNull(), "bad_date")
+        .when(text["date"].isNotNull() & day.isNull(), "bad_date")
         .otherwise(ACCEPTED)
     )
-    accepted = F.col("verdict") == ACCEPTED
-    return (
-        split_lines(lines)
-        .where((F.col("line") != "") & ~is_header())
-        .withColumn("verdict", verdict)
-        .select(
-            *lines.columns,
-            "verdict",
-            *(F.when(accepted, value).alias(name) for name, value in typed.items()),
-        )
-    )
-
-
-def accepted_records(parsed: DataFrame, *origin: str) -> DataFrame:
-    """The typed transactions among parsed lines, preceded by any `origin` columns asked for."""
-    return parsed.where(F.col("verdict") == ACCEPTED).select(*origin, *COLUMNS)
+    return split.withColumns({**text, "amount": amount, "date": day, "verdict": verdict})
 
 
-def refused_lines(parsed: DataFrame) -> DataFrame:
-    """File, position, raw text and reason of the lines that are not transactions."""
-    return parsed.where(F.col("verdict") != ACCEPTED).select(*EXPORT_LINES.names, "verdict")
+def _refused(judged: DataFrame) -> DataFrame:
+    faulty = (F.col("verdict") != ACCEPTED) & (F.col("line") != "") & ~is_header()
+    return judged.where(faulty).select(*REFUSED_LINES.names)

@@ -5,22 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
 
 from earnmark.functions.money import as_doubles, sum_or_zero
 from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch
 from earnmark.operators.enrich import with_exact_amount
 from earnmark.operators.frames import union_all
-from earnmark.schemas import EXPORT_LINES, TEXT, TRANSACTIONS
+from earnmark.schemas import EXPORT_RECORDS, REFUSED_LINES
 from earnmark.session import concurrently
-from earnmark.sources.csv_export import (
-    CsvExport,
-    accepted_records,
-    number_lines,
-    parse_lines,
-    refused_lines,
-)
+from earnmark.sources.csv_export import CsvExport
 from earnmark.streaming.runner import MAX_BATCH_BYTES, UNTIL_DRAINED, Schedule, start_stream
 
 STREAMED_RECORDS = "bronze/streamed_transactions"
@@ -36,15 +29,15 @@ def ingest_export_files(
     loaded again; the file audit is what finds those.
     """
     records, refusals = lake.table(STREAMED_RECORDS), lake.table(STREAMED_REFUSALS)
-    records.create_if_absent(StructType([EXPORT_LINES["file_name"], *TRANSACTIONS]))
-    refusals.create_if_absent(StructType([*EXPORT_LINES, StructField("verdict", TEXT)]))
+    records.create_if_absent(EXPORT_RECORDS)
+    refusals.create_if_absent(REFUSED_LINES)
 
     def write_batch(text: DataFrame, batch: Batch) -> None:
-        parsed = parse_lines(number_lines(text))
+        parsed = export.parse(text)
         concurrently(
             lake.spark,
-            partial(records.append, accepted_records(parsed, "file_name"), batch),
-            partial(refusals.append, refused_lines(parsed), batch),
+            partial(records.append, parsed.records, batch),
+            partial(refusals.append, parsed.refused, batch),
         )
 
     return start_stream(export.watch(MAX_BATCH_BYTES), "export_files", write_batch, lake, schedule)

@@ -11,7 +11,9 @@ import pytest
 
 from earnmark.cli import main
 from earnmark.errors import QualityGateClosed
+from earnmark.lake.layout import Lake
 from earnmark.plans import federation, medallion, report
+from earnmark.plans.ingest import land_bronze
 from earnmark.schemas import CHANGES, TRANSACTIONS
 from earnmark.sources.csv_export import HEADER
 from earnmark.sources.datasets import sales_sources
@@ -173,6 +175,23 @@ def test_sql_joins_the_lake_with_the_live_rep_table_or_with_its_bronze_copy(comm
     assert command("sql 'SELECT * FROM payroll'")[0] == 1
 
 
+def test_an_export_can_be_archived_and_audited_before_it_is_loaded(command):
+    status, archived = command("archive --csv DATA/export.csv")
+    (audit,) = archived["files"]["preview"]
+    assert (status, audit["file_name"], audit["verdict"], audit["data_lines"]) == (
+        0,
+        "export.csv",
+        "ok",
+        4,
+    )
+
+
+def test_bronze_can_come_from_another_lake(command, spark, lake, data):
+    land_bronze(sales_sources(spark, data), Lake(spark, f"{data}/landing"))
+    assert list(command("transform --source-lake DATA/landing")[1].values()) == [4, 2, 1, 3, 2]
+    assert lake.gold.exists() and not lake.bronze.transactions.exists()
+
+
 def test_the_catalog_export_says_where_it_came_from(command):
     status, origin = command("catalog --products DATA/products.parquet --limit 50")
     assert (status, origin["staged_rows"]) == (0, 1) and "GROUP BY category" in origin["query"]

@@ -62,9 +62,35 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
 
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4096"})
     expected = [(name, n, line) for name, lines in contents.items() for n, line in enumerate(lines, 1)]
-    assert_same_rows(rows_of(CsvExport(session, str(tmp_path)).read()), expected)
-    single = CsvExport(session, str(tmp_path / "2024/big.csv")).read()
-    assert rows_of(single, "file_name", "line_no") == [("big.csv", 1)]
+    folder, single = (CsvExport(session, str(tmp_path / name)) for name in ("", "2024/big.csv"))
+    assert_same_rows(rows_of(folder.archive(folder.read())), expected)
+    assert rows_of(single.archive(single.read()), "file_name", "line_no") == [("big.csv", 1)]
+
+
+def test_files_in_many_blocks_are_judged_like_their_archived_lines(spark, tmp_path):
+    sound = [f"T{number},R1,P1,1.50,2024-01-15,closed" for number in range(200)]
+    contents = {
+        "mixed.csv": [HEADER, *sound, *awkward_data.BROKEN_LINES, *sound],
+        "late header.csv": ["", *[HEADER] * 200, *sound],
+    }
+    for name, lines in contents.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4096"})
+    export = CsvExport(session, str(tmp_path))
+    direct, archived = export.parse(export.read()), parse_lines(export.archive(export.read()))
+    assert rows_of(direct.refused) == rows_of(archived.refused)
+    assert rows_of(direct.records) == rows_of(archived.records.drop("line_no"))
+    assert set(rows_of(direct.records, "file_name")) == {("mixed.csv",)}
+
+
+def test_records_are_not_shuffled_even_if_the_files_are_too_many_to_broadcast(spark, tmp_path):
+    for number in range(100):
+        (tmp_path / f"{uuid.uuid4()}.csv").write_text(f"{HEADER}\nT{number},R1,P1,1,,closed")
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    export = CsvExport(session, str(tmp_path))
+    records, refused = export.parse(export.read())
+    assert records.count() == 100 and "hashpartitioning" not in plan_of(records)
+    assert "hashpartitioning" in plan_of(refused)
 
 
 def test_a_broken_line_never_affects_the_next(spark):
@@ -77,10 +103,10 @@ def test_a_broken_line_never_affects_the_next(spark):
         "T,R,P,,2023-02-29,closed": "bad_date",
     }
     lines = [("a", number, line) for number, line in enumerate([HEADER, "", *verdicts], start=1)]
-    parsed = parse_lines(frame(spark, [*lines, ("b", 1, ",,,,,")], EXPORT_LINES))
-    assert dict(rows_of(parsed, "line", "verdict")) == verdicts | {",,,,,": "bad_header"}
-    record = parsed.where("verdict = 'ok'").drop("line", "verdict")
-    assert rows_of(record) == [("a", 4, "T,1", 'R"2', " P ", -0.5, date(2024, 2, 29), None)]
+    records, refused = parse_lines(frame(spark, [*lines, ("b", 1, ",,,,,")], EXPORT_LINES))
+    faults = {line: verdict for line, verdict in verdicts.items() if verdict != "ok"}
+    assert dict(rows_of(refused, "line", "verdict")) == faults | {",,,,,": "bad_header"}
+    assert rows_of(records) == [("a", 4, "T,1", 'R"2', " P ", -0.5, date(2024, 2, 29), None)]
 
 
 @pytest.fixture(scope="module")
