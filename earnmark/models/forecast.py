@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import or_zero, sum_or_zero
@@ -18,6 +18,8 @@ from earnmark.sources.datasets import read_inputs
 FORECASTS = "gold/region_forecast"
 LEVEL_DAYS = 182
 DAY_TYPES = 14
+# A day counts for at most this many times a region's 95th percentile day.
+SPIKE_LIMIT = 2
 
 
 def daily_region_sales(transactions: DataFrame, reps: DataFrame) -> DataFrame:
@@ -39,6 +41,13 @@ def _each_day(first: date, last: date) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")
 
 
+def _with_spikes_damped(history: DataFrame) -> DataFrame:
+    """Add `damped` sales, so that one giant deal or a batch loaded many times sets no trend."""
+    busy_day = F.percentile_approx(F.abs("sales"), 0.95).over(Window.partitionBy("region"))
+    damped = F.signum("sales") * F.least(F.abs("sales"), busy_day * SPIKE_LIMIT)
+    return history.withColumn("damped", damped)
+
+
 def forecast_regions(daily: DataFrame, first_day: date, last_day: date, horizon: int) -> DataFrame:
     """Forecast `horizon` days after the history from `first_day` to `last_day`.
 
@@ -46,12 +55,12 @@ def forecast_regions(daily: DataFrame, first_day: date, last_day: date, horizon:
     history, which is steady even where a region is tiny. Each region's last half year sets its
     level. `mean_sales` is the region's mean day in the history, the baseline to beat.
     """
-    history = daily.where(F.col("date").between(first_day, last_day))
+    history = _with_spikes_damped(daily.where(F.col("date").between(first_day, last_day)))
     recent = F.col("date") > last_day - timedelta(days=LEVEL_DAYS)
     day_types = (
         daily.sparkSession.range(1)
         .select(_each_day(first_day, last_day))
-        .join(history.groupBy("date").agg(F.sum("sales").alias("sales")), "date", "left")
+        .join(history.groupBy("date").agg(F.sum("damped").alias("sales")), "date", "left")
         .groupBy(_day_type().alias("day_type"))
         .agg(
             F.greatest(F.avg(or_zero("sales")), F.lit(0.0)).alias("usual"),
@@ -64,7 +73,7 @@ def forecast_regions(daily: DataFrame, first_day: date, last_day: date, horizon:
     rhythm = F.lit([usual[day_type] / usual_recently for day_type in range(DAY_TYPES)])
 
     levels = history.groupBy("region").agg(
-        F.greatest(F.sum(F.when(recent, F.col("sales"))), F.lit(0.0)).alias("recent_sales"),
+        F.greatest(F.sum(F.when(recent, F.col("damped"))), F.lit(0.0)).alias("recent_sales"),
         (F.sum("sales") / ((last_day - first_day).days + 1)).alias("mean_sales"),
     )
     ahead = _each_day(last_day + timedelta(days=1), last_day + timedelta(days=horizon))

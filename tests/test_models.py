@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -128,6 +128,14 @@ def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, lake, folders
     assert_same_rows(rows_of(again.drop("actual_sales")), rows_of(result.drop("actual_sales")))
 
 
+def test_one_day_with_a_third_of_all_sales_does_not_move_the_forecast(spark, tmp_path):
+    steady = [sale(day=date(2023, 1, 1) + timedelta(days=number)) for number in range(731)]
+    flood = [sale(day=date(2024, 11, 5))] * 365
+    folder = write_tables(tmp_path, sales_transactions=steady + flood, sales_reps=[rep()])
+    predicted = rows_of(forecast.region_sales_forecast(spark, folder), "forecast_sales")
+    assert predicted == [(pytest.approx(100, rel=0.03),)] * 28
+
+
 def test_segments_are_compact_and_the_same_on_a_rerun(spark, lake, folders):
     transactions = read_input(spark, folders["medium"], "sales_transactions")
     rows = rows_of(segments.segment_reps(transactions, lake))
