@@ -144,17 +144,19 @@ def _split(lines: DataFrame, headless_files: DataFrame) -> DataFrame:
 
 def _judge(split: DataFrame) -> DataFrame:
     """Add the `verdict` and the typed columns, which mean something only if the line is accepted."""
-    text = {name: empty_to_null(F.get("fields", index)) for index, name in enumerate(COLUMNS)}
-    # Adding zero turns '-0.00' into plain zero.
-    amount, day = text["amount"].try_cast("double") + 0.0, iso_date(text["date"])
+    text = {name: F.get("fields", index) for index, name in enumerate(COLUMNS)}
     verdict = (
         F.when(~F.col("has_header"), "bad_header")
         .when(F.col("fields").isNull(), "bad_shape")
-        .when(~matches_wholly(text["amount"], AMOUNT_PATTERN), "bad_amount")
-        .when(text["date"].isNotNull() & day.isNull(), "bad_date")
+        .when(~matches_wholly(text["amount"], f"({AMOUNT_PATTERN})?"), "bad_amount")
+        .when((text["date"] != "") & iso_date(text["date"]).isNull(), "bad_date")
         .otherwise(ACCEPTED)
     )
-    return split.withColumns({**text, "amount": amount, "date": day, "verdict": verdict})
+    values = {name: empty_to_null(field) for name, field in text.items()}
+    # Adding zero turns '-0.00' into plain zero.
+    values["amount"] = values["amount"].try_cast("double") + 0.0
+    values["date"] = values["date"].try_cast("date")
+    return split.withColumns({**values, "verdict": verdict})
 
 
 def _refused(judged: DataFrame) -> DataFrame:
