@@ -7,10 +7,10 @@ from earnmark.functions.money import COMMISSION, as_doubles, ratio, sum_or_zero
 from earnmark.operators.enrich import closed_sales, enrich_sales
 from earnmark.operators.ordered import rows_before, scan_in_order, sum_before
 from earnmark.operators.totals import rep_totals
+from earnmark.schemas import CATEGORIES
 from earnmark.scratch import materialize, materialize_and_measure
 from earnmark.sources.datasets import read_sales_tables
 
-CATEGORIES = ("Software", "Hardware", "Services")
 # A product is in the first class whose percentage the products before it have not yet filled.
 ABC_LIMITS = {"A": 80, "B": 95}
 

@@ -1,10 +1,12 @@
-"""Signs that transactions never arrived: holes in the numbering and unusual days."""
+"""Signs that transactions are late or lost: holes in the numbering, odd days and backdating."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earnmark.functions.money import or_zero
+from earnmark.functions.money import as_doubles, or_zero, sum_or_zero
+from earnmark.functions.periods import month_of
 from earnmark.functions.text import matches_wholly
+from earnmark.operators.enrich import with_exact_amount
 from earnmark.operators.ordered import previous_row, scan_in_order
 from earnmark.scratch import materialize
 from earnmark.sources.datasets import read_input
@@ -12,6 +14,14 @@ from earnmark.sources.datasets import read_input
 ID_PREFIX = "TXN"
 
 
+def numbered(transactions: DataFrame) -> DataFrame:
+    """The transactions with a well-formed id, and its running `number`."""
+    txn_id = F.col("txn_id")
+    number = F.substr(txn_id, F.lit(len(ID_PREFIX) + 1)).try_cast("long")
+    well_formed = matches_wholly(txn_id, ID_PREFIX + "[0-9]{1,18}")
+    return transactions.where(well_formed).withColumn("number", number)
+
+
 def find_id_gaps(transactions: DataFrame) -> DataFrame:
     """Runs of missing numbers between the least and the greatest well-formed transaction id.
 
@@ -19,12 +29,9 @@ def find_id_gaps(transactions: DataFrame) -> DataFrame:
     gap, and one that hears only from itself ends one. Just these edges need ordering, and missing
     numbers are never listed, so a gap of billions costs no more than a gap of one.
     """
-    txn_id = F.col("txn_id")
-    number = F.substr(txn_id, F.lit(len(ID_PREFIX) + 1)).try_cast("long")
     own = F.col("step") == 0
     edges = (
-        transactions.where(matches_wholly(txn_id, ID_PREFIX + "[0-9]{1,18}"))
-        .select(number.alias("number"), "date")
+        numbered(transactions)
         .withColumn("step", F.explode(F.lit([0, 1])))
         .groupBy((F.col("number") + F.col("step")).alias("number"))
         .agg(
@@ -76,6 +83,36 @@ def flag_daily_volumes(transactions: DataFrame) -> DataFrame:
     return counts.withColumn("expected", middle_two / 2).withColumn("flag", flag)
 
 
+def measure_delays(transactions: DataFrame, neighbours: int, grace_days: int) -> DataFrame:
+    """Per month of sale: how many deals were entered over `grace_days` after the month's end.
+
+    The table has no time of entry, but ids are handed out in order and most deals are entered on
+    their own day. The median date in a run of `neighbours` ids is therefore taken as the day on
+    which all of them were entered. It is found from counts per date, so a run that is repeated
+    without end still has no more rows than the calendar.
+    """
+    run = Window.partitionBy("run")
+    past_half = 2 * F.sum("deals").over(run.orderBy("date")) >= F.sum("deals").over(run)
+    days = (
+        with_exact_amount(numbered(transactions.dropna(subset=["date"])))
+        .groupBy(F.call_function("div", F.col("number"), F.lit(neighbours)).alias("run"), "date")
+        .agg(F.count("*").alias("deals"), F.sum("amount").alias("amount"))
+        .withColumn("past_half", past_half)
+        .withColumn("entered", F.min(F.when(F.col("past_half"), F.col("date"))).over(run))
+    )
+
+    def after_close(figure: str) -> Column:
+        missed = F.datediff("entered", F.last_day("date")) > grace_days
+        return sum_or_zero(F.when(missed, F.col(figure))).alias(f"late_{figure}")
+
+    return days.groupBy(month_of("date").alias("month")).agg(
+        F.sum("deals").alias("deals"),
+        after_close("deals"),
+        after_close("amount"),
+        F.greatest(F.max(F.datediff("entered", "date")), F.lit(0)).alias("longest_delay"),
+    )
+
+
 def txn_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing numbers in the sequence of transaction ids."""
     return find_id_gaps(read_input(spark, data_dir, "sales_transactions"))
@@ -84,3 +121,11 @@ def txn_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days with unusually few or many transactions, and days missing from the feed."""
     return flag_daily_volumes(read_input(spark, data_dir, "sales_transactions"))
+
+
+def booking_delays(
+    spark: SparkSession, data_dir: str, neighbours: int = 50, grace_days: int = 5
+) -> DataFrame:
+    """The deals of each month that were entered only after its books would have closed."""
+    transactions = read_input(spark, data_dir, "sales_transactions")
+    return as_doubles(measure_delays(transactions, neighbours, grace_days))

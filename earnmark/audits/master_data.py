@@ -1,4 +1,4 @@
-"""Rep and product ids that are missing from, or repeated in, the master tables."""
+"""Reps and products that the master tables lack, repeat, or hold under several ids."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,10 @@ from earnmark.functions.money import as_doubles, or_zero
 from earnmark.functions.text import folded
 from earnmark.operators.enrich import closed_sales
 from earnmark.operators.frames import union_all
-from earnmark.sources.datasets import read_sales_tables
+from earnmark.operators.joins import lookup
+from earnmark.operators.totals import GOLD_KEYS, REP_ATTRIBUTES, sales_per_rep
+from earnmark.scratch import materialize
+from earnmark.sources.datasets import read_inputs, read_sales_tables
 
 KINDS = ("rep", "product")
 KEY = ["kind", "key_value"]
@@ -80,6 +83,30 @@ def find_key_conflicts(transactions: DataFrame, reps: DataFrame, products: DataF
     )
 
 
+def find_namesakes(transactions: DataFrame, reps: DataFrame) -> DataFrame:
+    """Reps who equal another in everything but the id, with their own and their `combined_sales`.
+
+    Gold pays them apart, whereas the cross-source ranking takes them for one seller. Each is listed
+    once, with the group's size and `first_id`, rather than once per partner.
+    """
+    people = materialize(
+        reps.select(*GOLD_KEYS)
+        .distinct()
+        .join(sales_per_rep(transactions), "rep_id", "left")
+        .select(*GOLD_KEYS, or_zero("total_sales").alias("own_sales"))
+    )
+    groups = (
+        people.groupBy(*REP_ATTRIBUTES)
+        .agg(
+            F.count("*").alias("ids"),
+            F.min("rep_id").alias("first_id"),
+            F.sum("own_sales").alias("combined_sales"),
+        )
+        .where(F.col("ids") > 1)
+    )
+    return lookup(people, materialize(groups), REP_ATTRIBUTES, "inner", nulls_match=True)
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rep and product ids that closed sales use but the master tables do not know."""
     return as_doubles(find_orphans(*read_sales_tables(spark, data_dir)))
@@ -88,3 +115,9 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rep and product ids, and by how much they overstate sales."""
     return as_doubles(find_key_conflicts(*read_sales_tables(spark, data_dir)))
+
+
+def rep_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reps who may have been entered under several ids, and whom the top-ten ranking merges."""
+    tables = read_inputs(spark, data_dir, "sales_transactions", "sales_reps")
+    return as_doubles(find_namesakes(*tables))

@@ -1,0 +1,22 @@
+WITH RECURSIVE holders AS (
+    SELECT txn_id, NULL::BIGINT AS change_id, min(rep_id) AS rep_id FROM sales_transactions GROUP BY txn_id
+    UNION ALL
+    SELECT txn_id, change_id, rep_id FROM feed WHERE op <> 'delete' AND rep_id IS NOT NULL
+), passed AS (
+    SELECT giver, taker, count(*) AS deals
+    FROM (SELECT lag(rep_id) OVER (PARTITION BY txn_id ORDER BY change_id NULLS FIRST) AS giver,
+                 rep_id AS taker FROM holders)
+    WHERE giver <> taker GROUP BY ALL
+), mutual AS MATERIALIZED (
+    SELECT a.giver AS rep_id, a.taker AS partner, a.deals + b.deals AS deals
+    FROM passed a JOIN passed b ON a.giver = b.taker AND a.taker = b.giver
+), reached(start, rep_id) AS (
+    SELECT rep_id, rep_id FROM mutual GROUP BY rep_id HAVING rep_id < min(partner)
+    UNION
+    SELECT start, partner FROM reached JOIN mutual USING (rep_id)
+), rings AS (
+    SELECT rep_id, min(start) AS ring FROM reached GROUP BY rep_id
+)
+SELECT rep_id, ring, count(*) OVER (PARTITION BY ring) AS ring_size, count(*) AS partners,
+       sum(deals)::BIGINT AS handovers
+FROM rings JOIN mutual USING (rep_id) GROUP BY rep_id, ring

@@ -1,0 +1,64 @@
+"""Reps who pass deals back and forth, as when taking turns to reach quota."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earnmark.operators.changes import is_delete
+from earnmark.operators.components import connected_groups
+from earnmark.operators.frames import union_all
+from earnmark.operators.joins import lookup
+from earnmark.operators.ordered import previous_row, scan_in_order
+from earnmark.scratch import materialize
+from earnmark.sources.datasets import read_inputs
+
+
+def find_handovers(transactions: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row, of `giver` and `taker`, for each time a deal went to another rep.
+
+    Deletes and changes without a rep leave the deal with its last one. A deal that was booked under
+    several reps starts with the least.
+    """
+    assigned = changes.where(~is_delete()).select("txn_id", "change_id", "rep_id").dropna()
+    booked = (
+        lookup(transactions, assigned.select("txn_id").distinct(), ["txn_id"], "left_semi")
+        .groupBy("txn_id")
+        .agg(F.min("rep_id").alias("rep_id"))
+    )
+    holders = scan_in_order(
+        materialize(union_all([booked, assigned.distinct()])),
+        ["txn_id"],
+        [F.asc_nulls_first("change_id")],
+        before=previous_row("rep_id"),
+    )
+    giver, taker = F.col("before.rep_id"), F.col("rep_id")
+    return holders.where(giver != taker).select(giver.alias("giver"), taker.alias("taker"))
+
+
+def find_rings(handovers: DataFrame) -> DataFrame:
+    """Per rep with `partners`, reps who both gave it deals and took some: its `ring` of such reps.
+
+    A ring is everyone connected through partners, and is named after its least `rep_id`.
+    `handovers` counts the deals that moved between the rep and its partners.
+    """
+    upward = F.col("giver") < F.col("taker")
+    partners = materialize(
+        handovers.groupBy(
+            F.least("giver", "taker").alias("low"), F.greatest("giver", "taker").alias("high")
+        )
+        .agg(F.count("*").alias("handovers"), (F.bool_or(upward) & F.bool_or(~upward)).alias("mutual"))
+        .where("mutual")
+    )
+    members = connected_groups(partners).select(F.col("node").alias("rep_id"), F.col("group").alias("ring"))
+    sizes = members.groupBy("ring").agg(F.count("*").alias("ring_size"))
+    traffic = (
+        partners.select(F.explode(F.array("low", "high")).alias("rep_id"), "handovers")
+        .groupBy("rep_id")
+        .agg(F.count("*").alias("partners"), F.sum("handovers").alias("handovers"))
+    )
+    return lookup(members, sizes, ["ring"], "inner").join(traffic, "rep_id")
+
+
+def deal_swap_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of reps who have reassigned deals to each other in both directions."""
+    tables = read_inputs(spark, data_dir, "sales_transactions", "txn_changes")
+    return find_rings(find_handovers(*tables))

@@ -184,6 +184,13 @@ def stream(lake: Lake, args: argparse.Namespace) -> dict:
     return {"stream": args.job, "batches": [progress.batchId for progress in running.recentProgress]}
 
 
+def locate(lake: Lake, args: argparse.Namespace) -> dict:
+    """Show the folders that hold a table now, and those that a retention job may remove."""
+    table = lake.table(args.table)
+    superseded = table.superseded_folders(args.keep_versions)
+    return {"version": table.version(), "folders": table.folders(), "superseded": superseded}
+
+
 def query(lake: Lake, args: argparse.Namespace) -> dict:
     """Run one of the queries shown by `list` and store its result in the lake."""
     function = available_queries()[args.name]
@@ -289,6 +296,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--every", help="keep running, with a batch every, say, '1 minute'")
     options.add_argument("--redelivery-window", help="forget changes after, say, '7 days'")
 
+    options = command(locate)
+    options.add_argument("table", help="such as gold/commissions")
+    options.add_argument("--keep-versions", type=int, default=2, help="versions to keep readable")
+
     options = command(query)
     options.add_argument("name", choices=available_queries(), metavar="NAME")
     options.add_argument("--data", required=True, help="folder of the <table>.parquet inputs")

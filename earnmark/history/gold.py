@@ -21,10 +21,11 @@ from earnmark.operators.totals import (
     rep_totals,
     with_gold_ratios,
 )
-from earnmark.scratch import materialize
+from earnmark.scratch import materialize, scratch_scope
 from earnmark.sources.datasets import read_input, read_sales_tables
 
 
+@scratch_scope()
 def refresh_gold(reps: DataFrame, products: DataFrame, lake: Lake) -> int:
     """Bring Gold up to the current deal table and return the number of Gold rows written.
 

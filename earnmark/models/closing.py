@@ -16,9 +16,9 @@ from earnmark.functions.text import folded
 from earnmark.lake.layout import Lake
 from earnmark.models.scorecard import TRAINING_END, record_score
 from earnmark.operators.changes import is_delete
-from earnmark.operators.enrich import CLOSED, PENDING
+from earnmark.operators.enrich import CLOSED, PENDING, pending_deals
 from earnmark.operators.joins import lookup
-from earnmark.scratch import materialize, materialize_and_measure
+from earnmark.scratch import materialize, materialize_and_measure, scratch_scope
 from earnmark.sources.datasets import read_input, read_sales_tables
 
 CLOSE_MODELS = "models/deal_close"
@@ -26,14 +26,20 @@ WIN_PROBABILITIES = "gold/win_probabilities"
 FEATURES = ["log_amount", "no_amount", "margin", "tier", "region", "category"]
 
 
-def describe_deals(transactions: DataFrame, reps: DataFrame, products: DataFrame) -> DataFrame:
-    """One row of features per dated pending deal, taken from its earliest row."""
-    pending = transactions.where(F.col("status") == PENDING).dropna(subset=["txn_id", "date"])
-    deals = (
-        pending.groupBy("txn_id")
+def earliest_pending_rows(transactions: DataFrame) -> DataFrame:
+    """The earliest row of each dated pending deal."""
+    return (
+        transactions.where(F.col("status") == PENDING)
+        .dropna(subset=["txn_id", "date"])
+        .groupBy("txn_id")
         .agg(F.min(F.struct("date", "amount", "rep_id", "product_id")).alias("first"))
         .select("txn_id", "first.*")
     )
+
+
+def describe_deals(transactions: DataFrame, reps: DataFrame, products: DataFrame) -> DataFrame:
+    """One row of features per dated pending deal, taken from its earliest row."""
+    deals, pending = earliest_pending_rows(transactions), pending_deals(transactions)
     sellers = reps.groupBy("rep_id").agg(
         F.max(folded("tier")).alias("tier"), F.max(folded("region")).alias("region")
     )
@@ -94,6 +100,7 @@ def score_deals(deals: DataFrame, model_location: str | None) -> DataFrame:
     return deals.select("txn_id", "date", chance.alias("win_probability"))
 
 
+@scratch_scope()
 def learn_deal_closing(
     transactions: DataFrame,
     changes: DataFrame,

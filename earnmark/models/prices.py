@@ -14,7 +14,7 @@ from earnmark.models.scorecard import TRAINING_END, record_score
 from earnmark.operators.enrich import CLOSED
 from earnmark.operators.frames import records_frame, union_all
 from earnmark.operators.joins import lookup
-from earnmark.scratch import materialize, materialize_and_measure
+from earnmark.scratch import materialize, materialize_and_measure, scratch_scope
 from earnmark.sources.datasets import read_input
 
 AMOUNT_MODEL = "models/expected_amount"
@@ -118,6 +118,7 @@ def predict_amounts(sales: DataFrame, effects: DataFrame) -> DataFrame:
     return scored.select(*sales.columns, expected.alias("expected_amount"))
 
 
+@scratch_scope()
 def learn_expected_amounts(transactions: DataFrame, lake: Lake, training_end: str) -> DataFrame:
     """Fit on the sales before `training_end`, store the model, and score the later sales with it."""
     model, scores = lake.table(AMOUNT_MODEL), lake.table(EXPECTED_AMOUNTS)

@@ -15,7 +15,7 @@ from earnmark.operators.enrich import closed_sales
 from earnmark.operators.frames import union_all
 from earnmark.operators.joins import lookup
 from earnmark.operators.ordered import rows_before, scan_in_order
-from earnmark.scratch import materialize
+from earnmark.scratch import materialize, scratch_scope
 from earnmark.sources.datasets import read_inputs
 
 SUGGESTIONS = "gold/product_suggestions"
@@ -104,6 +104,7 @@ def best_candidates(candidates: DataFrame, top: int) -> DataFrame:
     )
 
 
+@scratch_scope()
 def recommend_products(
     transactions: DataFrame,
     products: DataFrame,

@@ -16,7 +16,7 @@ from earnmark.operators.enrich import enrich_sales
 from earnmark.operators.frames import records_frame
 from earnmark.operators.totals import GOLD_KEYS, silver_totals
 from earnmark.plans.transform import lake_with_silver, write_gold
-from earnmark.scratch import materialize
+from earnmark.scratch import materialize, scratch_scope
 from earnmark.sources.datasets import read_sales_tables
 
 log = logging.getLogger(__name__)
@@ -81,6 +81,7 @@ def publish_if_sound(candidate: Table, lake: Lake, checks: Sequence[Check] | Non
     return verdict
 
 
+@scratch_scope()
 def quarantine_silver(lake: Lake, checks: Sequence[Check] | None = None) -> dict[str, int]:
     """Split stored Silver into a clean table and a quarantine that names each row's failures."""
     flagged = with_failed_checks(lake.silver.read(), checks or silver_checks())
@@ -121,6 +122,7 @@ def publish_best_candidate(lake: Lake) -> DataFrame:
     return outcome.read()
 
 
+@scratch_scope()
 def publish_sound_months(lake: Lake, checks: Sequence[Check] | None = None) -> DataFrame:
     """Gate each month of stored Silver by itself and return the months' verdicts.
 

@@ -26,6 +26,9 @@ NUMBER = DoubleType()
 DAY = DateType()
 MOMENT = TimestampNTZType()
 
+# The categories that the catalog is meant to use.
+CATEGORIES = ("Software", "Hardware", "Services")
+
 
 def declare(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

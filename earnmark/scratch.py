@@ -41,7 +41,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside a block at its end, as a long-lived stream must."""
+    """Remove the scratch folders made inside a block or a decorated function at its end.
+
+    This suits a stream's batch and any job whose results are all in lake tables by then.
+    """
     made: list[files.TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:

@@ -122,6 +122,7 @@ def start_stream(
         return writer.start()
 
 
+@scratch_scope()
 def replay(
     history: DataFrame, by: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
 ) -> None:

@@ -102,6 +102,36 @@ def test_regions_add_up_rounded_rep_rows_and_skip_reps_without_a_region(spark):
     ]
 
 
+# Known report figures: rep, region, quota, total sales, transactions and attainment in percent.
+KNOWN_REPORT = [
+    ("REP003", "NORTE", 137313, 4332014.48, 536, 3154.8),
+    ("REP008", "NORTE", 170174, 4249956.06, 545, 2497.4),
+    ("REP010", "SUR", 98555, 3973342.51, 504, 4031.6),
+    ("REP007", "NORTE", 174243, 3814486.00, 483, 2189.2),
+    ("REP016", "NORTE", 69457, 3799694.43, 499, 5470.6),
+]
+
+
+def test_sales_that_add_up_to_a_known_report_reproduce_it(spark):
+    sales, reps = [], []
+    for rep_id, region, quota, total, count, _ in KNOWN_REPORT:
+        each, rest = divmod(round(total * 100), count)
+        sales += [sale(rep_id=rep_id, amount=(each + (n < rest)) / 100) for n in range(count)]
+        reps.append(rep(rep_id, rep_id, region, quota=quota))
+    tables = sales_frames(spark, sales, reps)
+    figures = ("region", "quota", "total_sales", "num_transactions")
+
+    report = format_commissions(gold_totals(*tables))
+    assert rows_of(as_doubles(report), "rep_id", *figures, "quota_attainment") == sorted(KNOWN_REPORT)
+    ranked = top_reps(enrich_sales(*tables), tables[1])
+    assert ranked.select("rep_name", *figures, "quota_attainment_pct").collect() == KNOWN_REPORT
+    regions = as_doubles(summarize_regions(report))
+    assert rows_of(regions, "region", "total_sales", "avg_quota_attainment") == [
+        ("NORTE", 16196150.97, 3328.0),
+        ("SUR", 3973342.51, 4031.6),
+    ]
+
+
 def test_filters_combine_and_an_absent_list_admits_everything(spark):
     reps = frame(spark, [rep("A"), rep("B", region=None), rep("C", tier="Mid")], REPS)
     assert filter_reps(reps).count() == 3

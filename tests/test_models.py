@@ -10,10 +10,21 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from earnmark.models import anomalies, closing, forecast, prices, recommend, segments
+from earnmark.models import accrual, anomalies, closing, forecast, prices, recommend, segments
 from earnmark.models.scorecard import SCORECARD
-from earnmark.sources.datasets import read_input
-from tests.support import ask, assert_same_rows, change, product, rep, rows_of, sale, write_tables
+from earnmark.sources.datasets import read_input, read_sales_tables
+from tests.support import (
+    ask,
+    assert_same_rows,
+    change,
+    frame,
+    product,
+    rep,
+    rows_of,
+    sale,
+    sales_frames,
+    write_tables,
+)
 
 SPLIT = date(2024, 7, 1)
 
@@ -98,6 +109,26 @@ def test_win_probabilities_separate_later_wins_from_losses(spark, lake, folders,
     assert [row[2] for row in rescored] == pytest.approx([row[2] for row in scores])
 
 
+def test_expected_commission_is_close_to_what_the_decided_deals_earned(spark, lake, folders):
+    accrual.commission_due_forecast(spark, folders["medium"], lake.root)
+    outcomes = closing.deal_outcomes(read_input(spark, folders["medium"], "txn_changes"))
+    decided = lake.table(closing.WIN_PROBABILITIES).read().join(outcomes, "txn_id")
+    tables = read_sales_tables(spark, folders["medium"])
+    predicted, hindsight = (
+        np.array(rows_of(accrual.expect_commission(*tables, chances), "expected_commission", "deviation"))
+        for chances in (decided, decided.withColumn("win_probability", decided.won))
+    )
+    deviation, earned = np.linalg.norm(predicted[:, 1]), hindsight[:, 0].sum()
+    assert abs(predicted[:, 0].sum() - earned) < 3 * deviation < 0.25 * earned
+
+
+def test_expected_commission_by_hand(spark):
+    deals = [sale(txn_id, amount=amount, status="pending") for txn_id, amount in zip("AAB", (375, 375, 500))]
+    chances = frame(spark, [("A", 0.5), ("B", 0.5)], "txn_id string, win_probability double")
+    expected = accrual.expect_commission(*sales_frames(spark, deals), chances)
+    assert rows_of(expected) == [("SUR", date(2024, 1, 1), 2, 1, 14, 7, 5)]
+
+
 def test_without_losses_to_learn_from_every_deal_has_even_odds(spark, tmp_path):
     deals = [sale("old", status="pending"), sale("new", None, None, None, SPLIT, "pending")]
     folder = write_tables(tmp_path, sales_transactions=deals, txn_changes=[change(1, "update", "old")])

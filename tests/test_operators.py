@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from earnmark.errors import EarnmarkError
 from earnmark.operators.changes import split_by_time
+from earnmark.operators.components import connected_groups
 from earnmark.operators.frames import MAX_SETTING_ROWS, collect_settings, union_all
 from earnmark.operators.hierarchy import climb
 from earnmark.operators.joins import lookup
@@ -163,6 +164,15 @@ def test_climb_agrees_with_following_each_chain(spark, bosses):
     assert_same_rows(rows_of(climbed), expected)
 
 
+def test_connected_groups_follow_a_long_shuffled_path_and_a_star(spark):
+    nodes = random.Random(9).sample([f"N{number:03d}" for number in range(90)], 90)
+    path, star, pair = nodes[:60], nodes[60:88], nodes[88:]
+    links = [*zip(path, path[1:]), *((max(star), leaf) for leaf in star if leaf != max(star)), pair, pair]
+    found = connected_groups(frame(spark, map(sorted, links), "low string, high string"))
+    expected = [(node, min(group)) for group in (path, star, pair) for node in group]
+    assert rows_of(found, "node", "group") == sorted(expected)
+
+
 @pytest.mark.parametrize("batches", [1, 2, 5])
 def test_split_by_time_puts_every_row_in_one_batch(spark_at_scale, batches):
     moments = [datetime(2024, 3, 10) + timedelta(minutes=7 * (n // 2)) for n in range(90)]

@@ -71,6 +71,9 @@ def test_the_jobs_in_turn_lead_from_the_export_to_the_report(command, lake):
     for _ in range(2):
         status, exported = command("report")
         assert (status, exported["exports/commissions"]["records"]) == (0, 2)
+    _, located = command("locate exports/commissions --keep-versions 1")
+    assert located["folders"] == [exported["exports/commissions"]["folder"]]
+    assert (located["version"], len(located["superseded"])) == (2, 1)
 
     text = "".join(path.read_text() for path in export_files(lake.export(*report.JSON_RECORDS)))
     best, second = map(json.loads, text.splitlines())
