@@ -76,8 +76,9 @@ def scan_in_order(
     keys = [_GROUP, *by, _SLICE]
     earlier = _all_earlier(keys, _POSITION)
     slices = (measured["last_slice"] or 0) + 1
-    # Hashing would give some tasks several slices and others none.
-    scanned = sliced.repartitionById(slices, _SLICE).withColumns(
+    # Hashing several slices would give some tasks many and others none.
+    placed = sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced
+    scanned = placed.withColumns(
         {name: result.aggregate(result.value).over(earlier) for name, result in results.items()}
     )
     carried = dict.fromkeys(results, F.lit(None))
