@@ -6,7 +6,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnmark.operators.sizing import fits_broadcast
+from earnmark.operators.sizing import fits_in_memory, looks_small
 
 HOT_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
@@ -61,8 +61,8 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to `side` without ever sending all rows of one key to one task.
 
-    A side that passes the size check is broadcast. Otherwise both are shuffled, with each hot
-    key's fact rows spread over many salts and its side rows copied to every one of them.
+    A side that is small both on disk and in memory is broadcast. Otherwise both are shuffled, with
+    each hot key's fact rows spread over many salts and its side rows copied to every one of them.
 
     The salt is the number of the partition that a row comes from. A retried task therefore salts
     its rows as before, and even identical rows are spread.
@@ -71,8 +71,11 @@ def lookup(
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"a lookup must be one of {_LOOKUP_KINDS}, not {how!r}")
-    if fits_broadcast(side):
-        return join_on(facts, F.broadcast(side), keys, how, nulls_match)
+    if looks_small(side):
+        if fits_in_memory(side):
+            return join_on(facts, F.broadcast(side), keys, how, nulls_match)
+        # Left to itself, Spark would go by the estimate and broadcast it all the same.
+        side = side.hint("merge")
 
     hot_hashes = hot_key_hashes(facts if skew_from is None else skew_from, keys)
     if not hot_hashes:

@@ -1,23 +1,48 @@
-"""Decisions that depend on how large a frame is, made from statistics rather than by reading it."""
+"""Decisions that depend on how large a frame is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 512 << 10
 MAX_TASKS_PER_ROW_GROUP = 8
 
+# The most memory that a broadcast may take once it is decompressed.
+MAX_BROADCAST_BYTES = 512 << 20
+# A frame this small stays within that limit even if it expands two thousand times.
+TINY_BYTES = 256 << 10
+VALUE_OVERHEAD_BYTES = 24
+
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate: true for stored files, generous for joins and aggregates."""
+    """The optimizer's size estimate: that of the files read, and generous for joins and aggregates."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
+def looks_small(frame: DataFrame) -> bool:
     """Whether the frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def fits_in_memory(frame: DataFrame) -> bool:
+    """Whether a frame that looks small is within `MAX_BROADCAST_BYTES`, by adding up its values.
+
+    The estimate goes by compressed files, in which repeated rows and long, repetitive names take
+    almost no room.
+    """
+    if estimated_bytes(frame) <= TINY_BYTES:
+        return True
+    texts = [
+        F.col(field.name).cast("string")
+        for field in frame.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + VALUE_OVERHEAD_BYTES * len(frame.columns)
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def fill_idle_cores(stored: DataFrame) -> DataFrame:
     """Deal out the rows of a table that has too few row groups to keep the cores busy.
 

@@ -62,6 +62,14 @@ def test_lookup_broadcasts_only_a_side_that_is_known_to_be_small(spark):
     assert "Broadcast" not in plan_of(lookup(facts, spark.range(10**10), ["id"]))
 
 
+def test_lookup_does_not_broadcast_a_small_file_that_holds_a_gigabyte(spark, tmp_path):
+    spark.range(200_000).withColumn("name", F.lit("x" * 5000)).write.parquet(str(tmp_path / "side"))
+    facts, side = spark.range(10**7), spark.read.parquet(str(tmp_path / "side"))
+    assert "Broadcast" in plan_of(facts.join(side, "id", "left"))
+    assert "Broadcast" not in plan_of(lookup(facts, side, ["id"]))
+    assert "Broadcast" in plan_of(lookup(facts, side.withColumn("name", F.lit("x")), ["id"]))
+
+
 def test_lookup_refuses_joins_that_salting_would_get_wrong(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), ["id"], "full")
