@@ -321,7 +321,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("earnmark").setLevel(logging.INFO)
     try:
         summary = args.action(Lake(build_session(), args.lake), args)
-    except (EarnmarkError, PySparkException) as error:
+    except (EarnmarkError, PySparkException, ValueError) as error:
         print(f"earnmark {args.command}: {error}", file=sys.stderr)
         return 1
     print(json.dumps(summary, indent=2, default=str))

@@ -79,8 +79,9 @@ def clawback_reserve(
     spark: SparkSession, data_dir: str, last_month: str = "2024-12", horizon: int = 12
 ) -> DataFrame:
     """The commission to hold back per month of sale, going by how earlier months were adjusted."""
+    closing = date.fromisoformat(f"{last_month}-01")
     transactions, reps, products = read_sales_tables(spark, data_dir)
     changes = read_input(spark, data_dir, "txn_changes")
     ledger = adjustment_ledger(transactions, changes, reps, products)
     triangle = develop_commission(transactions, ledger, reps, products)
-    return as_doubles(estimate_reserve(triangle, date.fromisoformat(f"{last_month}-01"), horizon))
+    return as_doubles(estimate_reserve(triangle, closing, horizon))

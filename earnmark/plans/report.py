@@ -68,10 +68,14 @@ def filter_reps(
     regions: Collection[str] | None = None,
     tiers: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows that match every given list exactly. A list that is None admits everything."""
+    """The rows that match every given list exactly.
+
+    A list that is None admits everything, and a single text stands for a list of one.
+    """
     for column, wanted in (("rep_id", rep_ids), ("region", regions), ("tier", tiers)):
         if wanted is not None:
-            frame = frame.where(F.col(column).isin(list(wanted)))
+            values = [wanted] if isinstance(wanted, str) else list(wanted)
+            frame = frame.where(F.col(column).isin(values))
     return frame
 
 

@@ -136,6 +136,7 @@ def test_filters_combine_and_an_absent_list_admits_everything(spark):
     reps = frame(spark, [rep("A"), rep("B", region=None), rep("C", tier="Mid")], REPS)
     assert filter_reps(reps).count() == 3
     assert filter_reps(reps, rep_ids=[]).count() == 0
+    assert filter_reps(reps, regions="SUR").count() == 2
     assert rows_of(filter_reps(reps, regions=["SUR"], tiers=["Senior"]), "rep_id") == [("A",)]
 
 

@@ -96,6 +96,7 @@ def test_the_jobs_in_turn_lead_from_the_export_to_the_report(command, lake):
         ("quality", ["silver/sales_enriched"]),
         ("report", ["gold/commissions"]),
         ("query txn_id_gaps --data DATA --set depth=3", ["depth"]),
+        ("query clawback_reserve --data DATA --set last_month=december", ["december"]),
     ],
 )
 def test_a_job_with_bad_input_names_it_and_writes_nothing(command, lake, line, named):
