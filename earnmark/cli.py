@@ -25,9 +25,10 @@ from earnmark.plans.medallion import new_run_id, run_medallion
 from earnmark.plans.quality import check_table, publish_if_sound
 from earnmark.plans.report import run_report
 from earnmark.plans.restatement import restate_months, write_monthly_silver
+from earnmark.plans.rules import compile_suite
 from earnmark.plans.transform import run_transform
 from earnmark.queries import available_queries
-from earnmark.schemas import CHANGES, PRODUCTS, REPS, TRANSACTIONS
+from earnmark.schemas import CHANGES, PRODUCTS, QUALITY_RULES, REPS, TRANSACTIONS
 from earnmark.session import build_session
 from earnmark.sources.csv_export import CsvExport
 from earnmark.sources.datasets import CatalogSource, FileSource, SalesSources, Source, read_all
@@ -86,6 +87,10 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> SalesSources:
     return SalesSources(transactions, _live_reps(spark, args), products)
 
 
+def _rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return read_all(FileSource(spark, args.rules, QUALITY_RULES))[0] if args.rules else None
+
+
 def _store_result(lake: Lake, name: str, result: DataFrame, preview: int) -> dict:
     table = lake.table(f"results/{name}")
     rows = table.replace(result)
@@ -113,8 +118,9 @@ def transform(lake: Lake, args: argparse.Namespace) -> dict:
 
 
 def quality(lake: Lake, args: argparse.Namespace) -> dict:
-    """Run the standard checks on Silver; fails if any check does."""
-    return asdict((publish_if_sound if args.publish else check_table)(lake.silver, lake))
+    """Run the checks on Silver; fails if any check does."""
+    suite = compile_suite(_rules(lake.spark, args), lake.silver.read().schema)
+    return asdict((publish_if_sound if args.publish else check_table)(lake.silver, lake, suite))
 
 
 def report(lake: Lake, args: argparse.Namespace) -> dict:
@@ -128,7 +134,8 @@ def report(lake: Lake, args: argparse.Namespace) -> dict:
 def run(lake: Lake, args: argparse.Namespace) -> dict:
     """Ingest, transform, check and report in one resumable run."""
     run_id = args.run_id or new_run_id()
-    written = run_medallion(_sources(lake.spark, args), lake, run_id, not args.warn_only)
+    sources, rules = _sources(lake.spark, args), _rules(lake.spark, args)
+    written = run_medallion(sources, lake, run_id, not args.warn_only, rules)
     return {"run_id": run_id, "written": written}
 
 
@@ -220,6 +227,10 @@ def _add_format(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", help="format of table files, such as orc")
 
 
+def _add_rules(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rules", help="Parquet table of rules to use instead of the ten checks")
+
+
 def _add_preview(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--preview", type=int, default=10, help="number of rows to print")
 
@@ -260,13 +271,18 @@ def build_parser() -> argparse.ArgumentParser:
     _add_preview(options)
 
     command(transform).add_argument("--source-lake", help="take Bronze from another lake")
-    command(quality).add_argument("--publish", action="store_true", help="rebuild Gold on success")
+
+    options = command(quality)
+    options.add_argument("--publish", action="store_true", help="rebuild Gold on success")
+    _add_rules(options)
+
     command(report)
 
     options = command(run)
     _add_source_options(options)
     options.add_argument("--run-id", help="name of the run; repeat it to resume")
     options.add_argument("--warn-only", action="store_true", help="go on although checks fail")
+    _add_rules(options)
 
     options = command(catalog)
     options.add_argument("--products", required=True, help="file or folder of the catalog")

@@ -16,6 +16,7 @@ from earnmark.operators.frames import union_all
 from earnmark.plans.ingest import land_bronze
 from earnmark.plans.quality import check_table
 from earnmark.plans.report import JSON_RECORDS, run_report
+from earnmark.plans.rules import compile_suite
 from earnmark.plans.transform import write_gold, write_silver
 from earnmark.session import concurrently
 from earnmark.sources.datasets import SalesSources, read_all, sales_sources
@@ -37,19 +38,23 @@ def new_run_id() -> str:
 
 
 def run_medallion(
-    sources: SalesSources, lake: Lake, run_id: str, stop_on_failed_checks: bool = True
+    sources: SalesSources,
+    lake: Lake,
+    run_id: str,
+    stop_on_failed_checks: bool = True,
+    rules: DataFrame | None = None,
 ) -> dict[str, int]:
     """Run the stages bronze, silver, gold and report; return the rows written per table.
 
     Each stage reads what the one before stored, and enters the run log when it has finished.
     Calling again with the same `run_id` skips the finished stages, unless their tables have since
-    been replaced by something else. Silver is checked before Gold is touched; failed checks stop
-    the run, or only warn if `stop_on_failed_checks` is off.
+    been replaced by something else. Before Gold is touched, Silver is held to the standard checks or
+    to the table of `rules`; failures stop the run, or only warn if `stop_on_failed_checks` is off.
     """
     stages = (
         ("bronze", sources, partial(land_bronze, sources, lake)),
         ("silver", lake.bronze, partial(_silver_stage, lake)),
-        ("gold", [lake.silver], partial(_gold_stage, lake, stop_on_failed_checks)),
+        ("gold", [lake.silver], partial(_gold_stage, lake, stop_on_failed_checks, rules)),
         ("report", [lake.gold], partial(run_report, lake)),
     )
     entries = _latest_entries(lake, run_id)
@@ -80,8 +85,8 @@ def _silver_stage(lake: Lake) -> dict[str, int]:
     return {lake.silver.name: write_silver(*read_all(*lake.bronze), lake)}
 
 
-def _gold_stage(lake: Lake, stop_on_failed_checks: bool) -> dict[str, int]:
-    verdict = check_table(lake.silver, lake)
+def _gold_stage(lake: Lake, stop_on_failed_checks: bool, rules: DataFrame | None) -> dict[str, int]:
+    verdict = check_table(lake.silver, lake, compile_suite(rules, lake.silver.read().schema))
     if not verdict.success:
         message = f"Silver failed these checks: {'; '.join(verdict.failed_checks)}"
         if stop_on_failed_checks:

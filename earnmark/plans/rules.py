@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
+from earnmark.errors import EarnmarkError
 from earnmark.operators import checks
 from earnmark.operators.enrich import enrich_sales
 from earnmark.operators.frames import collect_settings
@@ -46,13 +47,37 @@ def _bound(value: float | None, inward: str) -> Decimal | None:
     return bound.quantize(step, inward, Context(prec=38))
 
 
+def compile_suite(rules: DataFrame | None, schema: StructType) -> list[checks.Check]:
+    """The checks of the gate: those of a rule table, or without one the standard ten.
+
+    A gate that skipped a rule would let through what the rule was written to stop, so here an
+    invalid rule, or a table without rules, is an error.
+    """
+    if rules is None:
+        return checks.silver_checks()
+    compiled = _compile_all(rules, schema)
+    invalid = sorted(rule_id for rule_id, check in compiled.items() if check is None)
+    if invalid:
+        raise EarnmarkError(f"these rules do not fit Silver: {', '.join(map(str, invalid))}")
+    if not compiled:
+        raise EarnmarkError("the rule table is empty")
+    return list(compiled.values())
+
+
+def _compile_all(rules: DataFrame, schema: StructType) -> dict[int, checks.Check | None]:
+    rows = collect_settings(rules, "the rule table")
+    compiled = {rule.rule_id: compile_rule(rule, schema) for rule in rows}
+    if len(compiled) < len(rows):
+        raise EarnmarkError("the rule table repeats a rule_id")
+    return compiled
+
+
 def apply_rules(frame: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per rule: 'passed' or 'failed' with the number of offending rows, or 'invalid'.
 
     An invalid rule does not keep the others from running.
     """
-    compiled = [compile_rule(rule, frame.schema) for rule in collect_settings(rules, "the rule table")]
-    valid = [check for check in compiled if check]
+    valid = [check for check in _compile_all(rules, frame.schema).values() if check]
     outcomes = rules.select("rule_id")
     if valid:
         results = checks.evaluate(frame, valid).withColumnRenamed("check_id", "rule_id")

@@ -14,7 +14,7 @@ from earnmark.errors import QualityGateClosed
 from earnmark.lake.layout import Lake
 from earnmark.plans import federation, medallion, report
 from earnmark.plans.ingest import land_bronze
-from earnmark.schemas import CHANGES, TRANSACTIONS
+from earnmark.schemas import CHANGES, QUALITY_RULES, TRANSACTIONS
 from earnmark.sources.csv_export import HEADER
 from earnmark.sources.datasets import sales_sources
 from tests.support import change, file_states, product, rep, rows_of, sale, write_rows, write_tables
@@ -128,6 +128,21 @@ def test_failed_checks_stop_the_run_before_gold_until_told_to_warn(command, lake
     ]
 
 
+def test_a_rule_table_replaces_the_gate_but_may_not_hold_an_invalid_rule(command, lake, data):
+    def rules(*columns: str) -> str:
+        rows = [(n, "not_null", column, None, None, None, None) for n, column in enumerate(columns)]
+        write_rows(Path(data, "rules.parquet"), rows, QUALITY_RULES)
+        return "--rules DATA/rules.parquet"
+
+    assert command(f"run --transactions DATA/sales_transactions.parquet MASTERS {rules('date')}")[0] == 0
+    status, verdict = command(f"quality {rules('date', 'quota')}")
+    assert (status, verdict["failed_checks"]) == (1, ["1: quota is not null"])
+    for columns, problem in ((["date", "currency"], "do not fit Silver: 1"), ([], "is empty")):
+        status, message = command(f"quality --publish {rules(*columns)}")
+        assert status == 1 and problem in message
+    assert lake.gold.version() == 1
+
+
 def test_a_resumed_run_redoes_a_stage_whose_table_was_replaced(spark, lake, data):
     sources = sales_sources(spark, data)
     with pytest.raises(QualityGateClosed):
