@@ -23,7 +23,7 @@ from earnmark.functions.periods import month_of
 from earnmark.functions.rates import STANDARD_PLAN, RatePlan
 from earnmark.operators.enrich import closed_sales
 from earnmark.operators.frames import collect_settings, union_all
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import lookup, sparse_lookup
 from earnmark.operators.ordered import rows_before, scan_in_order, sum_before
 from earnmark.operators.totals import GOLD_KEYS, rep_totals, sales_per_rep
 from earnmark.scratch import materialize, materialize_and_measure
@@ -153,7 +153,7 @@ def _walk_sales(sales: DataFrame, catalog: DataFrame, near_quota: DataFrame) ->
     """The margin on the part of each sale that lies beyond quota, for the given months."""
     period = ["rep_id", "month"]
     order = ["date", "txn_id", "amount", "margin_pct"]
-    inside = lookup(sales, near_quota.select(*period).distinct(), period, "left_semi")
+    inside = sparse_lookup(sales, near_quota.select(*period).distinct(), period, "left_semi")
     walked = scan_in_order(
         _with_margins(inside, catalog, skew_from=sales).select(*period, *order, "value"),
         period,

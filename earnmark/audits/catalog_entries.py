@@ -9,7 +9,7 @@ from earnmark.functions.money import MARGIN, as_doubles, or_zero, sum_or_zero
 from earnmark.functions.rates import STANDARD_PLAN, RatePlan
 from earnmark.functions.text import folded
 from earnmark.operators.enrich import closed_sales
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import lookup, sparse_lookup
 from earnmark.operators.totals import rep_weights
 from earnmark.schemas import CATEGORIES
 from earnmark.scratch import materialize
@@ -53,7 +53,7 @@ def price_repairs(
     repairs = materialize(repairs)
     suspects = repairs.select("product_id").distinct()
     sales = closed_sales(transactions)
-    affected = lookup(sales, suspects, ["product_id"], "left_semi")
+    affected = sparse_lookup(sales, suspects, ["product_id"], "left_semi")
     at_full_margin = F.col("amount") * F.coalesce("rate_sum", F.lit(plan.base_rate))
     sold = (
         lookup(affected, rep_weights(reps, [], plan), ["rep_id"], skew_from=sales)

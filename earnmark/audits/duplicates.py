@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import as_doubles
 from earnmark.operators.checks import repeated_values
 from earnmark.operators.enrich import closed_sales
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import lookup, sparse_lookup
 from earnmark.operators.ordered import previous_row, scan_in_order
 from earnmark.scratch import materialize
 from earnmark.sources.datasets import read_input, read_sales_tables
@@ -56,7 +56,7 @@ def find_double_bookings(transactions: DataFrame, within_days: int = 3) -> DataF
     sales = closed_sales(transactions).dropna().withColumn("deal_hash", F.xxhash64(*deal))
     alike = materialize(repeated_values(sales, "deal_hash").drop("count"))
     bookings = (
-        lookup(sales, alike, ["deal_hash"], "left_semi")
+        sparse_lookup(sales, alike, ["deal_hash"], "left_semi")
         .groupBy("txn_id", *deal)
         .agg(F.min("date").alias("date"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earnmark.operators.changes import is_delete
 from earnmark.operators.components import connected_groups
 from earnmark.operators.frames import union_all
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import lookup, sparse_lookup
 from earnmark.operators.ordered import previous_row, scan_in_order
 from earnmark.scratch import materialize
 from earnmark.sources.datasets import read_inputs
@@ -20,7 +20,7 @@ def find_handovers(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     """
     assigned = changes.where(~is_delete()).select("txn_id", "change_id", "rep_id").dropna()
     booked = (
-        lookup(transactions, assigned.select("txn_id").distinct(), ["txn_id"], "left_semi")
+        sparse_lookup(transactions, assigned.select("txn_id").distinct(), ["txn_id"], "left_semi")
         .groupBy("txn_id")
         .agg(F.min("rep_id").alias("rep_id"))
     )

@@ -9,7 +9,7 @@ from earnmark.lake.layout import Lake
 from earnmark.operators.changes import is_delete
 from earnmark.operators.enrich import closed_sales
 from earnmark.operators.frames import union_all
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import sparse_lookup
 from earnmark.operators.ordered import previous_row, scan_in_order
 from earnmark.operators.totals import rep_totals
 from earnmark.scratch import materialize
@@ -40,7 +40,7 @@ def adjustment_ledger(
     booked = closed_sales(chained.drop("before"))
     reversed_rows = [
         closed_sales(chained.select(*entry, "before.*")),
-        lookup(originals, first_changes, ["txn_id"], "inner"),
+        sparse_lookup(originals, first_changes, ["txn_id"], "inner"),
     ]
     postings = booked.withColumn("sign", F.lit(1)).unionByName(
         union_all(reversed_rows).withColumn("sign", F.lit(-1))

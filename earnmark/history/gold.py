@@ -45,7 +45,7 @@ def refresh_gold(reps: DataFrame, products: DataFrame, lake: Lake) -> int:
     if changed is None:
         return rebuild_gold(reps, products, lake)
 
-    were, are = deals.read(reflected, among=changed), changed.where(~F.col("is_deleted"))
+    were, are = deals.read_keys(changed, reflected), changed.where(~F.col("is_deleted"))
     moves = union_all(
         closed_sales(rows).withColumn("sign", F.lit(sign)) for rows, sign in ((were, -1), (are, 1))
     )

@@ -10,7 +10,7 @@ from earnmark.functions.periods import month_number, month_of
 from earnmark.history.adjustments import adjustment_ledger
 from earnmark.operators.enrich import closed_sales
 from earnmark.operators.frames import union_all
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import sparse_lookup
 from earnmark.operators.totals import rep_totals
 from earnmark.scratch import materialize
 from earnmark.sources.datasets import read_input, read_sales_tables
@@ -35,7 +35,7 @@ def develop_commission(
     )
     lag = F.greatest(month_number("posted") - month_number("month"), F.lit(0))
     adjusted = (
-        lookup(sales, posted.select("txn_id").distinct(), ["txn_id"], "left_semi")
+        sparse_lookup(sales, posted.select("txn_id").distinct(), ["txn_id"], "left_semi")
         .groupBy("txn_id")
         .agg(F.min("month").alias("month"))
         .join(posted, "txn_id")

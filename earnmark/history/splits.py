@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import SALES_TOTAL, as_doubles, prorate, sum_or_zero, to_cent
 from earnmark.operators.changes import is_delete, latest_changes
 from earnmark.operators.enrich import closed_sales
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import lookup, sparse_lookup
 from earnmark.operators.totals import rep_totals
 from earnmark.scratch import materialize
 from earnmark.sources.datasets import read_input, read_sales_tables
@@ -16,7 +16,7 @@ def deal_holders(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     """For the deals in the change feed, every rep that a deal ever had, once."""
     assigned = changes.where(~is_delete()).select("txn_id", "rep_id")
     changed_ids = assigned.select("txn_id").distinct()
-    original = lookup(transactions.select("txn_id", "rep_id"), changed_ids, ["txn_id"], "left_semi")
+    original = sparse_lookup(transactions.select("txn_id", "rep_id"), changed_ids, ["txn_id"], "left_semi")
     return assigned.unionByName(original).dropna().distinct()
 
 

@@ -25,8 +25,9 @@ from earnmark import files
 from earnmark.errors import ConcurrentWrite, MissingInput
 from earnmark.operators.changes import latest_per_key
 from earnmark.operators.frames import union_all
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import join_on, sparse_lookup
 from earnmark.schemas import conform
+from earnmark.scratch import materialize
 
 
 class Batch(NamedTuple):
@@ -195,9 +196,20 @@ class KeyedTable(Table):
             self.compact()
         return rows
 
-    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows of the keys that are not deleted; with `among`, only of the keys listed there."""
-        return self._stored_rows(self.manifest(version), among).where(~F.expr(self.deleted_when))
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of the keys that are not deleted."""
+        return self._stored_rows(self.manifest(version)).where(~F.expr(self.deleted_when))
+
+    def read_keys(self, among: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that `read` has for the keys listed in `among`, without merging all the others."""
+        manifest, wanted = self.manifest(version), among.select(*self.keys)
+        base, upserts = self._load(manifest, manifest.folders[:1]), manifest.folders[1:]
+        replaced = self._load(manifest, upserts).select(*self.keys)
+        in_base = materialize(join_on(wanted, replaced, self.keys, "left_anti", nulls_match=True))
+        original = sparse_lookup(base, in_base, self.keys, "left_semi", nulls_match=True)
+        newest = self._newest_rows(manifest, upserts)
+        upserted = join_on(newest, wanted, self.keys, "left_semi", nulls_match=True)
+        return original.unionByName(upserted).where(~F.expr(self.deleted_when))
 
     def read_with_deleted(self) -> DataFrame:
         """Every key's newest rows, including those that mark a deletion."""
@@ -214,21 +226,13 @@ class KeyedTable(Table):
         folders = [manifest.folders[-1] for manifest in manifests if manifest.operation == "append"]
         return self._newest_rows(self.manifest(until), folders)
 
-    def _stored_rows(self, manifest: Manifest, among: DataFrame | None = None) -> DataFrame:
+    def _stored_rows(self, manifest: Manifest) -> DataFrame:
         base, upserts = self._load(manifest, manifest.folders[:1]), manifest.folders[1:]
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if among is None:
-                return rows
-            return lookup(rows, among.select(*self.keys), self.keys, "left_semi", nulls_match=True)
-
         if not upserts:
-            return wanted(base)
+            return base
         replaced = self._load(manifest, upserts).select(*self.keys)
-        kept = lookup(
-            wanted(base), replaced, self.keys, "left_anti", nulls_match=True, skew_from=base
-        )
-        return kept.unionByName(wanted(self._newest_rows(manifest, upserts)))
+        kept = sparse_lookup(base, replaced, self.keys, "left_anti", nulls_match=True)
+        return kept.unionByName(self._newest_rows(manifest, upserts))
 
     def _newest_rows(self, manifest: Manifest, upserts: Sequence[str]) -> DataFrame:
         if len(upserts) < 2:

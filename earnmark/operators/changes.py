@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.operators.enrich import CLOSED
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import sparse_lookup
 from earnmark.schemas import TRANSACTIONS
 
 DEAL_COLUMNS = tuple(TRANSACTIONS.names)
@@ -41,7 +41,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     """The transactions after every change: a deal's newest change replaces all its rows."""
     latest = latest_changes(changes)
-    untouched = lookup(transactions, changes.select("txn_id").distinct(), ["txn_id"], "left_anti")
+    untouched = sparse_lookup(transactions, changes.select("txn_id").distinct(), ["txn_id"], "left_anti")
     return untouched.unionByName(latest.where(~F.col("is_deleted")).select(*DEAL_COLUMNS))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import ratio, sum_or_zero
 from earnmark.operators.frames import union_all
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import sparse_lookup
 from earnmark.scratch import materialize
 
 # The largest sale and the largest commission on one sale that pass unquestioned.
@@ -151,7 +151,7 @@ def with_failed_checks(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
             marker = f"_copies_{len(failures)}"
             repeated = materialize(repeated_values(frame, check.unique_column))
             marked = repeated.withColumnRenamed("count", marker)
-            flagged = lookup(flagged, marked, [check.unique_column], skew_from=frame)
+            flagged = sparse_lookup(flagged, marked, [check.unique_column])
             fails = F.col(marker).isNotNull()
         failures.append(F.when(fails, str(check.check_id)))
     return flagged.select(*frame.columns, F.concat_ws(",", *failures).alias("failed_checks"))

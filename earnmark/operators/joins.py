@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.operators.sizing import fits_in_memory, looks_small
+from earnmark.scratch import materialize
 
 HOT_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
@@ -14,7 +15,13 @@ HOT_KEY_SAMPLE = 0.01
 SALTS_PER_TASK = 8
 MAX_SALTS = 4096
 
-_SALT = "_salt"
+# A Bloom filter of 64-bit words. With three bits per key it lets 1 % of absent keys pass at 4 keys
+# per word, and half of them at 32, where it stops being worth its cost.
+MAX_FILTER_WORDS = 1 << 22
+KEYS_PER_WORD = 4
+MAX_KEYS_PER_WORD = 32
+
+_SALT, _WORD, _BITS = "_salt", "_word", "_bits"
 _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 _hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
@@ -71,6 +78,8 @@ def lookup(
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"a lookup must be one of {_LOOKUP_KINDS}, not {how!r}")
+    if any(facts.schema[key].dataType != side.schema[key].dataType for key in keys):
+        raise ValueError(f"both sides are hashed on {', '.join(keys)}, so they need the same types")
     if looks_small(side):
         if fits_in_memory(side):
             return join_on(facts, F.broadcast(side), keys, how, nulls_match)
@@ -87,3 +96,39 @@ def lookup(
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return join_on(salted, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)
+
+
+def sparse_lookup(
+    facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+) -> DataFrame:
+    """A `lookup` in a side that few of the facts match, such as the ids in a batch of changes.
+
+    If the side is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only
+    the facts that pass it are shuffled. The filter never has more than `MAX_FILTER_WORDS` rows; a
+    side that would swamp it is joined without. A left or anti join reads `facts` twice, once for the
+    rows that pass and once for the others.
+    """
+    side_rows = 0 if looks_small(side) else side.count()
+    if not 0 < side_rows <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD:
+        return lookup(facts, side, keys, how, nulls_match)
+
+    word, bits = _place_in_filter(keys, min(MAX_FILTER_WORDS, side_rows // KEYS_PER_WORD + 1))
+    bloom_filter = materialize(side.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS)))
+
+    probed = facts.withColumn(_WORD, word).join(F.broadcast(bloom_filter), _WORD, "left")
+    may_match = F.coalesce(_BITS, F.lit(0)).bitwiseAND(bits) == bits
+    candidates = probed.where(may_match).select(*facts.columns)
+    joined = lookup(candidates, side, keys, how, nulls_match, skew_from=facts)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(probed.where(~may_match).select(*facts.columns), allowMissingColumns=True)
+
+
+def _place_in_filter(keys: Sequence[str], words: int) -> tuple[Column, Column]:
+    """A key's word, and its three bits in that word, from different parts of one hash."""
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(hashed, skip).bitwiseAND(63).cast("int"))
+        for skip in (0, 6, 12)
+    )
+    return F.shiftrightunsigned(hashed, 18) % words, first.bitwiseOR(second).bitwiseOR(third)

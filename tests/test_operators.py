@@ -14,11 +14,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from earnmark.errors import EarnmarkError
+from earnmark.operators import joins
 from earnmark.operators.changes import split_by_time
 from earnmark.operators.components import connected_groups
 from earnmark.operators.frames import MAX_SETTING_ROWS, collect_settings, union_all
 from earnmark.operators.hierarchy import climb
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import lookup, sparse_lookup
 from earnmark.operators.ordered import least_before, previous_row, rows_before, scan_in_order, sum_before
 from earnmark.operators.quantiles import at_fraction, interpolated_percentiles, values_at_positions
 from earnmark.operators.sizing import fill_idle_cores
@@ -30,9 +31,10 @@ def rows_per_task(result) -> list[int]:
     return [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
 
 
+@pytest.mark.parametrize("join", [lookup, sparse_lookup])
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_returns_what_a_join_returns(spark_at_scale, how, nulls_match):
+def test_salted_lookup_returns_what_a_join_returns(spark_at_scale, how, nulls_match, join):
     keys = ["hot"] * 1500 + [None] * 900 + ["lost"] * 600 + [f"k{n}" for n in range(40)]
     side = [("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("unused", 5)]
     expected = []
@@ -45,7 +47,7 @@ def test_salted_lookup_returns_what_a_join_returns(spark_at_scale, how, nulls_ma
             "left_anti": [] if matches else [(key,)],
         }[how]
     facts = frame(spark_at_scale, zip(keys), "key string")
-    joined = lookup(facts, frame(spark_at_scale, side, "key string, v int"), ["key"], how, nulls_match)
+    joined = join(facts, frame(spark_at_scale, side, "key string, v int"), ["key"], how, nulls_match)
     assert "_salt" in plan_of(joined)
     assert_same_rows(rows_of(joined), expected)
 
@@ -70,6 +72,29 @@ def test_lookup_does_not_broadcast_a_small_file_that_holds_a_gigabyte(spark, tmp
     assert "Broadcast" in plan_of(lookup(facts, side.withColumn("name", F.lit("x")), ["id"]))
 
 
+@pytest.mark.parametrize(
+    ("words", "least", "most"), [(500, 1000, 2500), (50, 10_000, 40_000), (5, 10**5, 10**5)]
+)
+def test_a_sparse_lookup_shuffles_only_what_passes(spark_at_scale, monkeypatch, words, least, most):
+    shuffled = []
+
+    def counting_lookup(facts, *arguments, **options):
+        shuffled.append(facts.count())
+        return lookup(facts, *arguments, **options)
+
+    monkeypatch.setattr(joins, "lookup", counting_lookup)
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    facts, side = spark_at_scale.range(10**5), spark_at_scale.range(0, 10**5, 100)
+    assert sparse_lookup(facts, side, ["id"], "left_anti").count() == 99_000
+    assert least <= shuffled[0] <= most
+
+
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    narrow = spark.range(1).select(F.col("id").cast("int"))
+    with pytest.raises(ValueError, match="same types"):
+        lookup(spark.range(1), narrow, ["id"])
+
+
 def test_lookup_refuses_joins_that_salting_would_get_wrong(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), ["id"], "full")

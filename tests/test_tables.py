@@ -72,7 +72,7 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(lake, rows):
     assert rows_of(table.upserted_between(table.version() - 1, table.version())) == []
     assert table.upserted_between(0, 2) is None
     among = rows(("b", 0), ("c", 0), (None, 0))
-    assert rows_of(table.read(3, among)) == [("b", 3), ("b", 3), (None, 13)]
+    assert rows_of(table.read_keys(among, 3)) == [("b", 3), ("b", 3), (None, 13)]
 
 
 def test_a_log_keeps_its_entries_but_not_a_folder_for_each(lake, monkeypatch):
