@@ -45,7 +45,7 @@ def expect_commission(
 def commission_due_forecast(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, training_end: str = TRAINING_END
 ) -> DataFrame:
-    """The commission to accrue for recent pending deals, with its uncertainty."""
+    """The commission that recent pending deals should bring once decided, with its uncertainty."""
     transactions, reps, products = read_sales_tables(spark, data_dir)
     changes, lake = read_input(spark, data_dir, "txn_changes"), Lake(spark, lake_dir)
     chances = learn_deal_closing(transactions, changes, reps, products, lake, training_end)

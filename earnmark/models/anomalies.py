@@ -63,13 +63,17 @@ def learn_norms(behaviour: DataFrame) -> DataFrame:
 
 
 def _surprise(name: str) -> Column:
-    """A signal's z-score, which allows a rep with few sales more room for chance."""
+    """A signal's z-score, which allows a rep with few sales more room for chance.
+
+    Deals may be unusually large or small, but a rate below the usual is no cause for concern.
+    """
     value, mean = F.col(name), F.col(f"{name}_mean")
     # Judging a rate halfway to the rep's own keeps a single rare event from looking huge.
     halfway = (value + mean) / 2
     noise = halfway * (1 - halfway) if name in RATES else F.col("size_noise")
     variance = F.col(f"{name}_variance") + noise / F.least("sales", F.lit(CONCLUSIVE_SALES))
-    return F.round(or_zero(F.try_divide(value - mean, F.sqrt(variance))), 6)
+    excess = F.greatest(value - mean, F.lit(0.0)) if name in RATES else value - mean
+    return F.round(or_zero(F.try_divide(excess, F.sqrt(variance))), 6)
 
 
 def rank_unusual_reps(behaviour: DataFrame, norms: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
             .select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
         )
         links, measured = materialize_and_measure(between_trees.distinct(), links=F.count("*"))
-    return groups
+    return groups.select("node", "group")
 
 
 def _trees(links: DataFrame) -> DataFrame:

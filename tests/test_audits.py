@@ -5,8 +5,8 @@ from datetime import date
 from earnmark.audits.catalog_entries import catalog_repairs
 from earnmark.audits.completeness import booking_delays
 from earnmark.audits.duplicates import double_booked_sales
+from earnmark.audits.handovers import deal_handover_networks
 from earnmark.audits.master_data import rep_namesakes
-from earnmark.audits.swaps import deal_swap_rings
 from tests.support import change, product, rep, rows_of, sale, write_tables
 
 
@@ -43,18 +43,19 @@ def test_namesakes_need_different_ids_and_may_share_a_null(spark, tmp_path):
     assert found == [("R1", "R1", 0, 100), ("R2", "R1", 100, 100)]
 
 
-def test_a_ring_needs_deals_to_move_both_ways(spark, tmp_path):
+def test_handovers_connect_reps_and_show_who_passed_deals_both_ways(spark, tmp_path):
     holders = {"T1": "ABA", "T2": "BC", "T3": "CB", "T4": "CD", "T5": "EFFE"}
     moves = [(txn_id, rep_id) for txn_id, reps in holders.items() for rep_id in reps[1:]]
     changes = [change(n, "update", txn_id, rep_id=rep_id) for n, (txn_id, rep_id) in enumerate(moves)]
     sales = [sale(txn_id, reps[0]) for txn_id, reps in holders.items()]
     folder = write_tables(tmp_path, sales_transactions=sales, txn_changes=changes * 2)
-    assert rows_of(deal_swap_rings(spark, folder)) == [
-        ("A", "A", 3, 1, 2),
-        ("B", "A", 3, 2, 4),
-        ("C", "A", 3, 1, 2),
-        ("E", "E", 2, 1, 2),
-        ("F", "E", 2, 1, 2),
+    assert rows_of(deal_handover_networks(spark, folder)) == [
+        ("A", "A", 4, 1, 1, 1, 1),
+        ("B", "A", 4, 2, 2, 2, 2),
+        ("C", "A", 4, 2, 1, 2, 1),
+        ("D", "A", 4, 1, 0, 0, 1),
+        ("E", "E", 2, 1, 1, 1, 1),
+        ("F", "E", 2, 1, 1, 1, 1),
     ]
 
 
