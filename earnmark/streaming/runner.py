@@ -83,8 +83,10 @@ def drop_redeliveries(changes: DataFrame, schedule: Schedule) -> DataFrame:
     thinned = changes.mapInArrow(first_copies, changes.schema)
     if schedule.redelivery_window is None:
         return thinned.dropDuplicates(["change_id"])
+    # A watermark starts at 1970 and would drop a change that has this date as a placeholder.
+    arrival = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
     return (
-        thinned.withColumn("arrival", F.col("received_at").cast("timestamp"))
+        thinned.withColumn("arrival", arrival)
         .withWatermark("arrival", schedule.redelivery_window)
         .dropDuplicates(["change_id", "arrival"])
         .drop("arrival")

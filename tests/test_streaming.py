@@ -1,7 +1,7 @@
 """Streams under disorder, restarts and batches that are handed over twice."""
 
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -136,6 +136,13 @@ def test_a_replay_loses_nothing_when_a_delivery_exceeds_the_batch_size(spark, la
     assert rows_of(lake.table(feed.HOURLY_POSTINGS).read(), "postings") == [(60,)]
 
 
+def test_a_placeholder_arrival_time_is_not_taken_for_late(spark, lake):
+    rows = [change(year, "update", at=datetime(year, 1, 1)) for year in (1900, 1970, 2024)]
+    start = partial(feed.track_deals, lake=lake, schedule=feed.REPLAY)
+    runner.replay(frame(spark, rows, CHANGES), "received_at", start, deliveries=1)
+    assert rows_of(feed.deal_state_table(lake).read(), "changes") == [(3,)]
+
+
 def test_a_change_redelivered_in_a_loop_is_thinned_before_the_shuffle(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     write_rows(inbox / "1.parquet", [change(1, "insert")] * 30_000 + [change(2, "delete")], CHANGES)
