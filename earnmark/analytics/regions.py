@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import as_doubles, or_zero, ratio, sum_or_zero
 from earnmark.functions.periods import month_of, quarter_of
 from earnmark.operators.enrich import closed_sales, pending_deals
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import sparse_lookup
 from earnmark.operators.ordered import scan_in_order, sum_before
 from earnmark.operators.totals import rep_totals
 from earnmark.scratch import materialize
@@ -97,14 +97,16 @@ def price_open_deals(
     A pending row is no longer open once its id also appears as closed.
     """
     pending = pending_deals(transactions)
-    closed_ids = closed_sales(transactions).select("txn_id").distinct()
+    closed_ids, pending_ids = (rows.select("txn_id") for rows in (closed_sales(transactions), pending))
+    in_both = sparse_lookup(closed_ids, materialize(pending_ids.distinct()), ["txn_id"], "left_semi")
+    settled = materialize(in_both.distinct())
     age = F.datediff(F.lit(as_of).cast("date"), "date")
     band = F.coalesce(
         F.when(age.isNull() | (age < 0), "unknown"),
         *(F.when(age <= oldest, name) for name, oldest in AGE_BANDS.items()),
         F.lit("over_365"),
     )
-    still_open = lookup(pending, closed_ids, ["txn_id"], "left_anti").withColumn("age_band", band)
+    still_open = sparse_lookup(pending, settled, ["txn_id"], "left_anti").withColumn("age_band", band)
     return (
         rep_totals(still_open, reps, products, ["region", "age_band"])
         .groupBy("region", "age_band")

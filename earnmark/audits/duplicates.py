@@ -24,24 +24,28 @@ def explain_duplicates(transactions: DataFrame, reps: DataFrame, products: DataF
         repeated = repeated_values(master, key).withColumnRenamed("count", f"{key}_copies")
         weighted = lookup(weighted, repeated, [key], skew_from=sales)
     fan_out = F.coalesce("rep_id_copies", F.lit(1)) * F.coalesce("product_id_copies", F.lit(1))
-    versions = weighted.groupBy(*sales.columns).agg(
-        F.count("*").alias("source_rows"), F.sum(fan_out).alias("silver_rows")
+    duplicates = materialize(
+        weighted.groupBy("txn_id")
+        .agg(
+            F.sum(fan_out).alias("silver_rows"),
+            F.count("*").alias("source_rows"),
+            F.sum(F.col("amount") * fan_out).alias("silver_amount"),
+        )
+        .where(F.col("silver_rows") > 1)
+    )
+    versions = (
+        sparse_lookup(sales, duplicates.select("txn_id"), ["txn_id"], "left_semi")
+        .distinct()
+        .groupBy("txn_id")
+        .agg(F.count("*").alias("source_versions"))
     )
     cause = (
-        F.when(F.count("*") > 1, "conflicting")
-        .when(F.sum("source_rows") > 1, "repeated")
+        F.when(F.col("source_versions") > 1, "conflicting")
+        .when(F.col("source_rows") > 1, "repeated")
         .otherwise("master_key")
     )
-    return (
-        versions.groupBy("txn_id")
-        .agg(
-            F.sum("silver_rows").alias("silver_rows"),
-            F.sum("source_rows").alias("source_rows"),
-            F.count("*").alias("source_versions"),
-            cause.alias("cause"),
-            F.sum(F.col("amount") * F.col("silver_rows")).alias("silver_amount"),
-        )
-        .where(F.col("silver_rows") > 1)
+    return duplicates.join(versions, "txn_id").select(
+        "txn_id", "silver_rows", "source_rows", "source_versions", cause.alias("cause"), "silver_amount"
     )
 
 

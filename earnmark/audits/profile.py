@@ -19,8 +19,8 @@ def _as_text(field: StructField) -> Column:
     return (value + 0.0 if field.dataType == NUMBER else value).cast("string")
 
 
-def _frequencies(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The tables' columns, numbered, and the `count` of every `value` under each `column_no`."""
+def _cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The tables' columns, numbered, and every `value` in them under its `column_no`."""
     columns, cells = [], []
     for table, frame in tables.items():
         values = F.posexplode(F.array(*map(_as_text, frame.schema))).alias("position", "value")
@@ -32,7 +32,7 @@ def _frequencies(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]
         [column | {"column_no": number} for number, column in enumerate(columns)],
         "column_no int, table_name string, column_name string",
     )
-    return names, union_all(cells).groupBy("column_no", "value").count()
+    return names, union_all(cells)
 
 
 def _rows_where(condition: Column) -> Column:
@@ -41,7 +41,8 @@ def _rows_where(condition: Column) -> Column:
 
 def count_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and distinct values of every column of the named tables, empty ones included."""
-    names, frequencies = _frequencies(tables)
+    names, cells = _cells(tables)
+    frequencies = cells.groupBy("column_no", "value").count()
     counts = frequencies.groupBy("column_no").agg(
         F.sum("count").alias("row_count"),
         _rows_where(F.col("value").isNull()).alias("null_count"),
@@ -56,20 +57,29 @@ def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:
     `folded_count` is the number of values left once outer spaces and ASCII case are ignored; the
     further it is below `distinct_count`, the more the column needs cleansing.
     """
-    names, frequencies = _frequencies(
+    names, cells = _cells(
         {
             name: frame.select(*(field.name for field in frame.schema if field.dataType == TEXT))
             for name, frame in tables.items()
         }
     )
     value, trimmed = F.col("value"), F.trim("value")
+    # A variant also enters its folded spelling, with a count of 0. One grouping then yields both the
+    # distinct values and the distinct spellings.
+    entries = F.when(value != F.col("spelling"), F.lit([1, 0])).otherwise(F.lit([1]))
+    frequencies = (
+        cells.withColumn("spelling", folded(value))
+        .withColumn("count", F.explode(entries))
+        .groupBy("column_no", F.when(F.col("count") == 1, value).otherwise(F.col("spelling")).alias("value"))
+        .agg(F.sum("count").alias("count"))
+    )
     rank = F.when(value.isNotNull(), F.struct((-F.col("count")).alias("minus_count"), value))
     profile = frequencies.groupBy("column_no").agg(
         _rows_where(value.isNull()).alias("null_count"),
         _rows_where(trimmed == "").alias("blank_count"),
         _rows_where((trimmed != "") & (trimmed != value)).alias("padded_count"),
-        F.count(value).alias("distinct_count"),
-        F.count_distinct(folded(value)).alias("folded_count"),
+        F.count_if(value.isNotNull() & (F.col("count") > 0)).alias("distinct_count"),
+        F.count_if(value == folded(value)).alias("folded_count"),
         F.max(F.length(value)).alias("max_length"),
         F.min(rank).alias("top"),
     )
