@@ -115,11 +115,10 @@ def _over_quota(total: Column) -> Column:
     return F.when(F.col("quota") > 0, excess).otherwise(0).cast(SALES_TOTAL)
 
 
-def _with_margins(sales: DataFrame, catalog: DataFrame, skew_from: DataFrame | None = None) -> DataFrame:
+def _with_margins(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sales with their margin. Identical catalog rows scale the amount instead of repeating it."""
     amount = or_zero("amount") * F.coalesce("product_copies", F.lit(1))
-    matched = lookup(sales, catalog, ["product_id"], skew_from=skew_from)
-    return matched.withColumn("value", amount.cast(SALES_TOTAL))
+    return lookup(sales, catalog, ["product_id"]).withColumn("value", amount.cast(SALES_TOTAL))
 
 
 def _months_against_quota(priced: DataFrame, roster: DataFrame) -> DataFrame:
@@ -153,9 +152,9 @@ def _walk_sales(sales: DataFrame, catalog: DataFrame, near_quota: DataFrame) ->
     """The margin on the part of each sale that lies beyond quota, for the given months."""
     period = ["rep_id", "month"]
     order = ["date", "txn_id", "amount", "margin_pct"]
-    inside = sparse_lookup(sales, near_quota.select(*period).distinct(), period, "left_semi")
+    inside = materialize(sparse_lookup(sales, near_quota.select(*period).distinct(), period, "left_semi"))
     walked = scan_in_order(
-        _with_margins(inside, catalog, skew_from=sales).select(*period, *order, "value"),
+        _with_margins(inside, catalog).select(*period, *order, "value"),
         period,
         [F.asc_nulls_last(name) for name in order],
         sold=sum_before(F.col("value")),

@@ -10,7 +10,7 @@ from earnmark.functions.rates import STANDARD_PLAN
 from earnmark.lake.layout import Lake
 from earnmark.operators.changes import undoes_sale
 from earnmark.operators.enrich import closed_sales
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import lookup, sparse_lookup
 from earnmark.operators.ordered import rows_before, scan_in_order
 from earnmark.operators.totals import rep_totals
 from earnmark.scratch import materialize
@@ -40,7 +40,7 @@ def measure_behaviour(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     }
     excess = F.col("size") - F.col("usual_size")
     return (
-        lookup(lookup(sales, usual, ["product_id"]), undone, ["txn_id"], skew_from=sales)
+        lookup(sparse_lookup(sales, undone, ["txn_id"]), usual, ["product_id"], skew_from=sales)
         .groupBy("rep_id")
         .agg(
             F.count("*").alias("sales"),
