@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earnmark.audits.export_files import audit_files
 from earnmark.errors import EarnmarkError
-from earnmark.history.deals import deal_table, load_deals, merge_changes
+from earnmark.history.deals import follow_bronze, merge_changes
 from earnmark.history.gold import rebuild_gold, refresh_gold
 from earnmark.lake.layout import Lake
 from earnmark.plans.catalog import run_catalog_profile
@@ -162,9 +162,8 @@ def sql(lake: Lake, args: argparse.Namespace) -> dict:
 def merge(lake: Lake, args: argparse.Namespace) -> dict:
     """Merge a batch of changes into the transactions and bring Gold up to date."""
     feed_batch = FileSource(lake.spark, args.changes, CHANGES, args.format)
-    changes, transactions, reps, products = read_all(feed_batch, *lake.bronze)
-    if args.reload or not deal_table(lake).exists():
-        load_deals(transactions, lake)
+    changes, _, reps, products = read_all(feed_batch, *lake.bronze)
+    follow_bronze(lake)
     moved = merge_changes(changes, lake)
     update = rebuild_gold if args.rebuild else refresh_gold
     return {"deals_moved": moved, "gold_rows_written": update(reps, products, lake)}
@@ -300,8 +299,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(merge)
     options.add_argument("--changes", required=True, help="file or folder of the changes")
-    options.add_argument("--reload", action="store_true", help="start over from Bronze")
-    options.add_argument("--rebuild", action="store_true", help="needed after master data changed")
+    options.add_argument("--rebuild", action="store_true", help="rebuild Gold instead of updating it")
     _add_format(options)
 
     command(restate).add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM")

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a file that was written a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def join(folder: str, *names: str) -> str:
     """Join path parts with forward slashes, leaving a URI scheme intact."""

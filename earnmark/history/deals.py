@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.lake.layout import Lake
-from earnmark.lake.tables import KeyedTable
+from earnmark.lake.tables import Batch, KeyedTable
 from earnmark.operators.changes import latest_changes, split_by_time
 from earnmark.sources.datasets import read_inputs
 
@@ -18,10 +18,18 @@ def deal_table(lake: Lake) -> KeyedTable:
     return lake.keyed("bronze/current_transactions", ["txn_id"], deleted_when="is_deleted")
 
 
-def load_deals(transactions: DataFrame, lake: Lake) -> int:
+def load_deals(transactions: DataFrame, lake: Lake, extract: Batch | None = None) -> int:
     """Start the table over from a full extract."""
     untouched = {"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
-    return deal_table(lake).replace(transactions.withColumns(untouched))
+    return deal_table(lake).replace(transactions.withColumns(untouched), extract)
+
+
+def follow_bronze(lake: Lake) -> None:
+    """Start the table over if Bronze has a newer extract than the one that it was loaded from."""
+    bronze = lake.bronze.transactions
+    extract = Batch(bronze.name, bronze.version())
+    if not deal_table(lake).holds(extract):
+        load_deals(bronze.read(extract.number), lake, extract)
 
 
 def merge_changes(changes: DataFrame, lake: Lake) -> int:

@@ -100,9 +100,7 @@ class Table:
             self._publish(Manifest("replace", schema.jsonValue(), []), based_on=0)
 
     def replace(self, frame: DataFrame, batch: Batch | None = None) -> int:
-        """Make `frame` the whole table. A batch that is already in is skipped."""
-        if self.holds(batch):
-            return 0
+        """Make `frame` the whole table, which from then on holds `batch` and no other."""
         folders, rows = self._write(frame)
         progress = dict([batch] if batch else [])
         self._publish(Manifest("replace", frame.schema.jsonValue(), folders, progress))

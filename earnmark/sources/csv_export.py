@@ -52,7 +52,7 @@ class CsvExport:
 
     def watch(self, max_bytes_per_batch: int) -> DataFrame:
         """The raw text of the files as a stream, each file whole in one batch."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, **files.ANY_FILE_AGE)
         return _with_origin(reader.text(self.location, recursiveFileLookup=True))
 
     def parse(self, text: DataFrame) -> ParsedExport:

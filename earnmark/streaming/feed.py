@@ -51,6 +51,8 @@ def _accumulate(
 
     With the totals in the table instead of in stream state, no period ever has to be closed.
     """
+    if table.holds(batch):
+        return
     rows = figures.unionByName(table.read()) if table.exists() else figures
     merged = [
         merge(field.name).cast(field.dataType).alias(field.name)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from earnmark import files
 from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch
 from earnmark.operators.changes import split_by_time
@@ -64,7 +65,7 @@ def watch_folder(
     Without `max_batch_bytes`, a batch takes every file that is waiting.
     """
     limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+    return spark.readStream.schema(schema).options(**limit, **files.ANY_FILE_AGE).parquet(folder)
 
 
 def drop_redeliveries(changes: DataFrame, schedule: Schedule) -> DataFrame:

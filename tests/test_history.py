@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earnmark.history.deals import deal_table, load_deals, merge_changes
-from earnmark.history.gold import refresh_gold
+from earnmark.history.gold import rebuild_gold, refresh_gold
 from earnmark.history.reps import reps_upsert
 from earnmark.operators.changes import apply_changes
 from earnmark.operators.totals import GOLD_KEYS, gold_totals, with_gold_ratios
@@ -50,6 +50,13 @@ def test_a_refresh_writes_only_the_affected_reps_and_a_replay_nothing(lake, mast
         assert totals == [("R1", None), ("R3", 100), ("R4", 30)]
 
 
+def test_a_rebuild_takes_up_new_master_data_although_no_deal_changed(lake, masters):
+    reps, products = masters
+    refresh_gold(reps, products, lake)
+    rebuild_gold(reps.withColumn("tier", F.lit("Mid")), products, lake)
+    assert set(rows_of(lake.gold.read(), "tier")) == {("Mid",)}
+
+
 def test_gold_catches_up_over_unordered_batches_and_equals_a_rebuild(spark, lake, folders):
     transactions, reps, products = read_sales_tables(spark, folders["awkward"])
     changes = read_input(spark, folders["awkward"], "txn_changes")

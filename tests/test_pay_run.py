@@ -229,6 +229,18 @@ def test_changes_streams_and_restatements_can_be_run_on_a_landed_lake(command, l
     assert command("restate --months 2024-02") == (0, {"rows": 1})
 
 
+def test_a_merge_builds_on_earlier_ones_until_a_new_extract_has_landed(command, lake, data):
+    def merge_new_deal(number: int) -> list[tuple]:
+        write_rows(Path(data, "feed.parquet"), [change(number, "insert", f"N{number}")], CHANGES)
+        command("merge --changes DATA/feed.parquet")
+        return rows_of(lake.gold.read(), "total_sales")
+
+    command("ingest --csv DATA/export.csv MASTERS")
+    assert [merge_new_deal(1), merge_new_deal(2)] == [[(200,), (900,)], [(300,), (900,)]]
+    command("ingest --transactions DATA/sales_transactions.parquet MASTERS")
+    assert merge_new_deal(3) == [(300,), (None,)]
+
+
 def test_any_query_can_be_listed_and_run_with_settings(command, capsys):
     assert main(["list"]) == 0 and "bonus_pool_allocation" in capsys.readouterr().out
     status, result = command("query bonus_pool_allocation --data DATA --set pool_cents=7")

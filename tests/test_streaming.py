@@ -1,5 +1,6 @@
 """Streams under disorder, restarts and batches that are handed over twice."""
 
+import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import partial
@@ -20,6 +21,9 @@ from earnmark.streaming.runner import Schedule, watch_folder
 from tests.awkward_data import awkward_tables
 from tests.support import NOON, assert_matches_sql, change, frame, rep, rows_of, sale, write_rows
 
+# The times of a file that was written years before it was moved into the inbox.
+LONG_AGO = (10**9, 10**9)
+
 BOTH = ("sales_reps", "products")
 # Per SQL definition: the job, the table that it streams, its master tables, and its stored result.
 JOBS = {
@@ -96,6 +100,7 @@ def test_disorder_and_a_crash_do_not_change_the_result(spark, lake, folders, tmp
     write_rows(inbox / "1.parquet", rows[1::2], schema)
     start().awaitTermination()
     write_rows(inbox / "2.parquet", rows[::2], schema)
+    os.utime(inbox / "2.parquet", LONG_AGO)
     crash_after_the_sink(monkeypatch, start)
     start().awaitTermination()
 
@@ -187,6 +192,7 @@ def test_each_export_file_is_loaded_once(spark, lake, tmp_path, monkeypatch):
     crash_after_the_sink(monkeypatch, start)
     Path(inbox, "monday again.csv").write_text(text)
     Path(inbox, "headless.csv").write_text(text.removeprefix(HEADER))
+    os.utime(inbox / "headless.csv", LONG_AGO)
     start().awaitTermination()
 
     stored = (lake.table(name).read() for name in (export.STREAMED_RECORDS, export.STREAMED_REFUSALS))
