@@ -144,7 +144,7 @@ def run_ahead(
         for item in request.session.items
         if item.module is request.module and request.fixturename in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     try:
         yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     finally:

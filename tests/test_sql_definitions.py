@@ -1,5 +1,7 @@
 """Every query against its plain SQL definition, on ordinary, awkward and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from earnmark.definitions import sql_definitions
@@ -21,6 +23,11 @@ def test_every_definition_belongs_to_a_query():
     assert {name.removesuffix("_core") for name in DEFINITIONS} == set(DEFINED)
 
 
+def test_the_readme_lists_every_query():
+    readme = Path(__file__).parent.with_name("README.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.parametrize("data", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_returns_what_its_sql_states(results, folders, name, data):
