@@ -70,9 +70,13 @@ def enrich_sales(
     )
 
 
+def with_ingestion_time(silver: DataFrame) -> DataFrame:
+    """Silver as it is written: every row also carries the one time at which the write started."""
+    return silver.withColumn("ingested_at", F.current_timestamp())
+
+
 def silver_to_store(
     transactions: DataFrame, reps: DataFrame, products: DataFrame, plan: RatePlan = STANDARD_PLAN
 ) -> DataFrame:
-    """Silver as it is written: every row also carries the one time at which the write started."""
-    silver = enrich_sales(fill_idle_cores(transactions), reps, products, plan)
-    return silver.withColumn("ingested_at", F.current_timestamp())
+    """The rows for the Silver table, in enough partitions to write them on all cores."""
+    return with_ingestion_time(enrich_sales(fill_idle_cores(transactions), reps, products, plan))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import as_doubles
 from earnmark.functions.periods import month_of
 from earnmark.lake.layout import Lake
-from earnmark.operators.enrich import silver_to_store
+from earnmark.operators.enrich import CLOSED, enrich_sales, with_ingestion_time
+from earnmark.operators.sizing import looks_small
 from earnmark.operators.totals import silver_totals
 from earnmark.sources.csv_export import parse_lines
 from earnmark.sources.datasets import read_input, read_sales_tables
@@ -17,19 +18,26 @@ from earnmark.sources.datasets import read_input, read_sales_tables
 MONTHLY_SILVER = "silver/sales_by_month"
 
 
-def _silver_with_month(transactions: DataFrame, reps: DataFrame, products: DataFrame) -> DataFrame:
-    return silver_to_store(transactions, reps, products).withColumn("month", month_of("date"))
+def _silver_by_month(transactions: DataFrame, reps: DataFrame, products: DataFrame) -> DataFrame:
+    """Silver with its `month`, laid out so that a month has few files but a heavy one many tasks.
+
+    Broadcast joins keep the layout, so then the narrow transactions are moved instead of Silver. Their
+    partition of origin breaks ties, which lets even a single heavy day be split.
+    """
+    month = month_of("date")
+    if looks_small(reps) and looks_small(products):
+        sales = transactions.where(F.col("status") == CLOSED).withColumn("origin", F.spark_partition_id())
+        laid_out = sales.repartitionByRange("date", "origin")
+        return with_ingestion_time(enrich_sales(laid_out, reps, products)).withColumn("month", month)
+    silver = with_ingestion_time(enrich_sales(transactions, reps, products))
+    return silver.withColumn("month", month).hint("rebalance", "month")
 
 
 def write_monthly_silver(
     transactions: DataFrame, reps: DataFrame, products: DataFrame, lake: Lake
 ) -> int:
-    """Replace the whole Silver table that is stored by month.
-
-    Rebalancing gives each month files of a sensible size and spreads a heavy month over many tasks.
-    """
-    silver = _silver_with_month(transactions, reps, products)
-    return lake.monthly(MONTHLY_SILVER).replace(silver.hint("rebalance", "month"))
+    """Replace the whole Silver table that is stored by month."""
+    return lake.monthly(MONTHLY_SILVER).replace(_silver_by_month(transactions, reps, products))
 
 
 def restate_months(
@@ -44,8 +52,7 @@ def restate_months(
     A month without such transactions ends up empty, and transactions of other months are ignored.
     """
     restated = transactions.where(month_of("date").isin(list(months)))
-    silver = _silver_with_month(restated, reps, products)
-    return lake.monthly(MONTHLY_SILVER).replace_months(silver.hint("rebalance", "month"), months)
+    return lake.monthly(MONTHLY_SILVER).replace_months(_silver_by_month(restated, reps, products), months)
 
 
 def silver_month_restatement(
