@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import COMMISSION, MARGIN, exact_amount
 from earnmark.functions.rates import STANDARD_PLAN, RatePlan
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import join_masters
 from earnmark.operators.sizing import fill_idle_cores
 
 CLOSED = "closed"
@@ -61,7 +61,7 @@ def enrich_sales(
         "category",
         F.col("margin_pct").cast(MARGIN),
     )
-    matched = lookup(lookup(sales, reps, ["rep_id"]), catalog, ["product_id"], skew_from=sales)
+    matched = join_masters(sales, rep_id=reps, product_id=catalog)
     commission = F.col("amount") * F.col("margin_pct") * F.col("commission_rate")
     return (
         matched.withColumn("commission_rate", plan.rate_of(F.col("tier")))

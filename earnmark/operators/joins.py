@@ -6,11 +6,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnmark.operators.sizing import fits_in_memory, looks_small
+from earnmark.operators.sizing import fits_broadcast, fits_in_memory, looks_small
 from earnmark.scratch import materialize
 
 HOT_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
+MIN_SIGHTINGS = 5
 # Salts are hashed to tasks, so it takes several per task for the collisions to even out.
 SALTS_PER_TASK = 8
 MAX_SALTS = 4096
@@ -45,17 +46,30 @@ def join_on(
     return joined.drop(*twins.values())
 
 
-def hot_key_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold a large share of the rows: at most `1 / HOT_SHARE` of them.
+def hot_key_hashes(frame: DataFrame, *key_sets: Sequence[str]) -> list[list[int]]:
+    """For each set of key columns, the hashes of the values that would overload a task.
 
-    The list only steers where rows are sent, so a key that is wrongly on or off it changes no
-    result. It is remembered while the frame lives, which spares an iterative job a scan per pass.
+    One pass counts a sample of the rows. A value is hot from half of a task's fair share of it, and
+    from `HOT_SHARE`, which bounds their number. The lists only steer where rows are sent and change
+    no result. They are remembered while the frame lives, which spares an iterative job many scans.
     """
     known = _hot_keys.setdefault(frame, {})
-    if tuple(keys) not in known:
-        hashes = frame.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=1)
-        known[tuple(keys)] = hashes.freqItems(["key"], HOT_SHARE).first()[0]
-    return known[tuple(keys)]
+    wanted = [keys for keys in map(tuple, key_sets) if keys not in known]
+    if wanted:
+        share = max(HOT_SHARE, 0.5 / _shuffle_tasks(frame))
+        # The constant at the end is counted along with the keys and gives the size of the sample.
+        hashes = F.array(*(F.xxhash64(*keys) for keys in wanted), F.lit(0).cast("long"))
+        sample = frame.select(hashes.alias("hashes")).sample(HOT_KEY_SAMPLE, seed=1)
+        counts = sample.select(F.posexplode("hashes").alias("which", "hash")).groupBy("which", "hash").count()
+        frequent = counts.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count"))
+        top = frequent.take(int(len(wanted) / share) + 1)
+        for which, keys in enumerate(wanted):
+            known[keys] = [r.hash for r in top if r.which == which and r["count"] >= share * top[0]["count"]]
+    return [known[tuple(keys)] for keys in key_sets]
+
+
+def _shuffle_tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(
@@ -65,14 +79,15 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
     skew_from: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join `facts` to `side` without ever sending all rows of one key to one task.
 
     A side that is small both on disk and in memory is broadcast. Otherwise both are shuffled, with
     each hot key's fact rows spread over many salts and its side rows copied to every one of them.
 
-    The salt is the number of the partition that a row comes from. A retried task therefore salts
-    its rows as before, and even identical rows are spread.
+    The salt is a hash of the column `spread_by`, which lets later filters pass below the join. If
+    none is named, it is the number of the row's partition, which spreads even identical rows.
 
     `skew_from` names a frame with the same keys that is cheaper to scan for hot ones than `facts`.
     """
@@ -86,18 +101,35 @@ def lookup(
         # Left to itself, Spark would go by the estimate and broadcast it all the same.
         side = side.hint("merge")
 
-    hot_hashes = hot_key_hashes(facts if skew_from is None else skew_from, keys)
+    (hot_hashes,) = hot_key_hashes(facts if skew_from is None else skew_from, keys)
     if not hot_hashes:
         return join_on(facts, side, keys, how, nulls_match)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(MAX_SALTS, tasks * SALTS_PER_TASK)
+    salts = min(MAX_SALTS, _shuffle_tasks(facts) * SALTS_PER_TASK // len(hot_hashes))
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    salted = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
+    salted = facts.withColumn(_SALT, F.when(is_hot, F.pmod(spread, F.lit(salts)).cast("int")).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return join_on(salted, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)
 
 
+def join_masters(sales: DataFrame, how: str = "left", **masters: DataFrame) -> DataFrame:
+    """Join master tables, each named by its key, to rows that have an `amount`.
+
+    Sparing the sales a shuffle is worth a larger broadcast than Spark's threshold allows, so a
+    master table is broadcast whenever its measured size fits. The others share one scan for hot keys.
+    """
+    large = [key for key, master in masters.items() if not fits_broadcast(master)]
+    hot_key_hashes(sales, *([key] for key in large))
+    joined = sales
+    for key, master in masters.items():
+        if key in large:
+            joined = lookup(joined, master, [key], how, skew_from=sales, spread_by="amount")
+        else:
+            joined = joined.join(F.broadcast(master), key, how)
+    return joined
+
+
 def sparse_lookup(
     facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:

@@ -8,8 +8,9 @@ ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 512 << 10
 MAX_TASKS_PER_ROW_GROUP = 8
 
-# The most memory that a broadcast may take once it is decompressed.
+# The most memory that a broadcast may take once it is decompressed, unless the setting says otherwise.
 MAX_BROADCAST_BYTES = 512 << 20
+BROADCAST_SETTING = "spark.earnmark.maxBroadcastBytes"
 # A frame this small stays within that limit even if it expands two thousand times.
 TINY_BYTES = 256 << 10
 VALUE_OVERHEAD_BYTES = 24
@@ -40,7 +41,17 @@ def fits_in_memory(frame: DataFrame) -> bool:
         if not isinstance(field.dataType, NumericType)
     ]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + VALUE_OVERHEAD_BYTES * len(frame.columns)
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(frame)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether broadcasts are on at all and the frame's measured size allows one."""
+    switched_off = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not switched_off and estimated_bytes(frame) <= _broadcast_limit(frame) and fits_in_memory(frame)
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
 def fill_idle_cores(stored: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from earnmark.functions.money import (
 )
 from earnmark.functions.rates import STANDARD_PLAN, RatePlan
 from earnmark.operators.enrich import closed_sales
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import join_masters, lookup
 
 REP_ATTRIBUTES = ("name", "region", "tier", "quota")
 GOLD_KEYS = ("rep_id", *REP_ATTRIBUTES)
@@ -92,7 +92,7 @@ def margin_totals(
         return F.sum(F.when(F.col(column).isNotNull(), rows).otherwise(0))
 
     return (
-        lookup(sales, catalog, ["product_id"])
+        join_masters(sales, product_id=catalog)
         .groupBy(*by)
         .agg(
             F.sum(copies).alias("sale_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import as_doubles, quotient, sum_or_zero
 from earnmark.lake.layout import Lake, replace_tables
+from earnmark.operators.joins import join_masters
 from earnmark.operators.totals import GOLD_KEYS, gold_totals, with_gold_ratios
 from earnmark.sources.datasets import read_sales_tables
 
@@ -126,6 +127,13 @@ def commissions_filtered(
     regions: Collection[str] | None = ("NORTE", "SUR"),
     tiers: Collection[str] | None = ("Mid", "Senior"),
 ) -> DataFrame:
-    """The formatted commissions table for some reps, regions and tiers."""
-    commissions = format_commissions(gold_totals(*read_sales_tables(spark, data_dir)))
-    return as_doubles(filter_reps(commissions, rep_ids, regions, tiers))
+    """The formatted commissions table for some reps, regions and tiers.
+
+    Only the sales of matching reps are priced: ids are pushed into the scan, and regions and tiers
+    cut the sales through the roster before they meet the products.
+    """
+    transactions, reps, products = read_sales_tables(spark, data_dir)
+    sales, roster = filter_reps(transactions, rep_ids), filter_reps(reps, rep_ids, regions, tiers)
+    if regions is not None or tiers is not None:
+        sales = join_masters(sales, "left_semi", rep_id=roster.select("rep_id"))
+    return as_doubles(format_commissions(gold_totals(sales, roster, products)))

@@ -52,6 +52,12 @@ def test_salted_lookup_returns_what_a_join_returns(spark_at_scale, how, nulls_ma
     assert_same_rows(rows_of(joined), expected)
 
 
+def test_only_keys_with_a_counted_large_share_are_hot(spark_at_scale):
+    rows = spark_at_scale.range(200_000).selectExpr("id", "id % 100 AS even", "if(id % 3 = 0, 0, id) AS skewed")
+    found = joins.hot_key_hashes(rows, ["id"], ["even"], ["skewed"])
+    assert [len(hashes) for hashes in found] == [0, 0, 1]
+
+
 def test_lookup_spreads_identical_rows_over_tasks(spark_at_scale):
     facts = spark_at_scale.range(40_000, numPartitions=16).select((F.col("id") * 0).alias("key"))
     side = spark_at_scale.range(10).select(F.col("id").alias("key"))

@@ -9,10 +9,12 @@ from earnmark.analytics.regions import region_leaderboard
 from earnmark.audits.sampling import audit_sample
 from earnmark.operators.checks import evaluate, silver_checks
 from earnmark.operators.enrich import enrich_sales
+from earnmark.operators.sizing import BROADCAST_SETTING
 from earnmark.operators.totals import gold_totals, sales_per_rep
+from earnmark.plans.report import commissions_filtered
 from earnmark.plans.transform import lake_with_silver
 from earnmark.sources.datasets import read_sales_tables
-from tests.support import plan_of
+from tests.support import plan_of, product, rep, sale, session_with, write_tables
 
 
 def test_the_status_filter_and_the_column_choice_reach_the_scan(spark, folders):
@@ -26,11 +28,37 @@ def test_small_master_tables_spare_the_sales_any_shuffle(spark, folders):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_large_master_tables_are_joined_on_salted_keys_without_losing_pushdown(spark_at_scale, folders):
-    plan = plan_of(enrich_sales(*read_sales_tables(spark_at_scale, folders["small"])))
+def test_large_master_tables_are_joined_on_salted_keys_without_losing_pushdown(spark_at_scale, tmp_path):
+    sales = [sale(f"T{n}", amount=float(n)) for n in range(3000)]
+    folder = write_tables(tmp_path, sales_transactions=sales, sales_reps=[rep()], products=[product()])
+    silver = enrich_sales(*read_sales_tables(spark_at_scale, folder))
+    plan = plan_of(silver.where("txn_id = 'T7'"))
     shuffles = re.findall(r"hashpartitioning\((.*)\)", plan)
     assert len(shuffles) == 4 and all("_salt" in keys for keys in shuffles)
-    assert "Broadcast" not in plan and "EqualTo(status,closed)" in plan
+    assert "Broadcast" not in plan and "EqualTo(status,closed)" in plan and "EqualTo(txn_id,T7)" in plan
+
+
+def test_both_master_joins_share_one_scan_for_hot_keys(spark_at_scale, folders, monkeypatch):
+    tables = read_sales_tables(spark_at_scale, folders["small"])
+    kind, scans = type(tables[0]), []
+    monkeypatch.setattr(kind, "take", lambda rows, n: scans.append(n) or rows.limit(n).collect())
+    enrich_sales(*tables)
+    assert len(scans) == 1
+
+
+def test_master_tables_above_the_threshold_are_broadcast_on_their_measured_size(spark, folders):
+    def plan_with(limit: int) -> str:
+        settings = {"spark.sql.autoBroadcastJoinThreshold": "1", BROADCAST_SETTING: str(limit)}
+        return plan_of(enrich_sales(*read_sales_tables(session_with(spark, settings), folders["small"])))
+
+    assert "hashpartitioning" not in plan_with(1 << 20)
+    assert "Broadcast" not in plan_with(100)
+
+
+def test_a_rep_filter_reaches_the_scan_of_the_sales(spark_at_scale, folders):
+    plan = plan_of(commissions_filtered(spark_at_scale, folders["small"], rep_ids="REP00000002"))
+    (pushed,) = re.findall(r"PushedFilters: (.*status.*)", plan)
+    assert "EqualTo(rep_id,REP00000002)" in pushed
 
 
 def test_gold_straight_from_the_sources_reads_sales_once_and_without_dates(spark_at_scale, folders):
