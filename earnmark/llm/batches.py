@@ -78,6 +78,11 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """An Arrow binary column that packs the flat values between the offsets."""
+    return _pieces(values.view(np.uint8), offsets * values.itemsize).cast(pa.binary())
+
+
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The length of every list, 0 for null."""
     return pc.list_value_length(lists).fill_null(0).to_numpy()

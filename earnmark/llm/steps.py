@@ -1,8 +1,9 @@
 """Stored steps of long jobs, and the way from per-document results back to the documents."""
 
+from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.operators.joins import lookup
@@ -11,20 +12,21 @@ from earnmark.session import session_settings
 
 TEXT_KEY = "_text_key"
 
-# Nothing reads a step's shuffle files once its result is stored. Kept, they would pile up on the
-# executors' disks until the next garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def store(frame: DataFrame) -> DataFrame:
     """Compute a frame into the shared scratch folder and release its shuffle files."""
-    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(frame.sparkSession):
         return materialize(frame)
 
 
 def store_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Store a frame and take whole-table aggregates in the same pass."""
-    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(frame.sparkSession):
         return materialize_and_measure(frame, **measures)
 
 
