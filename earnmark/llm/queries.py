@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnmark.llm import bpe, licenses, mixing, sharding
-from earnmark.llm.inputs import read_documents, read_labels, tokenizer_file
+from earnmark.llm import bpe, licenses, mixing, pii, sharding, toxicity
+from earnmark.llm.embedding_dedup import near_duplicate_vectors
+from earnmark.llm.inputs import read_documents, read_embeddings, read_labels, tokenizer_file
+from earnmark.llm.jaccard import JaccardJoin
+from earnmark.llm.neighbour_search import NeighbourIndex
+from earnmark.llm.pii_mentions import KINDS
 from earnmark.llm.steps import store
 from earnmark.llm.token_counts import UnigramModel, count_tokens
 from earnmark.scratch import scratch_folder
@@ -81,3 +85,50 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24, map_di
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
     )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 5-word shingles and its group at a Jaccard similarity of 0.75."""
+    groups = JaccardJoin.of(read_documents(spark, data_dir)).groups()
+    return groups.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of what rules find, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(ruled, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    ruled = F.filter("spans", lambda span: span["by_rule"])
+    return pii.find_personal_data(read_documents(spark, data_dir)).spans.select(
+        "doc_id",
+        *map(count_of, KINDS),
+        F.sha2(listed(ruled), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_embeddings(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a network that has not seen the labels of the held-out fold."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity.train_toxicity(docs, read_labels(spark, data_dir).where(~toxicity.is_held_out()))
+    return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id",
+        toxicity.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
+    """Index all vectors; return the ten nearest of those whose id is divisible by `every`."""
+    embeddings = read_embeddings(spark, data_dir)
+    return NeighbourIndex.build(embeddings).nearest(embeddings.where(F.col("vec_id") % every == 0))
