@@ -1,6 +1,8 @@
 """Small-file access through Hadoop's file system API, so HDFS and object stores work alike."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location.removesuffix("/."))
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
@@ -24,6 +26,42 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def last_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many of the files numbered from 1 without gaps exist, found without listing them."""
+    beyond = 1
+    while exists(spark, path_of(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not exists(spark, path_of(n))) - 1
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path, which means the same to every program."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
+def visible_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that Spark's readers would not skip."""
+    system, path = _resolve(spark, folder)
+    names = (status.getPath().getName() for status in system.listStatus(path))
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def move_once(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, unless the target exists because that was done before."""
+    system, target_path = _resolve(spark, target)
+    if not system.exists(target_path):
+        system.mkdirs(target_path.getParent())
+        if not system.rename(_resolve(spark, source)[1], target_path):
+            raise OSError(f"cannot rename {source} to {target}")
+
+
 def depth(spark: SparkSession, location: str) -> int:
     """How many folders deep a location lies below the root of its file system."""
     system, path = _resolve(spark, location)

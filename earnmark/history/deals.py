@@ -1,53 +1,84 @@
-"""A Bronze transaction table that follows the change feed instead of being reloaded."""
+"""Merging the change feed into the Bronze transactions instead of reloading them.
+
+A merged deal carries the `change_id` that wrote it. Deletions are noted in a table of their own,
+so that an older change arriving late cannot bring a deal back. Landing a new extract starts afresh.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.lake.layout import Lake
-from earnmark.lake.tables import Batch, KeyedTable
+from earnmark.lake.upserts import Touched
 from earnmark.operators.changes import latest_changes, split_by_time
+from earnmark.operators.joins import sparse_lookup
+from earnmark.operators.sizing import fill_idle_cores
+from earnmark.scratch import materialize_and_measure, scratch_scope
 from earnmark.sources.datasets import read_inputs
 
+DELETED_DEALS = "bronze/deleted_deals"
 
-def deal_table(lake: Lake) -> KeyedTable:
-    """The current transactions, each with the `change_id` that wrote it.
+_CHANGE = ("txn_id", "change_id")
 
-    A deleted deal leaves a hidden marker behind, so that an older change arriving late cannot
-    bring it back.
-    """
-    return lake.keyed("bronze/current_transactions", ["txn_id"], deleted_when="is_deleted")
 
+@dataclass(frozen=True)
+class Merge:
+    """The `winners` of a batch: for `moved` deals, a change that is newer than anything stored."""
+
+    lake: Lake
+    touched: Touched
+    winners: DataFrame
+    moved: int
+
+    @classmethod
+    def plan(cls, changes: DataFrame, lake: Lake) -> "Merge":
+        """Hold a batch against the earlier changes in the id ranges that it names."""
+        touched = Touched.by(lake.bronze.transactions, changes, "txn_id", running_number=True)
+        winners = latest_changes(changes)
+        if "change_id" in touched.rows.columns:
+            standing = _standing_changes(touched.rows, lake.table(DELETED_DEALS).read(), changes)
+            newer = F.col("standing_id").isNull() | (F.col("change_id") > F.col("standing_id"))
+            winners = winners.join(standing, "txn_id", "left").where(newer).drop("standing_id")
+        winners, measured = materialize_and_measure(winners, moved=F.count("*"))
+        return cls(lake, touched, winners, measured["moved"])
+
+    def rows_before(self) -> DataFrame:
+        """The rows that the merge takes out. They can be read only until it is applied."""
+        return self.touched.rows_of(self.winners.select("txn_id"))
+
+    def rows_after(self) -> DataFrame:
+        """The rows that the merge puts in."""
+        return self.winners.where(~F.col("is_deleted")).drop("is_deleted")
 
-def load_deals(transactions: DataFrame, lake: Lake, extract: Batch | None = None) -> int:
-    """Start the table over from a full extract."""
-    untouched = {"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
-    return deal_table(lake).replace(transactions.withColumns(untouched), extract)
+    def apply(self) -> None:
+        """Switch the deals and note the deletions. After a failure in between, merge the batch again."""
+        deletions, deleted = self.lake.table(DELETED_DEALS), self.winners.where("is_deleted").select(*_CHANGE)
+        if "change_id" not in self.touched.rows.columns:
+            deletions.replace(deleted)
+            self.touched.upsert(self.winners.select("txn_id"), self.rows_after())
+        elif self.moved:
+            self.touched.upsert(self.winners.select("txn_id"), self.rows_after())
+            deletions.append(deleted)
 
 
-def follow_bronze(lake: Lake) -> None:
-    """Start the table over if Bronze has a newer extract than the one that it was loaded from."""
-    bronze = lake.bronze.transactions
-    extract = Batch(bronze.name, bronze.version())
-    if not deal_table(lake).holds(extract):
-        load_deals(bronze.read(extract.number), lake, extract)
+def _standing_changes(deals: DataFrame, deletions: DataFrame, changes: DataFrame) -> DataFrame:
+    """For the batch's deals, the last change that wrote or deleted them."""
+    earlier = deals.where(F.col("change_id").isNotNull()).select(*_CHANGE).union(deletions)
+    relevant = sparse_lookup(earlier, changes.select("txn_id").distinct(), ["txn_id"], "left_semi")
+    return relevant.groupBy("txn_id").agg(F.max("change_id").alias("standing_id"))
 
 
+@scratch_scope()
 def merge_changes(changes: DataFrame, lake: Lake) -> int:
     """Merge a batch of changes and return the number of deals that it moved.
 
     A change takes effect only if it is newer than the one stored for its deal, so batches may
-    overlap, repeat and come in any order. Only the moved deals are written, and of the stored
-    rows only those from earlier changes are read.
+    overlap, repeat and come in any order.
     """
-    table = deal_table(lake)
-    applied = (
-        table.read_with_deleted()
-        .where(F.col("change_id").isNotNull())
-        .select("txn_id", F.col("change_id").alias("applied_id"))
-    )
-    newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
-    moved = latest_changes(changes).join(applied, "txn_id", "left").where(newer)
-    return table.upsert(moved.drop("applied_id"))
+    merge = Merge.plan(changes, lake)
+    merge.apply()
+    return merge.moved
 
 
 def txn_changes_merge(
@@ -56,7 +87,7 @@ def txn_changes_merge(
     """Load the transactions, merge the change feed in batches by arrival, and return the table."""
     transactions, changes = read_inputs(spark, data_dir, "sales_transactions", "txn_changes")
     lake = Lake(spark, lake_dir)
-    load_deals(transactions, lake)
+    lake.bronze.transactions.replace(fill_idle_cores(transactions))
     for batch in split_by_time(changes, "received_at", batches):
         merge_changes(batch, lake)
-    return deal_table(lake).read().drop("is_deleted")
+    return lake.bronze.transactions.read()

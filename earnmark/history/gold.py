@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import as_doubles, sum_or_zero
-from earnmark.history.deals import deal_table, load_deals, merge_changes
+from earnmark.history.deals import Merge
 from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch
+from earnmark.lake.upserts import Touched
 from earnmark.operators.changes import apply_changes, split_by_time
 from earnmark.operators.enrich import closed_sales
 from earnmark.operators.frames import union_all
 from earnmark.operators.joins import join_on
+from earnmark.operators.sizing import fill_idle_cores
 from earnmark.operators.totals import (
     GOLD_KEYS,
     MEASURES,
@@ -21,36 +23,31 @@ from earnmark.operators.totals import (
     rep_totals,
     with_gold_ratios,
 )
-from earnmark.scratch import materialize, scratch_scope
+from earnmark.scratch import materialize, materialize_and_measure, scratch_scope
 from earnmark.sources.datasets import read_input, read_sales_tables
 
 
 @scratch_scope()
-def refresh_gold(reps: DataFrame, products: DataFrame, lake: Lake) -> int:
-    """Bring Gold up to the current deal table and return the number of Gold rows written.
+def refresh_gold(changes: DataFrame, reps: DataFrame, products: DataFrame, lake: Lake) -> dict[str, int]:
+    """Merge a batch of changes into Bronze and carry it over to Gold; return what was moved and written.
 
-    Gold remembers which version of the deal table it reflects. The deals changed since then are
-    taken out as they were and put in as they are, and only their reps' rows are written; a rep's
-    other sales are not summed again. Exact decimals make this equal to a rebuild.
+    The moved deals are taken out of their reps' totals as they were and put in as they are; no other
+    sale is summed again. Exact decimals make this equal to a rebuild.
 
-    Running it twice, or after a crash, is harmless. Gold is rebuilt if it is new or if either table
-    was replaced. The master tables must be those that Gold was built with; after they change, call
-    `rebuild_gold`.
+    Gold remembers which version of Bronze it reflects, and is rebuilt if that is not the one before
+    the merge, as after a crash or a new extract. The master tables must be those that Gold was
+    built with; after they change, call `rebuild_gold`.
     """
-    deals = deal_table(lake)
-    reflected, current = lake.gold.progress(deals.name), deals.version()
-    if reflected == current:
-        return 0
-    changed = deals.upserted_between(reflected, current) if reflected > 0 else None
-    if changed is None:
-        return rebuild_gold(reps, products, lake)
+    deals, merge = lake.bronze.transactions, Merge.plan(changes, lake)
+    if lake.gold.progress(deals.name) != deals.version():
+        merge.apply()
+        return {"deals_moved": merge.moved, "gold_rows_written": rebuild_gold(reps, products, lake)}
 
-    were, are = deals.read_keys(changed, reflected), changed.where(~F.col("is_deleted"))
-    moves = union_all(
-        closed_sales(rows).withColumn("sign", F.lit(sign)) for rows, sign in ((were, -1), (are, 1))
-    )
-    step = Batch(deals.name, current)
-    return add_to_gold(materialize(moves), reps, products, lake, step, F.col("sign"))
+    signed = ((merge.rows_before(), -1), (merge.rows_after(), 1))
+    moves = materialize(union_all(closed_sales(rows).withColumn("sign", F.lit(sign)) for rows, sign in signed))
+    merge.apply()
+    written = add_to_gold(moves, reps, products, lake, Batch(deals.name, deals.version()), F.col("sign"))
+    return {"deals_moved": merge.moved, "gold_rows_written": written}
 
 
 def add_to_gold(
@@ -61,18 +58,25 @@ def add_to_gold(
     batch: Batch,
     weight: Column | None = None,
 ) -> int:
-    """Add a batch of closed sales to the stored totals of their reps, at most once."""
-    totals = [rep_totals(sales, reps, products, REP_ATTRIBUTES, weight)]
-    if lake.gold.exists():
-        affected = sales.select("rep_id").distinct()
-        totals.append(join_on(lake.gold.read(), affected, ["rep_id"], "left_semi", nulls_match=True))
-    updated = add_up(union_all(rows.select(*GOLD_KEYS, *MEASURES) for rows in totals))
-    return lake.gold.upsert(with_gold_ratios(updated), batch)
+    """Add a batch of closed sales to the totals of their reps, at most once; count the rows affected.
+
+    Only the buckets of Gold that hold these reps are read and written.
+    """
+    if lake.gold.holds(batch):
+        return 0
+    added = rep_totals(sales, reps, products, REP_ATTRIBUTES, weight).select(*GOLD_KEYS, *MEASURES)
+    if not lake.gold.exists():
+        return lake.gold.replace(with_gold_ratios(added), batch)
+    added, measured = materialize_and_measure(added, rows=F.count("*"))
+    touched, affected = Touched.by(lake.gold, added, "rep_id"), added.select("rep_id")
+    updated = add_up(added.unionByName(touched.rows_of(affected).select(*added.columns)))
+    touched.upsert(affected, with_gold_ratios(updated.where(F.col("sale_rows") != 0)), batch)
+    return measured["rows"]
 
 
 def rebuild_gold(reps: DataFrame, products: DataFrame, lake: Lake) -> int:
-    """Replace Gold from the whole deal table, as the base for later refreshes."""
-    deals = deal_table(lake)
+    """Replace Gold from all Bronze transactions, as the base for later refreshes."""
+    deals = lake.bronze.transactions
     version = deals.version()
     totals = gold_totals(deals.read(version), reps, products)
     return lake.gold.replace(with_gold_ratios(totals), Batch(deals.name, version))
@@ -109,11 +113,10 @@ def gold_incremental_refresh(
     transactions, reps, products = read_sales_tables(spark, data_dir)
     changes = read_input(spark, data_dir, "txn_changes")
     lake = Lake(spark, lake_dir)
-    load_deals(transactions, lake)
+    lake.bronze.transactions.replace(fill_idle_cores(transactions))
     rebuild_gold(reps, products, lake)
     for batch in split_by_time(changes, "received_at", batches):
-        merge_changes(batch, lake)
-        refresh_gold(reps, products, lake)
+        refresh_gold(batch, reps, products, lake)
     return present_gold(lake.gold.read())
 
 

@@ -1,6 +1,6 @@
 """The folders of a lake: bronze, silver, gold, staging, exports and the logs under ops."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import Any
 
@@ -8,16 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark import files
-from earnmark.lake.tables import KeyedTable, MonthlyTable, Table
+from earnmark.lake.tables import MonthlyTable, Table
 from earnmark.operators.frames import records_frame
-from earnmark.operators.totals import GOLD_KEYS
 from earnmark.scratch import scratch_folder
 from earnmark.session import concurrently
 from earnmark.sources.datasets import SalesSources
 
-# Every entry in a log is a folder of its own until there are this many.
-MAX_LOG_FOLDERS = 30
-
 EXPORT_OPTIONS = {
     "json": {"ignoreNullFields": "false"},
     # RFC 4180 quoting, and text left exactly as it is.
@@ -32,10 +28,14 @@ EXPORT_OPTIONS = {
 
 
 class Lake:
-    """The tables under one root folder. Without a root, a scratch folder is used."""
+    """The tables under one root folder, or without a root under a scratch folder.
+
+    Tables are written in `file_format`, any format of plain files that the session can write.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, file_format: str | None = None):
         self.spark = spark
+        self.file_format = file_format
         self.root = str(root) if root else scratch_folder(spark, "lake")
         self.bronze = SalesSources(
             self.table("bronze/transactions"),
@@ -44,19 +44,15 @@ class Lake:
         )
         self.refused_lines = self.table("quarantine/refused_lines")
         self.silver = self.table("silver/sales_enriched")
-        self.gold = self.keyed("gold/commissions", GOLD_KEYS, deleted_when="sale_rows = 0")
+        self.gold = self.table("gold/commissions")
 
     def table(self, name: str) -> Table:
-        """A Parquet table."""
-        return Table(self.spark, self.root, name)
-
-    def keyed(self, name: str, keys: Sequence[str], deleted_when: str = "false") -> KeyedTable:
-        """A Parquet table that takes upserts."""
-        return KeyedTable(self.spark, self.root, name, keys=keys, deleted_when=deleted_when)
+        """The table in the folder `name`."""
+        return Table(self.spark, self.root, name, self.file_format)
 
     def monthly(self, name: str) -> MonthlyTable:
-        """A Parquet table stored by month."""
-        return MonthlyTable(self.spark, self.root, name)
+        """A table stored by month."""
+        return MonthlyTable(self.spark, self.root, name, self.file_format)
 
     def export(self, name: str, file_format: str) -> Table:
         """An export as 'json' lines or 'csv' files. A sorted frame stays sorted, file after file."""
@@ -72,8 +68,6 @@ class Lake:
         entries = records_frame(self.spark, records, columns)
         table = self.table(name)
         table.append(entries.withColumn("logged_at", F.current_timestamp()).coalesce(1))
-        if len(table.folders()) > MAX_LOG_FOLDERS:
-            table.compact()
         return table
 
 

@@ -1,33 +1,31 @@
-"""Tables that change all at once.
+"""Tables as plain folders of files that change only after a write has succeeded.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a failed job would leave
-no commissions at all. Here every write goes to a fresh folder, and only a finished write is
-published, by a small numbered manifest that lists the table's folders:
+no commissions at all. Here every write is staged, committed by one small numbered file, and then
+renamed into place, where any program can read it:
 
-    <table>/data-<id>/part-...       ordinary files, written by Spark
-    <table>/_versions/000002.json    the highest number is the current version
+    <lake>/<table>/part-...                 the current rows and nothing else
+    <lake>/_versions/<table>/000002.json    the highest number is the current version
+    <lake>/_versions/<table>/000001/        what version 2 took the place of
 
-Nothing is deleted, so earlier versions stay readable. A table expects one writer at a time.
+If a job dies among the renames, the next access finishes them. Nothing is deleted. A table expects
+one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earnmark import files
 from earnmark.errors import ConcurrentWrite, MissingInput
-from earnmark.operators.changes import latest_per_key
-from earnmark.operators.frames import union_all
-from earnmark.operators.joins import join_on, sparse_lookup
 from earnmark.schemas import conform
-from earnmark.scratch import materialize
 
 
 class Batch(NamedTuple):
@@ -39,92 +37,102 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: how it came about, its columns, its folders, its writers' progress."""
+    """One version of a table, and the renames that put it in place.
 
-    operation: str
+    `partitioning` maps the name of a partition column to the SQL expression for its values.
+    `retires` names the partitions that the `staged` files displace, "." standing for all.
+    """
+
+    file_format: str
     schema: dict
-    folders: list[str]
-    progress: dict[str, int] = field(default_factory=dict)
+    partitioning: Mapping[str, str]
+    progress: Mapping[str, int]
+    staged: str = ""
+    retires: Collection[str] = ()
+    is_whole: bool = True
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is replaced or appended to. Writes return the number of rows written."""
+    """A table that is replaced, wholly or by partition, or appended to. Writes return their rows.
+
+    Without a `file_format`, a table keeps the one that it has, and a new one is Parquet.
+    """
 
     spark: SparkSession
     root: str
     name: str
-    file_format: str = "parquet"
+    file_format: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def location(self) -> str:
-        """The table's folder."""
+        """The folder that holds the current rows."""
         return files.join(self.root, self.name)
 
     def version(self) -> int:
         """The current version, counted from 1; 0 if nothing was ever published."""
-        return files.count_entries(self.spark, files.join(self.location, "_versions"))
+        return files.last_numbered(self.spark, lambda number: f"{self._archive(number)}.json")
 
     def exists(self) -> bool:
         """Whether any version was published. Unfinished writes do not count."""
-        return self.version() > 0
-
-    def manifest(self, version: int | None = None) -> Manifest:
-        """The description of a version, by default the current one."""
-        path = self._manifest_path(self.version() if version is None else version)
-        if not files.exists(self.spark, path):
-            which = "" if version is None else f"version {version} of "
-            raise MissingInput(f"missing input: {which}{self.location}")
-        return Manifest(**json.loads(files.read_text(self.spark, path)))
-
-    def folders(self, version: int | None = None) -> list[str]:
-        """The folders that hold a version, for readers outside this library."""
-        return [files.join(self.location, folder) for folder in self.manifest(version).folders]
+        return files.exists(self.spark, f"{self._archive(1)}.json")
 
-    def superseded_folders(self, keep_versions: int) -> list[str]:
-        """The folders that only versions before the newest few use, for a retention job."""
-        if keep_versions < 1:
-            raise ValueError("the current version must be kept")
-        versions = [self.folders(number) for number in range(1, self.version() + 1)]
-        needed = {folder for folders in versions[-keep_versions:] for folder in folders}
-        return sorted({folder for folders in versions for folder in folders} - needed)
+    def manifest(self) -> Manifest:
+        """The description of the current version."""
+        return self._put_in_place(self.version())
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect them."""
-        return self._stored_rows(self.manifest(version))
+        """The current rows, valid until the next write, or those of a version that was replaced whole."""
+        current = self.version()
+        manifest, folder = self._put_in_place(current), self.location
+        if version not in (None, current):
+            manifest, folder = self._manifest_of(version), self._archive(version)
+            if not self._manifest_of(version + 1).is_whole:
+                raise MissingInput(f"version {version} of {self.location} was changed in place")
+        return self._load(manifest, folder).select(*_schema(manifest).names)
+
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows of some partitions; the files of the others are not opened."""
+        manifest = self.manifest()
+        (column,) = manifest.partitioning
+        chosen = self._load(manifest, self.location).where(F.col(column).isin(list(values)))
+        return chosen.select(*_schema(manifest).names)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Publish an empty table, so that readers need not wait for the first rows."""
         if not self.exists():
-            self._publish(Manifest("replace", schema.jsonValue(), []), based_on=0)
+            self.replace(self.spark.read.load([], "parquet", schema))
 
-    def replace(self, frame: DataFrame, batch: Batch | None = None) -> int:
+    def replace(
+        self, frame: DataFrame, batch: Batch | None = None, partitioning: Mapping[str, str] | None = None
+    ) -> int:
         """Make `frame` the whole table, which from then on holds `batch` and no other."""
-        folders, rows = self._write(frame)
-        progress = dict([batch] if batch else [])
-        self._publish(Manifest("replace", frame.schema.jsonValue(), folders, progress))
-        return rows
+        return self._write_whole(frame, partitioning or {}, _marks({}, batch))
+
+    def rewrite(self, frame: DataFrame, batch: Batch | None, partitioning: Mapping[str, str]) -> int:
+        """Replace all rows by ones derived from them, so that the earlier batches still count as held."""
+        return self._write_whole(frame, partitioning, _marks(self.manifest().progress, batch))
 
-    def append(self, frame: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows, creating the table if need be. A batch that is already in is skipped."""
+    def append(self, frame: DataFrame, batch: Batch | None = None, onto: int | None = None) -> int:
+        """Add rows, creating the table if need be. A batch that is already in is skipped.
+
+        With `onto`, the write fails unless that is still the current version.
+        """
         if not self.exists():
             return self.replace(frame, batch)
-        if self.holds(batch):
-            return 0
-        version = self.version()
-        current = self.manifest(version)
-        folders, rows = self._write(conform(frame, _schema(current), self.location))
-        progress = current.progress | dict([batch] if batch else [])
-        self._publish(Manifest("append", current.schema, current.folders + folders, progress), version)
-        return rows
-
-    def compact(self) -> None:
-        """Rewrite the rows as one folder, so that reading them is a plain scan again."""
-        version = self.version()
-        current = self.manifest(version)
-        folders, _ = self._write(self._stored_rows(current))
-        self._publish(Manifest("compact", current.schema, folders, current.progress), version)
+        return 0 if self.holds(batch) else self.replace_partitions(frame, (), batch, onto)
+
+    def replace_partitions(
+        self, frame: DataFrame, values: Collection, batch: Batch | None = None, onto: int | None = None
+    ) -> int:
+        """Put `frame` in the place of some partitions, all together. The others are not touched."""
+        onto = onto or self.version()
+        current = self._put_in_place(onto)
+        named = (f"{column}={value}" for column in current.partitioning for value in values)
+        retires = [name for name in named if files.exists(self.spark, files.join(self.location, name))]
+        planned = replace(current, progress=_marks(current.progress, batch), retires=retires, is_whole=False)
+        return self._commit(conform(frame, _schema(current), self.location), planned, onto + 1)
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether this batch was written before."""
@@ -134,151 +142,83 @@ class Table:
         """The number of the writer's last batch in the table, -1 if there is none."""
         return self.manifest().progress.get(writer, -1) if self.exists() else -1
 
-    def _manifest_path(self, version: int) -> str:
-        return files.join(self.location, "_versions", f"{version:06d}.json")
+    def _archive(self, version: int | None = None) -> str:
+        return files.join(self.root, "_versions", self.name, *([] if version is None else [f"{version:06d}"]))
 
-    def _stored_rows(self, manifest: Manifest) -> DataFrame:
-        return self._load(manifest, manifest.folders)
+    def _manifest_of(self, version: int) -> Manifest:
+        path = f"{self._archive(version)}.json"
+        if not files.exists(self.spark, path):
+            raise MissingInput(f"missing input: {f'version {version} of ' if version else ''}{self.location}")
+        return Manifest(**json.loads(files.read_text(self.spark, path)))
 
-    def _load(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
-        paths = [files.join(self.location, folder) for folder in folders]
-        return self.spark.read.load(paths, self.file_format, _schema(manifest), **self.options)
+    def _load(self, manifest: Manifest, folder: str) -> DataFrame:
+        schema = _schema(manifest)
+        for derived in manifest.partitioning.keys() - schema.names:
+            schema.add(derived, "long")
+        return self.spark.read.load(folder, manifest.file_format, schema, **self.options)
 
-    def _write(self, frame: DataFrame) -> tuple[list[str], int]:
-        """Store rows without publishing them; return their folders and their number."""
-        folder, measured = self._save(frame)
-        return [folder], measured["rows"]
+    def _write_whole(self, frame: DataFrame, partitioning: Mapping[str, str], progress: Mapping[str, int]) -> int:
+        version = self.version()
+        kept_format = self._put_in_place(version).file_format if version else "parquet"
+        planned = Manifest(self.file_format or kept_format, frame.schema.jsonValue(), partitioning, progress)
+        retires = ["."] if files.exists(self.spark, self.location) else []
+        return self._commit(frame, replace(planned, retires=retires), version + 1)
+
+    def _commit(self, frame: DataFrame, planned: Manifest, version: int) -> int:
+        manifest = replace(planned, staged=f"staged-{uuid.uuid4().hex}")
+        rows = self._stage(frame, manifest)
+        description = json.dumps(asdict(manifest))
+        if not files.publish_text(self.spark, f"{self._archive(version)}.json", description, self._archive()):
+            raise ConcurrentWrite(f"{self.location} was changed by another writer")
+        self._put_in_place(version)
+        return rows
 
-    def _save(
-        self, frame: DataFrame, partition_by: str | None = None, **measures: Column
-    ) -> tuple[str, dict]:
-        """Write to a new folder, counting the rows on the way."""
-        folder = f"data-{uuid.uuid4().hex}"
+    def _stage(self, frame: DataFrame, manifest: Manifest) -> int:
+        """Write rows where no reader looks, counting them on the way."""
         observation = Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
-        frame.observe(observation, F.count("*").alias("rows"), *named).write.save(
-            files.join(self.location, folder),
-            self.file_format,
-            partitionBy=partition_by,
+        placed = frame.withColumns({name: F.expr(value) for name, value in manifest.partitioning.items()})
+        placed.observe(observation, F.count("*").alias("rows")).write.save(
+            files.join(self._archive(), manifest.staged),
+            manifest.file_format,
+            partitionBy=list(manifest.partitioning) or None,
             **self.options,
         )
-        return folder, observation.get
-
-    def _publish(self, manifest: Manifest, based_on: int | None = None) -> None:
-        path = self._manifest_path((self.version() if based_on is None else based_on) + 1)
-        if not files.publish_text(self.spark, path, json.dumps(asdict(manifest)), self.location):
-            raise ConcurrentWrite(f"{self.location} was changed by another writer")
+        return observation.get["rows"]
+
+    def _put_in_place(self, version: int) -> Manifest:
+        """Carry out whichever renames of a committed version are still due."""
+        spark, manifest, earlier = self.spark, self._manifest_of(version), self._archive(version - 1)
+        staged = files.join(self._archive(), manifest.staged)
+        if not files.exists(spark, staged):
+            return manifest
+        for name in manifest.retires:
+            files.move_once(spark, files.join(self.location, name), files.join(earlier, name))
+        if manifest.is_whole:
+            files.move_once(spark, staged, self.location)
+        else:
+            for name in files.visible_entries(spark, staged):
+                files.move_once(spark, files.join(staged, name), files.join(self.location, name))
+            files.move_once(spark, staged, files.join(earlier, "_markers"))
+        return manifest
 
 
 def _schema(manifest: Manifest) -> StructType:
     return StructType.fromJson(manifest.schema)
 
 
-@dataclass(frozen=True)
-class KeyedTable(Table):
-    """A table that takes upserts at the cost of the changed rows, not of the whole table.
-
-    Upserted rows are stored beside the rest and take their keys' place when the table is read.
-    Null is a key value like any other. A key is deleted by upserting a row for which the SQL
-    condition `deleted_when` holds.
-    """
-
-    keys: Sequence[str] = ()
-    deleted_when: str = "false"
-    max_upserts: int = 24
-
-    def upsert(self, frame: DataFrame, batch: Batch | None = None) -> int:
-        """Replace all rows of each key in `frame` by its one row there."""
-        rows = self.append(frame, batch)
-        if len(self.manifest().folders) > self.max_upserts + 1:
-            self.compact()
-        return rows
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the keys that are not deleted."""
-        return self._stored_rows(self.manifest(version)).where(~F.expr(self.deleted_when))
-
-    def read_keys(self, among: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that `read` has for the keys listed in `among`, without merging all the others."""
-        manifest, wanted = self.manifest(version), among.select(*self.keys)
-        base, upserts = self._load(manifest, manifest.folders[:1]), manifest.folders[1:]
-        replaced = self._load(manifest, upserts).select(*self.keys)
-        in_base = materialize(join_on(wanted, replaced, self.keys, "left_anti", nulls_match=True))
-        original = sparse_lookup(base, in_base, self.keys, "left_semi", nulls_match=True)
-        newest = self._newest_rows(manifest, upserts)
-        upserted = join_on(newest, wanted, self.keys, "left_semi", nulls_match=True)
-        return original.unionByName(upserted).where(~F.expr(self.deleted_when))
-
-    def read_with_deleted(self) -> DataFrame:
-        """Every key's newest rows, including those that mark a deletion."""
-        return self._stored_rows(self.manifest())
-
-    def upserted_between(self, after: int, until: int) -> DataFrame | None:
-        """The newest row, deletions included, of each key touched between two versions.
-
-        None if the table was replaced in between.
-        """
-        manifests = [self.manifest(version) for version in range(after + 1, until + 1)]
-        if any(manifest.operation == "replace" for manifest in manifests):
-            return None
-        folders = [manifest.folders[-1] for manifest in manifests if manifest.operation == "append"]
-        return self._newest_rows(self.manifest(until), folders)
-
-    def _stored_rows(self, manifest: Manifest) -> DataFrame:
-        base, upserts = self._load(manifest, manifest.folders[:1]), manifest.folders[1:]
-        if not upserts:
-            return base
-        replaced = self._load(manifest, upserts).select(*self.keys)
-        kept = sparse_lookup(base, replaced, self.keys, "left_anti", nulls_match=True)
-        return kept.unionByName(self._newest_rows(manifest, upserts))
-
-    def _newest_rows(self, manifest: Manifest, upserts: Sequence[str]) -> DataFrame:
-        if len(upserts) < 2:
-            return self._load(manifest, upserts)
-        turns = (
-            self._load(manifest, [folder]).withColumn("_turn", F.lit(turn))
-            for turn, folder in enumerate(upserts)
-        )
-        return latest_per_key(union_all(turns), list(self.keys), ["_turn"]).drop("_turn")
+def _marks(progress: Mapping[str, int], batch: Batch | None) -> dict[str, int]:
+    return {**progress, **dict([batch] if batch else [])}
 
 
 @dataclass(frozen=True)
 class MonthlyTable(Table):
     """A table with one folder per value of its `month` column, a date that may be null."""
 
-    def replace_months(self, frame: DataFrame, months: Collection[date]) -> int:
-        """Replace exactly these months, together, by their rows in `frame`, even if it has none.
+    def replace(self, frame: DataFrame, batch: Batch | None = None) -> int:
+        """Make `frame` the whole table."""
+        return super().replace(frame, batch, {"month": "month"})
 
-        The files of all other months stay as they are.
-        """
+    def replace_months(self, frame: DataFrame, months: Collection[date]) -> int:
+        """Replace exactly these months, together, by their rows in `frame`, even if it has none."""
         restated = frame.where(F.col("month").isin(list(months)))
-        if not self.exists():
-            return self.replace(restated)
-        version = self.version()
-        current = self.manifest(version)
-        replaced = self._folders_of(current, months)
-        kept = [folder for folder in current.folders if folder not in replaced]
-        folders, rows = self._write(conform(restated, _schema(current), self.location))
-        self._publish(Manifest("restate", current.schema, kept + folders, current.progress), version)
-        return rows
-
-    def append(self, frame: DataFrame, batch: Batch | None = None) -> int:
-        """Refuse: a month is only ever written as a whole."""
-        raise TypeError("a monthly table takes whole months; use replace_months")
-
-    def read_months(self, months: Collection[date]) -> DataFrame:
-        """The rows of some months, without listing the files of the others."""
-        manifest = self.manifest()
-        return self._load(manifest, self._folders_of(manifest, months))
-
-    @staticmethod
-    def _folders_of(manifest: Manifest, months: Collection[date]) -> list[str]:
-        endings = tuple(f"={month.isoformat()}" for month in months)
-        return [folder for folder in manifest.folders if folder.endswith(endings)]
-
-    def _write(self, frame: DataFrame) -> tuple[list[str], int]:
-        period = F.coalesce(F.col("month").cast("string"), F.lit("undated"))
-        folder, measured = self._save(
-            frame.withColumn("period", period), "period", periods=F.collect_set("period")
-        )
-        return [f"{folder}/period={name}" for name in sorted(measured["periods"])], measured["rows"]
+        return self.replace_partitions(restated, months) if self.exists() else self.replace(restated)

@@ -49,7 +49,7 @@ def run_catalog_profile(source: Source, lake: Lake, limit: int | None = None) ->
         "source": source.location,
         "staged_rows": staged_rows,
         "query": " ".join(CATEGORY_QUERY.format(products="products").split()),
-        "rows_at": export.folders()[0],
+        "rows_at": export.location,
         "success": True,
     }
     lake.export(*PROFILE_ORIGIN).replace(records_frame(lake.spark, [origin], _ORIGIN_COLUMNS))

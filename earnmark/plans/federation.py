@@ -20,6 +20,7 @@ from earnmark.operators.frames import records_frame, union_all
 from earnmark.operators.totals import rep_totals
 from earnmark.plans.transform import lake_with_silver
 from earnmark.schemas import NUMBER, REPS, TEXT, conform, declare
+from earnmark.scratch import materialize
 from earnmark.sources.datasets import Source, input_table, read_all, read_sales_tables
 
 log = logging.getLogger(__name__)
@@ -200,7 +201,7 @@ def federated_fallback_run(
     documents = []
     for situation, (live, fallback) in situations.items():
         run_federation(live, fallback, drill)
-        documents.append(drill.export(*DOCUMENT).read().withColumn("situation", F.lit(situation)))
+        documents.append(materialize(drill.export(*DOCUMENT).read().withColumn("situation", F.lit(situation))))
 
     def add_sales(total, row):
         return (total + or_zero(row["total_sales"].cast(SALES_TOTAL))).cast(SALES_TOTAL)

@@ -1,23 +1,28 @@
 """Merging changes and refreshing Gold, whatever the batching."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from earnmark.history.deals import deal_table, load_deals, merge_changes
+from earnmark.history.deals import Merge, merge_changes
 from earnmark.history.gold import rebuild_gold, refresh_gold
 from earnmark.history.reps import reps_upsert
+from earnmark.lake.layout import Lake
+from earnmark.lake.tables import Table
+from earnmark.lake.upserts import BUCKET_SETTING
 from earnmark.operators.changes import apply_changes
 from earnmark.operators.totals import GOLD_KEYS, gold_totals, with_gold_ratios
-from earnmark.schemas import CHANGES
+from earnmark.schemas import CHANGES, TRANSACTIONS
 from earnmark.sources.datasets import read_input, read_sales_tables
-from tests.support import change, frame, rep, rows_of, sale, sales_frames
+from tests.support import AT_SCALE, change, file_states, frame, plan_of, rep, rows_of, sale, sales_frames, session_with
 
 
 @pytest.fixture
 def masters(spark, lake):
     sales = [sale("T1"), sale("T1"), sale("T2", "R2"), sale("T3", "R3"), sale(None, amount=None)]
     transactions, *tables = sales_frames(spark, sales, [rep("R1"), rep("R2"), rep("R3")])
-    load_deals(transactions, lake)
+    lake.bronze.transactions.replace(transactions)
     return tables
 
 
@@ -25,56 +30,76 @@ def merge(lake, *changes) -> int:
     return merge_changes(frame(lake.spark, changes, CHANGES), lake)
 
 
-def test_a_late_older_change_does_not_revive_a_deal_even_after_compaction(lake, masters):
+def test_a_late_older_change_does_not_revive_a_deal(lake, masters):
     assert merge(lake, change(5, "delete"), change(5, "delete"), change(6, "update", "new")) == 2
-    deal_table(lake).compact()
     assert merge(lake, change(4, "update"), change(6, "update", "new")) == 0
-    assert rows_of(deal_table(lake).read(), "txn_id") == [("T2",), ("T3",), ("new",), (None,)]
+    assert rows_of(lake.bronze.transactions.read(), "txn_id") == [("T2",), ("T3",), ("new",), (None,)]
 
 
 def test_a_failed_merge_leaves_the_earlier_table(spark, lake, masters):
-    before = rows_of(deal_table(lake).read())
+    before = rows_of(lake.bronze.transactions.read())
     broken = frame(spark, [change(1, "update")], CHANGES).withColumn("status", F.raise_error("lost"))
     with pytest.raises(Exception, match="lost"):
         merge_changes(broken.withColumn("status", F.col("status").cast("string")), lake)
-    assert rows_of(deal_table(lake).read()) == before
+    assert rows_of(lake.bronze.transactions.read()) == before
+
+
+def test_a_merge_that_died_before_noting_its_deletions_is_mended_by_its_repeat(lake, masters, monkeypatch):
+    merge(lake, change(1, "update", "T2"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "append", lambda *arguments: 1 / 0)
+        merge(lake, change(5, "delete"))
+    assert [merge(lake, change(5, "delete")), merge(lake, change(4, "update"))] == [1, 0]
+
+
+def test_a_merge_reads_and_rewrites_only_the_id_ranges_that_it_names(spark, tmp_path):
+    lake = Lake(session_with(spark, AT_SCALE | {BUCKET_SETTING: "32000"}), tmp_path)
+    deals = lake.bronze.transactions
+    deals.replace(frame(lake.spark, [sale(f"T{n}", amount=n / 4) for n in range(16_000)], TRANSACTIONS))
+    merge(lake, change(1, "delete", "T1"))
+    before = file_states(deals.location)
+
+    planned = Merge.plan(frame(lake.spark, [change(2, "update", "T4001")], CHANGES), lake)
+    assert all("bucket" in pruning for pruning in re.findall("PartitionFilters: (.*)", plan_of(planned.rows_before())))
+    assert planned.touched.rows.count() == 2000
+    planned.apply()
+    rewritten = {path.parent.name for path, _ in before.items() ^ file_states(deals.location).items()}
+    assert rewritten == {"bucket=2"} and spark.read.parquet(deals.location).count() == 15_999
 
 
-def test_a_refresh_writes_only_the_affected_reps_and_a_replay_nothing(lake, masters):
-    assert refresh_gold(*masters, lake) == 3
-    batch = [change(1, "update", "T2", rep_id="R4", amount=30.0), change(2, "delete", "T1")]
+def test_a_refresh_writes_only_the_affected_reps_and_a_replay_nothing(spark, lake, masters):
+    assert rebuild_gold(*masters, lake) == 3
+    batch = frame(spark, [change(1, "update", "T2", rep_id="R4", amount=30.0), change(2, "delete", "T1")], CHANGES)
     for written in (3, 0):
-        merge(lake, *batch)
-        assert refresh_gold(*masters, lake) == written
-        totals = rows_of(lake.gold.read(), "rep_id", "total_sales")
+        assert refresh_gold(batch, *masters, lake)["gold_rows_written"] == written
+        totals = rows_of(spark.read.parquet(lake.gold.location), "rep_id", "total_sales")
         assert totals == [("R1", None), ("R3", 100), ("R4", 30)]
 
 
 def test_a_rebuild_takes_up_new_master_data_although_no_deal_changed(lake, masters):
     reps, products = masters
-    refresh_gold(reps, products, lake)
+    rebuild_gold(reps, products, lake)
     rebuild_gold(reps.withColumn("tier", F.lit("Mid")), products, lake)
     assert set(rows_of(lake.gold.read(), "tier")) == {("Mid",)}
 
 
-def test_gold_catches_up_over_unordered_batches_and_equals_a_rebuild(spark, lake, folders):
-    transactions, reps, products = read_sales_tables(spark, folders["awkward"])
-    changes = read_input(spark, folders["awkward"], "txn_changes")
-    load_deals(transactions, lake)
-    refresh_gold(reps, products, lake)
-    merge_changes(changes.where("change_id % 3 = 2"), lake)
-    refresh_gold(reps, products, lake)
-    merge_changes(changes.where("change_id > 150"), lake)
-    deal_table(lake).compact()
-    merge_changes(changes.where("change_id <= 200"), lake)
-    refresh_gold(reps, products, lake)
+def test_gold_catches_up_over_unordered_batches_and_equals_a_rebuild(spark, tmp_path, folders):
+    lake = Lake(session_with(spark, {BUCKET_SETTING: "4000"}), tmp_path)
+    transactions, reps, products = read_sales_tables(lake.spark, folders["awkward"])
+    changes = read_input(lake.spark, folders["awkward"], "txn_changes")
+    lake.bronze.transactions.replace(transactions)
+    refresh_gold(changes.where("change_id % 3 = 2"), reps, products, lake)
+    merge_changes(changes.where("change_id % 7 = 0"), lake)
+    for condition in ("change_id % 5 = 0", "change_id > 150", "change_id <= 200"):
+        refresh_gold(changes.where(condition), reps, products, lake)
 
-    assert lake.gold.manifest().operation == "append"
+    assert lake.gold.manifest().partitioning
     rebuilt = with_gold_ratios(gold_totals(apply_changes(transactions, changes), reps, products))
     assert rows_of(lake.gold.read(), *rebuilt.columns) == rows_of(rebuilt)
 
 
 def test_a_second_rep_upsert_changes_no_rep(spark, lake, folders):
-    first, second = (reps_upsert(spark, folders["awkward"], lake.root) for _ in range(2))
-    assert rows_of(first, *GOLD_KEYS) == rows_of(second, *GOLD_KEYS)
+    first = rows_of(reps_upsert(spark, folders["awkward"], lake.root), *GOLD_KEYS)
+    second = reps_upsert(spark, folders["awkward"], lake.root)
+    assert first == rows_of(second, *GOLD_KEYS)
     assert set(rows_of(second, "action")) == {("kept",), ("unchanged",)}

@@ -1,26 +1,29 @@
 """Lake tables and scratch storage: what stands after a failure, and what is never touched."""
 
-from dataclasses import replace
+from contextlib import suppress
 from datetime import date
-from pathlib import Path
+from functools import partial
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from earnmark import files
-from earnmark.errors import EarnmarkError, MissingInput, SchemaMismatch
-from earnmark.lake import layout
+from earnmark.errors import ConcurrentWrite, EarnmarkError, MissingInput, SchemaMismatch
+from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch
+from earnmark.lake.upserts import BUCKET_BYTES, BUCKET_SETTING, Touched
 from earnmark.scratch import materialize, scratch_folder, scratch_scope, shared_root
-from tests.support import file_states, frame, rows_of
+from tests.support import file_states, frame, rows_of, session_with
 
+COLUMNS = "key string, value int"
 MARCH, APRIL, MAY = (date(2024, month, 1) for month in (3, 4, 5))
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: frame(spark, values, "key string, value int")
+    return lambda *values: frame(spark, values, COLUMNS)
 
 
 def test_earlier_versions_stay_readable(lake, rows):
@@ -57,30 +60,65 @@ def test_appended_rows_must_fit_the_table(lake, rows):
         table.append(rows(("b", 2)).drop("value"))
 
 
-def test_upserts_replace_whole_keys_before_and_after_compaction(lake, rows):
-    table = replace(lake.keyed("t", ["key"], deleted_when="value < 0"), max_upserts=2)
-    table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("b", 3), ("c", 4), (None, 5)))
-    table.upsert(rows(("a", 10), ("c", -1), ("d", 11)))
-    table.upsert(rows(("d", 12), (None, 13)))
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_table_is_a_plain_folder_that_keeps_its_format(spark, lake, rows, file_format):
+    Lake(spark, lake.root, file_format).table("t").replace(rows(("a", 1)))
+    table = lake.table("t")
+    table.replace(rows(("b", 2)))
+    table.append(rows(("c", 3)))
+    assert rows_of(spark.read.load(table.location, file_format)) == [("b", 2), ("c", 3)]
+
+
+@pytest.mark.parametrize("survived", range(4))
+def test_renames_that_a_crash_cut_short_are_finished_by_the_next_access(spark, lake, monkeypatch, survived):
+    def months(*values):
+        return frame(spark, values, "month date, value int")
+
+    def dying_move(*arguments):
+        if next(moves) == survived:
+            raise RuntimeError("power cut")
+        real_move(*arguments)
+
+    table, real_move = lake.monthly("t"), files.move_once
+    table.replace(months((MARCH, 0)))
+    writes = (
+        (partial(table.replace, months((MARCH, 1), (APRIL, 2))), [(MARCH, 1), (APRIL, 2)]),
+        (partial(table.replace_months, months((APRIL, 3), (MAY, 4)), [APRIL, MAY]), [(MARCH, 1), (APRIL, 3), (MAY, 4)]),
+    )
+    for write, expected in writes:
+        moves = count()
+        with monkeypatch.context() as patch, suppress(RuntimeError):
+            patch.setattr(files, "move_once", dying_move)
+            write()
+        assert rows_of(table.read()) == expected
+
+
+@pytest.mark.parametrize("bucket_bytes", [BUCKET_BYTES, 2000])
+def test_upserts_replace_whole_keys(spark, tmp_path, bucket_bytes):
+    session = session_with(spark, {BUCKET_SETTING: str(bucket_bytes)})
+    table = Lake(session, tmp_path).table("t")
+    table.replace(frame(session, [("a", 1), ("a", 2), ("b", 3), ("b", 3), ("c", 4), (None, 5)], COLUMNS))
+    for batch in ([("a", 10), ("c", -1), ("d", 11)], [("d", 12), (None, 13)]):
+        new = frame(session, batch, COLUMNS)
+        Touched.by(table, new, "key").upsert(new.select("key"), new.where("value >= 0"))
     expected = [("a", 10), ("b", 3), ("b", 3), ("d", 12), (None, 13)]
-    assert rows_of(table.read()) == expected
-    table.upsert(rows(("a", 10)))
-    assert len(table.folders()) == 1
-    assert rows_of(table.read()) == expected
-    assert ("c", -1) in rows_of(table.read_with_deleted())
-    assert rows_of(table.upserted_between(2, table.version())) == [("a", 10), ("d", 12), (None, 13)]
-    assert rows_of(table.upserted_between(table.version() - 1, table.version())) == []
-    assert table.upserted_between(0, 2) is None
-    among = rows(("b", 0), ("c", 0), (None, 0))
-    assert rows_of(table.read_keys(among, 3)) == [("b", 3), ("b", 3), (None, 13)]
-
-
-def test_a_log_keeps_its_entries_but_not_a_folder_for_each(lake, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_LOG_FOLDERS", 2)
-    for number in range(4):
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.location), "key", "value") == expected
+
+
+def test_a_log_keeps_its_entries(lake):
+    for number in range(5):
         entries = lake.log("ops/t", [{"number": number}], "number int")
-    assert rows_of(entries.read(), "number") == [(0,), (1,), (2,), (3,)]
-    assert len(entries.folders()) == 2
+        assert entries.version() == number + 1
+    assert rows_of(entries.read(), "number") == [(0,), (1,), (2,), (3,), (4,)]
+
+
+def test_an_append_onto_an_outdated_version_is_refused(lake, rows):
+    table = lake.table("t")
+    table.replace(rows(("a", 1)))
+    table.append(rows(("b", 2)), onto=1)
+    with pytest.raises(ConcurrentWrite):
+        table.append(rows(("b", 2)), onto=1)
+    assert table.read().count() == 2
 
 
 def test_replacing_months_leaves_the_files_of_the_others_alone(lake, spark):
@@ -89,13 +127,12 @@ def test_replacing_months_leaves_the_files_of_the_others_alone(lake, spark):
 
     table = lake.monthly("t")
     table.replace(months((MARCH, 1), (APRIL, 2), (MAY, 3), (None, 4)))
-    before = file_states(table.location)
+    before = file_states(f"{table.location}/month={MARCH}")
     for _ in range(2):
         table.replace_months(months((APRIL, 20), (MARCH, 99)), [APRIL, MAY])
         assert rows_of(table.read()) == [(MARCH, 1), (APRIL, 20), (None, 4)]
-    assert before.items() <= file_states(table.location).items()
-    assert len(set(table.folders()) & set(table.folders(1))) == 2
-    assert rows_of(table.read_months([APRIL])) == [(APRIL, 20)]
+    assert before and before.items() <= file_states(table.location).items()
+    assert rows_of(table.read_partitions([APRIL])) == [(APRIL, 20)]
 
 
 def test_a_published_name_cannot_be_taken_twice(spark, tmp_path):
@@ -119,12 +156,3 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(EarnmarkError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_folders_that_no_recent_version_needs_are_listed_but_kept(lake, rows):
-    table = lake.table("t")
-    for value in range(3):
-        table.replace(rows(("a", value)))
-    table.append(rows(("b", 0)))
-    assert table.superseded_folders(keep_versions=3) == table.folders(1)
-    assert all(Path(folder).exists() for folder in table.superseded_folders(keep_versions=1))
