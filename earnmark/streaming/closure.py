@@ -12,27 +12,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earnmark.functions.periods import epoch_micros
 from earnmark.lake.layout import Lake
-from earnmark.lake.tables import Batch, KeyedTable
+from earnmark.lake.tables import Batch
+from earnmark.lake.upserts import Touched
 from earnmark.operators.changes import is_delete
 from earnmark.operators.enrich import CLOSED, PENDING
 from earnmark.operators.joins import lookup
 from earnmark.operators.ordered import least_before, scan_in_order
-from earnmark.scratch import materialize_and_measure
+from earnmark.scratch import materialize, materialize_and_measure
 from earnmark.sources.datasets import read_input
 from earnmark.streaming.runner import UNTIL_DRAINED, Schedule, replay, start_stream
 
 MILESTONES = "silver/deal_milestones"
+# One row per opening, including those that are still waiting.
+OUTCOMES = "gold/deal_outcomes"
 DEADLINE_HOURS = 720
 
 _MICROS_PER_HOUR = 3_600_000_000
 _OPENING = ("change_id", "txn_id", "rep_id", "changed_at")
 
 
-def outcome_table(lake: Lake) -> KeyedTable:
-    """One row per opening, including those that are still waiting."""
-    return lake.keyed("gold/deal_outcomes", ["change_id"])
-
-
 def find_milestones(changes: DataFrame) -> DataFrame:
     """The changes that open, win or lose a deal, with that `kind` and a `time` in microseconds."""
     kind = (
@@ -130,7 +128,8 @@ def follow_openings(
     deadline of its own. Parquet's statistics skip the older files, so the work per batch does not
     grow with the history.
     """
-    history, deadline = lake.table(MILESTONES), deadline_hours * _MICROS_PER_HOUR
+    history, outcomes = lake.table(MILESTONES), lake.table(OUTCOMES)
+    deadline = deadline_hours * _MICROS_PER_HOUR
 
     def write_batch(new: DataFrame, batch: Batch) -> None:
         history.append(new, batch)
@@ -141,7 +140,13 @@ def follow_openings(
             .where((F.col("kind") != "opened") | (F.col("time") <= last))
         )
         affected = lookup(nearby, new.select("txn_id").distinct(), ["txn_id"], "left_semi")
-        outcome_table(lake).upsert(resolve_openings(affected, deadline_hours), batch)
+        judged = resolve_openings(affected, deadline_hours)
+        if outcomes.exists():
+            judged = materialize(judged)
+            touched = Touched.by(outcomes, judged, "change_id", running_number=True)
+            touched.upsert(judged.select("change_id"), judged, batch)
+        else:
+            outcomes.replace(judged, batch)
 
     return start_stream(find_milestones(changes), "deal_outcomes", write_batch, lake, schedule)
 
@@ -150,4 +155,4 @@ def stream_deal_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the change feed; tell for each opened deal whether it was won or lost in 30 days."""
     changes, lake = read_input(spark, data_dir, "txn_changes"), Lake(spark)
     replay(changes, "received_at", lambda stream: follow_openings(stream, lake))
-    return outcome_table(lake).read()
+    return lake.table(OUTCOMES).read()

@@ -9,39 +9,42 @@ from pyspark.sql.streaming import StreamingQuery
 from earnmark.functions.money import SALES_TOTAL, as_doubles, sum_or_zero
 from earnmark.functions.periods import hour_of
 from earnmark.lake.layout import Lake
-from earnmark.lake.tables import Batch, KeyedTable, Table
+from earnmark.lake.tables import Batch, Table
+from earnmark.lake.upserts import Touched
 from earnmark.operators.changes import DEAL_FIELDS, is_delete
 from earnmark.operators.checks import MAX_AMOUNT
 from earnmark.operators.enrich import closed_sales
-from earnmark.operators.frames import union_all
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import join_masters
 from earnmark.sources.datasets import read_input, read_inputs
-from earnmark.streaming.runner import UNTIL_DRAINED, Schedule, drop_redeliveries, replay, start_stream
+from earnmark.streaming.runner import UNTIL_DRAINED, Schedule, replay, start_change_stream
 
+DEAL_STATE = "silver/deal_state"
 HOURLY_POSTINGS = "gold/hourly_postings"
 FEED_HEALTH = "ops/feed_health"
 
-# A replay delivers in order of arrival, so a short memory for repeats loses nothing.
-REPLAY = Schedule(redelivery_window="2 days")
-
-
-def deal_state_table(lake: Lake) -> KeyedTable:
-    """One row per deal in the feed, deleted ones included."""
-    return lake.keyed("silver/deal_state", ["txn_id"])
-
 
 def track_deals(changes: DataFrame, lake: Lake, schedule: Schedule = UNTIL_DRAINED) -> StreamingQuery:
     """Keep each deal's newest change, by `change_id`, and its number of distinct changes."""
+    table = lake.table(DEAL_STATE)
     fields = [F.when(~is_delete(), F.col(name)).alias(name) for name in DEAL_FIELDS]
-    state = F.struct("change_id", "changed_at", is_delete().alias("is_deleted"), *fields)
-    deals = (
-        drop_redeliveries(changes, schedule)
-        .groupBy("txn_id")
-        .agg(F.max(state).alias("newest"), F.count("*").alias("changes"))
-        .select("txn_id", "newest.*", "changes")
-    )
-    upsert = deal_state_table(lake).upsert
-    return start_stream(deals, "deal_state", upsert, lake, schedule, stateful=True)
+
+    def per_deal(states: DataFrame) -> DataFrame:
+        newest = F.max(F.struct(*states.drop("txn_id", "changes").columns)).alias("newest")
+        deals = states.groupBy("txn_id").agg(newest, F.sum("changes").alias("changes"))
+        return deals.select("txn_id", "newest.*", "changes")
+
+    def write_batch(distinct: DataFrame, batch: Batch) -> None:
+        new = distinct.where("is_new").select(
+            "txn_id", "change_id", "changed_at", is_delete().alias("is_deleted"), *fields, F.lit(1).alias("changes")
+        )
+        if not table.exists():
+            table.replace(per_deal(new), batch)
+        elif not table.holds(batch):
+            deals = distinct.select("txn_id").distinct()
+            touched = Touched.by(table, distinct, "txn_id", running_number=True)
+            touched.upsert(deals, per_deal(new.unionByName(touched.rows_of(deals))), batch)
+
+    return start_change_stream(changes, "deal_state", write_batch, lake, schedule)
 
 
 def _accumulate(
@@ -70,7 +73,7 @@ def count_postings(
     A change counts in the hour when it happened, even if it arrives weeks later.
     """
     postings = closed_sales(changes.where(~is_delete())).select(
-        "change_id", "received_at", hour_of("changed_at").alias("hour_start"), "rep_id", "amount"
+        "change_id", hour_of("changed_at").alias("hour_start"), "rep_id", "amount"
     )
     regions = reps.groupBy("rep_id").agg(F.min("region").alias("region"))
     keys = ["hour_start", "region"]
@@ -78,9 +81,9 @@ def count_postings(
     def merge(name: str) -> Column:
         return F.max(name) if name == "largest_amount" else F.sum(name)
 
-    def write_batch(new: DataFrame, batch: Batch) -> None:
+    def write_batch(distinct: DataFrame, batch: Batch) -> None:
         figures = (
-            lookup(new, regions, ["rep_id"])
+            join_masters(distinct.where("is_new"), rep_id=regions)
             .groupBy(*keys)
             .agg(
                 F.count("*").alias("postings"),
@@ -90,8 +93,7 @@ def count_postings(
         )
         _accumulate(lake.table(HOURLY_POSTINGS), figures, keys, merge, batch)
 
-    distinct = drop_redeliveries(postings, schedule).drop("change_id", "received_at")
-    return start_stream(distinct, "hourly_postings", write_batch, lake, schedule, stateful=True)
+    return start_change_stream(postings, "hourly_postings", write_batch, lake, schedule)
 
 
 def monitor_feed(
@@ -106,15 +108,12 @@ def monitor_feed(
     A change is `late` if it arrived over an hour after it happened. Unless it is a delete it can
     also be `incomplete`, name an `unknown_rep` or `unknown_product`, or be `out_of_range`.
     """
-    # Every delivery leaves a row without a change_id, beside the first delivery of each change.
-    observed = union_all([drop_redeliveries(changes, schedule), changes.select("received_at")])
-
-    def write_batch(rows: DataFrame, batch: Batch) -> None:
-        dated = rows.withColumn("received_on", F.col("received_at").cast("date"))
-        checked = distinct = dated.where(F.isnotnull("change_id"))
-        for key, master in (("rep_id", reps), ("product_id", products)):
-            known = master.select(key, F.lit(True).alias(f"known_{key}")).distinct()
-            checked = lookup(checked, known, [key], skew_from=distinct)
+    known = {
+        key: master.select(key, F.lit(True).alias(f"known_{key}")).distinct()
+        for key, master in (("rep_id", reps), ("product_id", products))
+    }
+
+    def write_batch(distinct: DataFrame, batch: Batch) -> None:
         faults = {
             "incomplete": F.isnull("rep_id") | F.isnull("product_id") | F.isnull("amount"),
             "unknown_rep": F.isnotnull("rep_id") & F.isnull("known_rep_id"),
@@ -122,32 +121,34 @@ def monitor_feed(
             "out_of_range": ~F.col("amount").between(0, MAX_AMOUNT),
         }
         late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR")
-        deliveries = dated.groupBy("received_on").agg(
-            F.count_if(F.isnull("change_id")).alias("deliveries")
-        )
-        findings = checked.groupBy("received_on").agg(
-            F.count("*").alias("changes"),
-            F.count_if(late).alias("late"),
-            *(F.count_if(~is_delete() & fault).alias(name) for name, fault in faults.items()),
+        is_new = F.col("is_new")
+        figures = (
+            join_masters(distinct, **known)
+            .groupBy(F.col("received_at").cast("date").alias("received_on"))
+            .agg(
+                F.sum("deliveries").alias("deliveries"),
+                F.count_if(is_new).alias("changes"),
+                F.count_if(is_new & late).alias("late"),
+                *(F.count_if(is_new & ~is_delete() & fault).alias(name) for name, fault in faults.items()),
+            )
         )
-        figures = union_all([deliveries, findings])
         _accumulate(lake.table(FEED_HEALTH), figures, ["received_on"], sum_or_zero, batch)
 
-    return start_stream(observed, "feed_health", write_batch, lake, schedule, stateful=True)
+    return start_change_stream(changes, "feed_health", write_batch, lake, schedule)
 
 
 def stream_txn_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the change feed and return each deal's final state."""
     changes, lake = read_input(spark, data_dir, "txn_changes"), Lake(spark)
-    replay(changes, "received_at", lambda stream: track_deals(stream, lake, REPLAY))
-    return deal_state_table(lake).read()
+    replay(changes, "received_at", lambda stream: track_deals(stream, lake))
+    return lake.table(DEAL_STATE).read()
 
 
 def stream_hourly_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the change feed and return the closed-deal postings per hour and region."""
     changes, reps = read_inputs(spark, data_dir, "txn_changes", "sales_reps")
     lake = Lake(spark)
-    replay(changes, "received_at", lambda stream: count_postings(stream, reps, lake, REPLAY))
+    replay(changes, "received_at", lambda stream: count_postings(stream, reps, lake))
     return as_doubles(lake.table(HOURLY_POSTINGS).read())
 
 
@@ -155,5 +156,5 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the change feed and return its daily counts of repeats, delays and bad fields."""
     changes, reps, products = read_inputs(spark, data_dir, "txn_changes", "sales_reps", "products")
     lake = Lake(spark)
-    replay(changes, "received_at", lambda stream: monitor_feed(stream, reps, products, lake, REPLAY))
+    replay(changes, "received_at", lambda stream: monitor_feed(stream, reps, products, lake))
     return lake.table(FEED_HEALTH).read()

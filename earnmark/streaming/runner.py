@@ -1,23 +1,26 @@
 """Starting streams, and replaying stored history through them.
 
-Spark may hand a batch to its sink a second time after a crash. Every sink here writes its batch
-number into the table's manifest together with the rows, so the repeat is recognised and skipped.
+Spark may hand a batch to its sink a second time after a crash. Every sink here commits the
+streaming query's id and the batch number together with the rows, so the repeat is skipped. No
+stream has a watermark: a row counts however late it comes.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from earnmark import files
+from earnmark.errors import EarnmarkError
 from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch
 from earnmark.operators.changes import split_by_time
-from earnmark.scratch import materialize, scratch_folder, scratch_scope
+from earnmark.operators.joins import sparse_lookup
+from earnmark.scratch import materialize, materialize_and_measure, scratch_folder, scratch_scope
 from earnmark.session import session_settings
 
 MAX_BATCH_BYTES = 16 << 30
@@ -29,8 +32,6 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for a watermark, so expired state can wait for the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -41,14 +42,12 @@ class Schedule:
     `every` is the interval between batches, such as '1 minute'. Without it the stream works off
     what has arrived and stops.
 
-    `redelivery_window`, such as '7 days', bounds the state that recognises repeated changes. It
-    is measured on `received_at`, so a change that happened weeks ago still counts; it requires that
-    first deliveries come in order of arrival, give or take the window. Without it every
-    `change_id` is remembered and any order is fine.
+    A stream that has lost its checkpoint would take the files that it has loaded for new ones, and
+    therefore refuses to run. Set `accept_new_checkpoint` once the inbox holds only unloaded files.
     """
 
     every: str | None = None
-    redelivery_window: str | None = None
+    accept_new_checkpoint: bool = False
 
 
 UNTIL_DRAINED = Schedule()
@@ -68,32 +67,6 @@ def watch_folder(
     return spark.readStream.schema(schema).options(**limit, **files.ANY_FILE_AGE).parquet(folder)
 
 
-def drop_redeliveries(changes: DataFrame, schedule: Schedule) -> DataFrame:
-    """Let each `change_id` of a stream pass once.
-
-    A stream's `dropDuplicates` shuffles every copy to the task that holds the key, so a change
-    that is redelivered in a loop would flood that task. Copies are therefore thinned out first,
-    within each Arrow batch, where they are read.
-    """
-
-    def first_copies(batches):
-        for rows in batches:
-            _, firsts = np.unique(rows["change_id"].to_numpy(), return_index=True)
-            yield rows.take(firsts)
-
-    thinned = changes.mapInArrow(first_copies, changes.schema)
-    if schedule.redelivery_window is None:
-        return thinned.dropDuplicates(["change_id"])
-    # A watermark starts at 1970 and would drop a change that has this date as a placeholder.
-    arrival = F.greatest(F.col("received_at").cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-    return (
-        thinned.withColumn("arrival", arrival)
-        .withWatermark("arrival", schedule.redelivery_window)
-        .dropDuplicates(["change_id", "arrival"])
-        .drop("arrival")
-    )
-
-
 def start_stream(
     stream: DataFrame,
     name: str,
@@ -109,8 +82,9 @@ def start_stream(
     """
 
     def handle(rows: DataFrame, number: int) -> None:
+        batch = Batch(_writer(name, lake, schedule), number)
         with scratch_scope():
-            write_batch(materialize(rows) if stateful else rows, Batch(name, number))
+            write_batch(materialize(rows) if stateful else rows, batch)
 
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = (
@@ -125,6 +99,49 @@ def start_stream(
         return writer.start()
 
 
+def _writer(name: str, lake: Lake, schedule: Schedule) -> str:
+    """The stream's name and query id. Batch numbers start again from 0 under every new id."""
+    query_id = json.loads(files.read_text(lake.spark, files.join(lake.checkpoint(name), "metadata")))["id"]
+    known_ids = files.join(lake.root, "ops/streams", name)
+    if not files.exists(lake.spark, files.join(known_ids, query_id)):
+        if files.count_entries(lake.spark, known_ids) and not schedule.accept_new_checkpoint:
+            raise EarnmarkError(f"the stream {name} has a new checkpoint and might load its files twice")
+        files.publish_text(lake.spark, files.join(known_ids, query_id), "", files.join(lake.root, "ops/streams"))
+    return f"{name}/{query_id}"
+
+
+def start_change_stream(
+    changes: DataFrame,
+    name: str,
+    write_batch: Callable[[DataFrame, Batch], object],
+    lake: Lake,
+    schedule: Schedule,
+) -> StreamingQuery:
+    """Start or resume a stream that hands `write_batch` the distinct changes of each batch.
+
+    Each has the number of its `deliveries` in the batch, and `is_new` unless an earlier batch had it.
+    Copies are counted where they are read, so one that is redelivered in a loop floods no task. The
+    ids seen are kept in a table, whose statistics skip the files outside a batch's range of ids.
+    """
+    seen = lake.table(f"ops/seen_changes/{name}")
+
+    def write_distinct(delivered: DataFrame, batch: Batch) -> None:
+        if seen.holds(batch):
+            return
+        counted = delivered.groupBy(*delivered.columns).agg(F.count("*").alias("deliveries"))
+        distinct, ids = materialize_and_measure(counted, first=F.min("change_id"), last=F.max("change_id"))
+        marked = distinct.withColumn("is_new", F.lit(True))
+        if seen.exists():
+            nearby = seen.read().where(F.col("change_id").between(ids["first"], ids["last"]))
+            repeats = sparse_lookup(nearby, distinct.select("change_id"), ["change_id"], "left_semi")
+            flagged = distinct.join(materialize(repeats).withColumn("is_new", F.lit(False)), "change_id", "left")
+            marked = flagged.fillna({"is_new": True})
+        write_batch(marked, batch)
+        seen.append(marked.where("is_new").select("change_id"), batch)
+
+    return start_stream(changes, name, write_distinct, lake, schedule)
+
+
 @scratch_scope()
 def replay(
     history: DataFrame, by: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
@@ -132,11 +149,10 @@ def replay(
     """Backfill: feed a stored table to a streaming job, in deliveries ordered by the column `by`.
 
     `start` must return a stream that stops when drained. It is resumed from its checkpoint for
-    every delivery, as a scheduler would run it. Each delivery is one batch, however large: its
-    files are in no order, so a watermark raised by some of them would drop rows of the others.
+    every delivery, as a scheduler would run it.
     """
     spark = history.sparkSession
     inbox = scratch_folder(spark, "inbox")
     for delivery in split_by_time(history, by, deliveries):
         delivery.write.mode("append").parquet(inbox)
-        start(watch_folder(spark, inbox, history.schema, max_batch_bytes=None)).awaitTermination()
+        start(watch_folder(spark, inbox, history.schema)).awaitTermination()

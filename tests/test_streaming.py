@@ -19,7 +19,7 @@ from earnmark.sources.datasets import read_inputs
 from earnmark.streaming import closure, export, feed, runner, sales
 from earnmark.streaming.runner import Schedule, watch_folder
 from tests.awkward_data import awkward_tables
-from tests.support import NOON, assert_matches_sql, change, frame, rep, rows_of, sale, write_rows
+from tests.support import NOON, assert_matches_sql, change, frame, rep, rows_of, sale, sales_frames, write_rows
 
 # The times of a file that was written years before it was moved into the inbox.
 LONG_AGO = (10**9, 10**9)
@@ -49,7 +49,7 @@ JOBS = {
         feed.track_deals,
         "txn_changes",
         (),
-        lambda lake: feed.deal_state_table(lake).read(),
+        lambda lake: lake.table(feed.DEAL_STATE).read(),
     ),
     "stream_hourly_postings": (
         feed.count_postings,
@@ -67,7 +67,7 @@ JOBS = {
         closure.follow_openings,
         "txn_changes",
         (),
-        lambda lake: closure.outcome_table(lake).read(),
+        lambda lake: lake.table(closure.OUTCOMES).read(),
     ),
 }
 
@@ -117,45 +117,53 @@ def test_an_alert_carries_the_total_of_the_batch_that_raised_it(spark, lake, tmp
     assert rows_of(alerts, "threshold_pct", "booked_at_alert") == [(50, 500), (100, 1600), (150, 1600)]
 
 
-def test_a_redelivery_window_bounds_state_without_losing_late_changes(spark, lake, tmp_path):
-    def arriving(change_id: int, days_late: int):
-        return change(change_id, "update", delay=timedelta(days=days_late))
+@pytest.mark.parametrize("query", [feed.stream_txn_state, feed.stream_hourly_postings, feed.stream_feed_monitor])
+def test_deliveries_in_reverse_order_give_the_same_result(spark, folders, monkeypatch, query):
+    in_order = runner.split_by_time
+    monkeypatch.setattr(runner, "split_by_time", lambda *arguments: in_order(*arguments)[::-1])
+    result = query(spark, folders["small"]).toArrow()
+    assert_matches_sql(result, folders["small"], sql_definitions()[query.__name__])
 
-    inbox, reps = tmp_path / "inbox", frame(spark, [rep()], REPS)
-    deliveries = [[arriving(1, 0), arriving(2, 30)], [arriving(3, 60)], [arriving(1, 0), arriving(4, 90)]]
-    for number, rows in enumerate(deliveries):
-        write_rows(inbox / f"{number}.parquet", rows, CHANGES)
-        stream = watch_folder(spark, str(inbox), CHANGES)
-        running = feed.count_postings(stream, reps, lake, Schedule(redelivery_window="2 days"))
-        running.awaitTermination()
-    assert running.lastProgress.stateOperators[0].numRowsTotal == 2
-    assert rows_of(lake.table(feed.HOURLY_POSTINGS).read(), "hour_start", "postings") == [(NOON, 4)]
+
+def test_a_new_checkpoint_fails_loudly_until_accepted_and_then_loads_its_rows(spark, lake, tmp_path, monkeypatch):
+    def run(name: str, schedule: Schedule = Schedule()) -> None:
+        monkeypatch.setattr(lake, "checkpoint", lambda stream: str(tmp_path / name / "checkpoint"))
+        arriving = watch_folder(spark, str(tmp_path / name / "inbox"), TRANSACTIONS)
+        sales.append_silver(arriving, *sales_frames(spark, [])[1:], lake, schedule).awaitTermination()
+
+    for name in ("T1", "T2"):
+        write_rows(tmp_path / name / "inbox/1.parquet", [sale(name)], TRANSACTIONS)
+    run("T1")
+    with pytest.raises(StreamingQueryException, match="new checkpoint"):
+        run("T2")
+    run("T2", Schedule(accept_new_checkpoint=True))
+    assert rows_of(spark.read.parquet(lake.silver.location), "txn_id") == [("T1",), ("T2",)]
 
 
 def test_a_replay_loses_nothing_when_a_delivery_exceeds_the_batch_size(spark, lake, monkeypatch):
     monkeypatch.setattr(runner, "watch_folder", partial(watch_folder, max_batch_bytes=1))
     rows = [change(number, "update", delay=timedelta(days=number)) for number in range(60)]
     changes, reps = frame(spark, rows, CHANGES).repartition(4), frame(spark, [rep()], REPS)
-    start = partial(feed.count_postings, reps=reps, lake=lake, schedule=feed.REPLAY)
-    runner.replay(changes, "received_at", start, deliveries=2)
+    runner.replay(changes, "received_at", partial(feed.count_postings, reps=reps, lake=lake), deliveries=2)
     assert rows_of(lake.table(feed.HOURLY_POSTINGS).read(), "postings") == [(60,)]
 
 
 def test_a_placeholder_arrival_time_is_not_taken_for_late(spark, lake):
     rows = [change(year, "update", at=datetime(year, 1, 1)) for year in (1900, 1970, 2024)]
-    start = partial(feed.track_deals, lake=lake, schedule=feed.REPLAY)
-    runner.replay(frame(spark, rows, CHANGES), "received_at", start, deliveries=1)
-    assert rows_of(feed.deal_state_table(lake).read(), "changes") == [(3,)]
+    runner.replay(frame(spark, rows, CHANGES), "received_at", partial(feed.track_deals, lake=lake), deliveries=1)
+    assert rows_of(lake.table(feed.DEAL_STATE).read(), "changes") == [(3,)]
 
 
-def test_a_change_redelivered_in_a_loop_is_thinned_before_the_shuffle(spark, lake, tmp_path):
-    inbox = tmp_path / "inbox"
+def test_a_change_redelivered_in_a_loop_reaches_the_job_as_one_row(spark, lake, tmp_path):
+    inbox, handed = tmp_path / "inbox", []
     write_rows(inbox / "1.parquet", [change(1, "insert")] * 30_000 + [change(2, "delete")], CHANGES)
-    running = feed.track_deals(watch_folder(spark, str(inbox), CHANGES), lake)
-    running.awaitTermination()
-    assert rows_of(feed.deal_state_table(lake).read(), "change_id", "changes") == [(2, 2)]
-    operators = {state.operatorName: state for state in running.lastProgress.stateOperators}
-    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+
+    def note(distinct, batch) -> None:
+        handed.extend(rows_of(distinct, "change_id", "deliveries", "is_new"))
+
+    arriving = watch_folder(spark, str(inbox), CHANGES)
+    runner.start_change_stream(arriving, "noted", note, lake, Schedule()).awaitTermination()
+    assert handed == [(1, 30_000, True), (2, 1, True)]
 
 
 def test_a_deal_is_judged_across_batches_at_the_very_ends_of_its_deadline(spark, lake, tmp_path):
@@ -175,7 +183,7 @@ def test_a_deal_is_judged_across_batches_at_the_very_ends_of_its_deadline(spark,
     for number, rows in enumerate(deliveries):
         write_rows(inbox / f"{number}.parquet", rows, CHANGES)
         closure.follow_openings(watch_folder(spark, str(inbox), CHANGES), lake).awaitTermination()
-    outcomes = rows_of(closure.outcome_table(lake).read(), "change_id", "outcome")
+    outcomes = rows_of(lake.table(closure.OUTCOMES).read(), "change_id", "outcome")
     assert outcomes == [(1, "lost"), (3, "won"), (5, "won")]
 
 
