@@ -15,20 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earnmark.audits.export_files import audit_files
 from earnmark.errors import EarnmarkError
-from earnmark.history.deals import follow_bronze, merge_changes
+from earnmark.history.deals import merge_changes
 from earnmark.history.gold import rebuild_gold, refresh_gold
 from earnmark.lake.layout import Lake
+from earnmark.plans import settlement
 from earnmark.plans.catalog import run_catalog_profile
 from earnmark.plans.federation import Route, register_views, run_federation
 from earnmark.plans.ingest import land_bronze
 from earnmark.plans.medallion import new_run_id, run_medallion
+from earnmark.plans.publishing import deliver_exports, publish_lake, register_tables
 from earnmark.plans.quality import check_table, publish_if_sound
 from earnmark.plans.report import run_report
 from earnmark.plans.restatement import restate_months, write_monthly_silver
 from earnmark.plans.rules import compile_suite
 from earnmark.plans.transform import run_transform
 from earnmark.queries import available_queries
-from earnmark.schemas import CHANGES, PRODUCTS, QUALITY_RULES, REPS, TRANSACTIONS
+from earnmark.schemas import CHANGES, PAYOUTS, PRODUCTS, QUALITY_RULES, REPS, TRANSACTIONS
 from earnmark.session import build_session
 from earnmark.sources.csv_export import CsvExport
 from earnmark.sources.datasets import CatalogSource, FileSource, SalesSources, Source, read_all
@@ -59,9 +61,8 @@ def _rep_sources(spark: SparkSession, args: argparse.Namespace) -> list[Source]:
     table = args.reps_table or "sales_reps"
     if args.jdbc_url:
         login = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-        sources.append(
-            RelationalSource(spark, args.jdbc_url, table, readers=args.readers, properties=login)
-        )
+        splits = {"split_column": args.split_column, "readers": args.readers, "predicates": args.predicates}
+        sources.append(RelationalSource(spark, args.jdbc_url, table, properties=login, **splits))
     elif args.sqlite:
         sources.append(SqliteSource(spark, args.sqlite, table, readers=args.readers))
     elif args.reps_table:
@@ -95,7 +96,7 @@ def _store_result(lake: Lake, name: str, result: DataFrame, preview: int) -> dic
     table = lake.table(f"results/{name}")
     rows = table.replace(result)
     first_rows = [row.asDict() for row in table.read().take(preview)]
-    return {"rows": rows, "folder": table.folders()[0], "preview": first_rows}
+    return {"rows": rows, "folder": table.location, "preview": first_rows}
 
 
 def ingest(lake: Lake, args: argparse.Namespace) -> dict:
@@ -108,7 +109,7 @@ def archive(lake: Lake, args: argparse.Namespace) -> dict:
     csv_files, lines = CsvExport(lake.spark, args.csv), lake.table("bronze/txn_csv_lines")
     lines.replace(csv_files.archive(*read_all(csv_files)))
     audit = _store_result(lake, "csv_file_audit", audit_files(lines.read()), args.preview)
-    return {"lines": lines.folders()[0], "files": audit}
+    return {"lines": lines.location, "files": audit}
 
 
 def transform(lake: Lake, args: argparse.Namespace) -> dict:
@@ -126,7 +127,7 @@ def quality(lake: Lake, args: argparse.Namespace) -> dict:
 def report(lake: Lake, args: argparse.Namespace) -> dict:
     """Export Gold as JSON records and as a two-table report."""
     return {
-        name: {"records": rows, "folder": lake.table(name).folders()[0]}
+        name: {"records": rows, "folder": lake.table(name).location}
         for name, rows in run_report(lake).items()
     }
 
@@ -160,13 +161,35 @@ def sql(lake: Lake, args: argparse.Namespace) -> dict:
 
 
 def merge(lake: Lake, args: argparse.Namespace) -> dict:
-    """Merge a batch of changes into the transactions and bring Gold up to date."""
+    """Merge a batch of changes into Bronze and bring Gold up to date, without checks."""
     feed_batch = FileSource(lake.spark, args.changes, CHANGES, args.format)
     changes, _, reps, products = read_all(feed_batch, *lake.bronze)
-    follow_bronze(lake)
-    moved = merge_changes(changes, lake)
-    update = rebuild_gold if args.rebuild else refresh_gold
-    return {"deals_moved": moved, "gold_rows_written": update(reps, products, lake)}
+    if args.rebuild:
+        return {"deals_moved": merge_changes(changes, lake), "gold_rows_written": rebuild_gold(reps, products, lake)}
+    return refresh_gold(changes, reps, products, lake)
+
+
+def settle(lake: Lake, args: argparse.Namespace) -> dict:
+    """Merge changes, check Silver, and pay every rep's open balance into the ledger."""
+    payouts, *_ = read_all(FileSource(lake.spark, args.payouts, PAYOUTS, args.format), *lake.bronze)
+    changes = read_all(FileSource(lake.spark, args.changes, CHANGES, args.format))[0] if args.changes else None
+    return settlement.settle(lake, payouts, changes, not args.warn_only, _rules(lake.spark, args))
+
+
+def deliver(lake: Lake, args: argparse.Namespace) -> dict:
+    """Replace the five exports in a delivery folder, working them out from Bronze without checks."""
+    return deliver_exports(*read_all(*lake.bronze), args.to)
+
+
+def publish(lake: Lake, args: argparse.Namespace) -> dict:
+    """Rebuild Bronze, Silver and Gold without checks and name them in the session's catalog."""
+    named = publish_lake(_sources(lake.spark, args), lake, args.prefix)
+    return {name: table.location for name, table in named.items()}
+
+
+def register(lake: Lake, args: argparse.Namespace) -> dict:
+    """Name Bronze, Silver and Gold, as they stand, in the session's catalog."""
+    return {name: table.location for name, table in register_tables(lake, args.prefix).items()}
 
 
 def restate(lake: Lake, args: argparse.Namespace) -> dict:
@@ -179,7 +202,7 @@ def restate(lake: Lake, args: argparse.Namespace) -> dict:
 
 def stream(lake: Lake, args: argparse.Namespace) -> dict:
     """Run a streaming job on the files that arrive in a folder."""
-    schedule = Schedule(args.every, args.redelivery_window)
+    schedule = Schedule(args.every, args.accept_new_checkpoint)
     if args.job == CSV_STREAM:
         running = export.ingest_export_files(CsvExport(lake.spark, args.inbox), lake, schedule)
     else:
@@ -190,13 +213,6 @@ def stream(lake: Lake, args: argparse.Namespace) -> dict:
     return {"stream": args.job, "batches": [progress.batchId for progress in running.recentProgress]}
 
 
-def locate(lake: Lake, args: argparse.Namespace) -> dict:
-    """Show the folders that hold a table now, and those that a retention job may remove."""
-    table = lake.table(args.table)
-    superseded = table.superseded_folders(args.keep_versions)
-    return {"version": table.version(), "folders": table.folders(), "superseded": superseded}
-
-
 def query(lake: Lake, args: argparse.Namespace) -> dict:
     """Run one of the queries shown by `list` and store its result in the lake."""
     function = available_queries()[args.name]
@@ -241,6 +257,8 @@ def _add_rep_options(parser: argparse.ArgumentParser) -> None:
     database.add_argument("--jdbc-url", help=f"log in with {' and '.join(CREDENTIALS.values())}")
     database.add_argument("--sqlite", help="SQLite file that every executor can open")
     parser.add_argument("--readers", type=int, default=8, help="parallel database connections")
+    parser.add_argument("--split-column", default="quota", help="integer column whose ranges the readers take")
+    parser.add_argument("--predicates", nargs="+", default=(), help="SQL conditions that split the table instead")
     _add_format(parser)
 
 
@@ -261,6 +279,7 @@ def build_parser() -> argparse.ArgumentParser:
     def command(action: Callable[[Lake, argparse.Namespace], dict]) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         added.add_argument("--lake", required=True, help="root folder of the lake")
+        added.add_argument("--lake-format", help="file format of the tables written, such as orc")
         added.set_defaults(action=action)
         return added
 
@@ -308,11 +327,21 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=[CSV_STREAM, *STREAMS])
     options.add_argument("--inbox", required=True, help="folder that the files arrive in")
     options.add_argument("--every", help="keep running, with a batch every, say, '1 minute'")
-    options.add_argument("--redelivery-window", help="forget changes after, say, '7 days'")
+    options.add_argument("--accept-new-checkpoint", action="store_true", help="the inbox holds only unloaded files")
 
-    options = command(locate)
-    options.add_argument("table", help="such as gold/commissions")
-    options.add_argument("--keep-versions", type=int, default=2, help="versions to keep readable")
+    options = command(settle)
+    options.add_argument("--payouts", required=True, help="file or folder of payments made outside the ledger")
+    options.add_argument("--changes", help="file or folder of changes to merge first")
+    options.add_argument("--warn-only", action="store_true", help="pay although checks fail")
+    _add_rules(options)
+    _add_format(options)
+
+    command(deliver).add_argument("--to", required=True, help="delivery folder")
+
+    options = command(publish)
+    _add_source_options(options)
+    for options in (options, command(register)):
+        options.add_argument("--prefix", default="", help="put before the database names, such as test_")
 
     options = command(query)
     options.add_argument("name", choices=available_queries(), metavar="NAME")
@@ -334,7 +363,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("earnmark").setLevel(logging.INFO)
     try:
-        summary = args.action(Lake(build_session(), args.lake), args)
+        summary = args.action(Lake(build_session(), args.lake, args.lake_format), args)
     except (EarnmarkError, PySparkException, ValueError) as error:
         print(f"earnmark {args.command}: {error}", file=sys.stderr)
         return 1

@@ -8,15 +8,14 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from earnmark.errors import MissingInput, QualityGateClosed
+from earnmark.errors import MissingInput
 from earnmark.functions.money import SALES_TOTAL, as_doubles, sum_or_zero
 from earnmark.lake.layout import Lake
 from earnmark.operators.enrich import closed_sales
 from earnmark.operators.frames import union_all
 from earnmark.plans.ingest import land_bronze
-from earnmark.plans.quality import check_table
+from earnmark.plans.quality import require_sound_silver
 from earnmark.plans.report import JSON_RECORDS, run_report
-from earnmark.plans.rules import compile_suite
 from earnmark.plans.transform import write_gold, write_silver
 from earnmark.session import concurrently
 from earnmark.sources.datasets import SalesSources, read_all, sales_sources
@@ -86,13 +85,7 @@ def _silver_stage(lake: Lake) -> dict[str, int]:
 
 
 def _gold_stage(lake: Lake, stop_on_failed_checks: bool, rules: DataFrame | None) -> dict[str, int]:
-    verdict = check_table(lake.silver, lake, compile_suite(rules, lake.silver.read().schema))
-    if not verdict.success:
-        message = f"Silver failed these checks: {'; '.join(verdict.failed_checks)}"
-        if stop_on_failed_checks:
-            raise QualityGateClosed(message)
-        log.warning(message)
-    return {lake.gold.name: write_gold(lake.silver.read(verdict.table_version), lake)}
+    return {lake.gold.name: write_gold(require_sound_silver(lake, stop_on_failed_checks, rules), lake)}
 
 
 def _latest_entries(lake: Lake, run_id: str) -> list[Row]:

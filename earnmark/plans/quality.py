@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnmark.errors import QualityGateClosed
 from earnmark.functions.money import as_doubles, sum_or_zero
 from earnmark.functions.periods import month_of
 from earnmark.lake.layout import Lake, replace_tables
@@ -15,6 +16,7 @@ from earnmark.operators.checks import Check, evaluate, silver_checks, summarize,
 from earnmark.operators.enrich import enrich_sales
 from earnmark.operators.frames import records_frame
 from earnmark.operators.totals import GOLD_KEYS, silver_totals
+from earnmark.plans.rules import compile_suite
 from earnmark.plans.transform import lake_with_silver, write_gold
 from earnmark.scratch import materialize, scratch_scope
 from earnmark.sources.datasets import read_sales_tables
@@ -73,6 +75,17 @@ def check_table(table: Table, lake: Lake, checks: Sequence[Check] | None = None)
     return verdict
 
 
+def require_sound_silver(lake: Lake, stop_on_failed_checks: bool, rules: DataFrame | None = None) -> DataFrame:
+    """Silver, once it is held to the standard checks or to `rules`. Failures stop the job or only warn."""
+    verdict = check_table(lake.silver, lake, compile_suite(rules, lake.silver.read().schema))
+    if not verdict.success:
+        message = f"Silver failed these checks: {'; '.join(verdict.failed_checks)}"
+        if stop_on_failed_checks:
+            raise QualityGateClosed(message)
+        log.warning(message)
+    return lake.silver.read(verdict.table_version)
+
+
 def publish_if_sound(candidate: Table, lake: Lake, checks: Sequence[Check] | None = None) -> Verdict:
     """Replace Gold from a staged Silver candidate, but only if it passes every check."""
     verdict = check_table(candidate, lake, checks)

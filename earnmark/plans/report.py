@@ -80,7 +80,8 @@ def filter_reps(
     return frame
 
 
-def _best_first(frame: DataFrame) -> DataFrame:
+def best_first(frame: DataFrame) -> DataFrame:
+    """Rows by falling `total_sales`, nulls last."""
     return frame.orderBy(F.desc_nulls_last("total_sales"), frame.columns[0])
 
 
@@ -88,9 +89,9 @@ def run_report(lake: Lake) -> dict[str, int]:
     """Replace the JSON records and the two report tables from stored Gold; return their sizes."""
     commissions = format_commissions(lake.gold.read())
     counts = replace_tables(
-        (lake.export(*JSON_RECORDS), _best_first(commissions)),
-        (lake.export(*COMMISSIONS_SHEET), _best_first(commissions)),
-        (lake.export(*REGION_SHEET), _best_first(summarize_regions(commissions))),
+        (lake.export(*JSON_RECORDS), best_first(commissions)),
+        (lake.export(*COMMISSIONS_SHEET), best_first(commissions)),
+        (lake.export(*REGION_SHEET), best_first(summarize_regions(commissions))),
     )
     log.info("exported: %s", counts)
     return counts
@@ -116,7 +117,7 @@ def region_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     lake = Lake(spark, lake_dir)
     regions = lake.table("gold/region_summary")
     regions.replace(summarize_regions(format_commissions(totals)))
-    lake.export(*REGION_SHEET).replace(_best_first(regions.read()))
+    lake.export(*REGION_SHEET).replace(best_first(regions.read()))
     return as_doubles(regions.read())
 
 

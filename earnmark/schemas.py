@@ -48,6 +48,7 @@ CHANGES = declare(change_id=INTEGER, op=TEXT, **_DEAL, changed_at=MOMENT, receiv
 REP_REVISIONS = declare(revision_id=INTEGER, **_REP, effective_date=DAY)
 REPORTING_LINES = declare(rep_id=TEXT, manager_id=TEXT)
 RATE_PLANS = declare(plan_name=TEXT, tier=TEXT, rate=NUMBER)
+PAYOUTS = declare(payout_id=INTEGER, rep_id=TEXT, month=DAY, paid_amount=NUMBER, paid_on=DAY)
 QUALITY_RULES = declare(
     rule_id=INTEGER,
     kind=TEXT,
@@ -68,6 +69,7 @@ INPUT_TABLES = {
     "reporting_lines": REPORTING_LINES,
     "rate_plans": RATE_PLANS,
     "quality_rules": QUALITY_RULES,
+    "payouts": PAYOUTS,
 }
 
 

@@ -108,9 +108,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "reporting_lines": _reporting_lines(),
         "rate_plans": [("flat", "Mid", 0.0555), ("flat", "Senior", 0.0555), ("lead", "Lead", 1.5)],
         "quality_rules": QUALITY_RULES,
+        "payouts": _payouts(rng),
     }
 
 
+def _payouts(rng: random.Random) -> list[tuple]:
+    amounts = [None, 0.0, 0.99, 1.0, -1.0, 250.0, 9999999999.99]
+    payouts = [
+        (number, rng.choice(REP_IDS), rng.choice([_day(rng)] * 9 + [None]), rng.choice(amounts), None)
+        for number in range(80)
+    ]
+    return payouts + payouts[:9]
+
+
 def _day(rng: random.Random) -> date:
     return rng.choice(FIRST_DAYS) + timedelta(days=rng.randrange(6))
 

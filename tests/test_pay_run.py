@@ -11,8 +11,9 @@ import pytest
 
 from earnmark.cli import main
 from earnmark.errors import QualityGateClosed
+from earnmark.functions.money import as_doubles
 from earnmark.lake.layout import Lake
-from earnmark.plans import federation, medallion, report
+from earnmark.plans import federation, medallion, publishing, report, settlement
 from earnmark.plans.ingest import land_bronze
 from earnmark.schemas import CHANGES, QUALITY_RULES, TRANSACTIONS
 from earnmark.sources.csv_export import HEADER
@@ -56,7 +57,7 @@ def command(lake, data, capsys):
 
 
 def export_files(table) -> list[Path]:
-    return sorted(Path(table.folders()[0]).glob("part-*"))
+    return sorted(Path(table.location).glob("part-*"))
 
 
 def test_the_jobs_in_turn_lead_from_the_export_to_the_report(command, lake):
@@ -71,9 +72,7 @@ def test_the_jobs_in_turn_lead_from_the_export_to_the_report(command, lake):
     for _ in range(2):
         status, exported = command("report")
         assert (status, exported["exports/commissions"]["records"]) == (0, 2)
-    _, located = command("locate exports/commissions --keep-versions 1")
-    assert located["folders"] == [exported["exports/commissions"]["folder"]]
-    assert (located["version"], len(located["superseded"])) == (2, 1)
+    assert lake.spark.read.json(f"{lake.root}/exports/commissions").count() == 2
 
     text = "".join(path.read_text() for path in export_files(lake.export(*report.JSON_RECORDS)))
     best, second = map(json.loads, text.splitlines())
@@ -225,8 +224,48 @@ def test_changes_streams_and_restatements_can_be_run_on_a_landed_lake(command, l
     write_rows(Path(data, "inbox/1.parquet"), [sale("T9", amount=5.0)], TRANSACTIONS)
     assert command("stream gold --inbox DATA/inbox") == (0, {"stream": "gold", "batches": [0]})
     assert rows_of(lake.gold.read(), "rep_id", "total_sales") == [("R1", 105)]
-    assert command("restate") == (0, {"rows": 2})
-    assert command("restate --months 2024-02") == (0, {"rows": 1})
+    assert command("restate") == (0, {"rows": 1})
+    assert command("restate --months 2024-01") == (0, {"rows": 1})
+    assert command("restate --months 2024-02") == (0, {"rows": 0})
+
+
+def test_a_transform_after_a_merge_leaves_gold_as_it_is(command, lake, data):
+    command("ingest --csv DATA/export.csv MASTERS --lake-format orc")
+    write_rows(Path(data, "feed.parquet"), [change(1, "delete", "T2"), change(2, "insert", "N")], CHANGES)
+    command("merge --changes DATA/feed.parquet --lake-format orc")
+    merged = rows_of(lake.gold.read())
+    command("transform")
+    assert rows_of(lake.spark.read.orc(lake.gold.location)) == merged and len(merged) == 1
+
+
+def test_settlement_stops_on_failed_checks_and_pays_each_cent_once(command, lake, data):
+    settle = "settle --payouts DATA/payouts.parquet"
+    command("ingest --transactions DATA/sales_transactions.parquet MASTERS")
+    assert command(settle)[0] == 1 and not lake.table(settlement.PAYMENT_LEDGER).exists()
+    assert [command(f"{settle} --warn-only")[1]["reps_paid"] for _ in range(2)] == [1, 0]
+
+    write_rows(Path(data, "feed.parquet"), [change(1, "insert", "N1"), change(2, "insert", "N2", rep_id="R7")], CHANGES)
+    command(f"{settle} --warn-only --changes DATA/feed.parquet")
+    payments = as_doubles(lake.table(settlement.PAYMENT_LEDGER).read())
+    assert rows_of(payments, "rep_id", "payment") == [("R1", 1.6), ("R1", 3.2)]
+    assert rows_of(as_doubles(lake.table(settlement.HELD_REPS).read()), "rep_id", "balance") == [("R7", 0.8)]
+
+
+def test_a_failed_delivery_leaves_the_earlier_exports(command, spark, data, monkeypatch):
+    command("ingest --csv DATA/export.csv MASTERS")
+    assert command("deliver --to DATA/outbox")[1]["top_reps_json"] == 2
+    monkeypatch.setattr(publishing, "top_reps", lambda *tables: spark.range(9).selectExpr("1 / (id - 8) AS x"))
+    assert command("deliver --to DATA/outbox")[0] == 1
+    assert rows_of(spark.read.json(f"{data}/outbox/top_reps_json"), "total_sales") == [(100.0,), (900.0,)]
+
+
+def test_catalog_names_follow_the_lake_but_never_displace_a_managed_table(command, spark):
+    assert command("publish --csv DATA/export.csv MASTERS --lake-format orc --prefix trial_")[0] == 0
+    assert rows_of(spark.newSession().sql("SELECT rep_id FROM trial_gold.commissions")) == [("R1",), ("R2",)]
+    spark.sql("CREATE DATABASE taken_gold")
+    spark.range(3).write.saveAsTable("taken_gold.commissions")
+    assert command("register --prefix taken_")[0] == 1
+    assert spark.table("taken_gold.commissions").count() == 3
 
 
 def test_a_merge_builds_on_earlier_ones_until_a_new_extract_has_landed(command, lake, data):

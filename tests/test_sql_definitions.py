@@ -1,5 +1,6 @@
 """Every query against its plain SQL definition, on ordinary, awkward and empty tables."""
 
+import uuid
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,11 @@ DEFINED = [name for name in QUERIES if name in DEFINITIONS or f"{name}_core" in
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    with run_ahead(request, spark, folders, QUERIES) as running:
+    def publish_apart(session, folder: str):
+        """Cases run side by side, and all sessions share one catalog."""
+        return QUERIES["lake_catalog_publish"](session, folder, prefix=f"case_{uuid.uuid4().hex}_")
+
+    with run_ahead(request, spark, folders, QUERIES | {"lake_catalog_publish": publish_apart}) as running:
         yield running
 
 
