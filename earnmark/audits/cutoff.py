@@ -1,41 +1,82 @@
 """Sales that helped a quarter's figures and were taken back once the quarter was over."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import as_doubles
 from earnmark.functions.periods import quarter_of
 from earnmark.operators.changes import is_delete, undoes_sale
-from earnmark.operators.enrich import closed_sales
-from earnmark.operators.joins import lookup
+from earnmark.operators.enrich import closed_sales, with_exact_amount
+from earnmark.operators.joins import sparse_lookup
 from earnmark.scratch import materialize
 from earnmark.sources.datasets import read_inputs
 
+_DEAL_AND_QUARTER = ["txn_id", "quarter"]
+_SALE = ("rep_id", "product_id", "amount", "date")
+
 
 def find_reversals(
     transactions: DataFrame, changes: DataFrame, days_before: int, days_after: int
 ) -> DataFrame:
-    """Closed sales from a quarter's last days that were undone in the next quarter's first days.
+    """Deals closed in a quarter's last days, still closed at its end, and undone in the next days.
 
-    `reversal` is 'cancelled' or 'reopened', after the first such change. Changes are reduced to one
-    per deal and quarter before the join, so a busy deal cannot multiply its sales.
+    A deal was closed then if it has a closed row of such a `date`, or if a change on such a `date`
+    closed it when it had not been closed before those days. `reversal` is 'cancelled' or 'reopened',
+    after the first change that undid it.
     """
-    reversal = F.when(is_delete(), "cancelled").otherwise("reopened").alias("reversal")
-    undone = materialize(
-        changes.where(undoes_sale())
-        .withColumn("undone_on", F.col("changed_at").cast("date"))
-        .withColumn("new_quarter", quarter_of("undone_on"))
-        .where(F.datediff("undone_on", "new_quarter") < days_after)
-        .groupBy("txn_id", "new_quarter")
-        .agg(F.min(F.struct("change_id", "undone_on", reversal)).alias("first"))
+    undone = materialize(_undone_after_quarter_end(changes, days_before, days_after))
+    booked = materialize(
+        sparse_lookup(closed_sales(transactions), undone.select(*_DEAL_AND_QUARTER, "undoing"), ["txn_id"], "inner")
+        .withColumn("days_ahead", F.datediff("quarter", "date"))
+        .where(F.coalesce("days_ahead", F.lit(1)) > 0)
+    )
+    last_minute = F.col("days_ahead") <= days_before
+    bookings = booked.groupBy(_DEAL_AND_QUARTER).agg(F.count_if(last_minute).alias("late_rows"))
+    was_closed = F.coalesce("closed_earlier", F.col("late_rows").isNotNull())
+    closed_in_feed = (
+        undone.where(F.col("closing").isNotNull())
+        .join(bookings, _DEAL_AND_QUARTER, "left")
+        .where(~was_closed & (F.coalesce("late_rows", F.lit(0)) == 0))
+        .select("txn_id", *(f"closing.{name}" for name in _SALE), "undoing.*")
     )
-    last_minute = (
-        closed_sales(transactions)
-        .withColumn("new_quarter", F.add_months(quarter_of("date"), 3))
-        .where(F.datediff("new_quarter", "date") <= days_before)
+    return booked.where(last_minute).select("txn_id", *_SALE, "undoing.*").union(closed_in_feed)
+
+
+def _undone_after_quarter_end(changes: DataFrame, days_before: int, days_after: int) -> DataFrame:
+    """Each deal's first `undoing` in the first days of a `quarter`, unless the feed had undone it before.
+
+    `closing` is the first change that left it closed in the last days before, and `closed_earlier`
+    the feed's word on it ahead of those days. Changes are first reduced to a row per deal and
+    quarter, so a busy deal burdens no task.
+    """
+
+    def only(condition: Column, *fields: Column | str) -> Column:
+        return F.when(condition, F.struct("change_id", *fields))
+
+    closed = (~undoes_sale()).alias("closed")
+    reversal = F.when(is_delete(), "cancelled").otherwise("reopened").alias("reversal")
+    is_early = F.datediff("date", "quarter") < days_after
+    is_late = F.datediff(F.add_months("quarter", 3), "date") <= days_before
+    quarters = (
+        with_exact_amount(changes)
+        .withColumn("date", F.col("changed_at").cast("date"))
+        .withColumn("quarter", quarter_of("date"))
+        .groupBy(_DEAL_AND_QUARTER)
+        .agg(
+            F.max(F.struct("change_id", closed)).alias("at_end"),
+            F.max(only(~is_late, closed)).alias("ahead_of_end"),
+            F.min(only(is_late & ~undoes_sale(), *_SALE)).alias("closing"),
+            F.min(only(is_early & undoes_sale(), F.col("date").alias("undone_on"), reversal)).alias("undoing"),
+        )
     )
-    return lookup(last_minute, undone, ["txn_id", "new_quarter"], "inner").select(
-        "txn_id", "rep_id", "product_id", "amount", "date", "first.*"
+    timeline = Window.partitionBy("txn_id").orderBy("quarter")
+    follows_directly = F.lag("quarter").over(timeline) == F.add_months("quarter", -3)
+    return (
+        quarters.withColumn("at_start", F.max("at_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("closed_earlier", F.lag(F.greatest("at_start", "ahead_of_end")["closed"]).over(timeline))
+        .withColumn("closing", F.when(follows_directly, F.lag("closing").over(timeline)))
+        .where(F.col("undoing").isNotNull() & F.coalesce("at_start.closed", F.lit(True)))
+        .select(*_DEAL_AND_QUARTER, "undoing", "closing", "closed_earlier")
     )
 
 

@@ -4,17 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import SALES_TOTAL, as_doubles, or_zero, ratio
+from earnmark.functions.text import folded
 from earnmark.history.reps import daily_revisions
+from earnmark.operators.checks import TIERS
 from earnmark.operators.enrich import closed_sales
 from earnmark.operators.frames import union_all
 from earnmark.sources.datasets import read_inputs
 
 
 def tier_moves(revisions: DataFrame) -> DataFrame:
-    """Each `date` on which a rep went from `old_tier` to another `new_tier`, neither being null."""
+    """Each `date` on which a rep went from `old_tier` to another `new_tier`.
+
+    Case and padding are ignored, and so are revisions whose tier is none of the known ones.
+    """
     timeline = Window.partitionBy("rep_id").orderBy("effective_date")
     return (
         daily_revisions(revisions.select("revision_id", "rep_id", "tier", "effective_date"))
+        .withColumn("tier", F.coalesce(*(F.when(folded("tier") == tier.upper(), tier) for tier in TIERS)))
+        .dropna(subset=["tier"])
         .select(
             "rep_id",
             F.col("effective_date").alias("date"),
@@ -70,14 +77,18 @@ def tier_change_effects(
     spark: SparkSession,
     data_dir: str,
     days: int = 90,
-    first_day: str = "2023-01-01",
-    last_day: str = "2024-12-31",
+    first_day: str | None = None,
+    last_day: str | None = None,
 ) -> DataFrame:
     """Sales before and after promotions and demotions, per pair of tiers.
 
-    Only moves with all their days between `first_day` and `last_day` are compared.
+    Only moves with all their days between `first_day` and `last_day` are compared. By default those
+    are the days of the first and the last closed sale.
     """
     transactions, revisions = read_inputs(spark, data_dir, "sales_transactions", "rep_revisions")
-    observed = (F.date_sub("date", days) >= first_day) & (F.date_add("date", days - 1) <= last_day)
-    moves = tier_moves(revisions).where(observed)
+    first, last = (
+        F.lit(given) if given else closed_sales(transactions).agg(end("date")).scalar()
+        for given, end in ((first_day, F.min), (last_day, F.max))
+    )
+    moves = tier_moves(revisions).where((F.date_sub("date", days) >= first) & (F.date_add("date", days - 1) <= last))
     return as_doubles(compare_moves(sales_around(moves, transactions, days)))

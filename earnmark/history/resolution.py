@@ -11,17 +11,21 @@ from earnmark.sources.datasets import read_inputs
 def time_deals(transactions: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:
     """Each pending deal's rep, and the `week` of its life in which it ended or was last seen open.
 
-    A deal starts with its earliest pending row and ends with its first closing or delete. `won` is
-    null if neither had happened by the day `as_of`. Weeks count from 1.
+    A deal starts with its earliest pending row, in the table or inserted by the feed, and ends with
+    its first closing or delete. `won` is null if neither had happened by the day `as_of`. Weeks
+    count from 1.
     """
     last_day = F.lit(as_of).cast("date")
+    day = F.col("changed_at").cast("date")
+    inserted = pending_deals(changes).where((F.col("op") == "insert") & (day <= last_day))
     opened = (
         pending_deals(transactions)
+        .select("txn_id", "rep_id", "date")
+        .union(inserted.select("txn_id", "rep_id", F.coalesce("date", day)))
         .where(F.col("txn_id").isNotNull() & (F.col("date") <= last_day))
         .groupBy("txn_id")
         .agg(F.min(F.struct("date", "rep_id")).alias("start"))
     )
-    day = F.col("changed_at").cast("date")
     ended = (
         changes.where((is_delete() | (F.col("status") == CLOSED)) & (day <= last_day))
         .groupBy("txn_id")

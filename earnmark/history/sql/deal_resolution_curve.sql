@@ -1,5 +1,10 @@
 WITH opened AS (
-    SELECT txn_id, rep_id, date FROM sales_transactions
+    SELECT txn_id, rep_id, date FROM (
+        SELECT txn_id, rep_id, date, status FROM sales_transactions
+        UNION ALL
+        SELECT txn_id, rep_id, coalesce(date, changed_at::DATE), status FROM feed
+        WHERE op = 'insert' AND changed_at < '2025-01-01'
+    )
     WHERE status = 'pending' AND txn_id IS NOT NULL AND date <= '2024-12-31'
     QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY date, rep_id NULLS FIRST) = 1
 ), ended AS (

@@ -2,11 +2,11 @@ WITH in_force AS (
     SELECT DISTINCT rep_id, effective_date, tier FROM rep_revisions
     QUALIFY revision_id = max(revision_id) OVER (PARTITION BY rep_id, effective_date)
 ), moves AS (
-    SELECT rep_id, effective_date, tier AS new_tier,
-           lag(tier) OVER (PARTITION BY rep_id ORDER BY effective_date) AS old_tier
-    FROM in_force
+    SELECT rep_id, effective_date, known AS new_tier,
+           lag(known) OVER (PARTITION BY rep_id ORDER BY effective_date) AS old_tier
+    FROM in_force JOIN unnest(['Junior', 'Mid', 'Senior']) t(known) ON upper(trim(tier, ' ')) = upper(known)
     QUALIFY old_tier <> new_tier
-        AND effective_date BETWEEN DATE '2023-01-01' + 90 AND DATE '2024-12-31' - 89
+        AND effective_date BETWEEN (SELECT min(date) FROM sales) + 90 AND (SELECT max(date) FROM sales) - 89
 ), compared AS (
     SELECT old_tier, new_tier, coalesce(sum(amount) FILTER (date < effective_date), 0) AS earlier,
            coalesce(sum(amount) FILTER (date >= effective_date), 0) AS later

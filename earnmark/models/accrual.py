@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import as_doubles, sum_or_zero
 from earnmark.functions.periods import month_of
 from earnmark.lake.layout import Lake
-from earnmark.models.closing import earliest_pending_rows, learn_deal_closing
+from earnmark.models.closing import describe_deals, earliest_pending_rows, score_deals, train_close_model
 from earnmark.models.scorecard import TRAINING_END
-from earnmark.operators.enrich import with_exact_amount
+from earnmark.operators.changes import apply_changes
+from earnmark.operators.enrich import PENDING, with_exact_amount
 from earnmark.operators.totals import rep_totals
 from earnmark.scratch import materialize
 from earnmark.sources.datasets import read_input, read_sales_tables
@@ -43,10 +44,24 @@ def expect_commission(
 
 
 def commission_due_forecast(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, training_end: str = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    training_end: str = TRAINING_END,
+    as_of: str | None = None,
 ) -> DataFrame:
-    """The commission that recent pending deals should bring once decided, with its uncertainty."""
+    """The commission that recent pending deals should bring once decided, with its uncertainty.
+
+    It covers the deals dated from `training_end` on as they stand at the end of the day `as_of`, by
+    default after the whole feed: those that the feed opened count, those that it decided do not.
+    """
     transactions, reps, products = read_sales_tables(spark, data_dir)
-    changes, lake = read_input(spark, data_dir, "txn_changes"), Lake(spark, lake_dir)
-    chances = learn_deal_closing(transactions, changes, reps, products, lake, training_end)
-    return as_doubles(expect_commission(transactions, reps, products, chances))
+    changes, recent = read_input(spark, data_dir, "txn_changes"), F.col("date") >= training_end
+    if as_of:
+        changes = changes.where(F.col("changed_at").cast("date") <= as_of)
+        recent &= F.col("date") <= as_of
+    earlier = describe_deals(transactions, reps, products).where(F.col("date") < training_end)
+    model = train_close_model(earlier, changes, Lake(spark, lake_dir))
+    still_open = materialize(apply_changes(transactions, changes).where(recent & (F.col("status") == PENDING)))
+    chances = score_deals(describe_deals(still_open, reps, products), model)
+    return as_doubles(expect_commission(still_open, reps, products, chances))

@@ -19,6 +19,10 @@ from earnmark.scratch import materialize
 # The largest sale and the largest commission on one sale that pass unquestioned.
 MAX_AMOUNT = Decimal(100_000)
 MAX_COMMISSION = Decimal(10_000)
+TIERS = ("Junior", "Mid", "Senior")
+
+# A longer suite takes several scans, since one aggregate over all of it would not compile.
+CHECKS_PER_SCAN = 200
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,7 +80,7 @@ def silver_checks() -> list[Check]:
         not_null(4, "commission_amt"),
         between(5, "commission_rate", Decimal("0.04"), Decimal("0.08")),
         between(6, "amount", Decimal(0), MAX_AMOUNT),
-        in_set(7, "tier", ["Junior", "Mid", "Senior"]),
+        in_set(7, "tier", list(TIERS)),
         greater_than(8, "amount", "commission_amt"),
         unique(9, "txn_id"),
         between(10, "commission_amt", Decimal(0), MAX_COMMISSION),
@@ -103,7 +107,10 @@ def evaluate(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
         )
         for check in checks
     ]
-    by_row = frame.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    by_row = [
+        frame.agg(F.array(*outcomes[first : first + CHECKS_PER_SCAN]).alias("outcomes")).select(F.inline("outcomes"))
+        for first in range(0, len(outcomes), CHECKS_PER_SCAN)
+    ]
     by_value = [
         repeated_values(frame, check.unique_column).select(
             F.lit(check.check_id).alias("check_id"),
@@ -116,7 +123,7 @@ def evaluate(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
     counts = ("element_count", "missing_count", "unexpected_count")
     checked = F.col("element_count") - F.col("missing_count")
     return (
-        union_all([by_row, *by_value])
+        union_all([*by_row, *by_value])
         .groupBy("check_id", "check_name")
         .agg(*(sum_or_zero(name).alias(name) for name in counts))
         .withColumn("unexpected_percent", ratio(F.col("unexpected_count") * 100, checked))
