@@ -1,7 +1,5 @@
 """What other ways of paying would cost: rate tables, an accelerator and a bonus pool."""
 
-from collections import defaultdict
-from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 
@@ -22,7 +20,7 @@ from earnmark.functions.money import (
 from earnmark.functions.periods import month_of
 from earnmark.functions.rates import STANDARD_PLAN, RatePlan
 from earnmark.operators.enrich import closed_sales
-from earnmark.operators.frames import collect_settings, union_all
+from earnmark.operators.frames import union_all
 from earnmark.operators.joins import lookup, sparse_lookup
 from earnmark.operators.ordered import rows_before, scan_in_order, sum_before
 from earnmark.operators.totals import GOLD_KEYS, rep_totals, sales_per_rep
@@ -30,27 +28,24 @@ from earnmark.scratch import materialize, materialize_and_measure
 from earnmark.sources.datasets import read_input, read_inputs, read_sales_tables
 
 
-def load_rate_plans(rate_table: DataFrame) -> dict[str, RatePlan]:
-    """The plans in a table of `plan_name`, `tier` and `rate`."""
-    rates: dict[str, dict[str, Decimal]] = defaultdict(dict)
-    for row in collect_settings(rate_table, "the rate table"):
-        rates[row.plan_name][row.tier] = Decimal(repr(row.rate))
-    return {name: RatePlan(tiers) for name, tiers in rates.items()}
-
-
 def compare_rate_plans(
-    transactions: DataFrame, reps: DataFrame, products: DataFrame, plans: Mapping[str, RatePlan]
+    transactions: DataFrame, reps: DataFrame, products: DataFrame, rate_table: DataFrame
 ) -> DataFrame:
     """Per plan and region: its cost beside the standard rates, and how many reps gain and lose.
 
     Sales are reduced to gross margin per rep and tier once; the plans only reprice those totals.
+    `rate_table` has `plan_name`, `tier` and `rate`; a tier that a plan omits earns the base rate.
     """
     margins = rep_totals(closed_sales(transactions), reps, products, ["region", "tier"])
-    offers = F.array(
-        *(F.struct(F.lit(name), plan.rate_of(F.col("tier"))) for name, plan in plans.items())
-    ).cast(f"array<struct<plan_name: string, rate: {RATE}>>")
+    offers = (
+        reps.select(F.explode(F.array("tier", F.lit(None))).alias("tier"))
+        .distinct()
+        .join(rate_table.select("plan_name").distinct())
+        .join(rate_table, ["plan_name", "tier"], "left")
+        .withColumn("rate", F.coalesce(F.col("rate").cast(RATE), F.lit(STANDARD_PLAN.base_rate)))
+    )
     per_rep = (
-        margins.select("*", F.inline(offers))
+        lookup(margins, materialize(offers), ["tier"], "inner", nulls_match=True, skew_from=reps)
         .groupBy("plan_name", "region", "rep_id")
         .agg(
             sum_or_zero("total_commission").cast(COMMISSION).alias("standard"),
@@ -193,7 +188,7 @@ def allocate_pool(transactions: DataFrame, reps: DataFrame, pool_cents: int) ->
 
 def rate_plan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price all closed sales under each plan in `rate_plans` and compare with the standard rates."""
-    plans = load_rate_plans(read_input(spark, data_dir, "rate_plans"))
+    plans = read_input(spark, data_dir, "rate_plans")
     return as_doubles(compare_rate_plans(*read_sales_tables(spark, data_dir), plans))
 
 

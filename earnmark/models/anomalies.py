@@ -19,8 +19,6 @@ from earnmark.sources.datasets import read_input, read_sales_tables
 BEHAVIOUR_NORMS = "models/behaviour_norms"
 RATES = ("period_end_share", "refund_rate", "cancellation_rate")
 SIGNALS = ("deal_size", *RATES)
-# More sales than this add no certainty, or the largest accounts would stand out for trifles.
-CONCLUSIVE_SALES = 1000
 
 
 def measure_behaviour(transactions: DataFrame, changes: DataFrame) -> DataFrame:
@@ -71,7 +69,7 @@ def _surprise(name: str) -> Column:
     # Judging a rate halfway to the rep's own keeps a single rare event from looking huge.
     halfway = (value + mean) / 2
     noise = halfway * (1 - halfway) if name in RATES else F.col("size_noise")
-    variance = F.col(f"{name}_variance") + noise / F.least("sales", F.lit(CONCLUSIVE_SALES))
+    variance = F.col(f"{name}_variance") + noise / F.col("sales")
     excess = F.greatest(value - mean, F.lit(0.0)) if name in RATES else value - mean
     return F.round(or_zero(F.try_divide(excess, F.sqrt(variance))), 6)
 

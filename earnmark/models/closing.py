@@ -1,5 +1,6 @@
 """The chance that a pending deal is won."""
 
+import logging
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,9 @@ from earnmark.operators.joins import lookup
 from earnmark.scratch import materialize, materialize_and_measure, scratch_scope
 from earnmark.sources.datasets import read_input, read_sales_tables
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
 CLOSE_MODELS = "models/deal_close"
 WIN_PROBABILITIES = "gold/win_probabilities"
 FEATURES = ["log_amount", "no_amount", "margin", "tier", "region", "category"]
@@ -74,20 +78,26 @@ def _with_outcomes(deals: DataFrame, changes: DataFrame) -> tuple[DataFrame, dic
     )
 
 
-def train_close_model(deals: DataFrame, changes: DataFrame, lake: Lake) -> str | None:
+def train_close_model(
+    deals: DataFrame, changes: DataFrame, lake: Lake, max_iterations: int = MAX_ITERATIONS
+) -> str | None:
     """Fit and save a logistic regression; return its folder, or None without both wins and losses.
 
     Categories are hashed, so the model's size is fixed and unseen spellings need no handling.
+    A fit that is still improving after `max_iterations` is kept, with a warning.
     """
     examples, measured = _with_outcomes(deals, changes)
     if not measured["has_both"]:
         return None
     stages = [
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=4096),
-        LogisticRegression(labelCol="won", regParam=0.001, maxIter=50, tol=1e-5),
+        LogisticRegression(labelCol="won", regParam=0.001, maxIter=max_iterations, tol=1e-5),
     ]
     location = files.join(lake.root, CLOSE_MODELS, uuid.uuid4().hex)
-    Pipeline(stages=stages).fit(examples).save(location)
+    model = Pipeline(stages=stages).fit(examples)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        log.warning("the closing model had not converged after %d iterations", max_iterations)
+    model.save(location)
     return location
 
 
@@ -108,6 +118,7 @@ def learn_deal_closing(
     products: DataFrame,
     lake: Lake,
     training_end: str,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from what was known before `training_end` and score the deals dated from then on.
 
@@ -116,7 +127,7 @@ def learn_deal_closing(
     deals = materialize(describe_deals(transactions, reps, products))
     early = F.col("date") < training_end
     known_then = changes.where(F.col("changed_at") < training_end)
-    location = train_close_model(deals.where(early), known_then, lake)
+    location = train_close_model(deals.where(early), known_then, lake, max_iterations)
     scores = lake.table(WIN_PROBABILITIES)
     scores.replace(score_deals(deals.where(~early), location).withColumn("model", F.lit(location or "")))
 
@@ -128,9 +139,13 @@ def learn_deal_closing(
 
 
 def deal_close_model(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, training_end: str = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    training_end: str = TRAINING_END,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The probability that each recent pending deal is won, to forecast commission coming due."""
     transactions, reps, products = read_sales_tables(spark, data_dir)
-    changes = read_input(spark, data_dir, "txn_changes")
-    return learn_deal_closing(transactions, changes, reps, products, Lake(spark, lake_dir), training_end)
+    changes, lake = read_input(spark, data_dir, "txn_changes"), Lake(spark, lake_dir)
+    return learn_deal_closing(transactions, changes, reps, products, lake, training_end, max_iterations)

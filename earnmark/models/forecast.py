@@ -11,14 +11,13 @@ from earnmark.functions.periods import in_month_close
 from earnmark.lake.layout import Lake
 from earnmark.models.scorecard import record_score
 from earnmark.operators.enrich import closed_sales
-from earnmark.operators.joins import lookup
+from earnmark.operators.joins import join_masters
 from earnmark.scratch import materialize
 from earnmark.sources.datasets import read_inputs
 
 FORECASTS = "gold/region_forecast"
 LEVEL_DAYS = 182
 DAY_TYPES = 14
-# A day counts for at most this many times a region's 95th percentile day.
 SPIKE_LIMIT = 2
 
 
@@ -26,7 +25,7 @@ def daily_region_sales(transactions: DataFrame, reps: DataFrame) -> DataFrame:
     """Closed `sales` per region and date. A sale counts once in each region that its rep has."""
     regions = reps.select("rep_id", "region").dropna().distinct()
     return (
-        lookup(closed_sales(transactions), regions, ["rep_id"], "inner")
+        join_masters(closed_sales(transactions), "inner", rep_id=regions)
         .groupBy("region", "date")
         .agg(sum_or_zero("amount").cast("double").alias("sales"))
     )
@@ -41,22 +40,30 @@ def _each_day(first: date, last: date) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")
 
 
-def _with_spikes_damped(history: DataFrame) -> DataFrame:
+def _with_spikes_damped(history: DataFrame, spike_limit: float) -> DataFrame:
     """Add `damped` sales, so that one giant deal or a batch loaded many times sets no trend."""
     busy_day = F.percentile_approx(F.abs("sales"), 0.95).over(Window.partitionBy("region"))
-    damped = F.signum("sales") * F.least(F.abs("sales"), busy_day * SPIKE_LIMIT)
+    damped = F.signum("sales") * F.least(F.abs("sales"), busy_day * spike_limit)
     return history.withColumn("damped", damped)
 
 
-def forecast_regions(daily: DataFrame, first_day: date, last_day: date, horizon: int) -> DataFrame:
+def forecast_regions(
+    daily: DataFrame,
+    first_day: date,
+    last_day: date,
+    horizon: int,
+    level_days: int = LEVEL_DAYS,
+    spike_limit: float = SPIKE_LIMIT,
+) -> DataFrame:
     """Forecast `horizon` days after the history from `first_day` to `last_day`.
 
     The rhythm of weekdays and month ends is learned from all regions together over the whole
-    history, which is steady even where a region is tiny. Each region's last half year sets its
-    level. `mean_sales` is the region's mean day in the history, the baseline to beat.
+    history, which is steady even where a region is tiny. Each region's last `level_days` set its
+    level, and no day counts for more than `spike_limit` times its 95th percentile day.
+    `mean_sales` is the region's mean day in the history, the baseline to beat.
     """
-    history = _with_spikes_damped(daily.where(F.col("date").between(first_day, last_day)))
-    recent = F.col("date") > last_day - timedelta(days=LEVEL_DAYS)
+    history = _with_spikes_damped(daily.where(F.col("date").between(first_day, last_day)), spike_limit)
+    recent = F.col("date") > last_day - timedelta(days=level_days)
     day_types = (
         daily.sparkSession.range(1)
         .select(_each_day(first_day, last_day))
@@ -84,13 +91,13 @@ def forecast_regions(daily: DataFrame, first_day: date, last_day: date, horizon:
 
 
 def backtest_forecast(
-    transactions: DataFrame, reps: DataFrame, lake: Lake, first_day: date, last_day: date, horizon: int
+    transactions: DataFrame, reps: DataFrame, lake: Lake, first_day: date, last_day: date, horizon: int, **tuning
 ) -> DataFrame:
     """Store the forecast beside what really happened, and record its error and the baseline's."""
     daily = materialize(daily_region_sales(transactions, reps))
     stored = lake.table(FORECASTS)
     stored.replace(
-        forecast_regions(daily, first_day, last_day, horizon)
+        forecast_regions(daily, first_day, last_day, horizon, **tuning)
         .join(daily, ["region", "date"], "left")
         .select("region", "date", or_zero("sales").alias("actual_sales"), "forecast_sales", "mean_sales")
     )
@@ -107,8 +114,11 @@ def region_sales_forecast(
     first_day: str = "2023-01-01",
     last_day: str = "2024-12-03",
     horizon: int = 28,
+    level_days: int = LEVEL_DAYS,
+    spike_limit: float = SPIKE_LIMIT,
 ) -> DataFrame:
     """Forecast each region's daily closed sales four weeks ahead, beside the actual sales."""
     tables = read_inputs(spark, data_dir, "sales_transactions", "sales_reps")
     history = date.fromisoformat(first_day), date.fromisoformat(last_day)
-    return backtest_forecast(*tables, Lake(spark, lake_dir), *history, horizon)
+    tuning = {"level_days": level_days, "spike_limit": spike_limit}
+    return backtest_forecast(*tables, Lake(spark, lake_dir), *history, horizon, **tuning)

@@ -119,11 +119,13 @@ def predict_amounts(sales: DataFrame, effects: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def learn_expected_amounts(transactions: DataFrame, lake: Lake, training_end: str) -> DataFrame:
+def learn_expected_amounts(
+    transactions: DataFrame, lake: Lake, training_end: str, penalty: float, tolerance: float
+) -> DataFrame:
     """Fit on the sales before `training_end`, store the model, and score the later sales with it."""
     model, scores = lake.table(AMOUNT_MODEL), lake.table(EXPECTED_AMOUNTS)
     training = transactions.where(F.col("date") < training_end)
-    model.replace(fit_effects(training, penalty=3, tolerance=0.1))
+    model.replace(fit_effects(training, penalty, tolerance))
 
     effects = model.read()
     later = transactions.where((F.col("status") == CLOSED) & (F.col("date") >= training_end))
@@ -137,18 +139,26 @@ def learn_expected_amounts(transactions: DataFrame, lake: Lake, training_end: st
     return scores.read()
 
 
-def rep_price_effects(spark: SparkSession, data_dir: str, penalty: float = 10) -> DataFrame:
+def rep_price_effects(spark: SparkSession, data_dir: str, penalty: float = 10, tolerance: float = 0.004) -> DataFrame:
     """A price index per rep and product: above 1 means larger deals, the other allowed for."""
     transactions = read_input(spark, data_dir, "sales_transactions")
-    effects = fit_effects(transactions.dropna(subset=["rep_id", "product_id"]), penalty, 0.004)
+    effects = fit_effects(transactions.dropna(subset=["rep_id", "product_id"]), penalty, tolerance)
     return effects.where(F.col("kind") != "mean").select(
         "kind", "key_value", "sales", F.exp("effect").alias("price_index")
     )
 
 
 def expected_amount_model(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, training_end: str = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    training_end: str = TRAINING_END,
+    penalty: float = 3,
+    tolerance: float = 0.02,
 ) -> DataFrame:
-    """The usual amount of each recent sale, for filling missing amounts and questioning odd ones."""
+    """The usual amount of each recent sale, for filling missing amounts and questioning odd ones.
+
+    Every effect is fitted to within `tolerance` on the log scale, or the job fails.
+    """
     transactions = read_input(spark, data_dir, "sales_transactions")
-    return learn_expected_amounts(transactions, Lake(spark, lake_dir), training_end)
+    return learn_expected_amounts(transactions, Lake(spark, lake_dir), training_end, penalty, tolerance)

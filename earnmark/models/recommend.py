@@ -6,6 +6,8 @@ co-occurrence counts or factor models it never forms product pairs or scores eve
 every product. All steps are linear in the number of distinct rep-product pairs.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +20,24 @@ from earnmark.operators.ordered import rows_before, scan_in_order
 from earnmark.scratch import materialize, scratch_scope
 from earnmark.sources.datasets import read_inputs
 
+log = logging.getLogger(__name__)
+
 SUGGESTIONS = "gold/product_suggestions"
 PAIR = ["rep_id", "product_id"]
 RANKS_PER_ROW = 4096
+MAX_PASSES = 10
+SETTLED_SHARE = 0.15
 
 
-def find_communities(pairs: DataFrame, passes: int) -> DataFrame:
+def find_communities(pairs: DataFrame, max_passes: int, settled: float) -> DataFrame:
     """Each rep's `community`, and its `partners`: the number of products that it has sold.
 
     Every product starts as its own community. Reps and products then take turns joining the one
     that most of their sales lead to. A vote counts less the more its giver sells overall, or the
     house account and the best seller would pull everyone together.
+
+    Passes end when no more than the share `settled` of the reps moves, or else, with a warning, after
+    `max_passes`.
     """
 
     def adopt(voters: DataFrame, voter: str, adopter: str) -> DataFrame:
@@ -48,8 +57,14 @@ def find_communities(pairs: DataFrame, passes: int) -> DataFrame:
 
     products = pairs.groupBy("product_id").agg(F.sum("n").alias("sales"))
     reps = adopt(products.withColumn("community", F.xxhash64("product_id")), "product_id", "rep_id")
-    for _ in range(passes):
+    for _ in range(max_passes):
+        before = reps.select("rep_id", F.col("community").alias("earlier"))
         reps = adopt(adopt(reps, "rep_id", "product_id"), "product_id", "rep_id")
+        moved = reps.join(before, "rep_id").agg(F.avg((F.col("community") != F.col("earlier")).cast("int")))
+        if (moved.first()[0] or 0) <= settled:
+            break
+    else:
+        log.warning("the communities had not settled after %d passes", max_passes)
     return reps.drop("sales")
 
 
@@ -111,7 +126,8 @@ def recommend_products(
     lake: Lake,
     training_end: str,
     top: int = 5,
-    passes: int = 3,
+    max_passes: int = MAX_PASSES,
+    settled: float = SETTLED_SHARE,
 ) -> DataFrame:
     """Suggest catalog products from the sales before `training_end`, and store the suggestions.
 
@@ -122,7 +138,7 @@ def recommend_products(
     sales = lookup(sales, products.select("product_id").distinct(), ["product_id"], "left_semi")
     early = F.col("date") < training_end
     pairs = materialize(sales.where(early).groupBy(*PAIR).agg(F.count("*").alias("n")))
-    candidates = materialize(unsold_candidates(pairs, find_communities(pairs, passes), top))
+    candidates = materialize(unsold_candidates(pairs, find_communities(pairs, max_passes, settled), top))
     suggestions = lake.table(SUGGESTIONS)
     suggested = suggestions.replace(best_candidates(candidates, top))
 
@@ -135,8 +151,13 @@ def recommend_products(
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, training_end: str = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    training_end: str = TRAINING_END,
+    max_passes: int = MAX_PASSES,
+    settled: float = SETTLED_SHARE,
 ) -> DataFrame:
     """Five catalog products for each rep that it has not sold yet, from what similar reps sell."""
     tables = read_inputs(spark, data_dir, "sales_transactions", "products")
-    return recommend_products(*tables, Lake(spark, lake_dir), training_end)
+    return recommend_products(*tables, Lake(spark, lake_dir), training_end, max_passes=max_passes, settled=settled)

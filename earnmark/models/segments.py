@@ -1,5 +1,6 @@
 """Segments of reps by how they sell, as a check on the tiers that they were given."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -14,9 +15,10 @@ from earnmark.scratch import materialize_and_measure
 from earnmark.session import concurrently
 from earnmark.sources.datasets import read_input
 
+log = logging.getLogger(__name__)
+
 SEGMENT_MODEL = "models/rep_segments"
 MIN_DEALS = 10
-REPS_PER_TASK = 500_000
 SEEDS = (1, 2, 3)
 
 _MODEL_COLUMNS = "feature string, mean double, deviation double, segment_means array<double>"
@@ -54,15 +56,17 @@ def _standardized(model: list[dict]) -> list[Column]:
     ]
 
 
-def _segment_means(points: DataFrame, segments: int) -> list[list[float]]:
+def _segment_means(points: DataFrame, segments: int, max_iterations: int) -> list[list[float]]:
     """The centres of the best of a few k-means runs, in ascending order."""
     points = points.persist()
     try:
-        runs = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.005) for seed in SEEDS)
+        runs = (KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=0.005) for seed in SEEDS)
         fits = concurrently(points.sparkSession, *(partial(run.fit, points) for run in runs))
         best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
     finally:
         points.unpersist()
+    if best.summary.numIter >= max_iterations:
+        log.warning("the segments had not converged after %d iterations", max_iterations)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
@@ -77,16 +81,18 @@ def assign_segments(reps: DataFrame, model: list[dict]) -> DataFrame:
     return reps.withColumn("segment", (F.array_position(choices, F.array_min(choices)) - 1).cast("int"))
 
 
-def segment_reps(transactions: DataFrame, lake: Lake, segments: int = 4) -> DataFrame:
+def segment_reps(
+    transactions: DataFrame, lake: Lake, segments: int = 4, max_iterations: int = 100, tasks: int = 8
+) -> DataFrame:
     """Cluster the reps on standardized features, and store the scaling and the segment means.
 
-    Segments are numbered from the lowest volume up. The reps are laid out by id before the fit, so
-    that a rerun starts from the same points whatever the order of the input.
+    Segments are numbered from the lowest volume up. The reps are laid out by id over a fixed number
+    of `tasks`, so that a rerun starts from the same points whatever the input's order or the
+    cluster's size. A fit that is still moving after `max_iterations` is kept, with a warning.
     """
     features = _features()
     reps, measured = materialize_and_measure(
         describe_reps(transactions),
-        rows=F.count("*"),
         **{f"mean_{name}": F.avg(value) for name, value in features.items()},
         **{f"deviation_{name}": F.round(F.stddev_pop(value), 12) for name, value in features.items()},
     )
@@ -95,12 +101,12 @@ def segment_reps(transactions: DataFrame, lake: Lake, segments: int = 4) -> Data
         for name in features
     ]
     points = (
-        reps.repartition(measured["rows"] // REPS_PER_TASK + 1, "rep_id")
+        reps.repartition(tasks, "rep_id")
         .sortWithinPartitions("rep_id")
         .select(array_to_vector(F.array(*_standardized(model))).alias("features"))
     )
     reps_differ = any(row["deviation"] for row in model)
-    centres = _segment_means(points, segments) if reps_differ else [[0.0] * len(model)]
+    centres = _segment_means(points, segments, max_iterations) if reps_differ else [[0.0] * len(model)]
     for index, row in enumerate(model):
         row["segment_means"] = [centre[index] for centre in centres]
     lake.table(SEGMENT_MODEL).replace(records_frame(lake.spark, model, _MODEL_COLUMNS))
@@ -108,8 +114,13 @@ def segment_reps(transactions: DataFrame, lake: Lake, segments: int = 4) -> Data
 
 
 def rep_segments(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, segments: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    segments: int = 4,
+    max_iterations: int = 100,
+    tasks: int = 8,
 ) -> DataFrame:
     """Group the reps into segments by volume, deal size and closing rate."""
     transactions = read_input(spark, data_dir, "sales_transactions")
-    return segment_reps(transactions, Lake(spark, lake_dir), segments)
+    return segment_reps(transactions, Lake(spark, lake_dir), segments, max_iterations, tasks)

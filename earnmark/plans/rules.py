@@ -9,7 +9,6 @@ from pyspark.sql.types import NumericType, StringType, StructType
 from earnmark.errors import EarnmarkError
 from earnmark.operators import checks
 from earnmark.operators.enrich import enrich_sales
-from earnmark.operators.frames import collect_settings
 from earnmark.sources.datasets import read_input, read_sales_tables
 
 # No Silver value has more places, or a greater magnitude, than these.
@@ -65,10 +64,11 @@ def compile_suite(rules: DataFrame | None, schema: StructType) -> list[checks.Ch
 
 
 def _compile_all(rules: DataFrame, schema: StructType) -> dict[int, checks.Check | None]:
-    rows = collect_settings(rules, "the rule table")
-    compiled = {rule.rule_id: compile_rule(rule, schema) for rule in rows}
-    if len(compiled) < len(rows):
-        raise EarnmarkError("the rule table repeats a rule_id")
+    compiled = {}
+    for rule in rules.toLocalIterator():
+        if rule.rule_id in compiled:
+            raise EarnmarkError("the rule table repeats a rule_id")
+        compiled[rule.rule_id] = compile_rule(rule, schema)
     return compiled
 
 

@@ -110,7 +110,7 @@ def test_win_probabilities_separate_later_wins_from_losses(spark, lake, folders,
 
 
 def test_expected_commission_is_close_to_what_the_decided_deals_earned(spark, lake, folders):
-    accrual.commission_due_forecast(spark, folders["medium"], lake.root)
+    closing.deal_close_model(spark, folders["medium"], lake.root)
     outcomes = closing.deal_outcomes(read_input(spark, folders["medium"], "txn_changes"))
     decided = lake.table(closing.WIN_PROBABILITIES).read().join(outcomes, "txn_id")
     tables = read_sales_tables(spark, folders["medium"])
@@ -129,6 +129,37 @@ def test_expected_commission_by_hand(spark):
     assert rows_of(expected) == [("SUR", date(2024, 1, 1), 2, 1, 14, 7, 5)]
 
 
+def test_only_deals_that_are_still_open_accrue_commission(spark, tmp_path):
+    deal = {"day": date(2024, 9, 2), "status": "pending"}
+    changes = [
+        change(1, "delete", "lost", datetime(2024, 9, 10)),
+        change(2, "update", "won", datetime(2024, 9, 20), day=deal["day"]),
+        change(3, "insert", "opened", datetime(2024, 9, 2), amount=1000.0, **deal),
+    ]
+    sales = [sale(txn_id, **deal) for txn_id in ("lost", "won", "open")]
+    folder = write_tables(
+        tmp_path, sales_transactions=sales, txn_changes=changes, sales_reps=[rep()], products=[product()]
+    )
+    for as_of, expected in ((None, (2, 17.6)), ("2024-09-19", (3, 19.2))):
+        due = accrual.commission_due_forecast(spark, folder, as_of=as_of)
+        assert rows_of(due, "deals", "potential_commission") == [expected]
+
+
+def test_a_large_account_that_misbehaves_a_little_ranks_first(spark):
+    rng = np.random.default_rng(1)
+    rows = [(f"R{n}", 400, 0.0, 0.1, *(rng.binomial(400, 0.04, 3) / 400), 1) for n in range(2000)]
+    rates = ", ".join(f"{name} double" for name in anomalies.RATES)
+    columns = f"rep_id string, sales long, deal_size double, size_variance double, {rates}, peer_rate int"
+    behaviour = frame(spark, [*rows, ("house", 200_000, 0.0, 0.1, 0.04, 0.06, 0.04, 1)], columns)
+    ranking = anomalies.rank_unusual_reps(behaviour, anomalies.learn_norms(behaviour))
+    assert rows_of(ranking.where("position = 1"), "rep_id", "main_signal") == [("house", "refund_rate")]
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, folders, caplog):
+    segments.rep_segments(spark, folders["small"], max_iterations=1)
+    assert "had not converged after 1 iterations" in caplog.text
+
+
 def test_without_losses_to_learn_from_every_deal_has_even_odds(spark, tmp_path):
     deals = [sale("old", status="pending"), sale("new", None, None, None, SPLIT, "pending")]
     folder = write_tables(tmp_path, sales_transactions=deals, txn_changes=[change(1, "update", "old")])

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from earnmark.errors import MissingInput
-from earnmark.operators.checks import evaluate, silver_checks, with_failed_checks
+from earnmark.operators.checks import CHECKS_PER_SCAN, evaluate, silver_checks, with_failed_checks
 from earnmark.plans import quality
 from earnmark.plans.rules import apply_rules
 from earnmark.plans.transform import write_silver
@@ -103,3 +103,9 @@ def test_a_held_month_keeps_what_was_published_before(lake):
     assert rows_of(verdicts) == [(JANUARY, 1, 1, 3, False), (FEBRUARY, 1, 0, 0, True)]
     published = lake.monthly(quality.MONTHLY_GOLD).read()
     assert rows_of(published, "month", "total_sales") == [(JANUARY, 100), (FEBRUARY, 70)]
+
+
+def test_a_long_suite_is_evaluated_in_several_scans(spark):
+    rules = [(bound, "between", "id", None, None, float(bound), None) for bound in range(CHECKS_PER_SCAN + 30)]
+    outcomes = apply_rules(spark.range(250), frame(spark, rules, QUALITY_RULES))
+    assert rows_of(outcomes, "rule_id", "unexpected_count") == [(rule[0], 249 - rule[0]) for rule in rules]
