@@ -15,13 +15,21 @@ from earnmark import files
 from earnmark.functions.text import csv_fields, empty_to_null, iso_date, matches_wholly
 from earnmark.operators.joins import lookup
 from earnmark.schemas import REFUSED_LINES, TRANSACTIONS
-from earnmark.scratch import materialize
+from earnmark.scratch import materialize, materialize_and_measure
 
 COLUMNS = tuple(TRANSACTIONS.names)
 HEADER = ",".join(COLUMNS)
 AMOUNT_PATTERN = r"-?[0-9]{1,10}([.][0-9]{1,2})?"
 ACCEPTED = "ok"
 
+_FILE_LOTS = 1 << 16
+# Lines of this form are sure to be accepted. Others, such as a 29 February, need the full parse.
+_PLAIN_TEXT = r'(?:"[^"]*+"|[^",]*+)'
+_COMMON_DAY = r"[12][0-9]{3}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_PLAINLY_SOUND = ",".join(
+    [*[_PLAIN_TEXT] * 3, *(f'(?:{value}|"{value}")?' for value in (AMOUNT_PATTERN, _COMMON_DAY)), _PLAIN_TEXT]
+)
+
 
 class ParsedExport(NamedTuple):
     """An export's lines, except empty ones and proper headers, in two parts.
@@ -56,20 +64,31 @@ class CsvExport:
         return _with_origin(reader.text(self.location, recursiveFileLookup=True))
 
     def parse(self, text: DataFrame) -> ParsedExport:
-        """Judge the raw text of these files.
+        """Judge the raw text of these files, storing none of it but the doubtful lines.
 
-        Only refused lines are numbered, and only files without a header are looked up. Both are
-        normally few, so the records reach their table without a shuffle, from any number of files.
+        A first pass only screens the lines, noting each block's size and header and setting aside,
+        with their numbers, those that are not plainly sound. The records are then parsed once on the
+        way to their table, without a shuffle, from any number of files.
         """
-        stored, blocks = _store_blocks(text)
-        headless = blocks.where((F.col("block") == 0) & ~F.col("starts_with_header")).select("path")
-        judged = _judge(_split(stored, headless)).withColumn("file_name", self._file_name())
+        doubtful, blocks = _survey(text, ~matches_wholly(F.col("line"), _PLAINLY_SOUND))
+        headless, measured = materialize_and_measure(
+            blocks.where((F.col("block") == 0) & ~F.col("starts_with_header")).select("path"),
+            lots=F.collect_set(_file_lot()),
+        )
+        if measured["lots"]:
+            # Every line of these files is refused. The filter spares most other files a further read.
+            in_lots = text.where(_file_lot().isin(measured["lots"]))
+            whole_files = lookup(_survey(in_lots, F.lit(True))[0], headless, ["path"], "left_semi")
+            doubtful = lookup(doubtful, headless, ["path"], "left_anti").unionByName(whole_files)
+        judged, judged_doubtful = (
+            _judge(_split(lines, headless)).withColumn("file_name", self._file_name()) for lines in (text, doubtful)
+        )
         records = judged.where(F.col("verdict") == ACCEPTED).select("file_name", *COLUMNS)
-        return ParsedExport(records, _refused(_number(judged, blocks)))
+        return ParsedExport(records, _refused(judged_doubtful))
 
     def archive(self, text: DataFrame) -> DataFrame:
         """The raw text of these files as the table of numbered lines that the file audits take."""
-        lines = _number(*_store_blocks(text))
+        lines, _ = _survey(text, F.lit(True))
         return lines.select(self._file_name().alias("file_name"), "line_no", "line")
 
     def _file_name(self) -> Column:
@@ -87,7 +106,7 @@ def is_header() -> Column:
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add `has_header`, about the line's file, and `fields`, null unless there are exactly six."""
     export_files = lines.groupBy("file_name").agg(F.bool_or(is_header()).alias("has_header"))
-    return _split(lines, export_files.where(~F.col("has_header")).select("file_name"))
+    return _split(lines, materialize(export_files.where(~F.col("has_header")).select("file_name")))
 
 
 def parse_lines(lines: DataFrame) -> ParsedExport:
@@ -105,36 +124,44 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _store_blocks(text: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The text with row ids, and one row per block of a file.
+def _file_lot() -> Column:
+    """One of a bounded number of lots, by which any set of files can be named in a filter."""
+    return F.pmod(F.xxhash64("path"), F.lit(_FILE_LOTS))
+
+
+def _survey(text: DataFrame, wanted: Column) -> tuple[DataFrame, DataFrame]:
+    """In one pass, the `wanted` lines with their `line_no`, and one row per block of a file.
 
     Row ids rise by one within a block, so a line's number is its id plus a `shift` that follows
-    from the sizes of the blocks before; no file is brought together in one task. The ids are
-    stored because a second read might cut the files differently.
+    from the sizes of the blocks before; no file is brought together in one task.
     """
-    stored = materialize(text.withColumn("row", F.monotonically_increasing_id()))
-    header_row = F.min(F.when(F.col("line") == HEADER, F.col("row")))
+    stretches = materialize(
+        text.withColumn("row", F.monotonically_increasing_id())
+        .groupBy("path", "block", *(F.when(wanted, F.col(name)).alias(f"kept_{name}") for name in ("row", "line")))
+        .agg(
+            F.min("row").alias("first_row"),
+            F.max("row").alias("last_row"),
+            F.min(F.when(F.col("line") == HEADER, F.col("row"))).alias("header_row"),
+        )
+    )
     last_line = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
     blocks = (
-        stored.groupBy("path", "block")
+        stretches.groupBy("path", "block")
         .agg(
-            F.count("*").alias("lines"),
-            F.max("row").alias("last_row"),
-            header_row.eqNullSafe(F.min("row")).alias("starts_with_header"),
+            (F.max("last_row") - F.min("first_row") + 1).alias("lines"),
+            F.max("last_row").alias("last_row"),
+            F.min("header_row").eqNullSafe(F.min("first_row")).alias("starts_with_header"),
         )
         .withColumn("shift", last_line - F.col("last_row"))
     )
-    return stored, materialize(blocks)
-
-
-def _number(stored: DataFrame, blocks: DataFrame) -> DataFrame:
     # A block is at most one input partition, so this join has no hot key.
-    placed = stored.join(blocks, ["path", "block"])
-    return placed.withColumn("line_no", F.col("row") + F.col("shift"))
+    placed = stretches.where(F.col("kept_row").isNotNull()).join(blocks, ["path", "block"])
+    line_no = (F.col("kept_row") + F.col("shift")).alias("line_no")
+    return placed.select("path", line_no, F.col("kept_line").alias("line")), blocks
 
 
 def _split(lines: DataFrame, headless_files: DataFrame) -> DataFrame:
-    marked = materialize(headless_files).withColumn("headless", F.lit(True))
+    marked = headless_files.withColumn("headless", F.lit(True))
     # Exploding a one-element array keeps later filters from copying, and repeating, the split.
     fields = F.explode(F.array(csv_fields(F.col("line"), len(COLUMNS))))
     return lookup(lines, marked, headless_files.columns).select(

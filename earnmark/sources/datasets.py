@@ -1,6 +1,6 @@
 """Input tables in files or in a catalog, read against their declared schemas."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
 from pyspark.errors import AnalysisException
@@ -38,6 +38,11 @@ def require(*sources: Source) -> None:
         raise MissingInput(f"missing input: {', '.join(absent)}")
 
 
+def strictly(source: Source) -> Source:
+    """The source, refusing undeclared columns even if it would pass over them for a query."""
+    return replace(source, allow_extra=False) if hasattr(source, "allow_extra") else source
+
+
 def read_all(*sources: Source) -> list[DataFrame]:
     """Read several sources, having made sure that every one exists."""
     require(*sources)
@@ -70,6 +75,7 @@ class CatalogSource:
     spark: SparkSession
     location: str
     schema: StructType
+    allow_extra: bool = True
 
     def exists(self) -> bool:
         """Whether the catalog is configured and holds the table."""
@@ -79,8 +85,8 @@ class CatalogSource:
             return False
 
     def read(self) -> DataFrame:
-        """The declared columns of the table, which may have others."""
-        return conform(self.spark.table(self.location), self.schema, self.location, allow_extra=True)
+        """The declared columns of the table. Others need `allow_extra`."""
+        return conform(self.spark.table(self.location), self.schema, self.location, self.allow_extra)
 
 
 class SalesSources(NamedTuple):

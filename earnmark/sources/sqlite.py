@@ -33,6 +33,7 @@ class SqliteSource:
     table: str = "sales_reps"
     schema: StructType = REPS
     readers: int = 8
+    allow_extra: bool = True
 
     @property
     def location(self) -> str:
@@ -51,15 +52,17 @@ class SqliteSource:
             return False
 
     def read(self) -> DataFrame:
-        """The declared columns, matched without regard to case. The table may have others.
+        """The declared columns, matched without regard to case. Others need `allow_extra`.
 
         SQLite lets any column hold any value. One that the declared type cannot hold exactly fails
         the read instead of being altered.
         """
         columns = self._columns()
-        missing = [f"missing column {name}" for name in self.schema.names if name not in columns]
-        if missing:
-            raise SchemaMismatch(f"{self.location}: {'; '.join(missing)}")
+        problems = [f"missing column {name}" for name in self.schema.names if name not in columns]
+        if not self.allow_extra:
+            problems += [f"extra column {name}" for name in sorted(columns.difference(self.schema.names))]
+        if problems:
+            raise SchemaMismatch(f"{self.location}: {'; '.join(problems)}")
         first_id, id_count = self._row_ids()
         uri, readers, arrow_schema = self._uri, self.readers, to_arrow_schema(self.schema)
         names = ", ".join(map(_quoted, self.schema.names))

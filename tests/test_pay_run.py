@@ -284,3 +284,10 @@ def test_any_query_can_be_listed_and_run_with_settings(command, capsys):
     assert main(["list"]) == 0 and "bonus_pool_allocation" in capsys.readouterr().out
     status, result = command("query bonus_pool_allocation --data DATA --set pool_cents=7")
     assert (status, result["preview"]) == (0, [{"rep_id": "R1", "sales_cents": 20000, "bonus_cents": 7}])
+
+
+def test_an_extra_column_in_the_personnel_database_stops_the_ingest(command, lake, data):
+    with closing(sqlite3.connect(f"{data}/hr.db")) as database:
+        database.execute("CREATE TABLE sales_reps (rep_id, name, region, tier, quota, salary)")
+    status, message = command("ingest --csv DATA/export.csv --sqlite DATA/hr.db --products DATA/products.parquet")
+    assert status == 1 and "extra column salary" in message and not Path(lake.root).exists()

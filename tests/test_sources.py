@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from earnmark.errors import MissingInput, SchemaMismatch
 from earnmark.plans.ingest import land_reps
 from earnmark.schemas import EXPORT_LINES, REPS, conform
+from earnmark.scratch import materialize
+from earnmark.sources import csv_export
 from earnmark.sources.csv_export import HEADER, CsvExport, parse_lines
 from earnmark.sources.datasets import CatalogSource, FileSource, read_sales_tables
 from earnmark.sources.relational import RelationalSource
@@ -93,6 +95,17 @@ def test_records_are_not_shuffled_even_if_the_files_are_too_many_to_broadcast(sp
     assert "hashpartitioning" in plan_of(refused)
 
 
+def test_only_doubtful_lines_are_stored_on_the_way(spark, tmp_path, monkeypatch):
+    days = [f"{year}-{month:02d}-{day:02d}" for year in (2023, 2024) for month in range(14) for day in range(33)]
+    (tmp_path / "days.csv").write_text("\n".join([HEADER, *(f'T,"R",P,"1.5",{day},closed' for day in days)]))
+    stored = []
+    monkeypatch.setattr(csv_export, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    export = CsvExport(spark, str(tmp_path))
+    records, refused = export.parse(export.read())
+    assert (records.count(), refused.count()) == (731, len(days) - 731)
+    assert sum(rows.count() for rows in stored) == refused.count() + 3
+
+
 def test_a_broken_line_never_affects_the_next(spark):
     verdicts = {
         'T,"open,P,1,2024-01-02,closed': "bad_shape",
