@@ -7,6 +7,8 @@ A file ending in `_core` states only the columns of its query that do not vary f
 
 from pathlib import Path
 
+from earnmark.queries import PACKAGES
+
 _PACKAGE = Path(__file__).parent
 
 
@@ -17,4 +19,5 @@ def with_shared_tables(statement: str) -> str:
 
 def sql_definitions(root: Path = _PACKAGE) -> dict[str, str]:
     """Every statement below `root` by name, ready to run over views of the input tables."""
-    return {path.stem: with_shared_tables(path.read_text()) for path in sorted(root.glob("*/sql/*.sql"))}
+    paths = (path for package in ("sources", *PACKAGES) for path in sorted(root.glob(f"{package}/sql/*.sql")))
+    return {path.stem: with_shared_tables(path.read_text()) for path in paths}
