@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -57,6 +58,8 @@ class UnigramModel:
         moves = np.array([state_of[prefix[:-1]] << _CHAR_BITS | ord(prefix[-1]) for prefix in prefixes[1:]])
         order = np.argsort(moves)
         self._moves, self._targets = moves[order], order + 1
+        pairs = {ord(prefix[-2]) << _CHAR_BITS | ord(prefix[-1]) for prefix in prefixes if len(prefix) > 1}
+        self._joined_pairs = pa.array(pairs, pa.int64())
         # The extra last entry serves state -1, from which no piece can be completed.
         self._state_scores = np.array([*(self.scores.get(prefix, -np.inf) for prefix in prefixes), -np.inf])
 
@@ -72,15 +75,27 @@ class UnigramModel:
         return [np.diff(offsets), np.diff(running[offsets])]
 
     def terminal_counts(self, pretokens: Sequence[str]) -> np.ndarray:
-        """The number of tokens in the best segmentation of each pre-token.
+        """The number of tokens in the best segmentation of each non-empty pre-token.
+
+        Between two characters that no piece joins, the segmentation starts afresh. Cutting there
+        keeps the trie shallow even for scripts that are written without spaces.
+        """
+        chars, lengths = code_points(pretokens)
+        offsets = offsets_of(lengths)
+        is_cut = np.ones(len(chars) + 1, bool)
+        is_cut[1:-1] = pc.invert(pc.is_in(chars[:-1].astype(np.int64) << _CHAR_BITS | chars[1:], self._joined_pairs))
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return np.diff(offsets_of(self._walk_trie(chars, cuts))[np.searchsorted(cuts, offsets)])
+
+    def _walk_trie(self, chars: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The count stored at the terminal node of each stretch of characters.
 
         The trie grows one level at a time. A node has a column for every piece that may be under
         way there: how far it has come (`states`), and the score and count where it began.
         """
-        chars, lengths = code_points(pretokens)
-        starts = offsets_of(lengths)
-        terminal = np.zeros(len(pretokens), np.int64)
-        walking = np.flatnonzero(lengths)
+        lengths = np.diff(starts)
+        terminal, walking = np.zeros_like(lengths), np.arange(len(lengths))
         node = np.zeros(len(walking), np.int64)
         states, scores, counts = np.zeros((1, 1), np.int64), np.zeros((1, 1)), np.zeros((1, 1), np.int64)
         for depth in range(lengths.max(initial=0)):

@@ -8,6 +8,18 @@ from earnmark.llm.definitions import sql_definitions
 from tests.llm.support import TABLES, write_corpus
 from tests.support import assert_same_rows, rows_of
 
+ROW_BY_ROW = [
+    queries.token_counts,
+    queries.jaccard_groups,
+    queries.source_mix,
+    queries.bpe_round_trip,
+    queries.personal_data_spans,
+    queries.embedding_duplicates,
+    queries.toxicity_scores,
+    queries.license_scan,
+    queries.balanced_shards,
+]
+
 
 @pytest.mark.parametrize("name", sql_definitions())
 def test_query_returns_what_its_sql_states(spark, folders, name):
@@ -20,20 +32,13 @@ def test_query_returns_what_its_sql_states(spark, folders, name):
         assert_same_rows(rows_of(result), expected.fetchall())
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.token_counts,
-        queries.jaccard_groups,
-        queries.source_mix,
-        queries.bpe_round_trip,
-        queries.personal_data_spans,
-        queries.embedding_duplicates,
-        queries.toxicity_scores,
-        queries.license_scan,
-        queries.balanced_shards,
-        queries.nearest_neighbours,
-    ],
-)
+@pytest.mark.parametrize("query", [*ROW_BY_ROW, queries.nearest_neighbours])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("query", ROW_BY_ROW)
+def test_rows_that_hold_nothing_but_an_id_each_get_a_result(spark, tmp_path, query):
+    bare = [(1,), (2,)]
+    result = query(spark, write_corpus(tmp_path, documents=bare, labels=bare, embeddings=bare))
+    assert [row[:1] for row in rows_of(result)] == bare

@@ -30,14 +30,15 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(spark_at_scale, f
 
 
 def test_a_group_too_large_for_any_shard_is_split(spark):
-    records = sharding.measure_records(documents(spark, ["copy"] * 2000 + [f"{n:04d}" for n in range(4000)]))
+    texts = ["copy"] * 2000 + [f"{n:04d}" for n in range(4000)]
+    records = sharding.measure_records(documents(spark, texts).repartition(2))
     sizes = loads(sharding.assign_shards(records, sharding.plan_slots(records, 10)))
     assert max(sizes) < 1.02 * min(sizes)
 
 
 @pytest.mark.parametrize("shards", [7, 9])
 def test_rebalancing_moves_little_and_keeps_earlier_versions(spark, tmp_path, shards):
-    records = sharding.measure_records(documents(spark, [f"text {n}" for n in range(6000)]))
+    records = sharding.measure_records(documents(spark, [f"text {n}" for n in range(6000)]).repartition(2))
     maps = sharding.SlotMapStore(spark, str(tmp_path))
     maps.save(sharding.plan_slots(records, 8))
     maps.save(sharding.rebalance(records, maps.load(), shards))
