@@ -1,5 +1,7 @@
 """Intermediate results on shared storage, where they outlive the executors that made them."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,7 +30,9 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise EarnmarkError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="earnmark-"))
+    own_folder = tempfile.mkdtemp(prefix="earnmark-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
