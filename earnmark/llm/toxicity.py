@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import annotate
-from earnmark.llm.steps import TEXT_KEY, store, text_key, unused_name
+from earnmark.llm.steps import TEXT_KEY, store, store_and_measure, text_key, unused_name
 from earnmark.llm.toxicity_model import NetworkSettings, ToxicityModel, fit
 
 
@@ -25,17 +25,21 @@ def train_toxicity(
     """Fit the network on a bounded sample of the documents that `labels` mark as `toxic` 0 or 1.
 
     For each label the sample holds at most `texts_per_label` distinct whole texts and
-    `bytes_per_label` bytes, chosen by a hash of the text, so reruns agree. Rows without id, text or
-    label teach nothing, and a text with conflicting labels counts as toxic.
+    `bytes_per_label` bytes, chosen by a hash of the text, so reruns agree. Scores are corrected
+    for the labels' different shares in the sample. Rows without id, text or label teach nothing,
+    and a text with conflicting labels counts as toxic.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     sizes = docs.select("doc_id", text_key(), F.octet_length("text").alias("bytes"))
     labelled = sizes.where(F.col("bytes").between(1, bytes_per_label)).join(marks, "doc_id")
+    distinct, totals = store_and_measure(
+        labelled.groupBy(TEXT_KEY, "bytes").agg(F.max("toxic").alias("toxic")),
+        clean=F.count_if(F.col("toxic") == 0),
+        toxic=F.count_if(F.col("toxic") == 1),
+    )
     in_turn = Window.partitionBy("toxic").orderBy(TEXT_KEY)
     chosen = store(
-        labelled.groupBy(TEXT_KEY, "bytes")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("turn", F.row_number().over(in_turn))
+        distinct.withColumn("turn", F.row_number().over(in_turn))
         .where(F.col("turn") <= texts_per_label)
         .withColumn("running_bytes", F.sum("bytes").over(in_turn))
         .where(F.col("running_bytes") <= bytes_per_label)
@@ -43,7 +47,9 @@ def train_toxicity(
     )
     texts = docs.select("text", text_key()).join(F.broadcast(chosen), TEXT_KEY)
     sample = texts.distinct().toArrow().sort_by(TEXT_KEY)
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, settings)
+    is_toxic = sample["toxic"].to_numpy() == 1
+    odds = (totals["toxic"] + 1) / (totals["clean"] + 1) * (sum(~is_toxic) + 1) / (sum(is_toxic) + 1)
+    return fit(sample["text"].combine_chunks(), is_toxic, settings, odds)
 
 
 def score_toxicity(

@@ -135,8 +135,13 @@ def _sum_rows(places: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.column_stack([np.bincount(places, column, count) for column in rows.T]).astype(rows.dtype)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings = NetworkSettings()) -> ToxicityModel:
-    """Train on whole texts with boolean labels. Without any example, every text scores near 0."""
+def fit(
+    texts: pa.Array, labels: np.ndarray, settings: NetworkSettings = NetworkSettings(), odds: float = 1.0
+) -> ToxicityModel:
+    """Train on whole texts with boolean labels. Without any example, every text scores near 0.
+
+    `odds` is the factor by which the odds of a toxic text in the corpus exceed those among `texts`.
+    """
     random = np.random.default_rng(settings.seed)
     reading = Reading(texts, settings)
     usable = _one_of_each_copy(reading)
@@ -160,6 +165,7 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings = Network
             any_window = first_windows[drawn] + random.integers(reading.window_counts[usable[drawn]])
             chosen = np.where(marks | (random.random(settings.batch) < 0.5), worst[drawn], any_window)
             optimizer.step(model.gradients(reading, chosen, marks), settings.rate * (1 - epoch / settings.epochs))
+    weights["bias"] += np.log(odds)
     return model
 
 

@@ -60,7 +60,7 @@ def test_odd_rows_get_a_score_and_only_toxic_ones_are_dropped(spark, model):
 
 
 def test_the_sample_is_bounded_for_each_label_and_holds_each_text_once(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, labels, settings: list(zip(texts.to_pylist(), labels)))
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels, *rest: list(zip(texts.to_pylist(), labels)))
     docs = documents(spark, [f"{n % 60:02d}" * (1 + 4 * (n % 2)) for n in range(200)])
     labels = frame(spark, [(n, None, n % 2) for n in range(200)] * 2, TABLES["labels"])
     sample = toxicity.train_toxicity(docs, labels, texts_per_label=20, bytes_per_label=70)
