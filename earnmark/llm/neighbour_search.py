@@ -93,7 +93,8 @@ class NeighbourIndex:
             own = own.sort_by("query_id")
             askers = np.searchsorted(own["query_id"].to_numpy(), flat_values(seen["askers"]))
             rows = owners_of(list_lengths(seen["askers"]))
-            measured = _distances(as_matrix(own["vector"], dimensions), askers, as_matrix(seen["vector"], dimensions), rows)
+            queries, vectors = as_matrix(own["vector"], dimensions), as_matrix(seen["vector"], dimensions)
+            measured = _distances(queries, askers, vectors, rows)
             holders = owners_of(list_lengths(own["beam"]))
             owners = np.concatenate([holders, askers])
             ids = np.concatenate([flat_values(own["beam"]), seen["point"].to_numpy()[rows]])
@@ -124,7 +125,8 @@ class NeighbourIndex:
                 for asker, query_id in enumerate(query_ids):
                     scores = _distances(queries, np.full(len(ids), asker), matrix, np.arange(len(ids)))
                     near = np.flatnonzero(scores <= np.sort(scores)[:count][-1])
-                    yield pa.record_batch({"query_id": np.full(len(near), query_id), "point": ids[near], "score": scores[near]})
+                    askers = np.full(len(near), query_id)
+                    yield pa.record_batch({"query_id": askers, "point": ids[near], "score": scores[near]})
 
         return store(self.points.table.mapInArrow(scan, "query_id long, point long, score double"))
 

@@ -56,7 +56,8 @@ def find_mentions(text: str) -> list[Mention]:
     mentions, ruled = [], bytearray(len(text))
     for kind, start, end, passes in _rule_matches(text):
         patterns = _patterns(text, start, end, "address" if kind == "email" else "number")
-        mentions.append(Mention(start, end, kind if passes else None, not passes, instance_of(text[start:end]), patterns))
+        instance = instance_of(text[start:end])
+        mentions.append(Mention(start, end, kind if passes else None, not passes, instance, patterns))
         ruled[start:end] = b"\1" * (end - start)
     for match in _IDENTIFIER.finditer(text):
         if ruled.find(1, *match.span()) < 0:

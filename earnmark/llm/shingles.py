@@ -26,6 +26,7 @@ _ROW_BYTES = 64
 # Counts are ranked on a logarithmic scale, so that a rank and a 55-bit hash fit one integer.
 _RANKS_PER_DOUBLING = 6
 _HASH_BITS = 55
+_MESSAGE = "bucket long, asker long, fingerprints binary"
 
 
 def ranked_shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -48,8 +49,8 @@ def ranked_shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def rank(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _rank_block(block, answers, width, buckets, percent)
 
-    counts = by_block.applyInArrow(count, "bucket long, asker long, fingerprints binary, counts binary")
-    answers = counts.groupBy("bucket").applyInArrow(_answer, "bucket long, asker long, fingerprints binary, ranks binary")
+    counts = by_block.applyInArrow(count, f"{_MESSAGE}, counts binary")
+    answers = counts.groupBy("bucket").applyInArrow(_answer, f"{_MESSAGE}, ranks binary")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return by_block.cogroup(answers.groupBy("asker")).applyInArrow(
         rank, f"doc_id {id_type}, {TEXT_KEY} long, size long, shared array<long>, digest binary"

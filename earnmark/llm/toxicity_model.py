@@ -189,7 +189,9 @@ def _one_of_each_copy(reading: Reading) -> np.ndarray:
     return worded[is_first]
 
 
-def _vocabulary(reading: Reading, labels: np.ndarray, usable: np.ndarray, size: int) -> tuple[dict[str, int], np.ndarray]:
+def _vocabulary(
+    reading: Reading, labels: np.ndarray, usable: np.ndarray, size: int
+) -> tuple[dict[str, int], np.ndarray]:
     """The words that get an embedding of their own, and how strongly each leans to toxic texts.
 
     The leaning is the lower end of a confidence interval for the share of toxic texts among those

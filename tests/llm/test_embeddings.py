@@ -63,7 +63,7 @@ def test_recall_is_high_and_scores_are_exact_among_copies_and_unusable_rows(spar
     for query in range(0, 3998, 100):
         listed = [(score, vec_id) for query_id, _, vec_id, score in found if query_id == query]
         assert listed == sorted(listed)
-        assert [s for s, _ in listed] == pytest.approx([math.dist(vectors[query], vectors[n]) for _, n in listed], 1e-12)
+        assert all(score == pytest.approx(math.dist(vectors[query], vectors[n]), 1e-12) for score, n in listed)
         hits += len({n for _, n in listed} & {n for _, n in true_neighbours(vectors, vectors[query], query)})
     assert hits >= 0.95 * len(found)
 

@@ -55,7 +55,7 @@ def test_the_mix_repeats_rows_as_planned_even_if_they_repeat_or_lack_an_id(spark
     docs = with_clashing_columns(frame(spark, [*rows, (3, "e f g h", None, "spam", 7)], TABLES["documents"]))
     recipe = Recipe(named_weights({"web": 1, None: 1}), volume=1.125)
     mixed = mix_sources(docs, recipe)
-    planned = [(doc_id,) for doc_id, copies in rows_of(plan_mix(docs, recipe), "doc_id", "copies") for _ in range(copies)]
+    planned = [(n,) for n, copies in rows_of(plan_mix(docs, recipe), "doc_id", "copies") for _ in range(copies)]
     assert rows_of(mixed, "doc_id") == planned and len(planned) == 9
     assert mixed.columns == docs.columns and set(rows_of(mixed, "copies", "turn")) == {("mine", "mine")}
     assert "Python" not in plan_of(mixed)

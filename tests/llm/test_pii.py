@@ -53,7 +53,7 @@ def test_a_megabyte_of_near_misses_is_scanned_at_once(unit):
 
 def test_counts_and_digests_follow_the_rules_and_clean_texts_stay_unmarked(spark_at_scale, folders, tmp_path):
     texts = [row["text"] for row in read_rows(folders["medium"], "documents")]
-    texts += [*ODD_TEXTS[:5], *ODD_TEXTS[6:], "🙂 4111111111111111@example.com 10.0.0.1@example.org +0 000 000 000 000"]
+    texts += [*ODD_TEXTS, "🙂 4111111111111111@example.com 10.0.0.1@example.org +0 000 000 000 000"]
     folder = write_corpus(tmp_path, documents=[(n, text, None, None, None) for n, text in enumerate(texts)])
     expected = []
     for number, spans in enumerate(by_rules(text or "") for text in texts):

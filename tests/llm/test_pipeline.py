@@ -22,7 +22,8 @@ def test_every_decision_takes_effect(spark, folders, tmp_path):
     fates = Counter((row["toxic"], row["doc_id"] in kept) for row in read_rows(folders["medium"], "labels"))
     assert fates[1, False] > 5 * fates[1, True] and fates[0, True] > 30 * fates[0, False]
 
-    assert len({row["text"] for row in civil}) > len({row["text"] for row in distinct}) == len(distinct) > 0.7 * len(civil)
+    assert len({row["text"] for row in civil}) > len({row["text"] for row in distinct}) == len(distinct)
+    assert len(distinct) > 0.7 * len(civil)
     before, after = ({row["doc_id"]: row["text"] for row in rows} for rows in (distinct, redacted))
     assert before.keys() == after.keys() and any("@" in text for text in before.values())
     assert not any("@" in text for text in after.values())
