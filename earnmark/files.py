@@ -58,7 +58,7 @@ def move_once(spark: SparkSession, source: str, target: str) -> None:
     system, target_path = _resolve(spark, target)
     if not system.exists(target_path):
         system.mkdirs(target_path.getParent())
-        if not system.rename(_resolve(spark, source)[1], target_path):
+        if not system.rename(_resolve(spark, source)[1], target_path) and not system.exists(target_path):
             raise OSError(f"cannot rename {source} to {target}")
 
 

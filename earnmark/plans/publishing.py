@@ -85,10 +85,10 @@ def register_tables(lake: Lake, prefix: str = "") -> dict[str, Table]:
         home = location.rpartition("/")[0].replace("'", r"\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.partition('.')[0]}` LOCATION '{home}'")
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        rows = table.read()
+        rows, file_format = table.read(), table.manifest().file_format
         shown = rows.select(*present_gold(rows).columns) if table is lake.gold else rows
         # Buckets come and go as the table grows, so they are listed when it is read, not registered.
-        spark.catalog.createTable(name, location, table.manifest().file_format, shown.schema, recursiveFileLookup="true")
+        spark.catalog.createTable(name, location, file_format, shown.schema, recursiveFileLookup="true")
     return named
 
 
