@@ -9,7 +9,7 @@ from earnmark.operators.joins import lookup
 from earnmark.operators.quantiles import at_fraction, values_at_positions
 from earnmark.operators.spread import measure_spread
 from earnmark.operators.totals import GOLD_KEYS, gold_totals, rep_totals
-from earnmark.scratch import materialize
+from earnmark.scratch import keeping_only_result, materialize
 from earnmark.sources.datasets import read_sales_tables
 
 
@@ -61,6 +61,7 @@ def clip_outlying_reps(commissions: DataFrame, deviations: float = 3) -> DataFra
     return totals.withColumns({"removed_in_round": removed_in, "is_outlier": removed_in.isNotNull()})
 
 
+@keeping_only_result
 def find_outlying_sales(silver: DataFrame, reach: int = 3) -> DataFrame:
     """Sales whose commission is over `reach` interquartile ranges outside their peers' quartiles.
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import as_doubles
 from earnmark.functions.periods import month_of
 from earnmark.operators.enrich import closed_sales
-from earnmark.scratch import materialize
 from earnmark.sources.datasets import read_input
 
 
@@ -15,19 +14,21 @@ def draw_deals(transactions: DataFrame, per_month: int, seed: int) -> DataFrame:
 
     A deal's lot is a seeded hash of its month and id, so neither row order nor repeated rows affect
     the draw. Every task passes on only its `per_month` lowest lots of a month. `weight` is the
-    number of deals that a drawn one stands for.
+    number of deals that a drawn one stands for. Only ids are shuffled, and the drawn ones, at most
+    `per_month` for each month of the calendar, are broadcast to fetch their amounts.
     """
-    deals = materialize(
-        closed_sales(transactions)
-        .dropna(subset=["txn_id", "date"])
-        .groupBy(month_of("date").alias("month"), "txn_id")
-        .agg(F.sum("amount").alias("amount"))
-    )
+    sales = closed_sales(transactions).dropna(subset=["txn_id", "date"]).withColumn("month", month_of("date"))
+    deals = sales.select("month", "txn_id").distinct()
     lottery = Window.partitionBy("month").orderBy(F.xxhash64(F.lit(seed), "month", "txn_id"), "txn_id")
     drawn = deals.withColumn("place", F.row_number().over(lottery)).where(F.col("place") <= per_month)
     sizes = deals.groupBy("month").agg(F.count("*").alias("month_deals"))
     weight = F.col("month_deals") / F.least("month_deals", F.lit(per_month))
-    return drawn.drop("place").join(sizes, "month").withColumn("weight", weight)
+    amounts = (
+        sales.join(F.broadcast(drawn), deals.columns, "left_semi")
+        .groupBy(deals.columns)
+        .agg(F.sum("amount").alias("amount"))
+    )
+    return amounts.join(sizes, "month").withColumn("weight", weight)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, per_month: int = 50, seed: int = 1) -> DataFrame:

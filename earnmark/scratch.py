@@ -3,9 +3,10 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -65,10 +66,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the table also has a
     true size for later joins to go by, and readers can prune its columns.
     """
-    spark = frame.sparkSession
-    location = files.join(scratch_folder(spark, "step"), "rows")
+    return _store(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+def keeping_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job on a frame store its small result and give up its large scratch tables at once."""
+
+    @wraps(job)
+    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(frame.sparkSession, "result")
+        with scratch_scope():
+            return _store(job(frame, *arguments, **options), folder)
+
+    return run
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    location = files.join(folder, "rows")
     frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
 def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
