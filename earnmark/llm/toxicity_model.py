@@ -5,8 +5,9 @@ character n-grams, so unseen spellings resemble known ones. A text is as toxic a
 Labels belong to whole texts, so each epoch trains on the windows that currently score highest.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,17 @@ class ToxicityModel:
     vocabulary: Mapping[str, int]
     weights: recurrent.Weights
 
+    def to_json(self) -> str:
+        """The model as a few megabytes of text, so that it can be trained once and used for any corpus."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "ToxicityModel":
+        """The model that `to_json` wrote."""
+        stored = json.loads(text)
+        weights = {name: np.array(values, np.float32) for name, values in stored["weights"].items()}
+        return cls(NetworkSettings(**stored["settings"]), stored["vocabulary"], weights)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The highest probability among all windows of each text; 0 for a text without words."""
         reading = Reading(texts, self.settings)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,9 @@ import pytest
 
 from earnmark.llm import toxicity
 from earnmark.llm.queries import toxicity_scores
-from earnmark.llm.toxicity_model import NetworkSettings, Reading, fit
+from earnmark.llm.toxicity_model import NetworkSettings, Reading, ToxicityModel, fit
 from tests.llm.support import ODD_TEXTS, TABLES, documents, prose, read_rows, with_clashing_columns, write_corpus
-from tests.support import frame, rows_of
+from tests.support import frame
 
 QUICK = NetworkSettings(epochs=3, steps_per_epoch=30)
 
@@ -51,6 +52,11 @@ def test_one_word_is_noticed_wherever_it_stands_in_a_long_text(model):
     assert min(planted) >= 0.5 > clean
 
 
+def test_a_stored_model_scores_as_before(model):
+    texts = pa.array(["w1 zorp w2", "w3 unheard"])
+    assert list(ToxicityModel.from_json(model.to_json()).score(texts)) == list(model.score(texts))
+
+
 def test_odd_rows_get_a_score_and_only_toxic_ones_are_dropped(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "w1 zorp w2"], [None] * (len(ODD_TEXTS) + 1)))
     scores = [row.score for row in toxicity.score_toxicity(docs, model).collect()]
@@ -76,7 +82,7 @@ def test_held_out_labels_never_reach_the_network(spark, tmp_path, monkeypatch, m
 
 
 def test_held_out_documents_are_told_apart(spark, folders):
-    folder = folders["medium"].replace("sf0.01", "sf0.1")
+    folder = str(Path(folders["medium"]).with_name("sf0.1"))
     toxic = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
     held_out = [row for row in toxicity_scores(spark, folder).where("held_out").collect() if row.doc_id in toxic]
     of_clean, of_toxic = ([row.predicted for row in held_out if toxic[row.doc_id] == label] for label in (0, 1))
