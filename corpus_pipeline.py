@@ -1,8 +1,11 @@
 """From raw documents to a tokenized training mix."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earnmark.llm import stages
+from earnmark.session import build_session
 
 STAGES = [
     ("toxicity", stages.remove_toxic),
@@ -16,3 +19,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents of a data folder and return the token ids of the mix."""
     return stages.run_stages(spark, sf_dir, STAGES, output_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
