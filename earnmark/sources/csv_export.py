@@ -70,7 +70,7 @@ class CsvExport:
         with their numbers, those that are not plainly sound. The records are then parsed once on the
         way to their table, without a shuffle, from any number of files.
         """
-        doubtful, blocks = _survey(text, ~matches_wholly(F.col("line"), _PLAINLY_SOUND))
+        doubtful, blocks = _numbered(text, ~matches_wholly(F.col("line"), _PLAINLY_SOUND))
         headless, measured = materialize_and_measure(
             blocks.where((F.col("block") == 0) & ~F.col("starts_with_header")).select("path"),
             lots=F.collect_set(_file_lot()),
@@ -78,7 +78,7 @@ class CsvExport:
         if measured["lots"]:
             # Every line of these files is refused. The filter spares most other files a further read.
             in_lots = text.where(_file_lot().isin(measured["lots"]))
-            whole_files = lookup(_survey(in_lots, F.lit(True))[0], headless, ["path"], "left_semi")
+            whole_files = lookup(_numbered(in_lots, F.lit(True))[0], headless, ["path"], "left_semi")
             doubtful = lookup(doubtful, headless, ["path"], "left_anti").unionByName(whole_files)
         judged, judged_doubtful = (
             _judge(_split(lines, headless)).withColumn("file_name", self._file_name()) for lines in (text, doubtful)
@@ -88,7 +88,7 @@ class CsvExport:
 
     def archive(self, text: DataFrame) -> DataFrame:
         """The raw text of these files as the table of numbered lines that the file audits take."""
-        lines, _ = _survey(text, F.lit(True))
+        lines, _ = _numbered(text, F.lit(True))
         return lines.select(self._file_name().alias("file_name"), "line_no", "line")
 
     def _file_name(self) -> Column:
@@ -129,7 +129,7 @@ def _file_lot() -> Column:
     return F.pmod(F.xxhash64("path"), F.lit(_FILE_LOTS))
 
 
-def _survey(text: DataFrame, wanted: Column) -> tuple[DataFrame, DataFrame]:
+def _numbered(text: DataFrame, wanted: Column) -> tuple[DataFrame, DataFrame]:
     """In one pass, the `wanted` lines with their `line_no`, and one row per block of a file.
 
     Row ids rise by one within a block, so a line's number is its id plus a `shift` that follows
