@@ -1,5 +1,6 @@
 """Array work inside tasks: bounded blocks of rows, and lists laid end to end in one flat array."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -79,8 +80,23 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 
 
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """An Arrow binary column that packs the flat values between the offsets."""
-    return _pieces(values.view(np.uint8), offsets * values.itemsize).cast(pa.binary())
+    """An Arrow binary column that packs the values, or rows of values, between the offsets."""
+    item_bytes = values.itemsize * math.prod(values.shape[1:])
+    return _pieces(values.ravel().view(np.uint8), offsets * item_bytes).cast(pa.binary())
+
+
+def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values that `as_binaries` packed, and their offsets."""
+    data, offsets = flat_bytes(column.combine_chunks())
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
+def parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per `bucket` with its entries packed, which a shuffle moves far faster than single rows."""
+    order = np.argsort(buckets, kind="stable")
+    used, sizes = np.unique(buckets, return_counts=True)
+    packed = {name: as_binaries(values[order], offsets_of(sizes)) for name, values in columns.items()}
+    return pa.table({"bucket": used, **packed})
 
 
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

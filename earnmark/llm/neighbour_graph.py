@@ -1,8 +1,9 @@
 """A nearest-neighbour graph by NN-descent (Dong, Charikar and Li, 2011).
 
 A neighbour of a neighbour is likely to be a neighbour. In every round each point gathers a circle,
-its neighbours and those whose neighbour it is, and introduces them to one another. Points are
-hashed into buckets of bounded size; a join brings each vector once to every bucket that needs it.
+its neighbours and those whose neighbour it is, and introduces its newcomers to all the others.
+Circles are hashed into buckets of bounded size, and each vector is joined once to every bucket that
+needs it.
 """
 
 import warnings
@@ -10,19 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earnmark.llm.batches import as_lists, flat_values, list_lengths, offsets_of, owners_of, ranges
+from earnmark.llm.batches import as_lists, flat_values, list_lengths, offsets_of, parcels, ranges, unpack
 from earnmark.llm.steps import group_count, store, store_and_measure
-from earnmark.llm.vectors import Points, as_matrix
+from earnmark.llm.vectors import Points, bucket_of, receive
 
 # How many vector components a bucket may be sent.
 BUCKET_COMPONENTS = 8 << 20
 FIRST_CIRCLE_SIZE = 256
 FIRST_CIRCLES_PER_POINT = 4
 
-_LISTS = "point long, neighbours array<long>, distances array<float>"
+_LISTS = "point long, neighbours array<long>, distances array<float>, fresh array<long>"
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,6 @@ class Descent:
     max_rounds: int = 30
 
 
-def bucket_of(column: str, buckets: int) -> Column:
-    """The bucket to which an id belongs."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).alias("bucket")
-
-
 def nearest_distinct(owners: np.ndarray, others: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
     """The places of each owner's `count` nearest distinct others, by owner, distance and other.
 
@@ -55,62 +51,86 @@ def build_graph(points: Points, descent: Descent = Descent()) -> DataFrame:
     buckets = group_count(points.table, points.count * 2 * descent.degree * points.dimensions, BUCKET_COMPONENTS)
     lots = points.count // FIRST_CIRCLE_SIZE + 1
     drawn = (F.pmod(F.xxhash64("point", F.lit(n)), F.lit(lots)) + n * lots for n in range(FIRST_CIRCLES_PER_POINT))
-    circles = points.table.select("point", F.explode(F.array(*drawn)).alias("circle"))
+    circles = (
+        points.table.select("point", F.explode(F.array(*drawn)).alias("circle"))
+        .groupBy("circle")
+        .agg(F.sort_array(F.collect_list("point")).alias("members"), F.count("*").alias("newcomers"))
+    )
     graph = points.table.sparkSession.createDataFrame([], _LISTS).limit(0)
     for _ in range(descent.max_rounds):
-        proposals = _introduce(points, graph, circles, buckets, descent.degree)
+        proposals = _introduce(points, graph, circles.where("newcomers > 0"), buckets, descent.degree)
         graph, measured = store_and_measure(
             _keep_nearest(graph, proposals, buckets, descent.degree),
-            gained=F.sum("gained"),
+            fresh=F.sum(F.size("fresh")),
             edges=F.sum(F.size("neighbours")),
         )
-        circles = _circles(graph, descent.degree)
-        if (measured["gained"] or 0) <= descent.settled * (measured["edges"] or 0):
+        circles = store(_circles(graph, descent.degree))
+        if (measured["fresh"] or 0) <= descent.settled * (measured["edges"] or 0):
             break
     else:
         warnings.warn(f"the neighbour graph had not settled after {descent.max_rounds} rounds")
-    others = circles.where(F.col("circle") != F.col("point")).groupBy("circle")
-    return store(others.agg(F.collect_set("point")).toDF("point", "adjacent"))
+    return circles.select(F.col("circle").alias("point"), F.col("members").alias("adjacent"))
 
 
 def _circles(graph: DataFrame, degree: int) -> DataFrame:
-    """Each point's circle: itself, its neighbours, and the nearest `degree` of those that list it."""
-    edges = graph.select("point", F.inline(F.arrays_zip("neighbours", "distances")).alias("circle", "distance"))
-    nearness = F.row_number().over(Window.partitionBy("circle").orderBy("distance", "point"))
-    inward = edges.withColumn("nearness", nearness).where(F.col("nearness") <= degree).select("circle", "point")
-    outward = graph.select("point", F.explode(F.array_append("neighbours", F.col("point")))).toDF("circle", "point")
-    return outward.union(inward)
+    """Each point's circle: itself, its neighbours, and the nearest `degree` of those that list it.
+
+    The `members` begin with the `newcomers`, whose edge arose in the last round.
+    """
+    edges = graph.select("point", "fresh", F.inline(F.arrays_zip("neighbours", "distances")).alias("circle", "length"))
+    nearness = F.row_number().over(Window.partitionBy("circle").orderBy("length", "point"))
+    inward = (
+        edges.withColumn("fresh", F.array_contains("fresh", F.col("circle")))
+        .withColumn("nearness", nearness)
+        .where(F.col("nearness") <= degree)
+        .groupBy("circle")
+        .agg(
+            F.collect_list("point").alias("listers"),
+            F.collect_list(F.when(F.col("fresh"), F.col("point"))).alias("fresh_listers"),
+        )
+    )
+    newcomers = F.array_union("fresh", F.coalesce("fresh_listers", F.array()))
+    everyone = F.concat(F.array("circle"), "neighbours", F.coalesce("listers", F.array()))
+    return (
+        graph.withColumnRenamed("point", "circle")
+        .join(inward, "circle", "left")
+        .select("circle", F.array_union(newcomers, everyone).alias("members"), F.size(newcomers).alias("newcomers"))
+    )
 
 
 def _introduce(points: Points, graph: DataFrame, circles: DataFrame, buckets: int, degree: int) -> DataFrame:
     """Propose to each point those in its circles that are nearer than its farthest neighbour."""
-    dimensions = points.dimensions
-
-    def propose(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("point")
-        matrix, radii = as_matrix(bucket["vector"], dimensions), bucket["radius"].fill_null(np.inf).to_numpy()
-        named = flat_values(bucket["circles"])
-        order = np.argsort(named, kind="stable")
-        members = np.split(owners_of(list_lengths(bucket["circles"]))[order], np.flatnonzero(np.diff(named[order])) + 1)
-        meetings = (_meet(circle, matrix[circle], radii[circle], degree) for circle in members)
+    dimensions, precision = points.dimensions, points.precision
+
+    def propose(own: pa.Table, sent: pa.Table) -> pa.Table:
+        known = receive(sent, dimensions, precision)
+        members = np.split(known.rows_of(own["members"]), np.cumsum(list_lengths(own["members"])))
+        meetings = (
+            _meet(circle, newcomers, known.vectors[circle], known.radii[circle], degree)
+            for circle, newcomers in zip(members, own["newcomers"].to_pylist())
+        )
         owners, others, distances = map(np.concatenate, zip(*meetings))
         best = nearest_distinct(owners, others, distances, degree)
-        ids = bucket["point"].to_numpy()
-        return _as_neighbour_lists(ids[owners[best]], ids[others[best]], distances[best])
+        edges = {"owners": known.ids[owners[best]], "others": known.ids[others[best]], "lengths": distances[best]}
+        return parcels(known.homes[owners[best]], **edges)
 
+    placed = circles.withColumn("bucket", bucket_of("circle", buckets))
     radii = graph.select("point", F.get("distances", degree - 1).alias("radius"))
-    wanted = circles.groupBy(bucket_of("circle", buckets), "point").agg(F.collect_set("circle").alias("circles"))
-    loaded = wanted.join(points.table.select("point", "vector").join(radii, "point", "left"), "point")
-    return loaded.groupBy("bucket").applyInArrow(propose, _LISTS)
+    sent = points.send(placed.select("bucket", F.explode("members").alias("point")), buckets, radii)
+    schema = "bucket long, owners binary, others binary, lengths binary"
+    return placed.groupBy("bucket").cogroup(sent.groupBy("bucket")).applyInArrow(propose, schema)
 
 
-def _meet(circle: np.ndarray, vectors: np.ndarray, radii: np.ndarray, degree: int) -> tuple[np.ndarray, ...]:
+def _meet(
+    circle: np.ndarray, newcomers: int, vectors: np.ndarray, radii: np.ndarray, degree: int
+) -> tuple[np.ndarray, ...]:
     """The ordered pairs of one circle that may improve the graph, with their squared distances."""
-    centred = vectors - vectors[0]
+    centred = np.subtract(vectors, vectors[0], dtype=np.float64)
     products = centred @ centred.T
     distances = (products.diagonal()[:, None] + products.diagonal() - 2 * products).astype(np.float32)
     np.fill_diagonal(distances, np.inf)
     improves = distances < radii[:, None]
+    improves[newcomers:, newcomers:] = False
     if len(circle) > 4 * degree:
         improves &= distances <= np.partition(distances, degree - 1)[:, degree - 1, None]
     rows, columns = np.nonzero(improves)
@@ -118,24 +138,23 @@ def _meet(circle: np.ndarray, vectors: np.ndarray, radii: np.ndarray, degree: in
 
 
 def _keep_nearest(graph: DataFrame, proposals: DataFrame, buckets: int, degree: int) -> DataFrame:
-    """The next graph, with the number of neighbours that each point `gained`."""
+    """The next graph, in which `fresh` lists the neighbours that each point has gained."""
 
-    def merge(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("is_new")
-        rows, distances = owners_of(list_lengths(bucket["neighbours"])), flat_values(bucket["distances"])
-        ids, others = bucket["point"].to_numpy(), flat_values(bucket["neighbours"])
-        owners = np.unique(ids, return_inverse=True)[1][rows]
+    def merge(lists: pa.Table, offers: pa.Table) -> pa.Table:
+        listers = np.repeat(lists["point"].to_numpy(), list_lengths(lists["neighbours"]))
+        ids, owners = np.unique(np.append(listers, unpack(offers["owners"], np.int64)[0]), return_inverse=True)
+        others = np.append(flat_values(lists["neighbours"]), unpack(offers["others"], np.int64)[0])
+        distances = np.append(flat_values(lists["distances"]), unpack(offers["lengths"], np.float32)[0])
         best = nearest_distinct(owners, np.unique(others, return_inverse=True)[1], distances, degree)
-        gained = np.bincount(owners[best], bucket["is_new"].to_numpy()[rows[best]]).astype(np.int64)
-        return _as_neighbour_lists(ids[rows[best]], others[best], distances[best]).append_column("gained", [gained])
-
-    known = graph.select(*proposals.columns, F.lit(False).alias("is_new"))
-    offers = known.union(proposals.withColumn("is_new", F.lit(True))).select("*", bucket_of("point", buckets))
-    return offers.groupBy("bucket").applyInArrow(merge, f"{_LISTS}, gained long")
-
+        offsets, is_fresh = offsets_of(np.bincount(owners[best])), best >= len(listers)
+        return pa.table(
+            {
+                "point": ids,
+                "neighbours": as_lists(others[best], offsets),
+                "distances": as_lists(distances[best], offsets),
+                "fresh": as_lists(others[best[is_fresh]], offsets_of(is_fresh)[offsets]),
+            }
+        )
 
-def _as_neighbour_lists(owners: np.ndarray, others: np.ndarray, distances: np.ndarray) -> pa.Table:
-    """One row per owner, from edges that are sorted by owner."""
-    ids, sizes = np.unique(owners, return_counts=True)
-    offsets = offsets_of(sizes)
-    return pa.table({"point": ids, "neighbours": as_lists(others, offsets), "distances": as_lists(distances, offsets)})
+    placed = graph.drop("fresh").withColumn("bucket", bucket_of("point", buckets))
+    return placed.groupBy("bucket").cogroup(proposals.groupBy("bucket")).applyInArrow(merge, _LISTS)

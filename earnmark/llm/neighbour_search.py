@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by greedy search over the neighbour graph.
 
-All queries walk together. Each keeps a beam of the nearest points seen so far; in every hop it
-looks at the points adjacent to those that are new in its beam, until the beam no longer changes.
+All queries walk together, from some common entry points and from their own vector if the index
+holds it. Each keeps a beam of the nearest points seen so far; in every hop it looks at the points
+adjacent to those that are new in its beam, until the beam no longer changes.
 Recall is then measured against brute force on a few queries, and the beam widened if it is too low.
 """
 
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import as_lists, flat_values, list_lengths, offsets_of, owners_of
-from earnmark.llm.neighbour_graph import BUCKET_COMPONENTS, Descent, bucket_of, build_graph, nearest_distinct
+from earnmark.llm.neighbour_graph import BUCKET_COMPONENTS, Descent, build_graph, nearest_distinct
 from earnmark.llm.steps import group_count, store, store_and_measure
-from earnmark.llm.vectors import Points, as_matrix, usable_vectors, vector_key
+from earnmark.llm.vectors import Points, as_matrix, bucket_of, receive, usable_vectors, vector_key
+from earnmark.operators.frames import union_all
 from earnmark.operators.joins import lookup
 
-_PAIRS_PER_PASS = 4096
+_PAIRS_PER_PASS = 1024
+_TRAIL = {"nearest": "array<long>", "distances": "array<double>", "visited": "array<boolean>"}
 
 
 @dataclass(frozen=True)
@@ -52,67 +55,67 @@ class NeighbourIndex:
         precision. Ties go to the smaller id. A query never finds its own id, unusable queries find
         nothing, and other columns are ignored. Queries need not be rows of the index.
         """
-        homes = self.points.table.select(F.col("point").alias("home"), vector_key())
-        asked = usable_vectors(queries, self.points.dimensions).select("*", vector_key()).join(homes, "key", "left")
-        walks, measured = store_and_measure(
-            asked.select(F.col("vec_id").alias("query_id"), "vector", F.array_compact(F.array("home")).alias("beam")),
-            queries=F.count("*"),
-        )
-        audited = walks.orderBy(F.xxhash64("query_id")).limit(search.audited_queries)
+        twins = self.points.table.select("point", vector_key()).join(self.graph, "point").drop("point")
+        asked = usable_vectors(queries, self.points.dimensions).select("*", vector_key()).join(twins, "key", "left")
+        asked, measured = store_and_measure(asked.withColumnRenamed("vec_id", "query_id"), queries=F.count("*"))
+        audited = asked.orderBy(F.xxhash64("query_id")).limit(search.audited_queries)
         truth = store(self._rows(self._brute_force(audited, count + 1), count))
+
+        walks = asked.select("query_id", "vector", *(F.array().cast(kind).alias(name) for name, kind in _TRAIL.items()))
         beam = max(search.beam, count + 1)
         while True:
-            walks = self._walk(walks, measured["queries"], beam)
-            leading = F.arrays_zip(*(F.slice(name, 1, count + 1) for name in ("beam", "distances")))
+            entries = self.points.table.orderBy(F.xxhash64("point")).limit(beam).agg(F.collect_list("point"))
+            starts = F.concat(entries.scalar(), F.coalesce("adjacent", F.array()))
+            walks = self._walk(walks, asked.select("query_id", starts.alias("adjacent")), measured["queries"], beam)
+            leading = F.arrays_zip(*(F.slice(name, 1, count + 1) for name in ("nearest", "distances")))
             found = store(self._rows(walks.select("query_id", F.inline(leading).alias("point", "score")), count))
             if beam >= self.points.count or recall(found, truth) >= search.min_recall:
                 return found
             beam *= 2
 
-    def _walk(self, walks: DataFrame, queries: int, beam: int) -> DataFrame:
-        """Search from the points in each `beam` and as many common entry points as a beam holds."""
-        entries = self.points.table.select("point").orderBy(F.xxhash64("point")).limit(beam)
-        starts = F.array_union("beam", entries.agg(F.collect_list("point")).scalar())
-        sighted = walks.select("query_id", F.explode(starts).alias("point"))
-        walks = walks.withColumns({"beam": F.array().cast("array<long>"), "distances": F.array().cast("array<double>")})
+    def _walk(self, walks: DataFrame, sighted: DataFrame, queries: int, beam: int) -> DataFrame:
+        """Hop from the `adjacent` points that each query has sighted until no beam has a fresh point."""
         buckets = group_count(walks, queries * beam * 2 * self.degree * self.points.dimensions, BUCKET_COMPONENTS)
         while True:
-            walks, measured = store_and_measure(
-                self._hop(walks, sighted, beam, buckets), fresh=F.sum(F.size("fresh"))
-            )
+            hopped = self._hop(walks, sighted, beam, buckets)
+            walks, measured = store_and_measure(hopped, fresh=F.sum(F.size("fresh")))
             if not measured["fresh"]:
                 return walks
             frontier = walks.select("query_id", F.explode("fresh").alias("point"))
-            sighted = frontier.join(self.graph, "point").select("query_id", F.explode("adjacent").alias("point"))
+            sighted = frontier.join(self.graph, "point").select("query_id", "adjacent")
 
     def _hop(self, walks: DataFrame, sighted: DataFrame, beam: int, buckets: int) -> DataFrame:
-        """Measure the sighted points and keep each query's nearest; `fresh` lists the newcomers."""
-        dimensions = self.points.dimensions
-
-        def advance(own: pa.Table, seen: pa.Table) -> pa.Table:
-            own = own.sort_by("query_id")
-            askers = np.searchsorted(own["query_id"].to_numpy(), flat_values(seen["askers"]))
-            rows = owners_of(list_lengths(seen["askers"]))
-            queries, vectors = as_matrix(own["vector"], dimensions), as_matrix(seen["vector"], dimensions)
-            measured = _distances(queries, askers, vectors, rows)
-            holders = owners_of(list_lengths(own["beam"]))
-            owners = np.concatenate([holders, askers])
-            ids = np.concatenate([flat_values(own["beam"]), seen["point"].to_numpy()[rows]])
-            distances = np.concatenate([flat_values(own["distances"]), measured])
-            best = nearest_distinct(owners, np.unique(ids, return_inverse=True)[1], distances, beam)
-            columns = {"beam": (ids, best), "distances": (distances, best), "fresh": (ids, best[best >= len(holders)])}
-            lists = {
-                name: as_lists(values[places], offsets_of(np.bincount(owners[places], minlength=len(own))))
-                for name, (values, places) in columns.items()
-            }
-            return pa.table({"query_id": own["query_id"], "vector": own["vector"], **lists})
-
-        wanted = sighted.groupBy(bucket_of("query_id", buckets), "point").agg(F.collect_set("query_id").alias("askers"))
-        loaded = wanted.join(self.points.table.select("point", "vector"), "point")
-        placed = walks.select("query_id", "vector", "beam", "distances", bucket_of("query_id", buckets))
-        vector_type = walks.schema["vector"].dataType.simpleString()
-        schema = f"query_id long, vector {vector_type}, beam array<long>, distances array<double>, fresh array<long>"
-        return placed.groupBy("bucket").cogroup(loaded.groupBy("bucket")).applyInArrow(advance, schema)
+        """Measure the sighted points; `fresh` lists those in the beam that were not `visited` before.
+
+        A query remembers its `nearest` points to twice the beam, so a wider search carries on from here.
+        """
+        dimensions, precision = self.points.dimensions, self.points.precision
+
+        def advance(rows: pa.Table, sent: pa.Table) -> pa.Table:
+            own, sights = rows.filter(rows["vector"].is_valid()).sort_by("query_id"), rows["adjacent"]
+            seen, queries = receive(sent, dimensions, precision), as_matrix(own["vector"], dimensions)
+            askers = np.searchsorted(own["query_id"].to_numpy(), rows["query_id"].to_numpy())
+            askers, places = np.repeat(askers, list_lengths(sights)), seen.rows_of(sights)
+            owners = np.concatenate([owners_of(list_lengths(own["nearest"])), askers])
+            ids = np.concatenate([flat_values(own["nearest"]), seen.ids[places]])
+            distances = np.append(flat_values(own["distances"]), _distances(queries, askers, seen.vectors, places))
+            visited = np.concatenate([flat_values(own["visited"]), np.zeros(len(places), bool)])
+
+            best = nearest_distinct(owners, np.unique(ids, return_inverse=True)[1], distances, 2 * beam)
+            offsets = offsets_of(np.bincount(owners[best], minlength=len(own)))
+            in_beam = np.arange(len(best)) - offsets[owners[best]] < beam
+            is_fresh = in_beam & ~visited[best]
+            trail = ids[best], distances[best], visited[best] | in_beam
+            lists = {name: as_lists(values, offsets) for name, values in zip(_TRAIL, trail)}
+            fresh = as_lists(ids[best[is_fresh]], offsets_of(is_fresh)[offsets])
+            return pa.table({"query_id": own["query_id"], "vector": own["vector"], **lists, "fresh": fresh})
+
+        state = walks.select("query_id", "vector", *_TRAIL)
+        placed = union_all([state, sighted]).withColumn("bucket", bucket_of("query_id", buckets))
+        wanted = sighted.select(bucket_of("query_id", buckets), F.explode("adjacent").alias("point"))
+        sent = self.points.send(wanted, max(buckets, self.points.count * dimensions // BUCKET_COMPONENTS))
+        schema = placed.select(*state.columns, F.col("nearest").alias("fresh")).schema
+        return placed.groupBy("bucket").cogroup(sent.groupBy("bucket")).applyInArrow(advance, schema)
 
     def _brute_force(self, audited: DataFrame, count: int) -> DataFrame:
         """For a bounded set of queries, the `count` nearest points of every batch of the index."""

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnmark.llm.batches import as_binaries, distinct_words, flat_bytes, hash_words, offsets_of, scramble
+from earnmark.llm.batches import as_binaries, distinct_words, hash_words, parcels, scramble, unpack
 from earnmark.llm.steps import TEXT_KEY, group_count, text_key
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -60,10 +60,11 @@ def ranked_shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The distinct hashes of each text's shingles; a text of fewer words is one shingle."""
     words, occurrences, offsets = distinct_words(pc.ascii_lower(texts), WHITE_SPACE)
-    return list(map(partial(_shingle_set, width=width), np.split(hash_words(words)[occurrences], offsets[1:-1])))
+    return list(map(partial(shingle_set, width=width), np.split(hash_words(words)[occurrences], offsets[1:-1])))
 
 
-def _shingle_set(words: np.ndarray, width: int) -> np.ndarray:
+def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
+    """The sorted, distinct hashes of the shingles of one sequence of hashed words."""
     if not len(words):
         return words
     count = max(1, len(words) - width + 1)
@@ -82,26 +83,14 @@ def _cells(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def _count_block(block: pa.Table, width: int, buckets: int) -> pa.Table:
     hashes = np.concatenate(shingle_sets(block["text"].combine_chunks(), width))
     cells, counts = np.unique(_cells(hashes, buckets), return_counts=True)
-    used, sizes = np.unique(cells >> 32, return_counts=True)
-    return pa.table(
-        {
-            "bucket": used,
-            "asker": np.full(len(used), block["block"][0].as_py()),
-            "fingerprints": as_binaries(cells.astype(np.uint32), offsets_of(sizes)),
-            "counts": as_binaries(counts.astype(np.uint32), offsets_of(sizes)),
-        }
-    )
-
-
-def _unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(column.combine_chunks())
-    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+    told = parcels(cells >> 32, fingerprints=cells.astype(np.uint32), counts=counts.astype(np.uint32))
+    return told.add_column(1, "asker", pa.repeat(block["block"][0], len(told)))
 
 
 def _answer(bucket: pa.Table) -> pa.Table:
-    fingerprints, offsets = _unpack(bucket["fingerprints"], np.uint32)
+    fingerprints, offsets = unpack(bucket["fingerprints"], np.uint32)
     _, which = np.unique(fingerprints, return_inverse=True)
-    totals = np.bincount(which, _unpack(bucket["counts"], np.uint32)[0])[which]
+    totals = np.bincount(which, unpack(bucket["counts"], np.uint32)[0])[which]
     repeated = np.flatnonzero(totals > 1)
     ranks = (np.log2(totals[repeated]) * _RANKS_PER_DOUBLING).clip(max=255).astype(np.uint8)
     offsets = np.searchsorted(repeated, offsets)
@@ -115,10 +104,10 @@ def _answer(bucket: pa.Table) -> pa.Table:
 def _rank_block(block: pa.Table, answers: pa.Table, width: int, buckets: int, percent: int) -> pa.Table:
     sets = shingle_sets(block["text"].combine_chunks(), width)
     sizes = np.fromiter(map(len, sets), np.int64)
-    fingerprints, offsets = _unpack(answers["fingerprints"], np.uint32)
+    fingerprints, offsets = unpack(answers["fingerprints"], np.uint32)
     answered = np.repeat(answers["bucket"].to_numpy() << 32, np.diff(offsets)) | fingerprints
     places = pc.index_in(_cells(np.concatenate(sets), buckets), pa.array(answered))
-    ranks = pa.array(_unpack(answers["ranks"], np.uint8)[0]).take(places).fill_null(0).to_numpy()
+    ranks = pa.array(unpack(answers["ranks"], np.uint8)[0]).take(places).fill_null(0).to_numpy()
 
     shared, digests = [], []
     for hashes, rank, has_id in zip(sets, np.split(ranks, np.cumsum(sizes)), block["doc_id"].is_valid().to_numpy()):

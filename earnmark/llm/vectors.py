@@ -1,13 +1,16 @@
 """Embeddings reduced to their distinct usable vectors."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from earnmark.llm.batches import flat_values
+from earnmark.llm.batches import flat_values, parcels, unpack
 from earnmark.llm.steps import store, store_and_measure
 from earnmark.operators.joins import lookup
 
@@ -36,6 +39,64 @@ class Points:
         members = lookup(rows.select("vec_id", vector_key()), table.select("point", vector_key()), ["key"])
         return cls(table, store(members.drop("key")), measured["points"], dimensions)
 
+    def send(self, wanted: DataFrame, homes: int, radii: DataFrame | None = None) -> DataFrame:
+        """Join `wanted` pairs of `bucket` and `point` to the vectors, and to a `radius` if one is given.
+
+        The join runs in `homes` hash buckets of points. Each packs what it owes to a bucket into one
+        row, for `receive` to open.
+        """
+        dimensions, precision = self.dimensions, self.precision
+
+        def pack(requests: pa.Table, stock: pa.Table) -> pa.Table:
+            rows = pc.index_in(requests["point"], stock["point"].combine_chunks()).to_numpy()
+            return parcels(
+                requests["bucket"].to_numpy(),
+                points=stock["point"].to_numpy()[rows],
+                homes=stock["home"].to_numpy()[rows],
+                radii=stock["radius"].fill_null(np.inf).to_numpy()[rows],
+                vectors=as_matrix(stock["vector"], dimensions).astype(precision)[rows],
+            )
+
+        stock = self.table.select("point", "vector", bucket_of("point", homes).alias("home"))
+        if radii is None:
+            stock = stock.withColumn("radius", F.lit(None).cast("float"))
+        else:
+            stock = stock.join(radii, "point", "left")
+        requests = wanted.distinct().withColumn("home", bucket_of("point", homes))
+        schema = "bucket long, points binary, homes binary, radii binary, vectors binary"
+        return requests.groupBy("home").cogroup(stock.groupBy("home")).applyInArrow(pack, schema)
+
+    @property
+    def precision(self) -> type:
+        """The numpy type that holds the components without loss."""
+        return np.float32 if self.table.schema["vector"].dataType.elementType == FloatType() else np.float64
+
+
+class Received(NamedTuple):
+    """The points that one bucket was sent, in order of their ids."""
+
+    ids: np.ndarray
+    homes: np.ndarray
+    radii: np.ndarray
+    vectors: np.ndarray
+
+    def rows_of(self, lists: pa.ChunkedArray) -> np.ndarray:
+        """The places here of all the points in some lists."""
+        return pc.index_in(pc.list_flatten(lists), pa.array(self.ids)).to_numpy()
+
+
+def receive(sent: pa.Table, dimensions: int, precision: type) -> Received:
+    """Open what `Points.send` brought to one bucket."""
+    kinds = {"points": np.int64, "homes": np.int64, "radii": np.float32, "vectors": precision}
+    ids, homes, radii, vectors = (unpack(sent[name], kind)[0] for name, kind in kinds.items())
+    order = np.argsort(ids)
+    return Received(ids[order], homes[order], radii[order], vectors.reshape(len(ids), dimensions)[order])
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    """The bucket to which an id belongs."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).alias("bucket")
+
 
 def usable_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
     """`vec_id` and `vector` of the rows that have an id and a usable `embedding`.
