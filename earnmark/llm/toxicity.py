@@ -37,9 +37,13 @@ def train_toxicity(
         clean=F.count_if(F.col("toxic") == 0),
         toxic=F.count_if(F.col("toxic") == 1),
     )
+    # Hashes are spread evenly, so the first few thousand of a label lie in a known, bounded range.
+    of_label = F.when(F.col("toxic") == 1, totals["toxic"]).otherwise(totals["clean"])
+    expected_turn = (F.col(TEXT_KEY) / 2.0**64 + 0.5) * of_label
     in_turn = Window.partitionBy("toxic").orderBy(TEXT_KEY)
     chosen = store(
-        distinct.withColumn("turn", F.row_number().over(in_turn))
+        distinct.where(expected_turn <= 1.2 * texts_per_label + 100)
+        .withColumn("turn", F.row_number().over(in_turn))
         .where(F.col("turn") <= texts_per_label)
         .withColumn("running_bytes", F.sum("bytes").over(in_turn))
         .where(F.col("running_bytes") <= bytes_per_label)
