@@ -11,14 +11,27 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from earnmark.llm import recurrent
-from earnmark.llm.batches import as_strings, code_points, distinct_words, offsets_of, owners_of, ranges, scramble
+from earnmark.llm.batches import (
+    BLOCK_SIZE,
+    as_strings,
+    bounded_slices,
+    code_points,
+    distinct_words,
+    offsets_of,
+    owners_of,
+    ranges,
+    scramble,
+)
+from earnmark.llm.shingles import shingle_set
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TYPOGRAPHY = "“”„‘’«»…–—¡¿"
 _GRAM_LENGTHS = (3, 5)
 _WINDOWS_PER_PASS = 512
+_WORDS_PER_PASS = 8192
 
 
 @dataclass(frozen=True)
@@ -42,13 +55,15 @@ class Reading:
     """Some texts as windows over their distinct words. Word number -1 pads a short window."""
 
     def __init__(self, texts: pa.Array, settings: NetworkSettings):
-        spellings, occurrences, self.offsets = distinct_words(texts, _SEPARATORS)
         numbers: dict[str, int] = {}
-        folded = [numbers.setdefault(word.lower().strip(_TYPOGRAPHY), len(numbers)) for word in as_strings(spellings)]
-        self.words, self.sequence = list(numbers), np.array(folded, np.int32)[occurrences]
-        self.grams, self.gram_offsets = _character_grams(self.words, settings.gram_bits)
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+        blocks = [texts[rows] for rows in bounded_slices(sizes, BLOCK_SIZE)] or [texts]
+        self.sequence, lengths = map(np.concatenate, zip(*(_number_words(block, numbers) for block in blocks)))
+        self.words, self.offsets = list(numbers), offsets_of(lengths)
+        parts = (self.words[first : first + _WORDS_PER_PASS] for first in range(0, len(numbers) + 1, _WORDS_PER_PASS))
+        self.grams, counts = map(np.concatenate, zip(*(_character_grams(part, settings.gram_bits) for part in parts)))
+        self.gram_offsets = offsets_of(counts)
 
-        lengths = np.diff(self.offsets)
         last_start = np.maximum(lengths - settings.window, 0)
         self.window_counts = np.where(lengths > 0, -(-last_start // settings.stride) + 1, 0)
         self.owners = owners_of(self.window_counts)
@@ -56,6 +71,10 @@ class Reading:
         self._starts = self.offsets[self.owners] + np.minimum(starts, last_start[self.owners])
         self._steps = np.arange(settings.window)[:, None]
 
+    def text(self, number: int) -> np.ndarray:
+        """The word numbers of one text."""
+        return self.sequence[self.offsets[number] : self.offsets[number + 1]]
+
     def windows(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The word numbers of some windows, as (steps, windows)."""
         places = self._starts[chosen] + self._steps
@@ -67,8 +86,15 @@ class Reading:
         return self.grams[ranges(self.gram_offsets[words], counts)], counts
 
 
+def _number_words(texts: pa.Array, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' words by their `numbers`, to which new words are added, and each text's length."""
+    spellings, occurrences, offsets = distinct_words(texts, _SEPARATORS)
+    folded = [numbers.setdefault(word.lower().strip(_TYPOGRAPHY), len(numbers)) for word in as_strings(spellings)]
+    return np.array(folded, np.int32)[occurrences], np.diff(offsets)
+
+
 def _character_grams(words: Sequence[str], bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash the n-grams that start at each word's opening mark and letters; blanks fill up the last."""
+    """The hashed n-grams from each word's opening mark and letters on, and their number per word."""
     filler = " " * (max(_GRAM_LENGTHS) - 1)
     chars, lengths = code_points([f"^{word}{filler}" for word in words])
     starts = ranges(offsets_of(lengths)[:-1], lengths - len(filler))
@@ -77,7 +103,7 @@ def _character_grams(words: Sequence[str], bits: int) -> tuple[np.ndarray, np.nd
         hashes = scramble(hashes + chars[length - 1 :][starts].astype(np.uint64))
         if length in _GRAM_LENGTHS:
             grams.append((hashes >> np.uint64(64 - bits)).astype(np.int32))
-    return np.column_stack(grams).ravel(), offsets_of(lengths - len(filler)) * len(grams)
+    return np.column_stack(grams).ravel(), (lengths - len(filler)) * len(grams)
 
 
 @dataclass(frozen=True)
@@ -109,7 +135,7 @@ class ToxicityModel:
     def window_logits(self, reading: Reading) -> np.ndarray:
         """The logit of every window."""
         features = np.zeros((len(reading.words) + 1, 2 * self.settings.embedding), np.float32)
-        for words in np.array_split(np.arange(len(reading.words)), len(reading.words) // 8192 + 1):
+        for words in np.array_split(np.arange(len(reading.words)), len(reading.words) // _WORDS_PER_PASS + 1):
             features[words] = self._features(self._entries(reading, words), *reading.grams_of(words))
         logits = np.empty(len(reading.owners), np.float32)
         for start in range(0, len(logits), _WINDOWS_PER_PASS):
@@ -186,19 +212,17 @@ def _one_of_each_copy(reading: Reading) -> np.ndarray:
 
     A text is dropped if an earlier one agrees with it in any of a few min-hashes over word runs.
     """
-    worded = np.flatnonzero(reading.window_counts)
-    remaining = np.repeat(reading.offsets[1:], np.diff(reading.offsets)) - np.arange(len(reading.sequence))
-    hashes = np.zeros(len(reading.sequence), np.uint64)
-    for step in range(8):
-        hashes = scramble(hashes + ((np.roll(reading.sequence, -step) + 1) * (remaining > step)).astype(np.uint64))
-    is_first = np.ones(len(worded), bool)
-    for _ in range(4):
-        signature = np.zeros(len(worded), np.uint64)
-        for _ in range(2):
+    seen, firsts = set(), []
+    for number in np.flatnonzero(reading.window_counts):
+        hashes, minima = shingle_set(reading.text(number).astype(np.uint64) + np.uint64(1), width=8), []
+        for _ in range(8):
             hashes = scramble(hashes)
-            signature += np.minimum.reduceat(hashes, reading.offsets[worded])
-        is_first &= np.isin(np.arange(len(worded)), np.unique(signature, return_index=True)[1])
-    return worded[is_first]
+            minima.append(hashes.min())
+        signatures = set(zip(minima[::2], minima[1::2]))
+        if seen.isdisjoint(signatures):
+            firsts.append(number)
+        seen |= signatures
+    return np.array(firsts, np.int64)
 
 
 def _vocabulary(
@@ -209,10 +233,11 @@ def _vocabulary(
     The leaning is the lower end of a confidence interval for the share of toxic texts among those
     that hold the word, less that share for all words. It is the embedding's starting point.
     """
-    owners = owners_of(np.diff(reading.offsets)).astype(np.int64)
-    held, _ = np.unique((owners << 32 | reading.sequence)[np.isin(owners, usable)], return_counts=True)
-    words, marks = held & 0xFFFFFFFF, labels[held >> 32]
-    holders, toxic = (np.bincount(words, weight, len(reading.words)) for weight in (None, marks))
+    holders, toxic, marks = np.zeros(len(reading.words)), np.zeros(len(reading.words)), labels[usable]
+    for number, mark in zip(usable, marks):
+        # A word that is listed several times is still raised only once.
+        holders[reading.text(number)] += 1
+        toxic[reading.text(number)] += mark
     spread = 2 * np.sqrt(toxic * (holders - toxic) / np.maximum(holders, 1) + 1)
     leanings = np.maximum((toxic + 2 - spread) / (holders + 4) - marks.sum() / max(len(marks), 1), 0)
     chosen = np.lexsort((-holders, -leanings))[:size]
