@@ -206,3 +206,13 @@ def decode_ids(encoded: DataFrame, codec: BytePairCodec, keep: Sequence[str] | N
     joined by spaces. Null lists give an empty text, and null or unknown ids are skipped.
     """
     return annotate(encoded, "ids", lambda ids: [codec.decode(ids)], "decoded string", keep, 1 << 20)
+
+
+def round_trip(docs: DataFrame, codec: BytePairCodec, keep: Sequence[str] | None = None) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, with one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = codec.encode(texts)
+        return [ids, codec.decode(ids)]
+
+    return annotate(docs, "text", both, "ids array<int>, decoded string", keep, 2 << 20)

@@ -40,8 +40,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document; return its token count and digests of both results."""
     codec = bpe.BytePairCodec(tokenizer_file(BPE_TOKENIZER, tokenizer_dir))
-    encoded = bpe.encode_texts(read_documents(spark, data_dir), codec, keep=["doc_id"])
-    return bpe.decode_ids(encoded, codec).select(
+    return bpe.round_trip(read_documents(spark, data_dir), codec, keep=["doc_id"]).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
