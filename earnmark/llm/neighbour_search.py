@@ -21,6 +21,8 @@ from earnmark.llm.vectors import Points, as_matrix, bucket_of, receive, usable_v
 from earnmark.operators.frames import union_all
 from earnmark.operators.joins import lookup
 
+# Up to this many fresh points, one task could join them all, and no hot ones are looked for.
+SMALL_FRONTIER = 100_000
 _PAIRS_PER_PASS = 1024
 _TRAIL = {"nearest": "array<long>", "distances": "array<double>", "visited": "array<boolean>"}
 
@@ -56,7 +58,7 @@ class NeighbourIndex:
         nothing, and other columns are ignored. Queries need not be rows of the index.
         """
         twins = self.points.table.select("point", vector_key()).join(self.graph, "point").drop("point")
-        asked = usable_vectors(queries, self.points.dimensions).select("*", vector_key()).join(twins, "key", "left")
+        asked = lookup(usable_vectors(queries, self.points.dimensions).select("*", vector_key()), twins, ["key"])
         asked, measured = store_and_measure(asked.withColumnRenamed("vec_id", "query_id"), queries=F.count("*"))
         audited = asked.orderBy(F.xxhash64("query_id")).limit(search.audited_queries)
         truth = store(self._rows(self._brute_force(audited, count + 1), count))
@@ -81,8 +83,14 @@ class NeighbourIndex:
             walks, measured = store_and_measure(hopped, fresh=F.sum(F.size("fresh")))
             if not measured["fresh"]:
                 return walks
-            frontier = walks.select("query_id", F.explode("fresh").alias("point"))
-            sighted = frontier.join(self.graph, "point").select("query_id", "adjacent")
+            sighted = self._look_around(walks, measured["fresh"])
+
+    def _look_around(self, walks: DataFrame, fresh: int) -> DataFrame:
+        """The points `adjacent` to each query's fresh ones. Entry points and hubs are in most beams at once."""
+        frontier = walks.select("query_id", F.explode("fresh").alias("point"))
+        if fresh <= SMALL_FRONTIER:
+            return frontier.join(self.graph, "point").drop("point")
+        return lookup(frontier, self.graph, ["point"], "inner", spread_by="query_id").drop("point")
 
     def _hop(self, walks: DataFrame, sighted: DataFrame, beam: int, buckets: int) -> DataFrame:
         """Measure the sighted points; `fresh` lists those in the beam that were not `visited` before.
