@@ -95,7 +95,7 @@ def parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row per `bucket` with its entries packed, which a shuffle moves far faster than single rows."""
     order = np.argsort(buckets, kind="stable")
     used, sizes = np.unique(buckets, return_counts=True)
-    packed = {name: as_binaries(values[order], offsets_of(sizes)) for name, values in columns.items()}
+    packed = {name: as_binaries(values.take(order, axis=0), offsets_of(sizes)) for name, values in columns.items()}
     return pa.table({"bucket": used, **packed})
 
 

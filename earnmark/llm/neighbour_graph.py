@@ -3,27 +3,30 @@
 A neighbour of a neighbour is likely to be a neighbour. In every round each point gathers a circle,
 its neighbours and those whose neighbour it is, and introduces its newcomers to all the others.
 Circles are hashed into buckets of bounded size, and each vector is joined once to every bucket that
-needs it.
+needs it. Edges cross between buckets packed, and no sender passes on more than can be kept.
 """
 
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import as_lists, flat_values, list_lengths, offsets_of, parcels, ranges, unpack
 from earnmark.llm.steps import group_count, store, store_and_measure
-from earnmark.llm.vectors import Points, bucket_of, receive
+from earnmark.llm.vectors import Points, Received, bucket_of, buckets_of, receive
 
 # How many vector components a bucket may be sent.
 BUCKET_COMPONENTS = 8 << 20
 FIRST_CIRCLE_SIZE = 256
 FIRST_CIRCLES_PER_POINT = 4
 
-_LISTS = "point long, neighbours array<long>, distances array<float>, fresh array<long>"
+_MEMBERS_PER_PASS = 1024
+_LISTS = "point long, neighbours array<long>, distances array<float>, fresh array<boolean>"
+_EDGES = "bucket long, owners binary, others binary, lengths binary"
 
 
 @dataclass(frozen=True)
@@ -40,12 +43,31 @@ def nearest_distinct(owners: np.ndarray, others: np.ndarray, distances: np.ndarr
 
     Owners and others are numbers below 2**31. Of a repeated pair the first entry stands.
     """
-    _, distinct = np.unique(owners.astype(np.int64) << 32 | others, return_index=True)
-    ordered = distinct[np.lexsort((distances[distinct], owners[distinct]))]
-    sizes = np.bincount(owners[distinct])
+    near = _contenders(owners, others, distances, count)
+    ordered = near[np.lexsort((distances[near], owners[near]))]
+    sizes = np.bincount(owners[near])
     return ordered[ranges(offsets_of(sizes)[:-1], np.minimum(sizes, count))]
 
 
+def _contenders(owners: np.ndarray, others: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
+    """Those places and any that tie with them in single precision, by owner and other.
+
+    Floats that are not negative sort like their bits, so plain sorts of integers do all the work.
+    """
+    pairs = owners.astype(np.int64) << 32 | others
+    order = np.argsort(pairs)
+    distinct = np.minimum.reduceat(order, np.flatnonzero(np.diff(pairs[order], prepend=-1)))
+    holders = owners[distinct].astype(np.int64)
+    keys, sizes = holders << 32 | distances[distinct].astype(np.float32).view(np.uint32), np.bincount(holders)
+    last_places = offsets_of(sizes)[:-1] + np.minimum(sizes, count) - 1
+    return distinct[keys <= np.sort(keys)[last_places[holders]]]
+
+
+def renumbered(ids: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that compare as the ids do."""
+    return np.unique(ids, return_inverse=True)[1]
+
+
 def build_graph(points: Points, descent: Descent = Descent()) -> DataFrame:
     """Every `point` with the `adjacent` points of its final circle, at most twice `degree` of them."""
     buckets = group_count(points.table, points.count * 2 * descent.degree * points.dimensions, BUCKET_COMPONENTS)
@@ -61,10 +83,10 @@ def build_graph(points: Points, descent: Descent = Descent()) -> DataFrame:
         proposals = _introduce(points, graph, circles.where("newcomers > 0"), buckets, descent.degree)
         graph, measured = store_and_measure(
             _keep_nearest(graph, proposals, buckets, descent.degree),
-            fresh=F.sum(F.size("fresh")),
+            fresh=F.sum(F.size(F.array_remove("fresh", False))),
             edges=F.sum(F.size("neighbours")),
         )
-        circles = store(_circles(graph, descent.degree))
+        circles = store(_circles(graph, buckets, descent.degree))
         if (measured["fresh"] or 0) <= descent.settled * (measured["edges"] or 0):
             break
     else:
@@ -72,29 +94,59 @@ def build_graph(points: Points, descent: Descent = Descent()) -> DataFrame:
     return circles.select(F.col("circle").alias("point"), F.col("members").alias("adjacent"))
 
 
-def _circles(graph: DataFrame, degree: int) -> DataFrame:
+def _listed_edges(lists: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The owner, other end and length of every edge in some rows of the graph."""
+    owners = np.repeat(lists["point"].to_numpy(), list_lengths(lists["neighbours"]))
+    return owners, flat_values(lists["neighbours"]), flat_values(lists["distances"])
+
+
+def _packed_edges(packed: pa.Table) -> tuple[np.ndarray, ...]:
+    """The owner, other end and length of every edge that a bucket was sent."""
+    kinds = {"owners": np.int64, "others": np.int64, "lengths": np.float32}
+    return tuple(unpack(packed[name], kind)[0] for name, kind in kinds.items())
+
+
+def _circles(graph: DataFrame, buckets: int, degree: int) -> DataFrame:
     """Each point's circle: itself, its neighbours, and the nearest `degree` of those that list it.
 
     The `members` begin with the `newcomers`, whose edge arose in the last round.
     """
-    edges = graph.select("point", "fresh", F.inline(F.arrays_zip("neighbours", "distances")).alias("circle", "length"))
-    nearness = F.row_number().over(Window.partitionBy("circle").orderBy("length", "point"))
-    inward = (
-        edges.withColumn("fresh", F.array_contains("fresh", F.col("circle")))
-        .withColumn("nearness", nearness)
-        .where(F.col("nearness") <= degree)
-        .groupBy("circle")
-        .agg(
-            F.collect_list("point").alias("listers"),
-            F.collect_list(F.when(F.col("fresh"), F.col("point"))).alias("fresh_listers"),
-        )
-    )
-    newcomers = F.array_union("fresh", F.coalesce("fresh_listers", F.array()))
-    everyone = F.concat(F.array("circle"), "neighbours", F.coalesce("listers", F.array()))
-    return (
-        graph.withColumnRenamed("point", "circle")
-        .join(inward, "circle", "left")
-        .select("circle", F.array_union(newcomers, everyone).alias("members"), F.size(newcomers).alias("newcomers"))
+
+    def reverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listers, listed, lengths = _listed_edges(batch)
+            near = _contenders(renumbered(listed), renumbered(listers), lengths, degree)
+            edges = {"owners": listed, "others": listers, "lengths": lengths, "fresh": flat_values(batch["fresh"])}
+            chosen = {name: values[near] for name, values in edges.items()}
+            yield from parcels(buckets_of(listed[near], buckets), **chosen).to_batches()
+
+    def gather(lists: pa.Table, inward: pa.Table) -> pa.Table:
+        own, (owners, neighbours, _) = lists["point"].to_numpy(), _listed_edges(lists)
+        listed, listers, lengths = _packed_edges(inward)
+        near = nearest_distinct(renumbered(listed), renumbered(listers), lengths, degree)
+        is_new = np.zeros(len(own), bool), flat_values(lists["fresh"]), unpack(inward["fresh"], bool)[0][near]
+        seats = (own, owners, listed[near]), (own, neighbours, listers[near]), is_new
+        return _seat(*map(np.concatenate, seats))
+
+    reversed_edges = graph.mapInArrow(reverse, f"{_EDGES}, fresh binary")
+    placed = graph.withColumn("bucket", bucket_of("point", buckets))
+    schema = "circle long, members array<long>, newcomers long"
+    return placed.groupBy("bucket").cogroup(reversed_edges.groupBy("bucket")).applyInArrow(gather, schema)
+
+
+def _seat(centres: np.ndarray, members: np.ndarray, is_new: np.ndarray) -> pa.Table:
+    """A row per centre with its distinct members, first those that are new in any of their entries."""
+    (circles, owners), (ids, others) = (np.unique(values, return_inverse=True) for values in (centres, members))
+    entries = np.sort(owners << 32 | others << 1 | ~is_new)
+    entries = entries[np.diff(entries >> 1, prepend=-1) > 0]
+    owners, others, is_old = entries >> 32, entries.astype(np.uint32) >> 1, entries & 1
+    seated = np.sort((owners << 1 | is_old) << 32 | others).astype(np.uint32)
+    return pa.table(
+        {
+            "circle": circles,
+            "members": as_lists(ids[seated], offsets_of(np.bincount(owners))),
+            "newcomers": np.bincount(owners[is_old == 0], minlength=len(circles)),
+        }
     )
 
 
@@ -104,57 +156,66 @@ def _introduce(points: Points, graph: DataFrame, circles: DataFrame, buckets: in
 
     def propose(own: pa.Table, sent: pa.Table) -> pa.Table:
         known = receive(sent, dimensions, precision)
-        members = np.split(known.rows_of(own["members"]), np.cumsum(list_lengths(own["members"])))
-        meetings = (
-            _meet(circle, newcomers, known.vectors[circle], known.radii[circle], degree)
-            for circle, newcomers in zip(members, own["newcomers"].to_pylist())
-        )
-        owners, others, distances = map(np.concatenate, zip(*meetings))
-        best = nearest_distinct(owners, others, distances, degree)
+        stacks = _stacks(known.rows_of(own["members"]), list_lengths(own["members"]), own["newcomers"].to_numpy())
+        owners, others, distances = map(np.concatenate, zip(*(_meet(known, *stack, degree) for stack in stacks)))
+        best = _contenders(owners, others, distances, degree)
         edges = {"owners": known.ids[owners[best]], "others": known.ids[others[best]], "lengths": distances[best]}
-        return parcels(known.homes[owners[best]], **edges)
+        return parcels(buckets_of(edges["owners"], buckets), **edges)
 
-    placed = circles.withColumn("bucket", bucket_of("circle", buckets))
+    by_bucket = circles.withColumn("bucket", bucket_of("circle", buckets)).groupBy("bucket")
     radii = graph.select("point", F.get("distances", degree - 1).alias("radius"))
-    sent = points.send(placed.select("bucket", F.explode("members").alias("point")), buckets, radii)
-    schema = "bucket long, owners binary, others binary, lengths binary"
-    return placed.groupBy("bucket").cogroup(sent.groupBy("bucket")).applyInArrow(propose, schema)
-
-
-def _meet(
-    circle: np.ndarray, newcomers: int, vectors: np.ndarray, radii: np.ndarray, degree: int
-) -> tuple[np.ndarray, ...]:
-    """The ordered pairs of one circle that may improve the graph, with their squared distances."""
-    centred = np.subtract(vectors, vectors[0], dtype=np.float64)
-    products = centred @ centred.T
-    distances = (products.diagonal()[:, None] + products.diagonal() - 2 * products).astype(np.float32)
-    np.fill_diagonal(distances, np.inf)
-    improves = distances < radii[:, None]
-    improves[newcomers:, newcomers:] = False
-    if len(circle) > 4 * degree:
-        improves &= distances <= np.partition(distances, degree - 1)[:, degree - 1, None]
-    rows, columns = np.nonzero(improves)
-    return circle[rows], circle[columns], distances[rows, columns]
+    sent = points.send(by_bucket, "members", buckets, radii)
+    return by_bucket.cogroup(sent.groupBy("bucket")).applyInArrow(propose, _EDGES)
+
+
+def _stacks(members: np.ndarray, sizes: np.ndarray, newcomers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Circles of one size as the rows of small matrices, each with its circles' numbers of newcomers."""
+    starts, order = offsets_of(sizes), np.lexsort((newcomers, sizes))
+    for size in np.unique(sizes):
+        alike, step = order[sizes[order] == size], max(1, _MEMBERS_PER_PASS // size)
+        for chosen in np.split(alike, range(step, len(alike), step)):
+            yield members[starts[chosen, None] + np.arange(size)], newcomers[chosen]
+
+
+def _meet(known: Received, circles: np.ndarray, newcomers: np.ndarray, degree: int) -> tuple[np.ndarray, ...]:
+    """The ordered pairs in a stack of circles that may improve the graph, with their squared distances."""
+    leading, size = newcomers.max(), circles.shape[1]
+    distances, radii = _squared_distances(known.vectors.take(circles, axis=0), leading), known.radii[circles]
+    if size > 4 * degree:
+        farthest_kept = np.partition(distances, degree)[..., degree]
+        radii[:, :leading] = np.minimum(radii[:, :leading], np.nextafter(farthest_kept, np.inf))
+    is_near = distances < np.maximum(radii[:, :leading, None], radii[:, None])
+    is_near &= np.arange(leading)[:, None] < np.arange(size)
+    is_near[np.arange(leading) >= newcomers[:, None]] = False
+    places = np.flatnonzero(is_near)
+    circle, first, second = np.unravel_index(places, is_near.shape)
+    ends = circle * size + np.stack([first, second])
+    lengths = np.broadcast_to(distances.take(places), ends.shape)
+    improves, pairs = lengths < radii.take(ends), circles.take(ends)
+    return pairs[improves], pairs[::-1][improves], lengths[improves]
+
+
+def _squared_distances(vectors: np.ndarray, leading: int) -> np.ndarray:
+    """From the `leading` members of each circle to all. Centring keeps those of close points precise."""
+    centred = np.subtract(vectors, vectors[:, :1], dtype=np.float64)
+    norms = np.einsum("ijk,ijk->ij", centred, centred)
+    distances = -2 * centred[:, :leading] @ centred.transpose(0, 2, 1)
+    distances += norms[:, :leading, None]
+    distances += norms[:, None]
+    return np.abs(distances, dtype=np.float32)
 
 
 def _keep_nearest(graph: DataFrame, proposals: DataFrame, buckets: int, degree: int) -> DataFrame:
-    """The next graph, in which `fresh` lists the neighbours that each point has gained."""
+    """The next graph, in which `fresh` marks the neighbours that each point has gained."""
 
     def merge(lists: pa.Table, offers: pa.Table) -> pa.Table:
-        listers = np.repeat(lists["point"].to_numpy(), list_lengths(lists["neighbours"]))
-        ids, owners = np.unique(np.append(listers, unpack(offers["owners"], np.int64)[0]), return_inverse=True)
-        others = np.append(flat_values(lists["neighbours"]), unpack(offers["others"], np.int64)[0])
-        distances = np.append(flat_values(lists["distances"]), unpack(offers["lengths"], np.float32)[0])
-        best = nearest_distinct(owners, np.unique(others, return_inverse=True)[1], distances, degree)
-        offsets, is_fresh = offsets_of(np.bincount(owners[best])), best >= len(listers)
-        return pa.table(
-            {
-                "point": ids,
-                "neighbours": as_lists(others[best], offsets),
-                "distances": as_lists(distances[best], offsets),
-                "fresh": as_lists(others[best[is_fresh]], offsets_of(is_fresh)[offsets]),
-            }
-        )
+        held = _listed_edges(lists)
+        listers, others, distances = map(np.concatenate, zip(held, _packed_edges(offers)))
+        ids, owners = np.unique(listers, return_inverse=True)
+        best = nearest_distinct(owners, renumbered(others), distances, degree)
+        offsets = offsets_of(np.bincount(owners[best]))
+        columns = {"neighbours": others[best], "distances": distances[best], "fresh": best >= len(held[0])}
+        return pa.table({"point": ids, **{name: as_lists(values, offsets) for name, values in columns.items()}})
 
     placed = graph.drop("fresh").withColumn("bucket", bucket_of("point", buckets))
     return placed.groupBy("bucket").cogroup(proposals.groupBy("bucket")).applyInArrow(merge, _LISTS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import as_lists, flat_values, list_lengths, offsets_of, owners_of
-from earnmark.llm.neighbour_graph import BUCKET_COMPONENTS, Descent, build_graph, nearest_distinct
+from earnmark.llm.neighbour_graph import BUCKET_COMPONENTS, Descent, build_graph, nearest_distinct, renumbered
 from earnmark.llm.steps import group_count, store, store_and_measure
 from earnmark.llm.vectors import Points, as_matrix, bucket_of, receive, usable_vectors, vector_key
 from earnmark.operators.frames import union_all
@@ -77,13 +77,14 @@ class NeighbourIndex:
 
     def _walk(self, walks: DataFrame, sighted: DataFrame, queries: int, beam: int) -> DataFrame:
         """Hop from the `adjacent` points that each query has sighted until no beam has a fresh point."""
-        buckets = group_count(walks, queries * beam * 2 * self.degree * self.points.dimensions, BUCKET_COMPONENTS)
+        sights = queries * (beam + 2 * self.degree)
         while True:
+            buckets = group_count(walks, (sights + queries * beam) * self.points.dimensions, BUCKET_COMPONENTS)
             hopped = self._hop(walks, sighted, beam, buckets)
             walks, measured = store_and_measure(hopped, fresh=F.sum(F.size("fresh")))
             if not measured["fresh"]:
                 return walks
-            sighted = self._look_around(walks, measured["fresh"])
+            sighted, sights = self._look_around(walks, measured["fresh"]), measured["fresh"] * 2 * self.degree
 
     def _look_around(self, walks: DataFrame, fresh: int) -> DataFrame:
         """The points `adjacent` to each query's fresh ones. Entry points and hubs are in most beams at once."""
@@ -109,7 +110,7 @@ class NeighbourIndex:
             distances = np.append(flat_values(own["distances"]), _distances(queries, askers, seen.vectors, places))
             visited = np.concatenate([flat_values(own["visited"]), np.zeros(len(places), bool)])
 
-            best = nearest_distinct(owners, np.unique(ids, return_inverse=True)[1], distances, 2 * beam)
+            best = nearest_distinct(owners, renumbered(ids), distances, 2 * beam)
             offsets = offsets_of(np.bincount(owners[best], minlength=len(own)))
             in_beam = np.arange(len(best)) - offsets[owners[best]] < beam
             is_fresh = in_beam & ~visited[best]
@@ -119,11 +120,11 @@ class NeighbourIndex:
             return pa.table({"query_id": own["query_id"], "vector": own["vector"], **lists, "fresh": fresh})
 
         state = walks.select("query_id", "vector", *_TRAIL)
-        placed = union_all([state, sighted]).withColumn("bucket", bucket_of("query_id", buckets))
-        wanted = sighted.select(bucket_of("query_id", buckets), F.explode("adjacent").alias("point"))
-        sent = self.points.send(wanted, max(buckets, self.points.count * dimensions // BUCKET_COMPONENTS))
-        schema = placed.select(*state.columns, F.col("nearest").alias("fresh")).schema
-        return placed.groupBy("bucket").cogroup(sent.groupBy("bucket")).applyInArrow(advance, schema)
+        by_bucket = union_all([state, sighted]).withColumn("bucket", bucket_of("query_id", buckets)).groupBy("bucket")
+        homes = max(buckets, self.points.count * dimensions // BUCKET_COMPONENTS)
+        sent = self.points.send(by_bucket, "adjacent", homes)
+        schema = state.withColumn("fresh", F.col("nearest")).schema.toNullable()
+        return by_bucket.cogroup(sent.groupBy("bucket")).applyInArrow(advance, schema)
 
     def _brute_force(self, audited: DataFrame, count: int) -> DataFrame:
         """For a bounded set of queries, the `count` nearest points of every batch of the index."""

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -14,6 +14,9 @@ from earnmark.llm.batches import flat_values, parcels, unpack
 from earnmark.llm.steps import store, store_and_measure
 from earnmark.operators.joins import lookup
 
+# A multiplicative hash whose products fit 64 bits, so that Spark and numpy place an id alike.
+_PRIME, _MULTIPLIER = 2**31 - 1, 1_583_458_089
+
 
 @dataclass(frozen=True)
 class Points:
@@ -39,22 +42,26 @@ class Points:
         members = lookup(rows.select("vec_id", vector_key()), table.select("point", vector_key()), ["key"])
         return cls(table, store(members.drop("key")), measured["points"], dimensions)
 
-    def send(self, wanted: DataFrame, homes: int, radii: DataFrame | None = None) -> DataFrame:
-        """Join `wanted` pairs of `bucket` and `point` to the vectors, and to a `radius` if one is given.
+    def send(self, by_bucket: GroupedData, wanted: str, homes: int, radii: DataFrame | None = None) -> DataFrame:
+        """Bring each `bucket` the vectors of the points in its `wanted` lists, and their `radius` if given.
 
-        The join runs in `homes` hash buckets of points. Each packs what it owes to a bucket into one
-        row, for `receive` to open.
+        The join runs in `homes` hash buckets of points. A bucket asks each home once, for distinct
+        points, and each home packs what it owes into one row, for `receive` to open.
         """
         dimensions, precision = self.dimensions, self.precision
 
+        def ask(rows: pa.Table) -> pa.Table:
+            ids = pc.unique(pc.list_flatten(rows[wanted])).to_numpy()
+            return parcels(buckets_of(ids, homes), askers=np.full_like(ids, rows["bucket"][0].as_py()), points=ids)
+
         def pack(requests: pa.Table, stock: pa.Table) -> pa.Table:
-            rows = pc.index_in(requests["point"], stock["point"].combine_chunks()).to_numpy()
+            askers, ids = (unpack(requests[name], np.int64)[0] for name in ("askers", "points"))
+            rows = pc.index_in(ids, stock["point"].combine_chunks()).to_numpy()
             return parcels(
-                requests["bucket"].to_numpy(),
-                points=stock["point"].to_numpy()[rows],
-                homes=stock["home"].to_numpy()[rows],
+                askers,
+                points=ids,
                 radii=stock["radius"].fill_null(np.inf).to_numpy()[rows],
-                vectors=as_matrix(stock["vector"], dimensions).astype(precision)[rows],
+                vectors=as_matrix(stock["vector"], dimensions).astype(precision).take(rows, axis=0),
             )
 
         stock = self.table.select("point", "vector", bucket_of("point", homes).alias("home"))
@@ -62,9 +69,9 @@ class Points:
             stock = stock.withColumn("radius", F.lit(None).cast("float"))
         else:
             stock = stock.join(radii, "point", "left")
-        requests = wanted.distinct().withColumn("home", bucket_of("point", homes))
-        schema = "bucket long, points binary, homes binary, radii binary, vectors binary"
-        return requests.groupBy("home").cogroup(stock.groupBy("home")).applyInArrow(pack, schema)
+        requests = by_bucket.applyInArrow(ask, "bucket long, askers binary, points binary")
+        schema = "bucket long, points binary, radii binary, vectors binary"
+        return requests.groupBy("bucket").cogroup(stock.groupBy("home")).applyInArrow(pack, schema)
 
     @property
     def precision(self) -> type:
@@ -73,10 +80,9 @@ class Points:
 
 
 class Received(NamedTuple):
-    """The points that one bucket was sent, in order of their ids."""
+    """The points that one bucket was sent."""
 
     ids: np.ndarray
-    homes: np.ndarray
     radii: np.ndarray
     vectors: np.ndarray
 
@@ -87,15 +93,19 @@ class Received(NamedTuple):
 
 def receive(sent: pa.Table, dimensions: int, precision: type) -> Received:
     """Open what `Points.send` brought to one bucket."""
-    kinds = {"points": np.int64, "homes": np.int64, "radii": np.float32, "vectors": precision}
-    ids, homes, radii, vectors = (unpack(sent[name], kind)[0] for name, kind in kinds.items())
-    order = np.argsort(ids)
-    return Received(ids[order], homes[order], radii[order], vectors.reshape(len(ids), dimensions)[order])
+    kinds = {"points": np.int64, "radii": np.float32, "vectors": precision}
+    ids, radii, vectors = (unpack(sent[name], kind)[0] for name, kind in kinds.items())
+    return Received(ids, radii, vectors.reshape(len(ids), dimensions))
 
 
 def bucket_of(column: str, buckets: int) -> Column:
     """The bucket to which an id belongs."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).alias("bucket")
+    return (F.pmod(column, F.lit(_PRIME)) * _MULTIPLIER % _PRIME % buckets).alias("bucket")
+
+
+def buckets_of(ids: np.ndarray, buckets: int) -> np.ndarray:
+    """What `bucket_of` gives, for use inside a task."""
+    return ids % _PRIME * _MULTIPLIER % _PRIME % buckets
 
 
 def usable_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from earnmark.llm import embedding_dedup
+from earnmark.llm import embedding_dedup, neighbour_search
 from earnmark.llm.embedding_dedup import Passes, near_duplicate_vectors
-from earnmark.llm.neighbour_graph import Descent
+from earnmark.llm.neighbour_graph import Descent, nearest_distinct
 from earnmark.llm.neighbour_search import NeighbourIndex, Search
 from earnmark.llm.queries import nearest_neighbours
+from earnmark.llm.vectors import bucket_of, buckets_of
 from tests.llm.support import TABLES, least_reachable, write_corpus
 from tests.support import frame, rows_of
 
@@ -81,3 +82,28 @@ def test_with_few_rows_all_others_are_listed_and_ties_go_to_the_smaller_id(spark
     rows = embeddings(spark, [[1.0, 1.0], [1.0, 3.0], [3.0, 1.0], [1.0, 1.0], [1.0, 3.0]])
     found = NeighbourIndex.build(rows.union(rows)).nearest(rows.limit(1))
     assert rows_of(found) == [(0, 1, 3, 0.0), (0, 2, 1, 2.0), (0, 3, 2, 2.0), (0, 4, 4, 2.0)]
+
+
+def test_a_crowd_of_equal_queries_finds_the_same_through_the_salted_join(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(neighbour_search, "SMALL_FRONTIER", 0)
+    index = NeighbourIndex.build(embeddings(spark_at_scale, [[1.0, 1.0], [1.0, 3.0], [1.0, 6.0]]))
+    found = index.nearest(embeddings(spark_at_scale, [[1.0, 3.0]] * 2000, 10), count=2)
+    assert rows_of(found) == [(query, *row) for query in range(10, 2010) for row in ((1, 1, 0.0), (2, 0, 2.0))]
+
+
+@pytest.mark.parametrize("entries", [0, 1, 3000])
+def test_the_nearest_distinct_others_are_exact_among_repeats_and_near_ties(entries):
+    rng = np.random.default_rng(4)
+    owners, others = 2 * rng.integers(20, size=entries), rng.integers(90, size=entries)
+    distances = rng.integers(4, size=entries) + rng.integers(3, size=entries) * 1e-12
+    firsts = {pair: place for place, pair in reversed(list(enumerate(zip(owners, others))))}
+    ordered = sorted(firsts.values(), key=lambda place: (distances[place], others[place]))
+    expected = [place for owner in range(40) for place in [p for p in ordered if owners[p] == owner][:25]]
+    assert nearest_distinct(owners, others, distances, 25).tolist() == expected
+
+
+def test_spark_and_tasks_spread_ids_evenly_over_the_same_buckets(spark):
+    ids = np.array([-(2**63), -1, *range(0, 500_000, 100), 2**63 - 1])
+    placed = frame(spark, [(n,) for n in ids.tolist()], "id long").select("id", bucket_of("id", 25))
+    assert rows_of(placed) == list(zip(ids.tolist(), buckets_of(ids, 25).tolist()))
+    assert np.bincount(buckets_of(ids, 25)).max() < 1.3 * len(ids) / 25
