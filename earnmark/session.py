@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and passes repeat their plans, and a run has more of them than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each stream compiles its plans anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             # The tests run thousands of tiny plans, so compiling less is what makes them faster.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
         },
     )
