@@ -134,16 +134,16 @@ def _roots(pairs: np.ndarray, count: int) -> np.ndarray:
 def _count_links(points: Points, components: DataFrame, threshold: float) -> DataFrame:
     """The exact `n_links` of every `point` within its component.
 
-    The points within half the threshold angle of a component's first point are its core. They all
+    The points within half the threshold angle of a component's mean direction are its core. They all
     link with each other, so only pairs with a point outside the core have to be compared.
     """
     ends = F.explode(F.array("low", "high")).alias("point")
     membership = components.select(F.col("low").alias("component_id"), ends).distinct()
-    centres = points.table.select(F.col("point").alias("component_id"), F.col("vector").alias("centre"))
-    to_centre = _dot("vector", "centre") / F.sqrt(_dot("vector", "vector") * _dot("centre", "centre"))
+    grouped = store(membership.join(points.table, "point"))
+    to_centre = F.try_divide(_dot("vector", "centre"), _length("vector") * _length("centre"))
     members = store(
-        lookup(membership.join(points.table, "point"), centres, ["component_id"], "inner", skew_from=membership)
-        .withColumn("in_core", to_centre > math.cos(math.acos(threshold) / 2) + 1e-9)
+        lookup(grouped, store(_mean_directions(grouped)), ["component_id"], "inner")
+        .withColumn("in_core", F.coalesce(to_centre, F.lit(0.0)) > math.cos(math.acos(threshold) / 2) + 1e-9)
         .drop("centre")
     )
     totals = members.groupBy("component_id").agg(
@@ -158,6 +158,23 @@ def _count_links(points: Points, components: DataFrame, threshold: float) -> Dat
     return union_all([own_copies, in_core, with_fringe]).groupBy("point").agg(F.sum("n_links").alias("n_links"))
 
 
+def _mean_directions(grouped: DataFrame) -> DataFrame:
+    """Each component's `centre`, the sum of its unit vectors, which a few strays cannot pull off a crowd."""
+    share = F.try_divide("value", "length")
+    return (
+        grouped.withColumn("length", _length("vector"))
+        .select("component_id", "length", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("component_id", "axis")
+        .agg(F.sum(share).alias("value"))
+        .groupBy("component_id")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    )
+
+
+def _length(vector: str) -> Column:
+    return F.sqrt(_dot(vector, vector))
+
+
 def _dot(first: str, second: str) -> Column:
     products = F.zip_with(first, second, lambda x, y: x.cast("double") * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -49,6 +49,26 @@ def test_links_and_groups_are_those_of_brute_force_although_crowds_outgrow_the_w
     assert rows_of(found) == [(n, counts[n], root, n == root) for n, root in roots.items()]
 
 
+def test_a_stray_with_the_least_id_does_not_make_a_crowd_be_compared_pair_by_pair(spark, monkeypatch):
+    compare_fringe, fringe = embedding_dedup._compare_fringe, []
+
+    def watched(members, *settings):
+        fringe.extend(rows_of(members.where("not in_core"), "point"))
+        return compare_fringe(members, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_compare_fringe", watched)
+    crowd = [1, 0, 0] + 0.002 * np.random.default_rng(5).normal(size=(300, 3))
+    found = near_duplicate_vectors(embeddings(spark, [[1000.0, 400.0, 0.0], *crowd.tolist()]))
+    assert rows_of(found) == [(n, 300, 0, n == 0) for n in range(301)]
+    assert fringe == [(0,)]
+
+
+def test_a_ring_of_vectors_that_has_no_mean_direction_is_counted_exactly(spark):
+    half = [[math.cos(angle), math.sin(angle)] for angle in np.radians(range(0, 180, 20))]
+    found = near_duplicate_vectors(embeddings(spark, [*half, *np.negative(half).tolist()]))
+    assert rows_of(found) == [(n, 2, 0, n == 0) for n in range(18)]
+
+
 def test_more_vectors_take_more_passes():
     assert Passes().needed_for(500) == 1 < Passes().needed_for(10**5) < Passes().needed_for(10**9) < 200
 
