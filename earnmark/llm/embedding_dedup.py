@@ -2,28 +2,32 @@
 
 Each pass orders the vectors by a string of random hyperplane signs, which brings similar ones close
 together, and compares every vector with a bounded window of its successors. The verified pairs of
-all passes are united into components. A crowd can outgrow any window, so the links inside each
-component are then counted exactly, without being listed.
+all passes are united into components. Where vectors are dense, more of them sort between the two of
+a pair, so the number of passes follows the measured density. A crowd of linked vectors can outgrow
+any window, so the links into it are searched for directly, and the links inside each component are
+then counted exactly, without being listed.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import annotate, as_lists
 from earnmark.llm.components import connected_components, with_component
-from earnmark.llm.steps import store
+from earnmark.llm.steps import store, store_and_measure
 from earnmark.llm.vectors import Points, as_matrix
 from earnmark.operators.frames import union_all
 from earnmark.operators.joins import lookup
 from earnmark.operators.ordered import rows_before, scan_in_order
+from earnmark.scratch import keeping_only_result
 
 KEY_BITS = 63
 WINDOWS_PER_RUN = 8
+WAVES_PER_SORT = 4
 TILE = 1024
 
 
@@ -32,7 +36,7 @@ class Passes:
     """Vectors link from cosine `threshold`; each is compared with the next `window` in every pass.
 
     There are as many passes as it takes to miss a pair at the very threshold with probability
-    `miss_rate` or less, if directions are spread evenly. Closer pairs are missed far more rarely.
+    `miss_rate` or less where the vectors are densest. Closer pairs are missed far more rarely.
     `at_once` passes share a shuffle, which bounds the disk in use.
     """
 
@@ -43,12 +47,15 @@ class Passes:
     seed: int = 0
 
     def needed_for(self, vectors: int) -> int:
-        """The number of passes over so many distinct vectors."""
+        """The least number of passes over so many distinct vectors, enough if they are spread evenly."""
         if vectors <= self.window + 1:
             return 1
+        return self.needed_to_share(math.log2(vectors / self.window))
+
+    def needed_to_share(self, bits: float) -> int:
+        """The number of passes if a pair meets only when its keys begin with so many equal bits."""
         same_sign = 1 - math.acos(self.threshold) / math.pi
-        parted = 1 - same_sign ** math.log2(vectors / self.window)
-        return max(1, math.ceil(math.log(self.miss_rate) / math.log(parted)))
+        return max(1, math.ceil(math.log(self.miss_rate) / math.log1p(-(same_sign**bits))))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, passes: Passes = Passes()) -> DataFrame:
@@ -61,12 +68,7 @@ def near_duplicate_vectors(embeddings: DataFrame, passes: Passes = Passes()) ->
     if not 0 < passes.threshold < 1:
         raise ValueError("the cosine threshold must lie between 0 and 1")
     points = Points.of(embeddings)
-    ranked = store(_rank_by_projection(points, passes))
-    waves = (
-        ranked.where(F.col("pass").between(first, first + passes.at_once - 1))
-        for first in range(0, passes.needed_for(points.count), passes.at_once)
-    )
-    components = connected_components(union_all([store(_window_links(points, wave, passes)) for wave in waves]))
+    components = _find_components(points, passes)
     counts = store(_count_links(points, components, passes.threshold))
     linked = lookup(with_component(points.members, components, "point"), counts, ["point"], skew_from=points.members)
     ids = embeddings.select(F.col("vec_id").cast("long")).dropna().distinct()
@@ -79,19 +81,82 @@ def near_duplicate_vectors(embeddings: DataFrame, passes: Passes = Passes()) ->
     )
 
 
-def _rank_by_projection(points: Points, passes: Passes) -> DataFrame:
-    """The `rank` of each `point` in each `pass`. Only keys are sorted, not vectors."""
-    count, dimensions = passes.needed_for(points.count), points.dimensions
+def _find_components(points: Points, passes: Passes) -> DataFrame:
+    """The components after as many passes as the density calls for.
+
+    The first passes show the crowds. All links into those are found exactly, so the passes begin
+    anew without their members, which would only fill the windows of the others.
+    """
+    numbers = range(passes.needed_for(points.count))
+    ranked = store(_rank_by_projection(points, passes, numbers))
+    components = connected_components(_links_in_waves(points, ranked, passes, numbers))
+    if points.count <= passes.window + 1:
+        return components
+
+    links = []
+    sizes = components.groupBy(F.col("low").alias("component_id")).agg((F.count("*") + 1).alias("size"))
+    crowds, crowded = store_and_measure(sizes.where(F.col("size") > passes.window / 2), points=F.sum("size"))
+    if crowded["points"]:
+        placed = store(lookup(with_component(points.table, components, "point"), crowds, ["component_id"]))
+        links.append(store(_links_into_crowds(placed, points.dimensions, passes.threshold)))
+        points = replace(points, table=placed.where(F.col("size").isNull()), count=points.count - crowded["points"])
+        numbers = range(numbers.stop, numbers.stop + passes.needed_for(points.count))
+        ranked = store(_rank_by_projection(points, passes, numbers))
+        links.append(_links_in_waves(points, ranked, passes, numbers))
+
+    if points.count > passes.window + 1:
+        further = range(numbers.stop, numbers.start + passes.needed_to_share(_densest_bits(ranked, passes.window)))
+        per_sort = passes.at_once * WAVES_PER_SORT
+        for first in range(0, len(further), per_sort):
+            links.append(_further_links(points, passes, further[first : first + per_sort]))
+    return connected_components(store(union_all([components, *links]).distinct())) if links else components
+
+
+def _densest_bits(ranked: DataFrame, window: int) -> float:
+    """How many leading key bits narrow the densest run of a pass down to one window, on average.
+
+    Keys a `window` apart are compared at every half window.
+    """
+    marks = ranked.where((F.col("rank") % window).isin(0, window // 2))
+    ahead = marks.select("pass", (F.col("rank") - window).alias("rank"), F.col("key").alias("key_ahead"))
+    shared = KEY_BITS - F.length(F.bin(F.col("key").bitwiseXOR(F.col("key_ahead"))))
+    densest = marks.join(ahead, ["pass", "rank"]).groupBy("pass").agg(F.max(shared + 1).alias("bits"))
+    return densest.agg(F.avg("bits")).first()[0]
+
+
+def _further_links(points: Points, passes: Passes, numbers: range) -> DataFrame:
+    """The links of some passes. Their ranks are given up at once, so they do not pile up on disk."""
+
+    @keeping_only_result
+    def search(table: DataFrame) -> DataFrame:
+        among = replace(points, table=table)
+        return _links_in_waves(among, store(_rank_by_projection(among, passes, numbers)), passes, numbers).distinct()
+
+    return search(points.table)
+
+
+def _links_in_waves(points: Points, ranked: DataFrame, passes: Passes, numbers: range) -> DataFrame:
+    waves = (
+        ranked.where(F.col("pass").between(first, first + passes.at_once - 1)).drop("key")
+        for first in numbers[:: passes.at_once]
+    )
+    return union_all([store(_window_links(points, wave, passes)) for wave in waves])
+
+
+def _rank_by_projection(points: Points, passes: Passes, numbers: range) -> DataFrame:
+    """The `key` and `rank` of each `point` in each `pass` of these numbers. Only keys are sorted, not vectors."""
+    count, dimensions = len(numbers), points.dimensions
 
     def sign_keys(vectors: pa.Array) -> list[pa.Array]:
-        matrix, random = as_matrix(vectors, dimensions), np.random.default_rng(passes.seed)
+        matrix, random = as_matrix(vectors, dimensions), np.random.default_rng([passes.seed, numbers.start])
         signs = (matrix @ random.standard_normal((dimensions, KEY_BITS)) > 0 for _ in range(count))
         keys = np.column_stack([bits @ (1 << np.arange(KEY_BITS)) for bits in signs])
         return [as_lists(keys.ravel(), np.arange(len(keys) + 1) * count)]
 
     keyed = store(annotate(points.table, "vector", sign_keys, "keys array<long>", ["point"], 1 << 20))
     in_passes = keyed.select("point", F.posexplode("keys").alias("pass", "key"))
-    return scan_in_order(in_passes, ["pass"], ["key", "point"], rank=rows_before()).drop("key")
+    numbered = in_passes.withColumn("pass", F.col("pass") + numbers.start)
+    return scan_in_order(numbered, ["pass"], ["key", "point"], rank=rows_before())
 
 
 def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -131,6 +196,39 @@ def _roots(pairs: np.ndarray, count: int) -> np.ndarray:
     return roots
 
 
+def _links_into_crowds(placed: DataFrame, dimensions: int, threshold: float) -> DataFrame:
+    """A link to each crowd, a component with a `size`, from every outsider that is close to a member.
+
+    Such an outsider is at most the threshold angle further from the crowd's mean direction than the
+    furthest member, so no others are compared with the members.
+    """
+
+    def link_cell(cell: pa.Table) -> pa.Table:
+        asks, matrix = cell["asks"].to_numpy(), as_matrix(cell["vector"], dimensions)
+        close = (_cosines(matrix[asks], matrix[~asks]) >= threshold).any(axis=1)
+        ids, crowd = cell["point"].to_numpy()[asks][close], cell["component_id"][0].as_py()
+        return pa.table({"low": np.minimum(ids, crowd), "high": np.maximum(ids, crowd)})
+
+    members = placed.where(F.col("size").isNotNull())
+    centres = store(_mean_directions(members))
+    # Without a mean direction every angle is 0, which rules no outsider out.
+    angle = F.acos(F.greatest(F.least(_to_centre(), F.lit(1.0)), F.lit(-1.0)))
+    extents = (
+        lookup(members, centres, ["component_id"], "inner")
+        .groupBy("component_id")
+        .agg(F.max(angle).alias("radius"), F.ceil(F.count("*") / TILE).alias("all_tiles"))
+    )
+    outsiders = store(
+        placed.select("point", "vector", F.col("component_id").alias("home"))
+        .crossJoin(store(centres.join(extents, "component_id")))
+        .where((F.col("home") != F.col("component_id")) & (angle <= F.col("radius") + math.acos(threshold) + 1e-6))
+        .select("component_id", "point", "vector", "all_tiles")
+    )
+    tiles = store(outsiders.groupBy("component_id", "all_tiles").agg(F.ceil(F.count("*") / TILE).alias("fringe_tiles")))
+    sides = (lookup(side, tiles, ["component_id"], "inner") for side in (outsiders.drop("all_tiles"), members))
+    return _cells(*sides).applyInArrow(link_cell, "low long, high long").distinct()
+
+
 def _count_links(points: Points, components: DataFrame, threshold: float) -> DataFrame:
     """The exact `n_links` of every `point` within its component.
 
@@ -140,10 +238,9 @@ def _count_links(points: Points, components: DataFrame, threshold: float) -> Dat
     ends = F.explode(F.array("low", "high")).alias("point")
     membership = components.select(F.col("low").alias("component_id"), ends).distinct()
     grouped = store(membership.join(points.table, "point"))
-    to_centre = F.try_divide(_dot("vector", "centre"), _length("vector") * _length("centre"))
     members = store(
         lookup(grouped, store(_mean_directions(grouped)), ["component_id"], "inner")
-        .withColumn("in_core", F.coalesce(to_centre, F.lit(0.0)) > math.cos(math.acos(threshold) / 2) + 1e-9)
+        .withColumn("in_core", F.coalesce(_to_centre(), F.lit(0.0)) > math.cos(math.acos(threshold) / 2) + 1e-9)
         .drop("centre")
     )
     totals = members.groupBy("component_id").agg(
@@ -171,6 +268,10 @@ def _mean_directions(grouped: DataFrame) -> DataFrame:
     )
 
 
+def _to_centre() -> Column:
+    return F.try_divide(_dot("vector", "centre"), _length("vector") * _length("centre"))
+
+
 def _length(vector: str) -> Column:
     return F.sqrt(_dot(vector, vector))
 
@@ -191,17 +292,23 @@ def _compare_fringe(members: DataFrame, dimensions: int, threshold: float) -> Da
         links[asks], links[~asks] = close @ copies[~asks], (copies[asks] @ close) * in_core[~asks]
         return pa.table({"point": ids, "n_links": links})
 
+    cells = _cells(members.where(~F.col("in_core")), members, "copies", "in_core")
+    return cells.applyInArrow(count_cell, "point long, n_links long")
+
+
+def _cells(fringe: DataFrame, members: DataFrame, *carried: str) -> GroupedData:
+    """Groups that each hold one tile of a component's `fringe`, which `asks`, and one of its `members`."""
+
     def in_cells(rows: DataFrame, own: str, every: str) -> DataFrame:
         return rows.select(
             "component_id",
             "point",
             "vector",
-            "copies",
-            "in_core",
+            *carried,
             F.lit(own == "fringe").alias("asks"),
             F.pmod(F.xxhash64("point"), F.col(f"{own}_tiles")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{every}_tiles") - 1)).alias(every),
         )
 
-    cells = in_cells(members.where(~F.col("in_core")), "fringe", "all").unionByName(in_cells(members, "all", "fringe"))
-    return cells.groupBy("component_id", "fringe", "all").applyInArrow(count_cell, "point long, n_links long")
+    cells = in_cells(fringe, "fringe", "all").unionByName(in_cells(members, "all", "fringe"))
+    return cells.groupBy("component_id", "fringe", "all")

@@ -49,6 +49,33 @@ def test_links_and_groups_are_those_of_brute_force_although_crowds_outgrow_the_w
     assert rows_of(found) == [(n, counts[n], root, n == root) for n, root in roots.items()]
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+
+
+def turned(rng, units: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector another at this cosine, in a random direction."""
+    noise = rng.normal(size=units.shape)
+    sideways = unit(noise - units * (noise * units).sum(axis=1, keepdims=True))
+    return cosine * units + math.sqrt(1 - cosine**2) * sideways
+
+
+@pytest.mark.parametrize("mutual_cosine", [0.8, 0.93], ids=["unlinked", "linked"])
+def test_pairs_are_found_in_a_cluster_that_holds_a_third_of_the_rows(spark, monkeypatch, mutual_cosine):
+    monkeypatch.setattr(embedding_dedup, "TILE", 64)
+    rng = np.random.default_rng(6)
+    cluster = turned(rng, unit(np.ones((800, 64))), math.sqrt(mutual_cosine))
+    partners, lone = turned(rng, cluster[:100], 0.91), rng.normal(size=(1500, 64))
+    vectors = rng.permutation(np.vstack([cluster, partners, lone])).astype(np.float32)
+    close = unit(vectors) @ unit(vectors).T >= 0.9
+    roots = least_reachable(range(len(vectors)), np.argwhere(close).tolist())
+
+    found = near_duplicate_vectors(embeddings(spark, vectors.tolist()), Passes(window=24, at_once=24))
+    expected = [(n, close[n].sum() - 1, root, n == root) for n, root in roots.items()]
+    wrong = [row for row, right in zip(rows_of(found), expected, strict=True) if row != right]
+    assert len(wrong) == 0
+
+
 def test_a_stray_with_the_least_id_does_not_make_a_crowd_be_compared_pair_by_pair(spark, monkeypatch):
     compare_fringe, fringe = embedding_dedup._compare_fringe, []
 
