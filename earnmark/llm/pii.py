@@ -22,6 +22,12 @@ from earnmark.operators.joins import lookup
 
 _MENTIONS = "array<struct<start long, end long, kind string, refuted boolean, instance long, patterns array<string>>>"
 
+ID_PATTERNS = tuple(
+    f"{holder} {label} <code>"
+    for holder in ("passport", "staff", "employee", "personnel", "badge", "patient", "tax")
+    for label in ("number", "no", "id")
+)
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -30,13 +36,15 @@ class Bootstrap:
     A pattern's confidence for a kind is the summed confidence of its identifiers of that kind, over
     the number of all its distinct identifiers plus `doubt`. `generations` limits how many patterns
     may lie between a seed and a find, since meaning drifts with each. `seeds` gives the kinds of
-    further known values, such as a few staff numbers.
+    further known values, such as a few staff numbers. Identifiers of letters and digits have no form to
+    know them by, so `id_patterns` are trusted from the start and what they label seeds the kind `id`.
     """
 
     min_confidence: float = 0.6
     doubt: float = 3.0
     generations: int = 4
     seeds: Mapping[str, str] = field(default_factory=dict)
+    id_patterns: tuple[str, ...] = ID_PATTERNS
 
 
 @dataclass(frozen=True)
@@ -61,7 +69,10 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Fi
 
     row = ["doc_id", TEXT_KEY]
     scanned = store(annotate(docs.select("doc_id", text_key(), "text"), "text", scan, f"mentions {_MENTIONS}", row))
-    in_context = scanned.select(*row, F.inline("mentions")).withColumn("pattern", F.explode("patterns"))
+    # A label is a mention's only context, or "staff number" would vouch for any "number".
+    labels = F.filter("patterns", lambda pattern: pattern.isin(list(settings.id_patterns)))
+    contexts = F.when(F.size(labels) > 0, labels).otherwise(F.col("patterns"))
+    in_context = scanned.select(*row, F.inline("mentions")).withColumn("pattern", F.explode(contexts))
     patterns = _trusted_patterns(in_context, settings)
 
     unknown = in_context.where(F.col("kind").isNull() & ~F.col("refuted")).select(*row, "start", "end", "pattern")
@@ -95,9 +106,11 @@ def _trusted_patterns(in_context: DataFrame, settings: Bootstrap) -> DataFrame:
     )
     degrees = edges.groupBy("pattern").agg(F.count("*").alias("degree"))
     given = ({"instance": instance_of(value), "kind": kind} for value, kind in settings.seeds.items())
+    labelled = edges.where(F.col("pattern").isin(list(settings.id_patterns))).withColumn("kind", F.lit("id"))
     seeds = (
         records_frame(edges.sparkSession, given, "instance long, kind string")
         .union(edges.where(F.col("seed").isNotNull()).select("instance", "seed"))
+        .union(labelled.select("instance", "kind"))
         .withColumn("confidence", F.lit(1.0))
     )
     beliefs, known = _best_beliefs(seeds)
@@ -117,7 +130,8 @@ def _trusted_patterns(in_context: DataFrame, settings: Bootstrap) -> DataFrame:
         beliefs, known = _best_beliefs(seeds.union(found))
         if known == known_before:
             break
-    return patterns
+    trusted = patterns.union(labelled.select("pattern", "kind", F.lit(1.0)))
+    return store(trusted.groupBy("pattern", "kind").agg(F.max("confidence").alias("confidence")))
 
 
 def _best_beliefs(claims: DataFrame) -> tuple[DataFrame, int]:

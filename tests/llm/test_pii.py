@@ -84,6 +84,18 @@ def test_known_values_seed_a_kind_of_their_own(spark):
     assert ("staff badge <code>", "badge") in rows_of(found.patterns, "pattern", "kind")
 
 
+def test_labelled_codes_are_found_by_default_and_vouch_for_further_patterns(spark):
+    texts = ["Passport no. X0000001", "Signed in as ZX99999", "Part number AB12345"]
+    texts += [f"{context} ZX{n:05d}" for n in range(9) for context in ("Staff number:", "Signed in as")]
+    redacted = redact_personal_data(documents(spark, texts))
+    assert [text for _, text in rows_of(redacted.where("doc_id < 4"), "doc_id", "text")] == [
+        "Passport no. <ID>",
+        "Signed in as <ID>",
+        texts[2],
+        "Staff number: <ID>",
+    ]
+
+
 def test_redaction_keeps_every_row_and_marks_overlaps_once(spark):
     texts = ["é 10.0.0.1@example.org.", "é 10.0.0.1@example.org.", "at 10.0.0.2", "at 10.0.0.3", None, ""]
     docs = with_clashing_columns(documents(spark, texts, [1, 1, 1, None, 2, 3]))
