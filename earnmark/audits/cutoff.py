@@ -7,7 +7,7 @@ from earnmark.functions.money import as_doubles
 from earnmark.functions.periods import quarter_of
 from earnmark.operators.changes import is_delete, undoes_sale
 from earnmark.operators.enrich import closed_sales, with_exact_amount
-from earnmark.operators.joins import sparse_lookup
+from earnmark.operators.joins import lookup
 from earnmark.scratch import materialize
 from earnmark.sources.datasets import read_inputs
 
@@ -26,7 +26,7 @@ def find_reversals(
     """
     undone = materialize(_undone_after_quarter_end(changes, days_before, days_after))
     booked = materialize(
-        sparse_lookup(closed_sales(transactions), undone.select(*_DEAL_AND_QUARTER, "undoing"), ["txn_id"], "inner")
+        lookup(closed_sales(transactions), undone.select(*_DEAL_AND_QUARTER, "undoing"), ["txn_id"], "inner")
         .withColumn("days_ahead", F.datediff("quarter", "date"))
         .where(F.coalesce("days_ahead", F.lit(1)) > 0)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from earnmark.lake.layout import Lake
 from earnmark.lake.upserts import Touched
 from earnmark.operators.changes import latest_changes, split_by_time
-from earnmark.operators.joins import sparse_lookup
+from earnmark.operators.joins import lookup
 from earnmark.operators.sizing import fill_idle_cores
 from earnmark.scratch import materialize_and_measure, scratch_scope
 from earnmark.sources.datasets import read_inputs
@@ -65,7 +65,7 @@ class Merge:
 def _standing_changes(deals: DataFrame, deletions: DataFrame, changes: DataFrame) -> DataFrame:
     """For the batch's deals, the last change that wrote or deleted them."""
     earlier = deals.where(F.col("change_id").isNotNull()).select(*_CHANGE).union(deletions)
-    relevant = sparse_lookup(earlier, changes.select("txn_id").distinct(), ["txn_id"], "left_semi")
+    relevant = lookup(earlier, changes.select("txn_id").distinct(), ["txn_id"], "left_semi")
     return relevant.groupBy("txn_id").agg(F.max("change_id").alias("standing_id"))
 
 

@@ -19,7 +19,7 @@ from earnmark.errors import EarnmarkError
 from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch
 from earnmark.operators.changes import split_by_time
-from earnmark.operators.joins import sparse_lookup
+from earnmark.operators.joins import lookup
 from earnmark.scratch import materialize, materialize_and_measure, scratch_folder, scratch_scope
 from earnmark.session import session_settings
 
@@ -133,7 +133,7 @@ def start_change_stream(
         marked = distinct.withColumn("is_new", F.lit(True))
         if seen.exists():
             nearby = seen.read().where(F.col("change_id").between(ids["first"], ids["last"]))
-            repeats = sparse_lookup(nearby, distinct.select("change_id"), ["change_id"], "left_semi")
+            repeats = lookup(nearby, distinct.select("change_id"), ["change_id"], "left_semi")
             flagged = distinct.join(materialize(repeats).withColumn("is_new", F.lit(False)), "change_id", "left")
             marked = flagged.fillna({"is_new": True})
         write_batch(marked, batch)

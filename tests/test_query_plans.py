@@ -1,20 +1,27 @@
 """Properties of the physical plans that decide whether a job survives large, skewed data."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
 from earnmark.analytics.products import top_products_per_rep
 from earnmark.analytics.regions import region_leaderboard
+from earnmark.audits.cutoff import find_reversals
 from earnmark.audits.sampling import audit_sample
+from earnmark.history.deals import _standing_changes
+from earnmark.lake.layout import Lake
+from earnmark.operators import joins
 from earnmark.operators.checks import evaluate, silver_checks
 from earnmark.operators.enrich import enrich_sales
 from earnmark.operators.sizing import BROADCAST_SETTING
 from earnmark.operators.totals import gold_totals, sales_per_rep
 from earnmark.plans.report import commissions_filtered
 from earnmark.plans.transform import lake_with_silver
+from earnmark.schemas import CHANGES, TRANSACTIONS
 from earnmark.sources.datasets import read_sales_tables
-from tests.support import plan_of, product, rep, sale, session_with, write_tables
+from earnmark.streaming.runner import UNTIL_DRAINED, replay, start_change_stream
+from tests.support import change, frame, plan_of, product, rep, rows_of, sale, session_with, write_tables
 
 
 def test_the_status_filter_and_the_column_choice_reach_the_scan(spark, folders):
@@ -76,3 +83,33 @@ def test_ten_checks_take_one_scan_and_one_more_of_the_id(spark, folders):
 @pytest.mark.parametrize("query", [top_products_per_rep, region_leaderboard, audit_sample])
 def test_top_lists_are_cut_before_the_shuffle(spark, folders, query):
     assert re.search(r"(row_number\(\)|rank\(.*\)), \d+, Partial", plan_of(query(spark, folders["small"])))
+
+
+@pytest.fixture
+def plain_joins(spark_at_scale, monkeypatch):
+    """A session without broadcasts, in which building a key filter outside Spark's optimizer fails."""
+    monkeypatch.delattr(joins, "_place_in_filter")
+    return spark_at_scale
+
+
+def test_reversed_sales_are_found_by_a_plain_join(plain_joins):
+    sales = frame(plain_joins, [sale(txn_id, day=date(2024, 3, 30)) for txn_id in ("T1", "T2")], TRANSACTIONS)
+    changes = frame(plain_joins, [change(1, "delete", at=datetime(2024, 4, 3, 12))], CHANGES)
+    assert rows_of(find_reversals(sales, changes, 7, 30), "txn_id") == [("T1",)]
+
+
+def test_standing_changes_are_found_by_a_plain_join(plain_joins):
+    tables = [("T1", 1), ("T2", 2)], [("T1", 3)], [("T1", 4), ("T3", 5)]
+    deals, deletions, changes = (frame(plain_joins, rows, "txn_id string, change_id long") for rows in tables)
+    assert rows_of(_standing_changes(deals, deletions, changes)) == [("T1", 3)]
+
+
+def test_changes_seen_before_are_found_by_a_plain_join(plain_joins, tmp_path):
+    lake, noted = Lake(plain_joins, str(tmp_path)), []
+    changes = frame(plain_joins, [(1, 1), (2, 1), (2, 2), (3, 2)], "change_id long, arrival long")
+
+    def note(rows, batch):
+        noted.extend(rows_of(rows, "change_id", "is_new"))
+
+    replay(changes, "arrival", lambda stream: start_change_stream(stream, "noted", note, lake, UNTIL_DRAINED), 2)
+    assert noted == [(1, True), (2, True), (2, False), (3, True)]
