@@ -8,15 +8,18 @@ every product. All steps are linear in the number of distinct rep-product pairs.
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnmark.lake.layout import Lake
 from earnmark.models.scorecard import TRAINING_END, record_score
+from earnmark.operators.bipartite import packed_graph
 from earnmark.operators.enrich import closed_sales
 from earnmark.operators.frames import union_all
 from earnmark.operators.joins import lookup
 from earnmark.operators.ordered import rows_before, scan_in_order
+from earnmark.operators.sizing import small_tasks
 from earnmark.scratch import materialize, scratch_scope
 from earnmark.sources.datasets import read_inputs
 
@@ -40,31 +43,35 @@ def find_communities(pairs: DataFrame, max_passes: int, settled: float) -> DataF
     `max_passes`.
     """
 
-    def adopt(voters: DataFrame, voter: str, adopter: str) -> DataFrame:
+    def elect(node: np.ndarray, n: np.ndarray, community: np.ndarray, sales: np.ndarray) -> tuple:
+        """Per node, the community with the most votes, the greatest of any that tie; its sales and partners."""
+        labels, label = np.unique(community, return_inverse=True)
+        options, option = np.unique(node * len(labels) + label, return_inverse=True)
+        adopter, choice = np.divmod(options, len(labels))
+        partners = np.bincount(node)
+        votes, most, winner = np.zeros_like(options), np.zeros_like(partners), np.zeros_like(partners)
         # Whole-number votes add up the same in any order, so ties break alike on every run.
-        vote = (F.col("n") / F.sqrt("sales") * 1e6).cast("long")
-        return materialize(
-            lookup(pairs, voters.select(voter, "community", "sales"), [voter], "inner")
-            .groupBy(adopter, "community")
-            .agg(F.sum(vote).alias("votes"), F.sum("n").alias("n"), F.count("*").alias("links"))
-            .groupBy(adopter)
-            .agg(
-                F.max(F.struct("votes", "community"))["community"].alias("community"),
-                F.sum("n").alias("sales"),
-                F.sum("links").alias("partners"),
-            )
-        )
+        np.add.at(votes, option, (n / np.sqrt(sales) * 1e6).astype(np.int64))
+        np.maximum.at(most, adopter, votes)
+        leading = votes == most[adopter]
+        np.maximum.at(winner, adopter[leading], choice[leading])
+        return labels[winner], np.bincount(node, n), partners
+
+    def adopt(voters: DataFrame, voter: str, adopter: str) -> DataFrame:
+        ballots = voters.select(voter, "community", "sales")
+        return materialize(graph.gather(adopter, ballots, elect, "community long, sales long, partners long"))
 
     products = pairs.groupBy("product_id").agg(F.sum("n").alias("sales"))
-    reps = adopt(products.withColumn("community", F.xxhash64("product_id")), "product_id", "rep_id")
-    for _ in range(max_passes):
-        before = reps.select("rep_id", F.col("community").alias("earlier"))
-        reps = adopt(adopt(reps, "rep_id", "product_id"), "product_id", "rep_id")
-        moved = reps.join(before, "rep_id").agg(F.avg((F.col("community") != F.col("earlier")).cast("int")))
-        if (moved.first()[0] or 0) <= settled:
-            break
-    else:
-        log.warning("the communities had not settled after %d passes", max_passes)
+    with packed_graph(pairs, PAIR, "n") as graph:
+        reps = adopt(products.withColumn("community", F.xxhash64("product_id")), "product_id", "rep_id")
+        for _ in range(max_passes):
+            before = reps.select("rep_id", F.col("community").alias("earlier")).hint("merge")
+            reps = adopt(adopt(reps, "rep_id", "product_id"), "product_id", "rep_id")
+            moved = reps.join(before, "rep_id").agg(F.avg((F.col("community") != F.col("earlier")).cast("int")))
+            if (moved.first()[0] or 0) <= settled:
+                break
+        else:
+            log.warning("the communities had not settled after %d passes", max_passes)
     return reps.drop("sales")
 
 
@@ -89,7 +96,7 @@ def rank_products(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def unsold_candidates(pairs: DataFrame, members: DataFrame, top: int) -> DataFrame:
-    """Products that are sure to include each rep's `top` best unsold ones in both rankings.
+    """Each rep's `top` best unsold products in its community's ranking, and in the overall one.
 
     A rep that has sold k products must have `top` unsold ones among a ranking's first k + `top`.
     The ranks are dealt out in blocks, so that a rep with a huge k is spread over many tasks.
@@ -104,8 +111,15 @@ def unsold_candidates(pairs: DataFrame, members: DataFrame, top: int) -> DataFra
         .select("rep_id", "rank", F.explode(F.array("community", F.lit(None))).alias("community"))
     )
     ranking = materialize(rank_products(pairs, members))
-    listed = lookup(wanted, ranking, ["community", "rank"], "inner", nulls_match=True)
-    return listed.join(pairs, PAIR, "left_anti").select(*PAIR, "community", "score")
+    # Spark takes the exploded ranks for as small as the members, and would broadcast them all.
+    listed = lookup(wanted.hint("merge"), ranking, ["community", "rank"], "inner", nulls_match=True)
+    best_first = Window.partitionBy("rep_id", "community").orderBy("rank")
+    return (
+        listed.join(pairs.hint("merge"), PAIR, "left_anti")
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= top)
+        .select(*PAIR, "community", "score")
+    )
 
 
 def best_candidates(candidates: DataFrame, top: int) -> DataFrame:
@@ -137,14 +151,15 @@ def recommend_products(
     sales = closed_sales(transactions).dropna(subset=["rep_id", "date"])
     sales = lookup(sales, products.select("product_id").distinct(), ["product_id"], "left_semi")
     early = F.col("date") < training_end
-    pairs = materialize(sales.where(early).groupBy(*PAIR).agg(F.count("*").alias("n")))
-    candidates = materialize(unsold_candidates(pairs, find_communities(pairs, max_passes, settled), top))
+    with small_tasks(transactions):
+        pairs = materialize(sales.where(early).groupBy(*PAIR).agg(F.count("*").alias("n")))
+        candidates = materialize(unsold_candidates(pairs, find_communities(pairs, max_passes, settled), top))
     suggestions = lake.table(SUGGESTIONS)
     suggested = suggestions.replace(best_candidates(candidates, top))
 
     popular = best_candidates(candidates.where(F.isnull("community")), top)
     guesses = union_all([suggestions.read().withColumn("learned", F.lit(True)), popular])
-    hits = guesses.join(sales.where(~early).select(*PAIR).distinct(), PAIR)
+    hits = guesses.hint("merge").join(sales.where(~early).select(*PAIR).distinct(), PAIR)
     counts = hits.agg(F.count("learned"), F.count_if(F.isnull("learned"))).first()
     record_score(lake, "product_suggestions", "hits", *map(float, counts), suggested)
     return suggestions.read()

@@ -1,9 +1,13 @@
 """Decisions that depend on how large a frame is."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from earnmark.session import session_settings
+
 ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 512 << 10
 MAX_TASKS_PER_ROW_GROUP = 8
@@ -15,6 +19,13 @@ BROADCAST_SETTING = "spark.earnmark.maxBroadcastBytes"
 TINY_BYTES = 256 << 10
 VALUE_OVERHEAD_BYTES = 24
 
+# The compressed input of a task that sorts or groups it; in memory it takes ten times as much and more.
+TASK_BYTES = 16 << 20
+TASK_SETTING = "spark.earnmark.taskBytes"
+# Rows take about this many times more room in a shuffle than in columnar files.
+SHUFFLE_GROWTH = 2
+MAX_SHUFFLE_TASKS = 1 << 15
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate: that of the files read, and generous for joins and aggregates."""
@@ -54,6 +65,33 @@ def _broadcast_limit(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
+def _source_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads, where known. Unlike the estimate, no join inflates it."""
+    unknown = frame.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
+def small_tasks(*inputs: DataFrame) -> AbstractContextManager[None]:
+    """Size the tasks of the actions in a block, so that larger tables make more tasks, not larger ones.
+
+    Settings of the session that already give smaller tasks are kept.
+    """
+    spark = inputs[0].sparkSession
+    task_bytes = int(spark.conf.get(TASK_SETTING, str(TASK_BYTES)))
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        key: min(task_bytes, as_bytes(spark.conf.get(key, str(task_bytes))))
+        for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    }
+    shuffled = SHUFFLE_GROWTH * sum(map(_source_bytes, inputs))
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    configured = int(spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    settings[initial] = max(configured, min(MAX_SHUFFLE_TASKS, shuffled // task_bytes))
+    return session_settings(spark, {key: str(value) for key, value in settings.items()})
+
+
 def fill_idle_cores(stored: DataFrame) -> DataFrame:
     """Deal out the rows of a table that has too few row groups to keep the cores busy.
 

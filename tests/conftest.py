@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from earnmark import scratch
 from earnmark.lake.layout import Lake
 from earnmark.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import AT_SCALE, session_with, write_tables
+from tests.support import AT_SCALE, StoredStep, plan_of, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +52,17 @@ def folders(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def stored_steps(monkeypatch) -> list[StoredStep]:
+    """The intermediate results that a test stores, in order."""
+    steps, store = [], scratch._store
+
+    def noting_store(frame, folder):
+        stored = store(frame, folder)
+        steps.append(StoredStep(frame.columns, plan_of(frame), set(frame.inputFiles()), set(stored.inputFiles())))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", noting_store)
+    return steps

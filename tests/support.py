@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -30,6 +31,13 @@ DAY = date(2024, 1, 15)
 NOON = datetime(2024, 1, 15, 12)
 
 
+class StoredStep(NamedTuple):
+    columns: list[str]
+    plan: str
+    files_read: set[str]
+    files_written: set[str]
+
+
 def sale(txn_id="T1", rep_id="R1", product_id="P1", amount=100.0, day=DAY, status="closed"):
     return (txn_id, rep_id, product_id, amount, day, status)
 
