@@ -4,16 +4,19 @@ There is one coefficient per rep and per product, too many for a regression that
 coefficients in one process, so they are fitted as tables.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.errors import NotConverged
 from earnmark.functions.money import or_zero
 from earnmark.lake.layout import Lake
 from earnmark.models.scorecard import TRAINING_END, record_score
+from earnmark.operators.bipartite import Graph, packed_graph
 from earnmark.operators.enrich import CLOSED
 from earnmark.operators.frames import records_frame, union_all
 from earnmark.operators.joins import lookup
+from earnmark.operators.sizing import small_tasks
 from earnmark.scratch import materialize, materialize_and_measure, scratch_scope
 from earnmark.sources.datasets import read_input
 
@@ -33,30 +36,55 @@ def fit_effects(transactions: DataFrame, penalty: float, tolerance: float) -> Da
     positive definite system in the reps alone, which conjugate gradients solves in a few passes.
     """
     usable = (F.col("status") == CLOSED) & (F.col("amount") > 0)
-    cells, measured = materialize_and_measure(
-        transactions.where(usable)
-        .groupBy("rep_id", "product_id")
-        .agg(F.count("*").alias("n"), F.sum(F.log("amount")).alias("log_sum")),
-        mean=F.try_divide(F.sum("log_sum"), F.sum("n")),
-    )
-    centred = F.col("log_sum") - F.col("n") * F.lit(measured["mean"])
-    cells = cells.dropna(subset=["rep_id", "product_id"])
-
-    def product_effects(rows: DataFrame, target: Column) -> DataFrame:
-        effect = F.sum(target) / (F.sum("n") + penalty)
-        return rows.groupBy("product_id").agg(F.sum("n").alias("sales"), effect.alias("effect"))
-
-    def left_to_reps(target: Column, effects: DataFrame) -> DataFrame:
-        """Per rep, the part of `target` that these product effects do not explain."""
-        left = F.sum(target - F.col("n") * F.col("effect"))
-        return (
-            lookup(cells, materialize(effects.drop("sales")), ["product_id"], "inner")
-            .groupBy("rep_id")
-            .agg(F.sum("n").alias("sales"), left.alias("left"))
+    keys = ["rep_id", "product_id"]
+    with small_tasks(transactions):
+        cells, measured = materialize_and_measure(
+            transactions.where(usable)
+            .groupBy(*keys)
+            .agg(F.count("*").alias("n"), F.sum(F.log("amount")).alias("log_sum")),
+            mean=F.try_divide(F.sum("log_sum"), F.sum("n")),
         )
+    centred = F.col("log_sum") - F.col("n") * F.lit(measured["mean"])
+    cells = cells.dropna(subset=keys)
+    rep_sums, product_sums = (
+        cells.groupBy(key).agg(F.sum("n").alias("sales"), F.sum(centred).alias("target")) for key in keys
+    )
+    with packed_graph(cells, keys, "n") as graph:
+        product_sums = materialize(product_sums)
+        reps = _rep_effects(graph, rep_sums, product_sums, penalty, tolerance)
+        effect = (F.col("target") - F.col("explained")) / (F.col("sales") + penalty)
+        products = materialize(_with_explained(graph, product_sums, reps.drop("sales")).withColumn("effect", effect))
+    labelled = [
+        effects.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("key_value"), "sales", "effect")
+        for kind, effects in (("rep", reps), ("product", products))
+    ]
+    mean = {"kind": "mean", "effect": measured["mean"]}
+    return union_all([*labelled, records_frame(cells.sparkSession, [mean], "kind string, effect double")])
+
+
+def _explained(graph: Graph, key: str, effects: DataFrame) -> DataFrame:
+    """Per `key`, its `sales` and the sum over them of the other side's `effects`."""
+
+    def add_up(node: np.ndarray, n: np.ndarray, effect: np.ndarray) -> tuple:
+        return np.bincount(node, n), np.bincount(node, n * effect)
+
+    return graph.gather(key, effects, add_up, "sales long, explained double")
 
-    def with_rep_value(state: DataFrame, column: str) -> DataFrame:
-        return lookup(cells, state.select("rep_id", column), ["rep_id"], "inner")
+
+def _with_explained(graph: Graph, side: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add what the other side's `effects` explain to reps or products, whose id is the first column."""
+    key = side.columns[0]
+    # A broadcast would take a whole side through the application's main process in every pass.
+    return side.hint("merge").join(_explained(graph, key, effects).drop("sales"), key)
+
+
+def _rep_effects(
+    graph: Graph, rep_sums: DataFrame, product_sums: DataFrame, penalty: float, tolerance: float
+) -> DataFrame:
+    """Each rep's `sales` and `effect`, by conjugate gradients from each side's summed `target`."""
+
+    def product_effects(sums: DataFrame, target: str) -> DataFrame:
+        return sums.select("product_id", (F.col(target) / (F.col("sales") + penalty)).alias("effect"))
 
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scaled = residual / (F.col("sales") + penalty)
@@ -64,11 +92,11 @@ def fit_effects(transactions: DataFrame, penalty: float, tolerance: float) -> Da
     # second term only allows for the rounding of very long sums.
     unsolved = F.abs(residual) > penalty * tolerance + F.col("sales") * 1e-12
     state = materialize(
-        left_to_reps(centred, product_effects(cells, centred)).select(
+        _with_explained(graph, rep_sums, product_effects(product_sums, "target")).select(
             "rep_id",
             "sales",
             F.lit(0.0).alias("solution"),
-            F.col("left").alias("residual"),
+            (F.col("target") - F.col("explained")).alias("residual"),
             F.lit(0.0).alias("direction"),
         )
     )
@@ -78,12 +106,12 @@ def fit_effects(transactions: DataFrame, penalty: float, tolerance: float) -> Da
         if not open_reps:
             break
         state = state.withColumn("direction", scaled + direction * (energy / energy_before))
-        response = product_effects(with_rep_value(state, "direction"), F.col("n") * direction)
-        pushed = left_to_reps(F.lit(0.0), response).drop("sales")
+        pulled = _explained(graph, "product_id", state.select("rep_id", "direction"))
+        response = materialize(product_effects(pulled, "explained"))
         own_weight = direction * (F.col("sales") + penalty)
         state, step = materialize_and_measure(
-            state.join(pushed, "rep_id").select(
-                *state.columns, (own_weight + F.col("left")).alias("image")
+            _with_explained(graph, state, response).select(
+                *state.columns, (own_weight - F.col("explained")).alias("image")
             ),
             curvature=F.sum(direction * image),
         )
@@ -92,17 +120,7 @@ def fit_effects(transactions: DataFrame, penalty: float, tolerance: float) -> Da
         state, energy_before = state.withColumns(moved).drop("image"), energy
     else:
         raise NotConverged(f"price effects are not within {tolerance} after {MAX_ITERATIONS} passes")
-
-    reps = state.select("rep_id", "sales", F.col("solution").alias("effect"))
-    products = product_effects(
-        with_rep_value(state, "solution"), centred - F.col("n") * F.col("solution")
-    )
-    labelled = [
-        effects.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("key_value"), "sales", "effect")
-        for kind, effects in (("rep", reps), ("product", products))
-    ]
-    mean = {"kind": "mean", "effect": measured["mean"]}
-    return union_all([*labelled, records_frame(cells.sparkSession, [mean], "kind string, effect double")])
+    return state.select("rep_id", "sales", F.col("solution").alias("effect"))
 
 
 def predict_amounts(sales: DataFrame, effects: DataFrame) -> DataFrame:
@@ -130,7 +148,8 @@ def learn_expected_amounts(
     effects = model.read()
     later = transactions.where((F.col("status") == CLOSED) & (F.col("date") >= training_end))
     sales = later.select("txn_id", "rep_id", "product_id", "date", "amount")
-    scores.replace(predict_amounts(sales, effects))
+    with small_tasks(transactions):
+        scores.replace(predict_amounts(sales, effects))
 
     mean = effects.where(F.col("kind") == "mean").first().effect
     errors = (F.abs(F.log("amount") - guess) for guess in (F.log("expected_amount"), F.lit(mean)))
