@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField
 from earnmark.functions.money import or_zero, sum_or_zero
 from earnmark.functions.text import folded
 from earnmark.operators.frames import records_frame, union_all
+from earnmark.operators.sizing import small_tasks
 from earnmark.schemas import NUMBER, TEXT
 from earnmark.sources.datasets import read_inputs
 
@@ -39,6 +40,12 @@ def _rows_where(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("count")))
 
 
+def _computed(per_column: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Work out one row per column now, in tasks that each hold only a bounded share of the distinct values."""
+    with small_tasks(*tables.values()):
+        return per_column.sparkSession.createDataFrame(per_column.toArrow(), per_column.schema)
+
+
 def count_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and distinct values of every column of the named tables, empty ones included."""
     names, cells = _cells(tables)
@@ -48,7 +55,7 @@ def count_values(tables: Mapping[str, DataFrame]) -> DataFrame:
         _rows_where(F.col("value").isNull()).alias("null_count"),
         F.count("value").alias("distinct_count"),
     )
-    return names.join(counts, "column_no", "left").drop("column_no").fillna(0)
+    return names.join(_computed(counts, tables), "column_no", "left").drop("column_no").fillna(0)
 
 
 def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,7 +91,7 @@ def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.min(rank).alias("top"),
     )
     counts = ("null_count", "blank_count", "padded_count", "distinct_count", "folded_count")
-    return names.join(profile, "column_no", "left").select(
+    return names.join(_computed(profile, tables), "column_no", "left").select(
         "table_name",
         "column_name",
         *(or_zero(name).alias(name) for name in counts),
