@@ -88,6 +88,12 @@ def test_expected_amounts_beat_a_constant_and_ignore_later_amounts(spark, lake,
     assert_same_rows(rows_of(rescored.drop("amount")), rows_of(scored.drop("amount")))
 
 
+def test_the_amount_model_is_fitted_without_reading_the_pairs_in_every_pass(spark, folders, stored_steps):
+    prices.expected_amount_model(spark, folders["small"])
+    passes = [step for step in stored_steps if "image" in step.columns]
+    assert passes and not any(step.files_read & stored_steps[0].files_written for step in passes)
+
+
 def test_win_probabilities_separate_later_wins_from_losses(spark, lake, folders, tmp_path):
     query = f"""SELECT txn_id, CASE WHEN op = 'delete' THEN 0 WHEN c.status = 'closed' THEN 1 END
         FROM (SELECT txn_id FROM sales_transactions WHERE status = 'pending' AND txn_id IS NOT NULL
