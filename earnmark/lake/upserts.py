@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from earnmark import files
 from earnmark.lake.tables import Batch, Table
 from earnmark.operators.joins import sparse_lookup
+from earnmark.operators.sizing import small_tasks
 
 BUCKET_SETTING = "spark.earnmark.bucketBytes"
 BUCKET_BYTES = 256 << 20
 _BYTES_PER_ID = 16
+_PIECES_PER_BUCKET = 8
 
 
 def bucketing(table: Table, key: str, running_number: bool) -> dict[str, str]:
@@ -59,15 +61,25 @@ class Touched:
 
     def upsert(self, keys: DataFrame, new_rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows of these keys by `new_rows`; a key without new rows is deleted."""
-        kept = sparse_lookup(self.rows, keys, keys.columns, "left_anti", nulls_match=True)
-        if self.buckets is None:
-            everything = kept.unionByName(new_rows, allowMissingColumns=True)
-            self.table.rewrite(self._gathered(everything), batch, self.partitioning)
-        else:
-            self.table.replace_partitions(kept.unionByName(self._gathered(new_rows)), self.buckets, batch)
+        # A task that writes into buckets first sorts all its rows.
+        with small_tasks(self.rows):
+            kept = sparse_lookup(self.rows, keys, keys.columns, "left_anti", nulls_match=True)
+            if self.buckets is None:
+                everything = kept.unionByName(new_rows, allowMissingColumns=True)
+                self.table.rewrite(self._gathered(everything), batch, self.partitioning)
+            else:
+                self.table.replace_partitions(kept.unionByName(self._gathered(new_rows)), self.buckets, batch)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows laid out so that not every task writes a file into every bucket."""
+        """Rows laid out so that not every task writes a file into every bucket.
+
+        Spark cannot split what one task sends under one key, and a whole row group of running numbers
+        falls into one bucket. Buckets therefore travel in pieces.
+        """
         if not self.partitioning:
             return rows
-        return rows.withColumn("bucket", F.expr(self.partitioning["bucket"])).hint("rebalance", "bucket").drop("bucket")
+        place = {
+            "bucket": F.expr(self.partitioning["bucket"]),
+            "_piece": F.pmod(F.xxhash64(*rows.columns), F.lit(_PIECES_PER_BUCKET)),
+        }
+        return rows.withColumns(place).hint("rebalance", *place).drop(*place)

@@ -85,6 +85,8 @@ def small_tasks(*inputs: DataFrame) -> AbstractContextManager[None]:
         key: min(task_bytes, as_bytes(spark.conf.get(key, str(task_bytes))))
         for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
     }
+    floor = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    settings[floor] = min(task_bytes, as_bytes(spark.conf.get(floor)))
     shuffled = SHUFFLE_GROWTH * sum(map(_source_bytes, inputs))
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     configured = int(spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions"))
