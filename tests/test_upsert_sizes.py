@@ -5,11 +5,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from earnmark.history.deals import merge_changes
+from earnmark.history.gold import rebuild_gold, refresh_gold
 from earnmark.lake.layout import Lake
 from earnmark.lake.upserts import BUCKET_SETTING
 from earnmark.operators.sizing import TASK_SETTING
 from earnmark.schemas import CHANGES, TRANSACTIONS
-from tests.support import change, frame, sale, session_with
+from tests.support import change, frame, rows_of, sale, sales_frames, session_with
 
 DEALS = 16_000
 
@@ -30,3 +31,12 @@ def test_a_merge_spreads_a_row_group_that_falls_into_one_bucket(spark, tmp_path)
     for number in (1, 2):
         merge_changes(frame(lake.spark, [change(number, "delete", f"T{number}-1")], CHANGES), lake)
         assert sum(rows_per_file(lake)) == DEALS - number and max(rows_per_file(lake)) < DEALS / 2
+
+
+def test_a_refresh_of_gold_spreads_the_deals_likewise(spark, tmp_path):
+    lake = lake_with_one_row_group(spark, tmp_path)
+    _, *masters = sales_frames(lake.spark, [])
+    rebuild_gold(*masters, lake)
+    refresh_gold(frame(lake.spark, [change(1, "delete", "T1-1")], CHANGES), *masters, lake)
+    assert rows_of(lake.gold.read(), "num_transactions") == [(DEALS - 1,)]
+    assert max(rows_per_file(lake)) < DEALS / 2
