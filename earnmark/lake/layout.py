@@ -48,11 +48,11 @@ class Lake:
 
     def table(self, name: str) -> Table:
         """The table in the folder `name`."""
-        return Table(self.spark, self.root, name, self.file_format)
+        return Table(self.spark, self.root, name, self.file_format, compact=name.startswith("silver/"))
 
     def monthly(self, name: str) -> MonthlyTable:
         """A table stored by month."""
-        return MonthlyTable(self.spark, self.root, name, self.file_format)
+        return MonthlyTable(self.spark, self.root, name, self.file_format, compact=name.startswith("silver/"))
 
     def export(self, name: str, file_format: str) -> Table:
         """An export as 'json' lines or 'csv' files. A sorted frame stays sorted, file after file."""

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from earnmark import files
 from earnmark.errors import ConcurrentWrite, MissingInput
 from earnmark.schemas import conform
+from earnmark.session import parquet_options
 
 
 class Batch(NamedTuple):
@@ -56,7 +57,8 @@ class Manifest:
 class Table:
     """A table that is replaced, wholly or by partition, or appended to. Writes return their rows.
 
-    Without a `file_format`, a table keeps the one that it has, and a new one is Parquet.
+    Without a `file_format`, a table keeps the one that it has, and a new one is Parquet. A `compact`
+    table's Parquet files are compressed harder, which pays where rows repeat long master data.
     """
 
     spark: SparkSession
@@ -64,6 +66,7 @@ class Table:
     name: str
     file_format: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    compact: bool = False
 
     @property
     def location(self) -> str:
@@ -177,11 +180,12 @@ class Table:
         """Write rows where no reader looks, counting them on the way."""
         observation = Observation()
         placed = frame.withColumns({name: F.expr(value) for name, value in manifest.partitioning.items()})
+        defaults = parquet_options(self.spark) if self.compact and manifest.file_format == "parquet" else {}
         placed.observe(observation, F.count("*").alias("rows")).write.save(
             files.join(self._archive(), manifest.staged),
             manifest.file_format,
             partitionBy=list(manifest.partitioning) or None,
-            **self.options,
+            **{**defaults, **self.options},
         )
         return observation.get["rows"]
 

@@ -10,7 +10,7 @@ from earnmark.functions.money import as_doubles
 from earnmark.functions.periods import month_of
 from earnmark.lake.layout import Lake
 from earnmark.operators.enrich import CLOSED, enrich_sales, with_ingestion_time
-from earnmark.operators.sizing import looks_small
+from earnmark.operators.sizing import fits_broadcast, small_tasks
 from earnmark.operators.totals import silver_totals
 from earnmark.sources.csv_export import parse_lines
 from earnmark.sources.datasets import read_input, read_sales_tables
@@ -25,7 +25,7 @@ def _silver_by_month(transactions: DataFrame, reps: DataFrame, products: DataFra
     partition of origin breaks ties, which lets even a single heavy day be split.
     """
     month = month_of("date")
-    if looks_small(reps) and looks_small(products):
+    if fits_broadcast(reps) and fits_broadcast(products):
         sales = transactions.where(F.col("status") == CLOSED).withColumn("origin", F.spark_partition_id())
         laid_out = sales.repartitionByRange("date", "origin")
         return with_ingestion_time(enrich_sales(laid_out, reps, products)).withColumn("month", month)
@@ -37,7 +37,8 @@ def write_monthly_silver(
     transactions: DataFrame, reps: DataFrame, products: DataFrame, lake: Lake
 ) -> int:
     """Replace the whole Silver table that is stored by month."""
-    return lake.monthly(MONTHLY_SILVER).replace(_silver_by_month(transactions, reps, products))
+    with small_tasks(transactions):
+        return lake.monthly(MONTHLY_SILVER).replace(_silver_by_month(transactions, reps, products))
 
 
 def restate_months(
@@ -52,7 +53,8 @@ def restate_months(
     A month without such transactions ends up empty, and transactions of other months are ignored.
     """
     restated = transactions.where(month_of("date").isin(list(months)))
-    return lake.monthly(MONTHLY_SILVER).replace_months(_silver_by_month(restated, reps, products), months)
+    with small_tasks(transactions):
+        return lake.monthly(MONTHLY_SILVER).replace_months(_silver_by_month(restated, reps, products), months)
 
 
 def silver_month_restatement(

@@ -54,6 +54,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def parquet_options(spark: SparkSession) -> dict[str, str]:
+    """Options for writing Parquet: Zstandard, unless the session names a codec itself.
+
+    Once ids and names are too many for Parquet's dictionaries, Snappy leaves them about twice as large.
+    """
+    return {"compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"}
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 
