@@ -99,10 +99,11 @@ def fill_idle_cores(stored: DataFrame) -> DataFrame:
 
     A Parquet row group is read by a single task, which would then do all per-row work on it too.
     A table with at least half as many row groups as there are cores is returned as it is, so
-    large inputs are never shuffled for this.
+    large inputs are never shuffled for this. Nor is a stream's batch, which does not name its files
+    and may have any number of row groups.
     """
     cores, size = stored.sparkSession.sparkContext.defaultParallelism, estimated_bytes(stored)
-    if size >= cores * ROW_GROUP_BYTES:
+    if size >= cores * ROW_GROUP_BYTES or not stored.inputFiles():
         return stored
     row_groups = max(len(stored.inputFiles()), size // ROW_GROUP_BYTES)
     tasks = min(cores, row_groups * MAX_TASKS_PER_ROW_GROUP, size // MIN_TASK_BYTES)

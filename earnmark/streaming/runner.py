@@ -20,8 +20,9 @@ from earnmark.lake.layout import Lake
 from earnmark.lake.tables import Batch
 from earnmark.operators.changes import split_by_time
 from earnmark.operators.joins import lookup
+from earnmark.operators.sizing import small_tasks
 from earnmark.scratch import materialize, materialize_and_measure, scratch_folder, scratch_scope
-from earnmark.session import session_settings
+from earnmark.session import parquet_options, session_settings
 
 MAX_BATCH_BYTES = 16 << 30
 
@@ -154,5 +155,7 @@ def replay(
     spark = history.sparkSession
     inbox = scratch_folder(spark, "inbox")
     for delivery in split_by_time(history, by, deliveries):
-        delivery.write.mode("append").parquet(inbox)
+        # Many small files let the batch be read on all cores without a shuffle.
+        with small_tasks(history):
+            delivery.write.mode("append").options(**parquet_options(spark)).parquet(inbox)
         start(watch_folder(spark, inbox, history.schema)).awaitTermination()
