@@ -8,6 +8,7 @@ from earnmark.functions.money import as_doubles
 from earnmark.functions.rates import STANDARD_PLAN, RatePlan
 from earnmark.lake.layout import Lake
 from earnmark.operators.enrich import silver_to_store
+from earnmark.operators.sizing import small_tasks
 from earnmark.operators.totals import present_gold, silver_totals, with_gold_ratios
 from earnmark.session import concurrently
 from earnmark.sources.datasets import SalesSources, read_all, read_sales_tables, sales_sources
@@ -23,7 +24,10 @@ def write_silver(
     plan: RatePlan = STANDARD_PLAN,
 ) -> int:
     """Replace the Silver table and return its row count."""
-    return lake.silver.replace(silver_to_store(transactions, reps, products, plan))
+    silver = silver_to_store(transactions, reps, products, plan)
+    # Widening a full-sized split takes minutes, and most cores would wait for the last few.
+    with small_tasks(transactions):
+        return lake.silver.replace(silver)
 
 
 def write_gold(silver: DataFrame, lake: Lake) -> int:
