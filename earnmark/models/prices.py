@@ -18,6 +18,7 @@ from earnmark.operators.frames import records_frame, union_all
 from earnmark.operators.joins import lookup
 from earnmark.operators.sizing import small_tasks
 from earnmark.scratch import materialize, materialize_and_measure, scratch_scope
+from earnmark.session import compact_files
 from earnmark.sources.datasets import read_input
 
 AMOUNT_MODEL = "models/expected_amount"
@@ -37,7 +38,7 @@ def fit_effects(transactions: DataFrame, penalty: float, tolerance: float) -> Da
     """
     usable = (F.col("status") == CLOSED) & (F.col("amount") > 0)
     keys = ["rep_id", "product_id"]
-    with small_tasks(transactions):
+    with small_tasks(transactions), compact_files(transactions.sparkSession):
         cells, measured = materialize_and_measure(
             transactions.where(usable)
             .groupBy(*keys)
@@ -53,7 +54,8 @@ def fit_effects(transactions: DataFrame, penalty: float, tolerance: float) -> Da
         product_sums = materialize(product_sums)
         reps = _rep_effects(graph, rep_sums, product_sums, penalty, tolerance)
         effect = (F.col("target") - F.col("explained")) / (F.col("sales") + penalty)
-        products = materialize(_with_explained(graph, product_sums, reps.drop("sales")).withColumn("effect", effect))
+        products = _with_explained(graph, product_sums, reps.drop("sales"), penalty)
+        products = materialize(products.withColumn("effect", effect))
     labelled = [
         effects.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("key_value"), "sales", "effect")
         for kind, effects in (("rep", reps), ("product", products))
@@ -62,37 +64,39 @@ def fit_effects(transactions: DataFrame, penalty: float, tolerance: float) -> Da
     return union_all([*labelled, records_frame(cells.sparkSession, [mean], "kind string, effect double")])
 
 
-def _explained(graph: Graph, key: str, effects: DataFrame) -> DataFrame:
-    """Per `key`, its `sales` and the sum over them of the other side's `effects`."""
+def _with_explained(graph: Graph, side: DataFrame, effects: DataFrame, penalty: float) -> DataFrame:
+    """Add the sum of the other side's effects over the sales of reps or products, whose id is the first column.
 
-    def add_up(node: np.ndarray, n: np.ndarray, effect: np.ndarray) -> tuple:
-        return np.bincount(node, n), np.bincount(node, n * effect)
+    If the `effects` given are this side's own, the other side's are those that fit them best under `penalty`.
+    """
+    key = side.columns[0]
 
-    return graph.gather(key, effects, add_up, "sales long, explained double")
+    def add_up(node: np.ndarray, n: np.ndarray, effect: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(node, n * effect)]
 
+    def best_fit(node: np.ndarray, n: np.ndarray, effect: np.ndarray) -> np.ndarray:
+        return np.bincount(node, n * effect) / (np.bincount(node, n) + penalty)
 
-def _with_explained(graph: Graph, side: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add what the other side's `effects` explain to reps or products, whose id is the first column."""
-    key = side.columns[0]
+    if key in effects.columns:
+        explained = graph.round_trip(key, effects, best_fit, add_up, "explained double")
+    else:
+        explained = graph.gather(key, effects, add_up, "explained double")
     # A broadcast would take a whole side through the application's main process in every pass.
-    return side.hint("merge").join(_explained(graph, key, effects).drop("sales"), key)
+    return side.hint("merge").join(explained, key)
 
 
 def _rep_effects(
     graph: Graph, rep_sums: DataFrame, product_sums: DataFrame, penalty: float, tolerance: float
 ) -> DataFrame:
     """Each rep's `sales` and `effect`, by conjugate gradients from each side's summed `target`."""
-
-    def product_effects(sums: DataFrame, target: str) -> DataFrame:
-        return sums.select("product_id", (F.col(target) / (F.col("sales") + penalty)).alias("effect"))
-
+    product_effects = product_sums.select("product_id", (F.col("target") / (F.col("sales") + penalty)).alias("effect"))
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scaled = residual / (F.col("sales") + penalty)
     # The system is diagonally dominant by `penalty`, so residual / penalty bounds every error. The
     # second term only allows for the rounding of very long sums.
     unsolved = F.abs(residual) > penalty * tolerance + F.col("sales") * 1e-12
     state = materialize(
-        _with_explained(graph, rep_sums, product_effects(product_sums, "target")).select(
+        _with_explained(graph, rep_sums, product_effects, penalty).select(
             "rep_id",
             "sales",
             F.lit(0.0).alias("solution"),
@@ -106,11 +110,9 @@ def _rep_effects(
         if not open_reps:
             break
         state = state.withColumn("direction", scaled + direction * (energy / energy_before))
-        pulled = _explained(graph, "product_id", state.select("rep_id", "direction"))
-        response = materialize(product_effects(pulled, "explained"))
         own_weight = direction * (F.col("sales") + penalty)
         state, step = materialize_and_measure(
-            _with_explained(graph, state, response).select(
+            _with_explained(graph, state, state.select("rep_id", "direction"), penalty).select(
                 *state.columns, (own_weight - F.col("explained")).alias("image")
             ),
             curvature=F.sum(direction * image),
@@ -148,7 +150,7 @@ def learn_expected_amounts(
     effects = model.read()
     later = transactions.where((F.col("status") == CLOSED) & (F.col("date") >= training_end))
     sales = later.select("txn_id", "rep_id", "product_id", "date", "amount")
-    with small_tasks(transactions):
+    with small_tasks(transactions), compact_files(lake.spark):
         scores.replace(predict_amounts(sales, effects))
 
     mean = effects.where(F.col("kind") == "mean").first().effect

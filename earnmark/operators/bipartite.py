@@ -46,38 +46,58 @@ class Graph:
         each of the neighbour's values. It returns one array per column, with an entry per node.
         """
         (other,) = self.sides.keys() - {key}
-        kinds = [field.type.to_pandas_dtype() for field in to_arrow_schema(values.drop(other).schema)]
+        return self._deliver(key, self._messages(other, values), _kinds(values.drop(other)), combine, columns)
+
+    def round_trip(
+        self,
+        key: str,
+        values: DataFrame,
+        answer: Callable[..., np.ndarray],
+        combine: Callable[..., Sequence],
+        columns: str,
+    ) -> DataFrame:
+        """Send the `values` of the side `key` to the other side, and `gather` its answers.
+
+        `answer` takes the same arrays as `combine` and returns a double per node. The answers leave from
+        the block that works them out, so the other side is neither stored nor shuffled.
+        """
+        (other,) = self.sides.keys() - {key}
+        kinds = _kinds(values.drop(key))
+
+        def reply(block: pa.Table, messages: pa.Table) -> pa.Table:
+            return _addressed(block, {"answer": answer(*_heard(block, messages, kinds)).astype(np.float64)})
+
+        answers = self._dispatch(self.sides[other], self._messages(key, values), reply, ["answer"])
+        return self._deliver(key, answers, [np.float64], combine, columns)
+
+    def _deliver(
+        self, key: str, messages: DataFrame, kinds: Sequence[type], combine: Callable[..., Sequence], columns: str
+    ) -> DataFrame:
         schema = StructType.fromDDL(f"{key} string, {columns}")
         result = to_arrow_schema(schema)
 
-        def receive(block: pa.Table, messages: pa.Table) -> pa.Table:
-            node, slot = (_unpack(block[name], np.int32) for name in ("node", "slot"))
-            payloads = messages.sort_by("source").columns[2:]
-            heard = (_unpack(payload, kind)[slot] for payload, kind in zip(payloads, kinds))
-            combined = combine(node.astype(np.int64), _unpack(block["weight"], np.int64), *heard)
+        def receive(block: pa.Table, received: pa.Table) -> pa.Table:
+            combined = combine(*_heard(block, received, kinds))
             return pa.table([pc.list_flatten(block["ids"]), *combined], result.names).cast(result)
 
         edges = self.sides[key].drop("routes").groupBy("block")
-        return edges.cogroup(self._messages(other, values).groupBy("block")).applyInArrow(receive, schema)
+        return edges.cogroup(messages.groupBy("block")).applyInArrow(receive, schema)
 
     def _messages(self, key: str, values: DataFrame) -> DataFrame:
         """From each `source` block of the side `key`, the values that a `block` of the other needs, by id."""
         names = values.drop(key).columns
 
         def send(block: pa.Table, rows: pa.Table) -> pa.Table:
-            ids = pc.list_flatten(block["ids"])
-            peer, node = np.divmod(_unpack(block["routes"], np.int64), len(ids))
-            peers, starts = np.unique(peer, return_index=True)
-            rows = rows.take(pc.index_in(ids, rows[key]))
-            messages = {"block": peers.astype(np.int32), "source": pa.repeat(block["block"][0], len(peers))}
-            for name in names:
-                messages[name] = [part.tobytes() for part in np.split(rows[name].to_numpy()[node], starts[1:])]
-            return pa.table(messages)
-
-        routes = self.sides[key].select("block", "ids", "routes").groupBy("block")
+            rows = rows.take(pc.index_in(pc.list_flatten(block["ids"]), rows[key]))
+            return _addressed(block, {name: rows[name].to_numpy() for name in names})
+
         placed = values.withColumn("block", _block_of(key, self.blocks)).repartitionById(self.blocks, "block")
+        return self._dispatch(self.sides[key].select("block", "ids", "routes"), placed, send, names)
+
+    def _dispatch(self, side: DataFrame, rows: DataFrame, send: Callable, names: Sequence[str]) -> DataFrame:
         schema = ", ".join(["block int, source int", *(f"{name} binary" for name in names)])
-        return routes.cogroup(placed.groupBy("block")).applyInArrow(send, schema).repartitionById(self.blocks, "block")
+        sent = side.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(send, schema)
+        return sent.repartitionById(self.blocks, "block")
 
 
 @contextmanager
@@ -111,6 +131,28 @@ def _block_of(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
+def _kinds(values: DataFrame) -> list[type]:
+    return [field.type.to_pandas_dtype() for field in to_arrow_schema(values.schema)]
+
+
+def _addressed(block: pa.Table, values: Mapping[str, np.ndarray]) -> pa.Table:
+    """The values of a block's nodes as one message for each block that has neighbours of them."""
+    peer, node = np.divmod(_unpack(block["routes"], np.int64), len(block["ids"][0]))
+    peers, starts = np.unique(peer, return_index=True)
+    messages = {"block": peers.astype(np.int32), "source": pa.repeat(block["block"][0], len(peers))}
+    for name, column in values.items():
+        messages[name] = [part.tobytes() for part in np.split(column[node], starts[1:])]
+    return pa.table(messages)
+
+
+def _heard(block: pa.Table, messages: pa.Table, kinds: Sequence[type]) -> tuple[np.ndarray, ...]:
+    """Per edge of a block: its node, its weight and each value that its neighbour sent."""
+    node, slot = (_unpack(block[name], np.int32) for name in ("node", "slot"))
+    payloads = messages.sort_by("source").columns[2:]
+    values = (_unpack(payload, kind)[slot] for payload, kind in zip(payloads, kinds))
+    return node.astype(np.int64), _unpack(block["weight"], np.int64), *values
+
+
 def _pack(edges: pa.Table) -> pa.Table:
     """A block in one row. An edge's `slot` is its neighbour's place in the messages, by block and id."""
     (ids, node), (neighbour_ids, neighbour) = _numbered(edges[0]), _numbered(edges[1])

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -62,6 +62,11 @@ def parquet_options(spark: SparkSession) -> dict[str, str]:
     return {"compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"}
 
 
+def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write all Parquet files of a block with the codec of `parquet_options`."""
+    return session_settings(spark, {"spark.sql.parquet.compression.codec": parquet_options(spark)["compression"]})
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

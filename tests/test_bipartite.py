@@ -38,6 +38,22 @@ def test_a_pass_reaches_every_neighbour_and_shuffles_only_the_values(spark, edge
     assert not any(side.storageLevel.useDisk for side in graph.sides.values())
 
 
+def test_a_round_trip_brings_back_what_each_neighbour_heard(spark, edges):
+    def add_up(node, n, value):
+        return np.bincount(node, n * value)
+
+    heard, expected = Counter(), Counter()
+    for rep_id, product_id, n in edges:
+        heard[product_id] += n * len(rep_id)
+    for rep_id, product_id, n in edges:
+        expected[rep_id] += n * heard[product_id]
+    values = frame(spark, [(rep_id, len(rep_id)) for rep_id in expected], "rep_id string, value long")
+    with bipartite.packed_graph(frame(spark, edges, PAIRS), recommend.PAIR, "n") as graph:
+        sums = graph.round_trip("rep_id", values, add_up, lambda *arrays: [add_up(*arrays)], "total long")
+        assert graph.blocks > 2 and "ENSURE_REQUIREMENTS" not in plan_of(sums)
+        assert rows_of(sums) == sorted(expected.items())
+
+
 def test_communities_follow_the_votes_without_any_broadcast(spark, edges, stored_steps):
     def adopt(labels: dict, links: list[tuple]) -> dict:
         sales, votes = Counter(), defaultdict(Counter)

@@ -1,6 +1,6 @@
 """The cost of a pass of the price fit."""
 
-from earnmark.models.prices import rep_price_effects
+from earnmark.models.prices import expected_amount_model, rep_price_effects
 
 
 def test_the_passes_of_the_price_fit_do_not_read_the_pairs_again(spark, folders, stored_steps):
@@ -9,3 +9,11 @@ def test_the_passes_of_the_price_fit_do_not_read_the_pairs_again(spark, folders,
     passes = [index for index, step in enumerate(stored_steps) if "image" in step.columns]
     assert len(passes) > 1
     assert not any(step.files_read & pairs or "Broadcast" in step.plan for step in stored_steps[passes[0] :])
+
+
+def test_a_pass_of_the_amount_model_stores_nothing_per_product(spark, folders, stored_steps):
+    scored = expected_amount_model(spark, folders["small"])
+    passes = [index for index, step in enumerate(stored_steps) if "image" in step.columns]
+    assert len(passes) > 1
+    assert not any("product_id" in step.columns for step in stored_steps[passes[0] : passes[-1]])
+    assert all(name.endswith(".zstd.parquet") for name in (*stored_steps[0].files_written, *scored.inputFiles()))
