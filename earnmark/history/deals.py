@@ -13,7 +13,7 @@ from earnmark.lake.layout import Lake
 from earnmark.lake.upserts import Touched
 from earnmark.operators.changes import latest_changes, split_by_time
 from earnmark.operators.joins import lookup
-from earnmark.operators.sizing import fill_idle_cores
+from earnmark.operators.sizing import fill_idle_cores, small_tasks
 from earnmark.scratch import materialize_and_measure, scratch_scope
 from earnmark.sources.datasets import read_inputs
 
@@ -40,7 +40,9 @@ class Merge:
             standing = _standing_changes(touched.rows, lake.table(DELETED_DEALS).read(), changes)
             newer = F.col("standing_id").isNull() | (F.col("change_id") > F.col("standing_id"))
             winners = winners.join(standing, "txn_id", "left").where(newer).drop("standing_id")
-        winners, measured = materialize_and_measure(winners, moved=F.count("*"))
+        # A task sorts all the changes among which it picks the latest.
+        with small_tasks(changes):
+            winners, measured = materialize_and_measure(winners, moved=F.count("*"))
         return cls(lake, touched, winners, measured["moved"])
 
     def rows_before(self) -> DataFrame:

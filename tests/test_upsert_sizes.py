@@ -10,6 +10,7 @@ from earnmark.lake.layout import Lake
 from earnmark.lake.upserts import BUCKET_SETTING
 from earnmark.operators.sizing import TASK_SETTING
 from earnmark.schemas import CHANGES, TRANSACTIONS
+from earnmark.scratch import materialize
 from tests.support import change, frame, rows_of, sale, sales_frames, session_with
 
 DEALS = 16_000
@@ -40,3 +41,14 @@ def test_a_refresh_of_gold_spreads_the_deals_likewise(spark, tmp_path):
     refresh_gold(frame(lake.spark, [change(1, "delete", "T1-1")], CHANGES), *masters, lake)
     assert rows_of(lake.gold.read(), "num_transactions") == [(DEALS - 1,)]
     assert max(rows_per_file(lake)) < DEALS / 2
+
+
+def test_a_refresh_sorts_a_large_batch_in_more_tasks_than_the_session_asks_for(spark, tmp_path, stored_steps):
+    lake = Lake(session_with(spark, {TASK_SETTING: "16000", "spark.sql.shuffle.partitions": "1"}), tmp_path)
+    transactions, *masters = sales_frames(lake.spark, [sale()])
+    lake.bronze.transactions.replace(transactions)
+    changes = materialize(frame(lake.spark, [change(n, "insert", f"N{n}") for n in range(DEALS)], CHANGES))
+    refresh_gold(changes, *masters, lake)
+    (winners,) = (step for step in stored_steps if "is_deleted" in step.columns)
+    assert len(winners.files_written) > 2
+    assert rows_of(lake.gold.read(), "num_transactions") == [(DEALS + 1,)]
