@@ -22,14 +22,25 @@ HELD_REPS = "payroll/held"
 _LEDGER_COLUMNS = f"rep_id string, payment {SALES_TOTAL}, run_id string, paid_at timestamp"
 
 
-def rep_accounts(gold: DataFrame, reps: DataFrame, payouts: DataFrame, ledger: DataFrame) -> DataFrame:
+def paid_per_rep(payouts: DataFrame) -> DataFrame:
+    """Per rep id, null included: what was `paid_before` by payroll, counting each payout once."""
+    return distinct_payouts(payouts).groupBy("rep_id").agg(F.sum("paid_amount").alias("paid_before"))
+
+
+def layer_versions(lake: Lake) -> list[int]:
+    """The versions of Bronze, Silver and Gold. Any write to one of them changes the list."""
+    return [table.version() for table in (*lake.bronze, lake.silver, lake.gold)]
+
+
+def rep_accounts(gold: DataFrame, reps: DataFrame, paid: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per rep id: commission `earned`, `paid_before` by payroll, the ledger's `payment`, and the `balance`.
 
-    `identified` tells whether exactly one rep row has the id, so that it is clear whom to pay.
+    `paid` comes from `paid_per_rep`. `identified` tells whether exactly one rep row has the id, so
+    that it is clear whom to pay.
     """
     entries = [
         gold.select("rep_id", "total_commission"),
-        distinct_payouts(payouts).select("rep_id", "paid_amount"),
+        paid.select("rep_id", "paid_before"),
         ledger.select("rep_id", "payment"),
         reps.select("rep_id", F.lit(True).alias("on_roster")),
     ]
@@ -38,7 +49,7 @@ def rep_accounts(gold: DataFrame, reps: DataFrame, payouts: DataFrame, ledger: D
         .groupBy("rep_id")
         .agg(
             to_cent(sum_or_zero("total_commission")).alias("earned"),
-            sum_or_zero("paid_amount").cast(SALES_TOTAL).alias("paid_before"),
+            sum_or_zero("paid_before").cast(SALES_TOTAL).alias("paid_before"),
             sum_or_zero("payment").cast(SALES_TOTAL).alias("payment"),
             (F.count("on_roster") == 1).alias("identified"),
             (F.count("*") > F.count("on_roster")).alias("active"),
@@ -56,22 +67,33 @@ def settle(
     changes: DataFrame | None = None,
     stop_on_failed_checks: bool = True,
     rules: DataFrame | None = None,
+    *,
+    paid: DataFrame | None = None,
+    settled_versions: list[int] | None = None,
 ) -> dict[str, int | str]:
     """Merge changes into Bronze, rebuild and check Silver, then pay all open balances.
 
     A run's payments enter the ledger together or not at all, and count as paid from then on, so a
     repeated run pays nothing and of two simultaneous runs one fails. Overpayments are not taken
     back. Ids that are not `identified` are held and listed with their balances.
+
+    A job that settles several times can pass `paid`, its stored `paid_per_rep(payouts)`, and
+    `settled_versions`, the `layer_versions` that its last settlement left. While those still stand
+    after the merge, Silver and Gold are current and are not rebuilt. The checks always run.
     """
     moved = 0 if changes is None else merge_changes(changes, lake)
     transactions, reps, products = read_all(*lake.bronze)
-    write_silver(transactions, reps, products, lake)
-    write_gold(require_sound_silver(lake, stop_on_failed_checks, rules), lake)
+    if layer_versions(lake) == settled_versions:
+        require_sound_silver(lake, stop_on_failed_checks, rules)
+    else:
+        write_silver(transactions, reps, products, lake)
+        write_gold(require_sound_silver(lake, stop_on_failed_checks, rules), lake)
 
+    paid = paid_per_rep(payouts) if paid is None else paid
     ledger, run_id = lake.table(PAYMENT_LEDGER), new_run_id()
     ledger.create_if_absent(StructType.fromDDL(_LEDGER_COLUMNS))
     version = ledger.version()
-    accounts = materialize(rep_accounts(lake.gold.read(), reps, payouts, ledger.read(version)))
+    accounts = materialize(rep_accounts(lake.gold.read(), reps, paid, ledger.read(version)))
     held = lake.table(HELD_REPS).replace(accounts.where(~F.col("identified")).drop("identified"))
     due = accounts.where(F.col("identified") & (F.col("balance") > 0)).select(
         "rep_id",
@@ -93,9 +115,11 @@ def payroll_settlement_run(
     changes, payouts = read_inputs(spark, data_dir, "txn_changes", "payouts")
     lake = Lake(spark, lake_dir)
     land_bronze(sales_sources(spark, data_dir), lake)
+    paid, versions = materialize(paid_per_rep(payouts)), None
     for _ in range(runs):
-        settle(lake, payouts, changes, stop_on_failed_checks=False)
-    accounts = rep_accounts(lake.gold.read(), lake.bronze.reps.read(), payouts, lake.table(PAYMENT_LEDGER).read())
+        settle(lake, payouts, changes, stop_on_failed_checks=False, paid=paid, settled_versions=versions)
+        versions = layer_versions(lake)
+    accounts = rep_accounts(lake.gold.read(), lake.bronze.reps.read(), paid, lake.table(PAYMENT_LEDGER).read())
     return as_doubles(
         accounts.select("rep_id", "earned", "paid_before", _action().alias("action"), "payment", "balance")
     )
