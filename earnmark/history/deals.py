@@ -43,7 +43,8 @@ class Merge:
         # A task sorts all the changes among which it picks the latest.
         with small_tasks(changes):
             winners, measured = materialize_and_measure(winners, moved=F.count("*"))
-        return cls(lake, touched, winners, measured["moved"])
+        moved = measured["moved"]
+        return cls(lake, touched.sifted_by(winners.select("txn_id"), moved), winners, moved)
 
     def rows_before(self) -> DataFrame:
         """The rows that the merge takes out. They can be read only until it is applied."""
@@ -67,7 +68,8 @@ class Merge:
 def _standing_changes(deals: DataFrame, deletions: DataFrame, changes: DataFrame) -> DataFrame:
     """For the batch's deals, the last change that wrote or deleted them."""
     earlier = deals.where(F.col("change_id").isNotNull()).select(*_CHANGE).union(deletions)
-    relevant = lookup(earlier, changes.select("txn_id").distinct(), ["txn_id"], "left_semi")
+    # A merged deal has one row, so only the deletions can repeat an id.
+    relevant = lookup(earlier, changes.select("txn_id").distinct(), ["txn_id"], "left_semi", skew_from=deletions)
     return relevant.groupBy("txn_id").agg(F.max("change_id").alias("standing_id"))
 
 

@@ -1,14 +1,15 @@
 """Upserts as ordinary joins that rewrite only the partitions which hold the changed keys."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnmark import files
 from earnmark.lake.tables import Batch, Table
-from earnmark.operators.joins import sparse_lookup
+from earnmark.operators.joins import Sifted, sift, sparse_lookup
 from earnmark.operators.sizing import small_tasks
+from earnmark.scratch import materialize
 
 BUCKET_SETTING = "spark.earnmark.bucketBytes"
 BUCKET_BYTES = 256 << 20
@@ -45,6 +46,7 @@ class Touched:
     partitioning: dict[str, str]
     buckets: list[int] | None
     rows: DataFrame
+    sifted: Sifted | None = None
 
     @classmethod
     def by(cls, table: Table, keyed: DataFrame, key: str, running_number: bool = False) -> "Touched":
@@ -55,15 +57,27 @@ class Touched:
         buckets = keyed.agg(F.collect_set(F.expr(partitioning["bucket"]))).first()[0]
         return cls(table, partitioning, buckets, table.read_partitions(buckets))
 
+    def sifted_by(self, keys: DataFrame, key_count: int) -> "Touched":
+        """Set aside the rows that may have these keys, so that `rows_of` and `upsert` share one search.
+
+        The result serves these keys only. Keys that are few enough to broadcast need no such step.
+        """
+        parts = sift(self.rows, keys, keys.columns, key_count)
+        if parts is None:
+            return self
+        # Small files let the joins read the candidates in small tasks.
+        with small_tasks(self.rows):
+            return replace(self, sifted=Sifted(materialize(parts.candidates), parts.others))
+
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the keys in a one-column frame. Null is a key like any other."""
-        return sparse_lookup(self.rows, keys, keys.columns, "left_semi", nulls_match=True)
+        return sparse_lookup(self.rows, keys, keys.columns, "left_semi", nulls_match=True, sifted=self.sifted)
 
     def upsert(self, keys: DataFrame, new_rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows of these keys by `new_rows`; a key without new rows is deleted."""
         # A task that writes into buckets first sorts all its rows.
         with small_tasks(self.rows):
-            kept = sparse_lookup(self.rows, keys, keys.columns, "left_anti", nulls_match=True)
+            kept = sparse_lookup(self.rows, keys, keys.columns, "left_anti", nulls_match=True, sifted=self.sifted)
             if self.buckets is None:
                 everything = kept.unionByName(new_rows, allowMissingColumns=True)
                 self.table.rewrite(self._gathered(everything), batch, self.partitioning)

@@ -1,6 +1,7 @@
 """Joins of a large, skewed table to a side whose size is not known in advance."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -130,8 +131,20 @@ def join_masters(sales: DataFrame, how: str = "left", **masters: DataFrame) -> D
     return joined
 
 
+class Sifted(NamedTuple):
+    """Rows parted by a filter of some keys: the `candidates` may have one of them, the `others` cannot."""
+
+    candidates: DataFrame
+    others: DataFrame
+
+
 def sparse_lookup(
-    facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+    facts: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+    sifted: Sifted | None = None,
 ) -> DataFrame:
     """A `lookup` in a side that few of the facts match, such as the ids in a batch of changes.
 
@@ -139,21 +152,36 @@ def sparse_lookup(
     the facts that pass it are shuffled. The filter never has more than `MAX_FILTER_WORDS` rows; a
     side that would swamp it is joined without. A left or anti join reads `facts` twice, once for the
     rows that pass and once for the others.
+
+    Several lookups in one side can share the `sifted` facts, with their candidates stored. Hot keys
+    are then sought among those, and `facts` is read only for the others.
     """
-    side_rows = 0 if looks_small(side) else side.count()
-    if not 0 < side_rows <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD:
+    parts = sifted or sift(facts, side, keys)
+    if parts is None:
         return lookup(facts, side, keys, how, nulls_match)
+    joined = lookup(parts.candidates, side, keys, how, nulls_match, skew_from=None if sifted else facts)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(parts.others, allowMissingColumns=True)
+
+
+def sift(facts: DataFrame, side: DataFrame, keys: Sequence[str], side_rows: int | None = None) -> Sifted | None:
+    """Part the facts by a Bloom filter of the side's keys; None if the side is too small or too large for one.
+
+    `side_rows` spares counting a side whose size is known.
+    """
+    if looks_small(side):
+        return None
+    side_rows = side.count() if side_rows is None else side_rows
+    if not 0 < side_rows <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD:
+        return None
 
     word, bits = _place_in_filter(keys, min(MAX_FILTER_WORDS, side_rows // KEYS_PER_WORD + 1))
     bloom_filter = materialize(side.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS)))
 
     probed = facts.withColumn(_WORD, word).join(F.broadcast(bloom_filter), _WORD, "left")
     may_match = F.coalesce(_BITS, F.lit(0)).bitwiseAND(bits) == bits
-    candidates = probed.where(may_match).select(*facts.columns)
-    joined = lookup(candidates, side, keys, how, nulls_match, skew_from=facts)
-    if how in ("inner", "left_semi"):
-        return joined
-    return joined.unionByName(probed.where(~may_match).select(*facts.columns), allowMissingColumns=True)
+    return Sifted(probed.where(may_match).select(*facts.columns), probed.where(~may_match).select(*facts.columns))
 
 
 def _place_in_filter(keys: Sequence[str], words: int) -> tuple[Column, Column]:
