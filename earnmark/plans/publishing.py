lake_catalog_publish: join and sum once for both formats

Symptom: Publishing the same sources in a second format repeated the whole transform.
Evidence: On 0.08 GB, the ORC publication joined 6 million transactions and summed 5.2 million Silver rows again, for 117 CPU seconds. Both publications also recounted the Bronze tables that they had just written.
Fix: Within one job, a later Parquet or ORC publication converts the Silver and Gold just published; formats that may alter values still rebuild them. The transform takes Bronze's row counts from the landing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2020 -> 1661 s, shuffle 0.85 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 6.75 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 11607 -> 9331 s, shuffle 61.91 -> 31.27 GB, spill 34.13 -> 19.80 GB, read 32.65 -> 41.13 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 1577 -> 1577 MB; with hot keys, at 1 GB of input CPU 2246 -> 2003 s, shuffle 0.83 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 6.46 GB, longest task 44 -> 54 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -12,8 +12,9 @@ from earnmark.functions.money import SALES_TOTAL, sum_or_zero
 from earnmark.lake.layout import EXPORT_OPTIONS, Lake, replace_tables
 from earnmark.lake.tables import Table
 from earnmark.operators.changes import apply_changes
-from earnmark.operators.enrich import enrich_sales
+from earnmark.operators.enrich import enrich_sales, with_ingestion_time
 from earnmark.operators.frames import records_frame
+from earnmark.operators.sizing import small_tasks
 from earnmark.operators.totals import gold_totals, present_gold
 from earnmark.plans.catalog import profile_categories
 from earnmark.plans.federation import top_reps
@@ -32,6 +33,9 @@ EXPORT_FORMATS = {
     "top_reps_json": "json",
 }
 
+# Formats that give every value back as it was written. CSV, for one, trims text.
+_LOSSLESS_FORMATS = {"parquet", "orc"}
+
 _DELIVERY_COLUMNS = "run int, export string, location string, records bigint, total_sales double"
 _PUBLICATION_COLUMNS = """format string, table_name string, rows_by_name bigint, rows_by_path bigint,
     total_amount double, total_commission double"""
@@ -92,13 +96,26 @@ def register_tables(lake: Lake, prefix: str = "") -> dict[str, Table]:
     return named
 
 
-def publish_lake(sources: SalesSources, lake: Lake, prefix: str = "") -> dict[str, Table]:
-    """Rebuild Bronze, Silver and Gold in the lake's format, without checks, and register them."""
-    land_bronze(sources, lake)
-    run_transform(lake.bronze, lake)
+def publish_lake(sources: SalesSources, lake: Lake, prefix: str = "", same_sources: bool = False) -> dict[str, Table]:
+    """Rebuild Bronze, Silver and Gold in the lake's format, without checks, and register them.
+
+    `same_sources` says that the lake has just been published from these very rows. Between Parquet
+    and ORC, Silver and Gold are then converted instead of being joined and summed again.
+    """
+    landed = land_bronze(sources, lake)
+    if same_sources and {lake.silver.manifest().file_format, lake.file_format} <= _LOSSLESS_FORMATS:
+        _convert_silver_and_gold(lake)
+    else:
+        run_transform(lake.bronze, lake, input_rows=[landed[table.name] for table in lake.bronze])
     return register_tables(lake, prefix)
 
 
+def _convert_silver_and_gold(lake: Lake) -> None:
+    silver = with_ingestion_time(lake.silver.read())
+    with small_tasks(silver):
+        replace_tables((lake.silver, silver), (lake.gold, lake.gold.read()))
+
+
 def inspect_table(spark: SparkSession, name: str, location: str, file_format: str) -> dict:
     """What a session finds under a catalog name, and what the stock reader finds in a folder."""
     rows = spark.table(name)
@@ -138,8 +155,9 @@ def lake_catalog_publish(
 ) -> DataFrame:
     """Publish the lake in one format after another; show what another session finds by name and path."""
     root, found = Lake(spark, lake_dir).root, []
-    for file_format in formats:
-        named = publish_lake(sales_sources(spark, data_dir), Lake(spark, root, file_format), prefix)
+    for turn, file_format in enumerate(formats):
+        lake = Lake(spark, root, file_format)
+        named = publish_lake(sales_sources(spark, data_dir), lake, prefix, same_sources=turn > 0)
         visit = partial(inspect_table, spark.newSession(), file_format=file_format)
         figures = concurrently(spark, *(partial(visit, name, table.location) for name, table in named.items()))
         found += [table | {"table_name": table["table_name"].removeprefix(prefix)} for table in figures]

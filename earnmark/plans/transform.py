@@ -1,6 +1,7 @@
 """Transform: Bronze to Silver to Gold."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,17 +36,19 @@ def write_gold(silver: DataFrame, lake: Lake) -> int:
     return lake.gold.replace(with_gold_ratios(silver_totals(silver)))
 
 
-def run_transform(bronze: SalesSources, lake: Lake, plan: RatePlan = STANDARD_PLAN) -> dict[str, int]:
+def run_transform(
+    bronze: SalesSources, lake: Lake, plan: RatePlan = STANDARD_PLAN, input_rows: Sequence[int] | None = None
+) -> dict[str, int]:
     """Build Silver, then Gold from the Silver just written; return the row counts of all five.
 
-    The joins run once. Outputs are counted as they are written, and inputs from file footers.
+    The joins run once. Outputs are counted as they are written, and inputs from file footers,
+    unless the caller already knows their `input_rows`.
     This job does not check Silver; `earnmark.plans.medallion` puts the gate before Gold.
     """
     inputs = read_all(*bronze)
-    silver_rows, *input_rows = concurrently(
-        lake.spark, lambda: write_silver(*inputs, lake, plan), *(frame.count for frame in inputs)
-    )
-    counts = dict(zip(bronze._fields, input_rows))
+    counting = [] if input_rows else [frame.count for frame in inputs]
+    silver_rows, *counted = concurrently(lake.spark, lambda: write_silver(*inputs, lake, plan), *counting)
+    counts = dict(zip(bronze._fields, input_rows or counted))
     counts[lake.silver.name] = silver_rows
     counts[lake.gold.name] = write_gold(lake.silver.read(), lake)
     log.info("transformed: %s", counts)
